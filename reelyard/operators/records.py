@@ -50,6 +50,12 @@ def records_to_table(
     return records.selectExpr(*quoted(own), *cells).toDF(*_distinct_names([*own, *keys]))
 
 
+def set_attribute(records: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add or replace an attribute in every record. Where the SQL expression is null, it holds a JSON null."""
+    entry = f"map({literal(name)}, coalesce(cast({expression} AS variant), parse_json('null')))"
+    return derive(records, attrs=f"map_concat(map_filter(attrs, (name, value) -> name != {literal(name)}), {entry})")
+
+
 def fold_keys(records: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
     """Move these attributes into one nested attribute, which a record without any of them does not get."""
     moved = derive(records, _moved=f"map_filter(attrs, (name, value) -> name IN ({literals(keys)}))")

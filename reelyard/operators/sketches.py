@@ -51,8 +51,9 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     sketches = per_task.groupBy("merge_group").agg(
         *named(sketch=f"approx_top_k_accumulate(item, {slots})", row_count="count(*)")
     )
-    merged = sketches.agg(*named(sketch=f"approx_top_k_combine(sketch, {slots})", total_rows="sum(row_count)"))
-    leaders = merged.where("total_rows > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))", "total_rows"
+    # Grouping by a constant gives no row for an empty table, where combining no sketches would fail.
+    merged = sketches.groupBy(*named(everything="true")).agg(
+        *named(sketch=f"approx_top_k_combine(sketch, {slots})", total_rows="sum(row_count)")
     )
+    leaders = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))", "total_rows")
     return leaders.where(f"count >= {0.75 * share} * total_rows").toDF(column, "estimated_rows", "total_rows")

@@ -12,6 +12,7 @@ from reelyard.operators.records import (
     explode_attributes,
     fold_keys,
     merge_synonyms,
+    set_attribute,
     with_contenders,
 )
 from reelyard.operators.sketches import distinct_estimate
@@ -63,7 +64,7 @@ def overwritten_synonyms(records: DataFrame) -> DataFrame:
 
 def sparsity(records: DataFrame) -> DataFrame:
     """How often each unified attribute is null among the distinct films, and whether cleaning keeps it."""
-    unified = unified_films(records)
+    unified = set_attribute(unified_films(records), "imdb_id", "imdb_id")
     fill = attribute_fill(first_per_film(unified), MAX_NULL_SHARE, names_from=unified)
     return fill.withColumnRenamed("records", "films")
 

@@ -52,28 +52,28 @@ def _reports(tables: Tables) -> dict[str, Callable[[], DataFrame]]:
     return {
         "stage_row_counts": lambda: linkage.stage_counts(records, raw),
         "source_agreement": lambda: comparison.agreement(pairs),
-        "attribute_sparsity": lambda: attributes.sparsity(records),
+        "prune_sparse_attributes": lambda: attributes.sparsity(records),
         "attribute_census": lambda: schema_census(records, film_record_count=infobox.IS_FILM),
         "language_named_attributes": lambda: match_keys_to_lookup(
             infobox.film_records(records), tables.languages(), "language_name"
         ),
         "non_string_values": lambda: free_text.non_strings(cells),
-        "value_shapes": lambda: free_text.shape_census(cells),
-        "money_formats": lambda: free_text.money_formats(cells),
-        "running_time_formats": lambda: free_text.minutes_formats(cells),
+        "value_shape_census": lambda: free_text.shape_census(cells),
+        "money_format_flags": lambda: free_text.money_formats(cells),
+        "running_time_format_counts": lambda: free_text.minutes_formats(cells),
         "unmatched_formats": lambda: free_text.unmatched(cells),
         "null_profile": lambda: source_nulls(tables),
-        "flag_values": lambda: catalogue.flag_counts(raw),
+        "flag_value_counts": lambda: catalogue.flag_counts(raw),
         "corrupt_adult_flags": lambda: catalogue.corrupt_flags(raw),
-        "failing_cells": lambda: catalogue.failing_cells(catalogue.rejected_rows(raw)),
-        "rating_summary": lambda: describe_numeric(ratings, "rating"),
+        "validate_metadata": lambda: catalogue.failing_cells(catalogue.rejected_rows(raw)),
+        "describe_ratings": lambda: describe_numeric(ratings, "rating"),
         "rating_histogram": lambda: histogram(ratings, "rating"),
         "title_mismatches": lambda: comparison.title_mismatches(pairs),
         "blank_titles": lambda: comparison.blank_titles(pairs),
         "release_date_conflicts": lambda: comparison.date_conflicts(pairs),
-        "number_grids": lambda: comparison.number_grids(pairs),
-        "release_date_grid": lambda: comparison.date_grid(pairs),
-        "language_values": lambda: comparison.language_values(cells, clean),
+        "source_density_grids": lambda: comparison.number_grids(pairs),
+        "release_date_density": lambda: comparison.date_grid(pairs),
+        "language_value_counts": lambda: comparison.language_values(cells, clean),
         "language_coverage": lambda: comparison.language_coverage(cells, clean),
         "constant_columns": lambda: comparison.uninformative_columns(pairs),
     }

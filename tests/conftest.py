@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that a result that depends on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
