@@ -15,8 +15,7 @@ class FileSystem:
     """The Hadoop file system that holds a location, such as a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -45,6 +44,10 @@ class FileSystem:
         """Delete a folder that the caller made in this run."""
         self._fs.delete(self._path(path), True)
 
+    def remove_at_exit(self, path: str) -> None:
+        """Delete a folder that the caller made in this run, once the application ends."""
+        self._fs.deleteOnExit(self._path(path))
+
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""
         stream = self._fs.open(self._path(path))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from reelyard.functions.sql import literals
-from reelyard.functions.text import regex
+from reelyard.functions.sql import bind, literals
+from reelyard.functions.text import matched
 
 MONTHS = (
     "January", "February", "March", "April", "May", "June",
@@ -29,14 +29,14 @@ def first_date(text: str) -> str:
 
     The formats know only two-digit days from 10 up, so ``July 4, 1996`` is read as the bare year.
     """
-    found = f"regexp_extract({text}, {regex('|'.join(DATE_FORMATS))}, 0)"
-    month = f"array_position(array({literals(name[:3] for name in MONTHS)}), left({found}, 3))"
-    day = f"if(contains({found}, ','), substr({found}, -8, 2), '1')"
+    month = f"array_position(array({literals(name[:3] for name in MONTHS)}), substr(found, 1, 3))"
+    day = "if(found LIKE '%,%', substr(found, -8, 2), '1')"
     iso = f"""CASE
-        WHEN {month} > 0 THEN concat_ws('-', right({found}, 4), {month}, {day})
-        WHEN length({found}) > 4 THEN concat_ws('-', left({found}, 4), substr({found}, 6, 2), right({found}, 2))
-        ELSE {found} END"""
-    return f"if(startswith({iso}, '0000'), NULL, try_cast({iso} AS date))"
+        WHEN found RLIKE '^[A-Z]' THEN concat_ws('-', substr(found, -4), string({month}), {day})
+        WHEN length(found) > 4 THEN concat_ws('-', substr(found, 1, 4), substr(found, 6, 2), substr(found, 9))
+        WHEN found != '' THEN found END"""
+    date = bind("found", matched(text, "|".join(DATE_FORMATS)), f"try_cast({iso} AS date)")
+    return bind("parsed", date, "if(parsed >= DATE'0001-01-01', parsed, NULL)")
 
 
 def in_calendar(seconds: str) -> str:

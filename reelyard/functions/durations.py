@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from reelyard.functions.casts import number_or
-from reelyard.functions.text import first_match
+from reelyard.functions.sql import bind
+from reelyard.functions.text import matched
 
 # How running times are written: hours with optional minutes (groups 1 and 2), or minutes alone (group 3).
 HOURS_OR_MINUTES = r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m"
@@ -15,7 +15,6 @@ LOOSE_MINUTES = r"^\d*\s*m"
 
 def minutes(text: str) -> str:
     """The first duration in the text, in minutes; 0 if there is none, and null for null text."""
-    hours, past_the_hour, alone = (
-        number_or(first_match(text, HOURS_OR_MINUTES, group), 0.0) for group in (1, 2, 3)
-    )
-    return f"if({text} IS NULL, NULL, 60 * {hours} + {past_the_hour} + {alone})"
+    # A leading zero turns a group that took no digits into the number 0.
+    hours, past_the_hour, alone = (f"double('0' || {matched('written', HOURS_OR_MINUTES, n)})" for n in (1, 2, 3))
+    return bind("written", text, f"60 * {hours} + {past_the_hour} + {alone}")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from reelyard.functions.sql import literal
-from reelyard.functions.text import regex
+from reelyard.functions.sql import bind, literal
+from reelyard.functions.text import matched, regex
 
 # How amounts are written. The narrow formats are the textbook spellings; the wide ones, which the parser
 # uses, also allow a space after the sign, a dropped "i" and dots between groups of digits.
@@ -30,7 +30,7 @@ def without_citations(text: str) -> str:
 
 def dollars(text: str) -> str:
     """The first amount in the text as a number; null if there is none or it has several decimal points."""
-    amount = f"regexp_extract({text}, {regex(f'{WIDE_WORDS}|{WIDE_GROUPS}', ignore_case=True)}, 0)"
-    number = f"try_cast(nullif(regexp_replace({amount}, '[^0-9.]', ''), '') AS double)"
-    unit = f"CASE WHEN {amount} RLIKE '[mM]' THEN 1e6 WHEN {amount} RLIKE '[bB]' THEN 1e9 ELSE 1 END"
-    return f"({number} * {unit})"
+    number = "try_cast(regexp_replace(amount, '[^0-9.]', '') AS double)"
+    unit = "CASE WHEN amount RLIKE '[mM]' THEN 1e6 WHEN amount RLIKE '[bB]' THEN 1e9 ELSE 1e0 END"
+    found = matched(text, f"{WIDE_WORDS}|{WIDE_GROUPS}", ignore_case=True)
+    return bind("amount", found, f"if(amount = '', NULL, {number} * {unit})")

@@ -43,6 +43,15 @@ def call(function: str, arguments: Iterable[str]) -> str:
     return f"{function}({', '.join(arguments)})"
 
 
+def bind(name: str, value: str, body: str) -> str:
+    """The expression ``body``, in which ``name`` stands for ``value``, evaluated once however often it is used.
+
+    The lambda also keeps many such expressions from being fused into one generated method that is too large
+    for the JVM to compile, which would run several times slower.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def every(conditions: Iterable[str]) -> str:
     """The conjunction of the conditions; true if there are none."""
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"

@@ -23,9 +23,19 @@ def has_format(text: str, pattern: str) -> str:
     return f"({text} RLIKE {regex(pattern, ignore_case=True)})"
 
 
-def first_match(text: str, pattern: str, group: int = 0, ignore_case: bool = False) -> str:
-    """The leftmost match of the pattern, or one of its groups; null if that is empty or missing."""
-    return f"nullif(regexp_extract({text}, {regex(pattern, ignore_case)}, {group}), '')"
+def matched(text: str, pattern: str, group: int = 0, ignore_case: bool = False) -> str:
+    """The leftmost match of the pattern, or one of its groups; empty text if there is none."""
+    return f"regexp_extract({text}, {regex(pattern, ignore_case)}, {group})"
+
+
+def first_match(text: str, pattern: str, group: int = 0) -> str:
+    """Like ``matched``, but null in place of empty text."""
+    return f"nullif({matched(text, pattern, group)}, '')"
+
+
+def occurrences(text: str, character: str) -> str:
+    """How often one character occurs in the text."""
+    return f"(length({text}) - length(replace({text}, {literal(character)})))"
 
 
 def shape(text: str) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from reelyard.functions.sql import call, either, every, literal
+from reelyard.functions.sql import bind, call, either, every, literal
 
 ATTRS_TYPE = "map<string, variant>"
 
@@ -49,12 +49,8 @@ def is_filled(value: str) -> str:
 
 
 def or_null(value: str) -> str:
-    """The value, with a JSON null turned into a SQL null.
-
-    The lambda evaluates the value once. It also keeps dozens of map lookups from being fused into one
-    generated method that is too large for the JVM to compile, which would run several times slower.
-    """
-    return f"get(filter(array({value}), item -> NOT is_variant_null(item)), 0)"
+    """The value, with a JSON null turned into a SQL null."""
+    return bind("cell", value, "if(is_variant_null(cell), NULL, cell)")
 
 
 def kind(value: str) -> str:

@@ -14,28 +14,30 @@ from reelyard.plans.popularity import listed_names
 # Models learn from the films released before this day and are measured on the later ones.
 IS_RECENT = "release_date >= DATE'2015-01-01'"
 
-KIND_OF_FILM = {
+HASH_SLOTS = 512
+KIND_COLUMNS = ("genres", "original_language", "belongs_to_collection")
+_KINDS = {
     "genre": listed_names("genres"),
     "language": "array(original_language)",
     "in_collection": "array(string(belongs_to_collection IS NOT NULL))",
 }
 
 
-def feature_stages(amounts: Mapping[str, float], labels: Mapping[str, str], hash_bits: int) -> list[Transformer]:
+def feature_stages(amounts: Mapping[str, float]) -> list[Transformer]:
     """Stages that add the vector ``features``. They learn nothing, so they cannot leak across a split.
 
     ``amounts`` maps numeric columns to a typical value. Each gives the logarithm of its ratio to that, and a
-    flag for being unknown. ``labels`` maps names to arrays of text, which are hashed into indicator slots.
+    flag for being unknown. Genres, language and being part of a collection are hashed into indicator slots.
     """
     numbers = {}
     for name, typical in amounts.items():
         known = f"({name} > 0 AND {is_finite(name)}) IS TRUE"
         numbers[f"log_{name}"] = f"if({known}, ln({name}) - ln({typical}), 0D)"
         numbers[f"unknown_{name}"] = f"if({known}, 0D, 1D)"
-    tagged = (f"transform(nvl({sql}, array()), x -> {literal(name + '=')} || nvl(x, ''))" for name, sql in labels.items())
+    tagged = (f"transform(nvl({sql}, array()), x -> {literal(name + '=')} || nvl(x, ''))" for name, sql in _KINDS.items())
     columns = [*(f"{sql} AS {name}" for name, sql in numbers.items()), f"{call('concat', tagged)} AS tags"]
     return [
         SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"),
-        HashingTF(inputCol="tags", outputCol="tag_slots", numFeatures=2**hash_bits, binary=True),
+        HashingTF(inputCol="tags", outputCol="tag_slots", numFeatures=HASH_SLOTS, binary=True),
         VectorAssembler(inputCols=[*numbers, "tag_slots"], outputCol="features"),
     ]

@@ -11,13 +11,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from reelyard.functions.sql import named
-from reelyard.models.features import IS_RECENT, KIND_OF_FILM, feature_stages
-from reelyard.plans.credits import people
+from reelyard.models.features import IS_RECENT, KIND_COLUMNS, feature_stages
 from reelyard.plans.popularity import IS_LOW_BUDGET
 from reelyard.workspace import checkpoint
 
 MIN_HIGH_RATINGS = 10
-INPUTS = ("budget", "runtime", "genres", "original_language", "belongs_to_collection", "director")
+TYPICAL_AMOUNTS = {"budget": 3e6, "runtime": 100}
+INPUTS = (*TYPICAL_AMOUNTS, *KIND_COLUMNS)
 
 
 class Quality(NamedTuple):
@@ -42,7 +42,7 @@ def train(labelled: DataFrame) -> PipelineModel:
     """
     examples = labelled.where("split = 'train'").select(*INPUTS, *named(label="double(is_hit)"))
     prior = labelled.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
-    features = feature_stages({"budget": 3e6, "runtime": 100}, {**KIND_OF_FILM, "director": people("director")}, 15)
+    features = feature_stages(TYPICAL_AMOUNTS)
     classifier = LogisticRegression(regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
     return Pipeline(stages=[*features, classifier]).fit(examples.unionByName(prior, allowMissingColumns=True))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.sql import named
+from reelyard.models.tastes import IS_REGULAR
 from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.ordering import rank_rows, top_per_group
@@ -31,30 +32,28 @@ def recommend(marked: DataFrame, per_viewer: int = 10) -> DataFrame:
     ``marked`` is the result of ``tastes.hold_out_latest``.
     """
     training = marked.where("NOT held_out")
-    histories = balanced_join(training, marked.where("held_out").select("user_id"), ["user_id"], "left_semi")
+    histories = training.where(IS_REGULAR)
     chart = _chart(training)
 
     recent = top_per_group(histories, ["user_id"], [F.desc("epoch_seconds"), F.desc("movie_id")], RECENT_FILMS, "age")
     personal = balanced_join(recent.selectExpr("user_id", "movie_id AS previous"), _followers(training, chart), ["previous"])
-    offers = [
-        personal.select("user_id", "movie_id", "appeal", "affinity"),
-        _from_chart(histories, chart, per_viewer),
-        histories.selectExpr("user_id", "movie_id", "true AS seen"),
-    ]
-    together = offers[0].unionByName(offers[1], allowMissingColumns=True).unionByName(offers[2], allowMissingColumns=True)
-    scored = together.groupBy("user_id", "movie_id").agg(
-        *named(score=f"max(appeal) + nvl(sum(affinity), 0) / {RECENT_FILMS}", seen="any(seen)")
+    offers = (
+        _from_chart(marked.where("held_out"), histories, chart, per_viewer)
+        .unionByName(personal.drop("previous"), allowMissingColumns=True)
+        .unionByName(histories.selectExpr("user_id", "movie_id", "true AS seen"), allowMissingColumns=True)
     )
-    best = top_per_group(scored.where("seen IS NULL"), ["user_id"], [F.desc("score"), "movie_id"], per_viewer, "list_rank")
+    scored = offers.groupBy("user_id", "movie_id").agg(
+        *named(score=f"max(appeal) + nvl(sum(affinity), 0) / {RECENT_FILMS}", unseen="count(seen) = 0")
+    )
+    best = top_per_group(scored.where("unseen"), ["user_id"], [F.desc("score"), "movie_id"], per_viewer, "list_rank")
     return best.select("user_id", "list_rank", "movie_id", "score")
 
 
 def _chart(training: DataFrame) -> DataFrame:
-    """Every film with its ``appeal``, a share of all high ratings, and its ``place`` by that."""
-    films = training.groupBy("movie_id").agg(*named(high_count=f"count_if({IS_HIGH})"))
-    placed = rank_rows(films, [], [F.desc("high_count"), "movie_id"], "place")
-    totalled = placed.withColumn("total", films.agg(F.sum("high_count")).scalar())
-    return write_through(totalled.select("movie_id", "place", *named(appeal="high_count / (total + 1)")))
+    """Every film with its ``viewers``, its ``appeal`` (a share of all high ratings) and its ``place`` by that."""
+    films = training.groupBy("movie_id").agg(*named(viewers="count(*)", fans=f"count_if({IS_HIGH})"))
+    placed = rank_rows(films, [], [F.desc("fans"), "movie_id"], "place")
+    return write_through(derive(placed, appeal=f"fans / {training.where(IS_HIGH).count() + 1}"))
 
 
 def _followers(training: DataFrame, chart: DataFrame) -> DataFrame:
@@ -65,16 +64,18 @@ def _followers(training: DataFrame, chart: DataFrame) -> DataFrame:
     common = top_per_group(
         follows.where(f"count >= {MIN_FOLLOWS}"), ["previous"], [F.desc("count"), "movie_id"], FOLLOWERS_PER_FILM, "nth"
     )
-    chances = training.groupBy(*named(previous="movie_id")).agg(*named(chances="count(*)"))
-    return balanced_join(common.join(chances, "previous"), chart, ["movie_id"]).select(
-        "previous", "movie_id", "appeal", *named(affinity=f"count / (chances + {FOLLOW_SHRINKAGE})")
+    weighted = common.join(chart.selectExpr("movie_id AS previous", "viewers"), "previous").select(
+        "previous", "movie_id", *named(affinity=f"count / (viewers + {FOLLOW_SHRINKAGE})")
     )
+    return balanced_join(weighted, chart.select("movie_id", "appeal"), ["movie_id"])
 
 
-def _from_chart(histories: DataFrame, chart: DataFrame, per_viewer: int) -> DataFrame:
-    """For each viewer, enough of the top of the chart to fill a list even after their own films are struck out."""
-    depths = balanced_join(histories, chart, ["movie_id"]).groupBy("user_id").agg(
-        *named(depth=f"{per_viewer} + count_if(place <= rated + {per_viewer})")
-    )
-    wanted = depths.selectExpr("user_id", "explode(sequence(1, depth)) AS place")
+def _from_chart(viewers: DataFrame, histories: DataFrame, chart: DataFrame, per_viewer: int) -> DataFrame:
+    """For each viewer, chart films that include the best ``per_viewer`` that they have not rated.
+
+    Each of those is at most that many places below the top of the chart, or below a film that they did rate.
+    """
+    seen = balanced_join(histories, chart, ["movie_id"]).where(f"place < rated + {per_viewer}")
+    starts = viewers.selectExpr("user_id", "0L AS place").unionByName(seen.select("user_id", "place"))
+    wanted = starts.selectExpr("user_id", f"explode(sequence(place + 1, place + {per_viewer})) AS place").distinct()
     return balanced_join(wanted, chart, ["place"]).select("user_id", "movie_id", "appeal")

@@ -7,11 +7,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from reelyard.functions.sql import literal, named
-from reelyard.models.features import IS_RECENT, KIND_OF_FILM, feature_stages
+from reelyard.models.features import IS_RECENT, KIND_COLUMNS, feature_stages
 from reelyard.workspace import checkpoint
 
 TYPICAL_AMOUNTS = {"budget": 1e7, "runtime": 100, "popularity": 3, "vote_count": 30, "vote_average": 6}
-INPUTS = (*TYPICAL_AMOUNTS, "genres", "original_language", "belongs_to_collection")
+INPUTS = (*TYPICAL_AMOUNTS, *KIND_COLUMNS)
 # Keeps the label finite when a scraped amount has hundreds of digits.
 MAX_REVENUE = 1e15
 
@@ -28,7 +28,7 @@ def estimate_revenue(movies: DataFrame) -> DataFrame:
     low, high = examples.selectExpr("min(label)", "max(label)").first()
     if low is None:
         return films.select("kaggle_id", "split", "revenue", *named(predicted_revenue="double(NULL)"))
-    stages = [*feature_stages(TYPICAL_AMOUNTS, KIND_OF_FILM, 8), LinearRegression(regParam=0.01, solver="normal")]
+    stages = [*feature_stages(TYPICAL_AMOUNTS), LinearRegression(regParam=0.01, solver="normal")]
     estimate = f"exp(least(greatest(prediction, {literal(low)}), {literal(high)}))"
     predicted = Pipeline(stages=stages).fit(examples).transform(films)
     return predicted.select("kaggle_id", "split", "revenue", *named(predicted_revenue=estimate))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reelyard.functions.sql import literal, named
+from reelyard.functions.regression import ridge_weights
+from reelyard.functions.sql import call, literal, named
 from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.propagation import Step, propagate
@@ -13,48 +14,51 @@ from reelyard.workspace import write_through
 
 # Every film and viewer is treated as having this many further ratings that are exactly average.
 SHRINKAGE = 5
-REGULAR_VIEWER_RATINGS = 5
-
-_SHRUNK_MEAN = f"sum(residual - value) / (count(*) + {SHRINKAGE})"
+TASTE_AXES = 3
+TASTE_PENALTY = 3
+IS_REGULAR = "rated >= 5"
 
 
 def debiased_scores(ratings: DataFrame, iterations: int = 10) -> DataFrame:
     """Each film's ``score``: the overall mean plus what is left of its ratings once its viewers' habits are out."""
     standing = write_through(standing_ratings(ratings).drop("epoch_seconds"))
-    return _film_scores(standing, _mean(standing), iterations)
+    mean = _mean(standing)
+    bias = f"sum(rating - {mean} - bias) / (count(*) + {SHRINKAGE})"
+    alternation = [Step("movie_id", {"bias": bias}), Step("user_id", {"bias": bias})] * (iterations - 1)
+    summary = {"viewer_count": "count(*)", "mean_rating": "avg(rating)", "score": f"{mean} + {bias}"}
+    return propagate(standing, [Step("user_id", {"bias": "0D"}), *alternation, Step("movie_id", summary)])
 
 
 def hold_out_latest(ratings: DataFrame) -> DataFrame:
-    """The standing ratings, in which each regular viewer's latest one is marked as ``held_out``."""
+    """The standing ratings, with how many films their viewer has ``rated``. A regular's latest is ``held_out``."""
     standing = write_through(standing_ratings(ratings))
-    viewers = standing.groupBy("user_id").agg(*named(rated="count(*)", latest="max(struct(epoch_seconds, movie_id))"))
-    marked = derive(
-        balanced_join(standing, viewers, ["user_id"]),
-        held_out=f"rated >= {REGULAR_VIEWER_RATINGS} AND movie_id = latest.movie_id",
-    )
+    viewers = standing.groupBy("user_id").agg(*named(rated="count(*)", latest="max(struct(epoch_seconds, movie_id)).movie_id"))
+    marked = derive(balanced_join(standing, viewers, ["user_id"]), held_out=f"{IS_REGULAR} AND movie_id = latest")
     return write_through(marked.drop("latest"))
 
 
-def predict_held_out(marked: DataFrame, iterations: int = 3) -> DataFrame:
-    """The ``predicted_rating`` of each held-out rating, learnt from the others alone."""
+def predict_held_out(marked: DataFrame, iterations: int = 5) -> DataFrame:
+    """The ``predicted_rating`` of each held-out rating, learnt from the others alone.
+
+    A rating is the overall mean, plus the film's and the viewer's bias, plus how well the two agree along a
+    few axes of taste. Alternating least squares fits all of it, starting from scattered film tastes. In the
+    array ``traits``, the bias comes first and the tastes follow.
+    """
     training = marked.where("NOT held_out").select("user_id", "movie_id", "rating")
-    mean = _mean(training)
-    films = _film_scores(training, mean, iterations).select("movie_id", "score")
-    viewers = balanced_join(training, films, ["movie_id"]).groupBy("user_id").agg(
-        *named(bias=f"sum(rating - score) / (count(*) + {SHRINKAGE})")
-    )
+    mean, axes = _mean(training), range(1, TASTE_AXES + 1)
+    first_guess = [f"sum(rating - {mean}) / (count(*) + {SHRINKAGE})", *(f"hash(movie_id, {n}) / pow(2, 32)" for n in axes)]
+    fit = ridge_weights(["1D", *(f"traits[{n}]" for n in axes)], f"(rating - {mean} - traits[0])", TASTE_PENALTY)
+
+    alternation = [Step("user_id", {"traits": fit}), Step("movie_id", {"traits": fit})] * iterations
+    films = propagate(training, [Step("movie_id", {"traits": call("array", first_guess)}), *alternation])
+    viewers = balanced_join(training, films, ["movie_id"]).groupBy("user_id").agg(*named(viewer=fit))
+
     known = balanced_join(balanced_join(marked.where("held_out"), films, ["movie_id"], "left"), viewers, ["user_id"])
-    prediction = f"least(greatest(nvl(score, {mean}) + bias, {SCALE[0]}D), {SCALE[-1]}D)"
-    return known.select("user_id", "movie_id", "rating", *named(predicted_rating=prediction))
+    agreement = " + ".join(f"traits[{n}] * viewer[{n}]" for n in axes)
+    estimate = f"{mean} + viewer[0] + nvl(traits[0] + {agreement}, 0)"
+    on_scale = f"least(greatest({estimate}, {SCALE[0]}D), {SCALE[-1]}D)"
+    return known.select("user_id", "movie_id", "rating", *named(predicted_rating=on_scale))
 
 
 def _mean(ratings: DataFrame) -> str:
     return literal(ratings.selectExpr("nvl(avg(rating), 0D)").first()[0])
-
-
-def _film_scores(ratings: DataFrame, mean: str, iterations: int) -> DataFrame:
-    edges = ratings.select("user_id", "movie_id", *named(residual=f"rating - {mean}"))
-    films, viewers = (Step(side, {"value": _SHRUNK_MEAN}) for side in ("movie_id", "user_id"))
-    summary = {"viewer_count": "count(*)", "mean_rating": f"{mean} + avg(residual)", "score": f"{mean} + {_SHRUNK_MEAN}"}
-    steps = [Step("user_id", {"value": "0D"}), *[films, viewers] * (iterations - 1), Step("movie_id", summary)]
-    return propagate(edges, steps)

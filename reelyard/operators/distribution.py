@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelyard.functions.casts import is_finite
 from reelyard.functions.sql import literal, named, quote, quoted
-from reelyard.operators.joins import balanced_join
-from reelyard.operators.ordering import running_total
+from reelyard.operators.ordering import cut_into_ranges, running_aggregate
+from reelyard.operators.profile import stack_rows
 from reelyard.workspace import checkpoint
 
 
@@ -57,22 +58,19 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     )
 
 
-def pair_density(df: DataFrame, x: str, y: str, bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
-    """A scatter plot as a grid: the ``pair_count`` of every occupied ``x_bin`` and ``y_bin``.
+def pair_density(df: DataFrame, plots: Mapping[str, tuple[str, str]], bins: int = 10) -> DataFrame:
+    """Scatter plots as grids: the ``pair_count`` of every occupied ``x_bin`` and ``y_bin`` of each ``plot``.
 
-    Each axis runs from its least to its greatest value, within each group of ``by``. Rows that lack either
-    value are left out, and an axis with a single value has everything in bin 0.
+    A plot is a name and the SQL expressions of its x and y; rows that lack either are left out of it. Each
+    axis runs from its least to its greatest value, and one with a single value has everything in bin 0.
     """
-    points = df.selectExpr(*quoted(by), f"double({quote(x)}) AS _x", f"double({quote(y)}) AS _y")
-    points = checkpoint(points.dropna(subset=["_x", "_y"]))
-    extent = named(_extent="struct(min(_x) AS x0, max(_x) AS x1, min(_y) AS y0, max(_y) AS y1)")
-    extents = points.groupBy(*quoted(by)).agg(*extent)
-    framed = balanced_join(points, extents, by) if by else points.withColumn("_extent", extents.scalar())
-    cells = framed.select(
-        *quoted(by),
-        *named(x_bin=_bin("_x", "_extent.x0", "_extent.x1", bins), y_bin=_bin("_y", "_extent.y0", "_extent.y1", bins)),
+    coordinates = {name: {"x": f"double({x})", "y": f"double({y})"} for name, (x, y) in plots.items()}
+    points = checkpoint(stack_rows(df, "plot", coordinates).dropna())
+    one_per_plot = points.groupBy("plot").agg(*named(x0="min(x)", x1="max(x)", y0="min(y)", y1="max(y)"))
+    cells = points.join(F.broadcast(one_per_plot), "plot").groupBy(
+        "plot", *named(x_bin=_bin("x", "x0", "x1", bins), y_bin=_bin("y", "y0", "y1", bins))
     )
-    return cells.groupBy(*quoted(cells.columns)).agg(*named(pair_count="count(*)"))
+    return cells.agg(*named(pair_count="count(*)"))
 
 
 def _bin(value: str, low: str, high: str, bins: int) -> str:
@@ -82,11 +80,11 @@ def _bin(value: str, low: str, high: str, bins: int) -> str:
 
 def _placed_values(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     counts = df.groupBy(*quoted(keys), *named(_value=f"double({quote(column)})")).agg(*named(_rows="count(*)"))
-    return running_total(counts, keys, ["_value"], "_rows")
+    return running_aggregate(cut_into_ranges(counts, keys, ["_value"]), keys, ["_value"], "_rows", "_before", "_all")
 
 
 def _quantile(fraction: float) -> str:
-    position = f"{literal(float(fraction))} * (weight_total - 1)"
-    below = f"max(_value) FILTER (WHERE weight_before <= floor({position}))"
-    above = f"max(_value) FILTER (WHERE weight_before <= ceil({position}))"
+    position = f"{literal(float(fraction))} * (_all - 1)"
+    below = f"max(_value) FILTER (WHERE nvl(_before, 0) <= floor({position}))"
+    above = f"max(_value) FILTER (WHERE nvl(_before, 0) <= ceil({position}))"
     return f"if({above} = {below}, {below}, {below} + ({above} - {below}) * max({position} % 1))"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,35 +46,46 @@ def top_per_group(
     return df.withColumn(into, place).where(f"{quote(into)} <= {k}")
 
 
-def running_total(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], weight: str = "1"
+def cut_into_ranges(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
+    """Number consecutive runs of rows, of about a task's worth each, in the column ``range_no``."""
+    return checkpoint(derive(df.repartitionByRange(*quoted(keys), *order_by), range_no="spark_partition_id()"))
+
+
+def running_aggregate(
+    ranged: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str | Column],
+    value: str,
+    before: str,
+    overall: str | None = None,
+    aggregate: Callable[[str], Column] = F.sum,
 ) -> DataFrame:
-    """Add ``weight_before``, the weight of a group's earlier rows, and ``weight_total``, that of them all.
+    """Add the sum or maximum of a SQL expression over the rows ``before`` each row of a group, and ``overall``.
 
-    A plain window would put each group in one task. Here the rows are cut into ranges of even size, each
-    range is summed by itself, and only one subtotal per range meets the others.
+    A plain window would put each group in one task. Here each ``range_no`` is worked through by itself, led by
+    an opening row that stands for the ranges before it. Only one subtotal per range meets the others. As in a
+    window, a group's first row gets null.
     """
-    ranges = df.repartitionByRange(*quoted(keys), *order_by)
-    ranged = checkpoint(derive(ranges, _range="spark_partition_id()", _weight=f"bigint({weight})"))
-
-    group = Window.partitionBy(*quoted(keys))
-    subtotals = ranged.groupBy(*quoted(keys), "_range").agg(*named(_weight="sum(_weight)"))
-    offsets = subtotals.withColumns({
-        "_offset": F.sum("_weight").over(group.orderBy("_range")) - F.col("_weight"),
-        "weight_total": F.sum("_weight").over(group),
-    }).drop("_weight")
-
-    in_range = Window.partitionBy(*quoted(keys), "_range").orderBy(*order_by)
-    summed = ranged.withColumn("_through", F.sum("_weight").over(in_range.rowsBetween(Window.unboundedPreceding, 0)))
-    return balanced_join(summed, offsets, [*keys, "_range"]).selectExpr(
-        *quoted(df.columns), "_offset + _through - _weight AS weight_before", "weight_total"
-    )
+    group, one_range = Window.partitionBy(*quoted(keys)), Window.partitionBy(*quoted(keys), "range_no")
+    earlier = (Window.unboundedPreceding, -1)
+    rows = derive(ranged, _part=value, _is_row="true")
+    subtotals = rows.groupBy(*quoted(keys), "range_no").agg(aggregate("_part").alias("_part"))
+    openings = subtotals.withColumns({
+        "_part": aggregate("_part").over(group.orderBy("range_no").rowsBetween(*earlier)),
+        "_overall": aggregate("_part").over(group),
+    })
+    so_far = one_range.orderBy("_is_row", *order_by).rowsBetween(*earlier)
+    results = {before: aggregate("_part").over(so_far)}
+    if overall is not None:
+        results[overall] = F.first("_overall").over(so_far)
+    worked = rows.unionByName(openings, allowMissingColumns=True).withColumns(results)
+    return worked.where("_is_row").drop("_part", "_is_row", "_overall")
 
 
 def rank_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], into: str) -> DataFrame:
     """Number all rows of each group from 1, however large the group."""
-    placed = running_total(df, keys, order_by)
-    return placed.selectExpr(*quoted(df.columns), f"weight_before + 1 AS {quote(into)}")
+    placed = running_aggregate(cut_into_ranges(df, keys, order_by), keys, order_by, "1", "_before")
+    return placed.selectExpr(*quoted(df.columns), f"nvl(_before, 0) + 1 AS {quote(into)}")
 
 
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:

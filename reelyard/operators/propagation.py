@@ -13,7 +13,7 @@ from reelyard.operators.columns import derive
 from reelyard.workspace import run_together, write_through
 
 STEPS_PER_LINEAGE_CUT = 10
-MIN_EDGES_PER_TASK = 50_000
+MIN_EDGES_PER_TASK = 20_000
 MAX_EDGES_PER_TASK = 5_000_000
 
 # The edges are laid out once, evenly, and every step has the same shape. Planning each step anew would gain
@@ -27,7 +27,7 @@ _LOOP_SETTINGS = {
 
 
 class Step(NamedTuple):
-    """Give each node of one ``side`` new columns: aggregates over its edges and their other ends' ``value``."""
+    """Give each node of one ``side`` new columns: aggregates over its edges and the columns of their other ends."""
 
     side: str
     aggregates: Mapping[str, str]
@@ -36,7 +36,7 @@ class Step(NamedTuple):
 def propagate(edges: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """Run steps that alternate between the two node columns of ``edges``, and return the last one's result.
 
-    The first step has no ``value`` to read yet. Edges must be unique and their ends not null.
+    The first step sees only the edges' own columns. Edges must be unique and their ends not null.
 
     The edges are shuffled once per side and cached, so a step moves only partial sums per node. Lineage is
     cut by tables in the shared folder, from which a lost executor's share is rebuilt.
@@ -47,7 +47,7 @@ def propagate(edges: DataFrame, steps: Sequence[Step]) -> DataFrame:
     stored = write_through(edges, session)
     size = stored.count()
     wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")), size // MIN_EDGES_PER_TASK)
-    tasks = max(wanted, size // MAX_EDGES_PER_TASK + 1)
+    tasks = max(wanted, size // MAX_EDGES_PER_TASK + 2)
     session.conf.set("spark.sql.shuffle.partitions", tasks)
 
     from_first, from_second = run_together(
@@ -72,7 +72,7 @@ class _Layout:
     def __init__(self, edges: DataFrame, node: str, other: str, size: int, tasks: int):
         share = ceil(size / tasks)
         # Fewer than ``tasks`` nodes can exceed a share, so this list is short.
-        hot = dict(edges.groupBy(quote(node)).count().where(f"count > {share}").collect()) if tasks > 1 else {}
+        hot = dict(edges.groupBy(quote(node)).count().where(f"count > {share}").collect())
         self._keys = [node]
         self._salts = None
         if hot:

@@ -6,13 +6,11 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelyard.functions import values
 from reelyard.functions.sql import call, literal, literals, named, quoted
 from reelyard.operators.aggregates import MAX_COLUMNS, distinct_values
 from reelyard.operators.columns import derive, rename_columns
-from reelyard.workspace import checkpoint
 
 Synonyms = Mapping[str, Sequence[str]]
 """For each unified attribute name, the other names that mean the same, highest precedence first."""
@@ -105,20 +103,15 @@ def schema_census(records: DataFrame, **subsets: str) -> DataFrame:
 def attribute_fill(records: DataFrame, max_null: float = 0.9, names_from: DataFrame | None = None) -> DataFrame:
     """For each attribute: the number of ``records``, its ``null_count`` among them, and whether it is ``kept``.
 
-    An attribute is null where it is absent or a JSON null, and kept if that share is below ``max_null``.
-    The attributes of the records ``names_from`` are listed too, but those records are not counted.
+    An attribute is null where it is absent or a JSON null, and kept if that share is below ``max_null``. The
+    attributes of the records ``names_from`` are listed too. The records are counted now, in a pass of their own.
     """
-    # Each record is counted along with its first entry, which gives their total without a second scan.
-    entries = records.selectExpr("posexplode_outer(attrs) AS (place, attribute, value)").select(
-        "attribute", *named(filled=values.is_filled("value"), leads="coalesce(place, 0) = 0")
-    )
+    total = f"{records.count()}L"
+    entries = explode_attributes(records).select("attribute", *named(filled=values.is_filled("value")))
     if names_from is not None:
         entries = entries.unionByName(explode_attributes(names_from).select("attribute"), allowMissingColumns=True)
-    counts = checkpoint(entries.groupBy("attribute").agg(*named(filled="count_if(filled)", led="count_if(leads)")))
-    totalled = counts.withColumn("records", counts.agg(F.sum("led")).scalar()).where("attribute IS NOT NULL")
-    return totalled.select(
-        "attribute", "records", *named(null_count="records - filled", kept=f"records - filled < records * {max_null}BD")
-    )
+    nulls = f"{total} - count_if(filled)"
+    return entries.groupBy("attribute").agg(*named(records=total, null_count=nulls, kept=f"{nulls} < {total} * {max_null}BD"))
 
 
 def match_keys_to_lookup(records: DataFrame, lookup: DataFrame, name_column: str) -> DataFrame:

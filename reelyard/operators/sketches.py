@@ -17,8 +17,13 @@ MERGE_GROUPS = 256
 
 
 def distinct_estimate(value: str) -> str:
-    """An aggregate expression that estimates the number of different non-null integers."""
-    return f"hll_sketch_estimate(hll_sketch_agg({value}, {DISTINCT_SKETCH_BITS}))"
+    """An aggregate expression that estimates the number of different non-null integers.
+
+    A sketch that was never merged uses an estimator that depends on the order of its rows. Merging it with
+    itself makes the estimate a function of the set of values alone.
+    """
+    sketch = f"hll_sketch_agg({value}, {DISTINCT_SKETCH_BITS})"
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
 
 
 def approximate_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:

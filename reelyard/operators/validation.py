@@ -17,7 +17,11 @@ Types = Mapping[str, str]
 
 def fits_types(types: Types, not_null: Sequence[str] = ()) -> str:
     """The SQL condition that a row can be typed. It is never null."""
-    return every(_cell_checks(types, not_null).values())
+    checks = [f"NOT {casts.is_blank(quote(name))}" for name in not_null]
+    for sql_type in sorted(set(types.values())):
+        cells = call("array", (quote(name) for name in types if types[name] == sql_type))
+        checks.append(f"forall({cells}, cell -> {casts.is_valid('cell', sql_type)})")
+    return every(checks)
 
 
 def failing_rows(df: DataFrame, types: Types, not_null: Sequence[str] = ()) -> DataFrame:
@@ -27,11 +31,11 @@ def failing_rows(df: DataFrame, types: Types, not_null: Sequence[str] = ()) -> D
     a ``not_null`` column, and ``malformed`` for text that is not of the column's type.
     """
     problems = (
-        f"""if({passes}, NULL, named_struct(
+        f"""if({fits_types({name: sql_type}, [name] if name in not_null else [])}, NULL, named_struct(
             'column_name', {literal(name)},
             'raw_value', {quote(name)},
             'problem', if({casts.is_blank(quote(name))}, 'missing', 'malformed')))"""
-        for name, passes in _cell_checks(types, not_null).items()
+        for name, sql_type in types.items()
     )
     failing = df.where(f"NOT {fits_types(types, not_null)}")
     return derive(failing, problems=f"array_compact({call('array', problems)})")
@@ -58,10 +62,3 @@ def cast_strict(df: DataFrame, types: Types, not_null: Sequence[str] = ()) -> Da
 def parse_date_strict(df: DataFrame, column: str) -> DataFrame:
     """Turn ``YYYY-MM-DD`` text into dates. Null stays null, and any other text stops the run."""
     return cast_strict(df, {column: "date"})
-
-
-def _cell_checks(types: Types, not_null: Sequence[str]) -> dict[str, str]:
-    checks = {name: casts.is_valid(quote(name), sql_type) for name, sql_type in types.items()}
-    for name in not_null:
-        checks[name] = f"(NOT {casts.is_blank(quote(name))} AND {checks.get(name, 'true')})"
-    return checks

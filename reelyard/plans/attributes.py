@@ -10,6 +10,7 @@ from reelyard.operators.columns import derive
 from reelyard.operators.records import (
     attribute_fill,
     explode_attributes,
+    filter_by_keys,
     fold_keys,
     merge_synonyms,
     set_attribute,
@@ -29,7 +30,7 @@ from reelyard.workspace import checkpoint
 
 def alternate_titles(records: DataFrame) -> DataFrame:
     """One row per entry of each film record's ``alt_titles``, with the record's size after folding."""
-    folded = fold_keys(film_records(records), ALTERNATE_TITLES, "alt_titles")
+    folded = fold_keys(filter_by_keys(film_records(records), any_of=ALTERNATE_TITLES), ALTERNATE_TITLES, "alt_titles")
     nested = f"try_cast({values.attribute('alt_titles')} AS {values.ATTRS_TYPE})"
     titles = explode_attributes(derive(folded, attribute_count="cardinality(attrs)", attrs=nested))
     return titles.select("row_id", *named(label="attribute", titles=values.as_strings("value")), "attribute_count")
@@ -64,7 +65,7 @@ def overwritten_synonyms(records: DataFrame) -> DataFrame:
 
 def sparsity(records: DataFrame) -> DataFrame:
     """How often each unified attribute is null among the distinct films, and whether cleaning keeps it."""
-    unified = set_attribute(unified_films(records), "imdb_id", "imdb_id")
+    unified = checkpoint(set_attribute(unified_films(records), "imdb_id", "imdb_id"))
     fill = attribute_fill(first_per_film(unified), MAX_NULL_SHARE, names_from=unified)
     return fill.withColumnRenamed("records", "films")
 

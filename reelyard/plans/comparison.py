@@ -52,19 +52,15 @@ def uninformative_columns(pairs: DataFrame) -> DataFrame:
 
 def number_grids(pairs: DataFrame) -> DataFrame:
     """A density grid per competing number, with a missing value as 0, and one of revenue without its outliers."""
-
-    def point(x: str, y: str, shown: str = "true") -> dict[str, str]:
-        return {"x": f"if({shown}, round(nvl({x}, 0D)), NULL)", "y": f"round(nvl({y}, 0D))"}
-
-    plots = {field: point(x, y) for field, (x, y) in COMPETING_NUMBERS.items()}
-    plots["revenue_below_billion"] = point(*COMPETING_NUMBERS["revenue"], f"box_office < {OUTLYING_REVENUE}")
-    return pair_density(stack_rows(pairs, "comparison", plots), "x", "y", by=["comparison"])
+    plots = {field: (f"round(nvl({x}, 0D))", f"round(nvl({y}, 0D))") for field, (x, y) in COMPETING_NUMBERS.items()}
+    takings, revenue = plots["revenue"]
+    plots["revenue_below_billion"] = (f"if(box_office < {OUTLYING_REVENUE}, {takings}, NULL)", revenue)
+    return pair_density(pairs, plots).withColumnRenamed("plot", "comparison")
 
 
 def date_grid(pairs: DataFrame) -> DataFrame:
     """A density grid of the two release dates. Wrong links lie far from its diagonal."""
-    days = pairs.select(*named(x="unix_date(release_date_wiki)", y="unix_date(release_date_kaggle)"))
-    return pair_density(days, "x", "y")
+    return pair_density(pairs, {"days": ("unix_date(release_date_wiki)", "unix_date(release_date_kaggle)")}).drop("plot")
 
 
 def agreement(pairs: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ class FilmStore:
         """
         seen, current = self.movies.notes, self._source_versions()
         touched = self._touched_catalogue(seen["films"], seen["catalogue"])
-        rebuilt = _build(balanced_join(self.films.read(), touched.select("imdb_id"), ["imdb_id"], "left_semi"), touched)
+        their_films = balanced_join(self.films.read(), touched.select("imdb_id").distinct(), ["imdb_id"], "left_semi")
+        rebuilt = _build(their_films, touched)
         proposals = balanced_join(
             touched.selectExpr("id AS kaggle_id"), rebuilt.selectExpr("kaggle_id", "struct(*) AS fresh"), ["kaggle_id"], "left"
         )

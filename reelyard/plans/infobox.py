@@ -19,6 +19,7 @@ from reelyard.operators.records import (
     precedence,
     records_to_table,
 )
+from reelyard.workspace import checkpoint
 
 # A page describes a film if it names a director and links to a title, unless it counts episodes.
 LINKED_PAGE = {"any_of": ("Director", "Directed by"), "all_of": ("imdb_link",)}
@@ -109,19 +110,15 @@ def parse_cells(raw: DataFrame, box_office_ranges: bool = False, budget_citation
     Budget ranges always count as their upper end. The options do the same for box-office ranges, and remove
     footnote marks from budgets before they are read.
     """
-    texts = derive(
+    takings, budget = values.as_text("box_office"), money.upper_bound(values.as_text("budget"))
+    return derive(
         raw,
         **{name: values.as_string(name) for name in STRING_FIELDS},
         **{name: values.as_strings(name) for name in LIST_FIELDS},
-        **{name: values.as_text_or_empty(name) for name in FREE_TEXT_FIELDS},
-    )
-    budget = money.upper_bound("budget")
-    return derive(
-        texts,
-        box_office=money.dollars(money.upper_bound("box_office") if box_office_ranges else "box_office"),
+        box_office=money.dollars(money.upper_bound(takings) if box_office_ranges else takings),
         budget=money.dollars(money.without_citations(budget) if budget_citations else budget),
-        release_date=dates.first_date("release_date"),
-        running_time=durations.minutes("running_time"),
+        release_date=dates.first_date(values.as_text("release_date")),
+        running_time=durations.minutes(values.as_text_or_empty("running_time")),
     )
 
 
@@ -144,7 +141,7 @@ def film_table(
     The kept names are few however many names there are: at the default share, at most ten times the
     attributes of an average record.
     """
-    films = first_per_film(unified_films(records))
+    films = checkpoint(first_per_film(unified_films(records)))
     kept = [row.attribute for row in attribute_fill(films, max_null).where("kept").collect()]
     return records_to_table(films, sorted(kept, key=lambda name: (name not in FIELDS.values(), name)), cell)
 

@@ -6,10 +6,11 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from reelyard.functions.sql import literal
+from reelyard.functions.sql import literal, literals, named
 from reelyard.operators.distribution import describe_numeric, histogram
-from reelyard.operators.profile import null_profile, stack_rows
+from reelyard.operators.profile import null_profile
 from reelyard.operators.records import match_keys_to_lookup, schema_census
 from reelyard.plans import attributes, catalogue, comparison, free_text, infobox, linkage, movies
 from reelyard.sources.tables import Tables
@@ -30,16 +31,16 @@ def write_reports(tables: Tables, folder: str) -> DataFrame:
 
     The sources are parsed and matched once, and the reports then run side by side.
     """
+    spark, reports = tables.spark, _reports(tables)
 
-    def write(name: str, build: Callable[[], DataFrame]) -> int:
-        report = build()
-        report.write.parquet(f"{folder}/{name}")
-        return tables.spark.read.schema(report.schema).parquet(f"{folder}/{name}").count()
+    def write(name: str) -> None:
+        reports[name]().write.parquet(f"{folder}/{name}")
 
-    reports = _reports(tables)
-    counts = run_together(tables.spark, *(partial(write, name, build) for name, build in reports.items()))
-    summary = {name: {"row_count": f"{count}L"} for name, count in zip(reports, counts)}
-    return stack_rows(tables.spark.range(1, numPartitions=1), "report", summary)
+    run_together(spark, *(partial(write, name) for name in reports))
+    written = spark.read.schema(StructType()).parquet(*(f"{folder}/{name}" for name in reports))
+    rows = written.select(*named(report="split_part(_metadata.file_path, '/', -2)", is_row="true"))
+    names = spark.range(1, numPartitions=1).select(*named(report=f"explode(array({literals(reports)}))", is_row="false"))
+    return rows.unionByName(names).groupBy("report").agg(*named(row_count="count_if(is_row)"))
 
 
 def _reports(tables: Tables) -> dict[str, Callable[[], DataFrame]]:

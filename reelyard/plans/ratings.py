@@ -47,8 +47,9 @@ def rating_counts(ratings: DataFrame, scale: Sequence[float] | None = SCALE) ->
 def standing_ratings(ratings: DataFrame) -> DataFrame:
     """Each viewer's current rating of each film: the latest complete one on the scale, and of those the highest."""
     usable = ratings.where(f"{IS_COUNTED} AND epoch_seconds IS NOT NULL")
-    latest = usable.groupBy("user_id", "movie_id").agg(*named(latest="max(struct(epoch_seconds, rating))"))
-    return latest.select("user_id", "movie_id", "latest.rating", "latest.epoch_seconds")
+    # One exact number orders by time and then by rating. A struct would force Spark to sort instead of hashing.
+    latest = named(rating="max_by(rating, epoch_seconds * 10BD + int(rating * 2))", epoch_seconds="max(epoch_seconds)")
+    return usable.groupBy("user_id", "movie_id").agg(*latest)
 
 
 def with_verdicts(ratings: DataFrame) -> DataFrame:

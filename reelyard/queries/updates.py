@@ -15,7 +15,7 @@ from reelyard.plans.film_store import FilmStore
 from reelyard.plans.rating_store import RatingCounts, StandingRatings
 from reelyard.queries._inputs import Inputs
 from reelyard.sinks.quarantine import Quarantine
-from reelyard.sources.deliveries import whole_files
+from reelyard.sources.deliveries import list_files
 from reelyard.workspace import fresh_folder, run_together
 
 
@@ -66,7 +66,7 @@ def refresh_rating_counts(spark: SparkSession, data_dir: str, output_dir: str |
     update = _Update(spark, data_dir, output_dir)
     counts = RatingCounts(spark, f"{update.folder}/rating_counts")
     rated, _ = run_together(spark, update.rated, lambda: counts.start(update.inputs.ratings()))
-    return counts.refresh(whole_files(spark, update.inputs.path("rating_files")), rated)
+    return counts.refresh(list_files(spark, update.inputs.path("rating_files")), rated)
 
 
 class _Update:

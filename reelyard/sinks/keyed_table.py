@@ -21,7 +21,6 @@ from reelyard.filesystem import FileSystem
 from reelyard.functions.sql import call, quoted
 from reelyard.operators.dedup import dedup_keep_first
 from reelyard.operators.joins import balanced_join
-from reelyard.workspace import write_through
 
 MERGES_PER_COMPACTION = 16
 
@@ -45,7 +44,8 @@ class KeyedTable:
         self._compact_after = compact_after
         self._files = FileSystem(spark, self.folder)
         self._written: set[str] = set()
-        self._superseded: set[str] = set()
+        self._incoming: list[str] = []
+        self._superseded: list[str] = []
 
     @property
     def version(self) -> int:
@@ -77,6 +77,8 @@ class KeyedTable:
         )
         folders = [*before.folders, self._write(stamped)]
         commit = self._commit(_Commit(before.version + 1, schema, folders, {**before.notes, **(notes or {})}))
+        self._remove_own(self._incoming)
+        self._incoming = []
         if len(folders) > self._compact_after:
             self._compact(commit)
 
@@ -90,9 +92,10 @@ class KeyedTable:
         """Add to each incoming row the struct ``stored``: the table's row for its key, or null if it has none.
 
         The incoming rows are written out first. Spark then knows their size, and if they are few it picks
-        their keys out of the table in a scan instead of shuffling the table.
+        their keys out of the table in a scan instead of shuffling the table. The result lasts until the next merge.
         """
-        incoming = write_through(incoming)
+        self._incoming.append(self._write(incoming))
+        incoming = self.spark.read.schema(incoming.schema).parquet(f"{self.folder}/{self._incoming[-1]}")
         touched = balanced_join(self.read(), incoming.select(*quoted(self.keys)), self.keys, "left_semi")
         stored = touched.selectExpr(*quoted(self.keys), f"{call('struct', quoted(touched.columns))} AS stored")
         return balanced_join(incoming, stored, self.keys, "left")
@@ -114,10 +117,13 @@ class KeyedTable:
     def _compact(self, commit: _Commit) -> None:
         self._commit(commit._replace(version=commit.version + 1, folders=[self._write(self._rows(commit))]))
         # Readers may still be at work on the folders just replaced, so only the generation before them goes.
-        for name in self._superseded:
+        self._remove_own(self._superseded)
+        self._superseded = commit.folders
+
+    def _remove_own(self, names: Sequence[str]) -> None:
+        for name in self._written.intersection(names):
             self._files.remove(f"{self.folder}/{name}")
-        self._superseded = self._written.intersection(commit.folders)
-        self._written -= self._superseded
+            self._written.remove(name)
 
     def _write(self, rows: DataFrame) -> str:
         name = f"data/{uuid4().hex}"

@@ -1,7 +1,7 @@
 """Dirty multi-line CSV, read as text so that nothing is lost before validation.
 
-Spark's CSV reader does not number a file's records, reports short and overlong records alike, and knows a
-single null token. All three matter here, so records and fields are cut out with two patterns instead.
+Spark's CSV reader cannot split such a file, does not number its records, reports short and overlong records
+alike, and knows a single null token. All of that matters here, so records and fields are cut out by pattern.
 """
 
 from __future__ import annotations
@@ -9,10 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelyard.functions.sql import literal, literals, quote
 from reelyard.operators.columns import derive, derive_once
-from reelyard.sources.deliveries import FILE_COLUMNS, Parsed, whole_files
+from reelyard.operators.joins import balanced_join
+from reelyard.sources.deliveries import FILE_COLUMNS, Parsed, large_file_pieces, small_files
+from reelyard.sources.large_files import earlier_pieces, join_pieces
 
 # Texts that exporting tools write for a missing value.
 NULL_TOKENS = (
@@ -21,37 +24,74 @@ NULL_TOKENS = (
 )
 
 # Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_QUOTE}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_UNFINISHED_LINE = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 
 
-def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> Parsed:
-    """The records of CSV files with a header, as text columns, numbered from 1 by ``record_no``.
+def read_csv_text(spark: SparkSession, location: str, columns: Sequence[str]) -> Parsed:
+    """The records of a folder or archive of CSV files with a header, as text, numbered from 1 by ``record_no``.
 
     Fields are found by name if the header has all the ``columns``, and otherwise by position. Short records
     are padded with nulls. Overlong ones take a number and are rejected.
     """
-    wanted = f"array({literals(columns)})"
-    by_name = f"forall({wanted}, name -> array_contains(header, name))"
+    parsed = _cut_fields(_whole_file_records(small_files(spark, location), columns), columns)
+    lines = large_file_pieces(spark, location, "\n")
+    return parsed if lines is None else parsed.union(_cut_fields(_rejoined_records(lines, columns), columns))
+
+
+def _whole_file_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     split = derive_once(files, "records", f"regexp_extract_all(file_text, {literal(_RECORD)}, 0)")
-    laid_out = derive(
-        derive(split, header=_fields("get(records, 0)")),
-        width=f"if({by_name}, cardinality(header), {len(columns)})",
-        places=f"transform({wanted}, (name, place) -> if({by_name}, int(array_position(header, name)) - 1, place))",
+    return _with_layout(split, "get(records, 0)", columns).selectExpr(
+        *FILE_COLUMNS, "width", "places", "posexplode(records) AS (record_no, record)"
     )
-    records = laid_out.selectExpr(*FILE_COLUMNS, "width", "places", "posexplode(records) AS (record_no, record)")
-    cut = derive_once(records.where("record_no > 0"), "fields", _fields("record"))
 
-    cells = (f"get(fields, places[{place}]) AS {quote(name)}" for place, name in enumerate(columns))
-    return Parsed(
-        rows=cut.where("cardinality(fields) <= width").selectExpr(*FILE_COLUMNS, "record_no", *cells),
-        rejected=cut.where("cardinality(fields) > width").select(*FILE_COLUMNS, "record_no", "record"),
+
+def _rejoined_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Find the line breaks that lie outside quotes, without reading any file from its start.
+
+    Each line is tried both as starting outside quotes and as starting inside. If it ends the same either way,
+    it settles the state; otherwise it keeps or flips it. So a line's state follows from the last line that
+    settled it and the number of flips since.
+    """
+    tried = derive(
+        lines,
+        opens=f"piece RLIKE {literal(_UNFINISHED_LINE)}",
+        stays_open=f"""'"' || piece RLIKE {literal(_UNFINISHED_LINE)}""",
     )
+    flipped = earlier_pieces(tried, "int(opens AND NOT stays_open)", "flips")
+    settlement = "if(opens = stays_open, struct(range_no, place, int(opens) - nvl(flips, 0) AS base), NULL)"
+    placed = derive(
+        earlier_pieces(flipped, settlement, "settled", F.max), quoted="pmod(nvl(settled.base, 0) + nvl(flips, 0), 2) = 1"
+    )
+    joined = join_pieces(placed.where(r"quoted OR piece NOT IN ('', '\r')"), "NOT if(quoted, stays_open, opens)", "\n")
+    records = derive(joined, record=r"regexp_replace(record, '\r\\z', '')")
+    layouts = _with_layout(records.where("record_no = 0"), "record", columns).select(*FILE_COLUMNS, "width", "places")
+    return balanced_join(records, layouts, FILE_COLUMNS)
 
 
-def read_csv_text(spark: SparkSession, location: str, columns: Sequence[str]) -> Parsed:
-    """Read a folder or archive of CSV files with an all-text schema."""
-    return parse_csv_files(whole_files(spark, location), columns)
+def _with_layout(files: DataFrame, header: str, columns: Sequence[str]) -> DataFrame:
+    """Add the ``width`` of each file's records, and the ``places`` of the wanted columns in them."""
+    wanted = f"array({literals(columns)})"
+    by_name = f"forall({wanted}, name -> array_contains(names, name))"
+    return derive(
+        derive(files, names=_fields(header)),
+        width=f"if({by_name}, cardinality(names), {len(columns)})",
+        places=f"""if({by_name},
+            transform({wanted}, name -> int(array_position(names, name)) - 1), sequence(0, {len(columns) - 1}))""",
+    )
+
+
+def _cut_fields(records: DataFrame, columns: Sequence[str]) -> Parsed:
+    cut = derive_once(records.where("record_no > 0"), "fields", _fields("record"))
+    fits = "(cardinality(fields) <= width)"
+    arranged = derive_once(cut.where(fits), "cells", "transform(places, place -> get(fields, place))")
+    cells = (f"get(cells, {place}) AS {quote(name)}" for place, name in enumerate(columns))
+    return Parsed(
+        rows=arranged.selectExpr(*FILE_COLUMNS, "record_no", *cells),
+        rejected=cut.where(f"{fits} IS NOT TRUE").select(*FILE_COLUMNS, "record_no", "record"),
+    )
 
 
 def _fields(record: str) -> str:

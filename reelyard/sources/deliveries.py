@@ -11,24 +11,23 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from reelyard.functions.dates import utc_timestamp
-from reelyard.functions.sql import literal
-from reelyard.sources.parquet import read_for_parsing, stream_parquet
-
-Source = SparkSession | DataStreamReader
-"""A session, to read the files that are there now, or a stream reader, to read them as they arrive."""
+from reelyard.functions.sql import literal, named
+from reelyard.sources.parquet import read_for_parsing, read_parquet, stream_parquet
+from reelyard.workspace import write_through
 
 ARCHIVE_SCHEMA = "file_id bigint, file_name string, exported_at timestamp_ntz, file_text string"
 FILE_COLUMNS = ("file_id", "file_name", "exported_at")
+LARGE_FILE_BYTES = 64 * 1024 * 1024
 
-_FOLDER_FILE_COLUMNS = (
-    "unix_millis(_metadata.file_modification_time) AS file_id",
-    "_metadata.file_name AS file_name",
-    f"{utc_timestamp('unix_seconds(_metadata.file_modification_time)')} AS exported_at",
-)
+_FOLDER_FILE_COLUMNS = {
+    "file_id": "unix_millis(_metadata.file_modification_time)",
+    "file_name": "_metadata.file_name",
+    "exported_at": utc_timestamp("unix_seconds(_metadata.file_modification_time)"),
+}
 
 
 class Parsed(NamedTuple):
@@ -37,31 +36,53 @@ class Parsed(NamedTuple):
     rows: DataFrame
     rejected: DataFrame
 
+    def union(self, other: Parsed) -> Parsed:
+        """The results of two readers together."""
+        return Parsed(self.rows.unionByName(other.rows), self.rejected.unionByName(other.rejected))
 
-def whole_files(source: Source, location: str) -> DataFrame:
-    """One row per file, with its ``file_text``. This is for formats that cannot be cut at line ends."""
-    if not _is_archive(location):
-        texts = _reader(source).text(location, wholetext=True, recursiveFileLookup=True)
-        return texts.selectExpr(*_FOLDER_FILE_COLUMNS, "value AS file_text")
-    if isinstance(source, DataStreamReader):
-        return stream_parquet(source, location, ARCHIVE_SCHEMA)
-    return read_for_parsing(source, location, ARCHIVE_SCHEMA, "file_id")
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """One row per file, without reading any of them."""
+    if _is_archive(location):
+        return read_parquet(spark, location, ARCHIVE_SCHEMA).select(*FILE_COLUMNS)
+    return _folder_listing(spark, location).select(*named(**_FOLDER_FILE_COLUMNS))
+
+
+def small_files(spark: SparkSession, location: str) -> DataFrame:
+    """One row per file that a task can hold, with its ``file_text``. All files of an archive are such."""
+    if _is_archive(location):
+        return read_for_parsing(spark, location, ARCHIVE_SCHEMA, "file_id")
+    texts = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
+    return texts.where(f"NOT {_is_large()}").select(*named(**_FOLDER_FILE_COLUMNS, file_text="value"))
 
 
-def file_lines(source: Source, location: str, header: str) -> DataFrame:
-    """One row per ``line`` of each file, its header included. Large files in a folder are split among tasks."""
+def large_file_pieces(spark: SparkSession, location: str, separator: str) -> DataFrame | None:
+    """The other files, if any, cut at every separator. ``range_no`` and then ``place`` order a file's pieces."""
+    if _is_archive(location) or _folder_listing(spark, location).where(_is_large()).isEmpty():
+        return None
+    pieces = spark.read.text(location, lineSep=separator, recursiveFileLookup=True).where(_is_large())
+    position = {"range_no": "_metadata.file_block_start", "place": "monotonically_increasing_id()"}
+    return write_through(pieces.select(*named(**_FOLDER_FILE_COLUMNS, **position, piece="value")))
+
+
+def file_lines(source: SparkSession | DataStreamReader, location: str, header: str) -> DataFrame:
+    """One row per ``line`` of each file, its header included. A stream reader gives them as files arrive."""
+    streaming = isinstance(source, DataStreamReader)
     if not _is_archive(location):
-        lines = _reader(source).text(location, lineSep="\n", recursiveFileLookup=True)
+        lines = (source if streaming else source.read).text(location, lineSep="\n", recursiveFileLookup=True)
         without_cr = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
-        return lines.selectExpr(*_FOLDER_FILE_COLUMNS, f"{without_cr} AS line")
-    lines = whole_files(source, location).selectExpr(
-        *FILE_COLUMNS, r"posexplode(split(replace(file_text, '\r\n', '\n'), '\n')) AS (place, line)"
-    )
+        return lines.select(*named(**_FOLDER_FILE_COLUMNS, line=without_cr))
+    files = stream_parquet(source, location, ARCHIVE_SCHEMA) if streaming else small_files(source, location)
+    lines = files.selectExpr(*FILE_COLUMNS, r"posexplode(split(replace(file_text, '\r\n', '\n'), '\n')) AS (place, line)")
     return lines.selectExpr(*FILE_COLUMNS, f"if(place = 0, {literal(header)}, line) AS line")
 
 
-def _reader(source: Source) -> DataFrameReader | DataStreamReader:
-    return source if isinstance(source, DataStreamReader) else source.read
+def _folder_listing(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
+
+
+def _is_large() -> str:
+    return f"(_metadata.file_size > {LARGE_FILE_BYTES})"
 
 
 def _is_archive(location: str) -> bool:

@@ -4,27 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.functions.sql import quote
+from reelyard.functions.sql import literal, named, quote
+from reelyard.functions.text import occurrences
 from reelyard.functions.values import ATTRS_TYPE
-from reelyard.operators.columns import derive_once
-from reelyard.sources.deliveries import FILE_COLUMNS, Parsed, whole_files
+from reelyard.operators.columns import derive, derive_once
+from reelyard.operators.joins import balanced_join
+from reelyard.sources.deliveries import FILE_COLUMNS, Parsed, large_file_pieces, small_files
+from reelyard.sources.large_files import earlier_pieces, join_pieces
+from reelyard.workspace import checkpoint
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_ESCAPE = r"\\."
+_STRING = r'"[^"]*+"?'
 
 
 def parse_records(df: DataFrame, column: str) -> DataFrame:
     """Replace a column of JSON text with ``attrs``. Text that is no JSON object gives an empty record."""
-    wrapped = df.selectExpr("*", f"{_wrapped(quote(column), ATTRS_TYPE)} AS _wrapped").drop(column)
+    wrapped = derive(df, _wrapped=_wrapped(quote(column), ATTRS_TYPE))
     attrs = f"coalesce({_unwrapped('_wrapped')}, cast(map() AS {ATTRS_TYPE}))"
-    return derive_once(wrapped, "attrs", attrs).drop("_wrapped")
+    return derive_once(wrapped, "attrs", attrs).drop(column, "_wrapped")
 
 
-def parse_json_files(files: DataFrame) -> Parsed:
-    """The objects of files that each hold one JSON array, numbered from 1 by ``record_no``.
+def read_json_records(spark: SparkSession, location: str) -> Parsed:
+    """The objects of a folder or archive of files that each hold one JSON array, numbered from 1 by ``record_no``.
 
-    A file that holds anything else, such as cut-off text, is rejected whole.
+    A file that holds anything else, such as cut-off text, is rejected whole; a large one without its text.
     """
-    wrapped = files.selectExpr("*", f"{_wrapped('file_text', f'array<{ATTRS_TYPE}>')} AS _wrapped")
+    parsed = _parse_whole_files(small_files(spark, location))
+    pieces = large_file_pieces(spark, location, "}")
+    return parsed if pieces is None else parsed.union(_parse_stretches(_stretches(pieces)))
+
+
+def _parse_whole_files(files: DataFrame) -> Parsed:
+    wrapped = derive(files, _wrapped=_wrapped("file_text", f"array<{ATTRS_TYPE}>"))
     objects = _unwrapped("_wrapped")
     parsed = derive_once(wrapped, "objects", f"if(forall({objects}, item -> item IS NOT NULL), {objects}, NULL)")
     numbered = parsed.selectExpr(*FILE_COLUMNS, "posexplode(objects) AS (place, attrs)")
@@ -34,9 +46,36 @@ def parse_json_files(files: DataFrame) -> Parsed:
     )
 
 
-def read_json_records(spark: SparkSession, location: str) -> Parsed:
-    """Read a folder or archive of JSON array files."""
-    return parse_json_files(whole_files(spark, location))
+def _stretches(pieces: DataFrame) -> DataFrame:
+    """From pieces cut at every closing brace, the stretches between the braces that close outermost objects."""
+    bare = f"regexp_replace(piece, {literal(_ESCAPE)}, '')"
+    counted = earlier_pieces(derive(pieces, quotes=occurrences(bare, '"')), "quotes", "quotes_before")
+    outside_strings = f"""regexp_replace(if(quotes_before % 2 = 1, '"', '') || {bare}, {literal(_STRING)}, '')"""
+    braces = derive(counted, opened=occurrences(outside_strings, "{"), closed="1 - (nvl(quotes_before, 0) + quotes) % 2")
+    nested = earlier_pieces(braces, "opened - closed", "depth")
+    return join_pieces(nested, "closed = 1 AND nvl(depth, 0) + opened <= 1", "}")
+
+
+def _parse_stretches(stretches: DataFrame) -> Parsed:
+    """A file is readable if its last stretch closes the array and every other one is a separator and an object."""
+    trimmed = derive(stretches, text=r"btrim(record, ' \t\r\n')").drop("record")
+    objects = derive(trimmed, _wrapped=_wrapped("substr(text, 2) || '}'", ATTRS_TYPE)).select(
+        *FILE_COLUMNS,
+        *named(
+            record_no="record_no + 1",
+            attrs=f"if(startswith(text, if(record_no = 0, '[', ',')), {_unwrapped('_wrapped')}, NULL)",
+            closes_array=r"if(record_no = 0, text RLIKE '^\\[\\s*]$', text = ']')",
+        ),
+    )
+    objects = checkpoint(objects)
+    files = objects.groupBy(*FILE_COLUMNS).agg(
+        *named(readable="max_by(closes_array, record_no) AND count(attrs) = count(*) - 1")
+    )
+    unreadable = files.where("readable IS NOT TRUE").drop("readable")
+    return Parsed(
+        rows=balanced_join(objects.where("attrs IS NOT NULL"), unreadable, FILE_COLUMNS, "left_anti").drop("closes_array"),
+        rejected=derive(unreadable, file_text="string(NULL)"),
+    )
 
 
 def _wrapped(text: str, sql_type: str) -> str:

@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.errors import ConfigurationError
+from reelyard.filesystem import FileSystem
 
 T = TypeVar("T")
 
@@ -43,10 +44,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def write_through(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Cut the lineage of ``df`` with a Parquet table, optionally handing it to another session.
 
-    Unlike a checkpoint, the table tells the planner its true size and can be read column by column.
+    Unlike a checkpoint, the table tells the planner its true size and can be read column by column. It
+    lasts as long as the application.
     """
     path = fresh_folder(df.sparkSession, "work")
     df.write.parquet(path)
+    FileSystem(df.sparkSession, path).remove_at_exit(path)
     return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
 
 

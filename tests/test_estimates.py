@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from reelyard.operators.sketches import heavy_hitters
+from reelyard.plans.ratings import film_audience
 from reelyard.queries import metadata, rating_log, scrape
+from reelyard.sources.tables import Tables
 from tests.support import assert_same_rows, by_sql, rows_of, stated, table_rows
 
 
@@ -32,6 +34,12 @@ def test_film_audience(spark, folder):
         assert_close_counts([(got[column], true[column]) for got, true in zip(estimated, exact)])
 
 
+def test_repeats_and_order_change_no_audience_estimate(spark, large_dir):
+    ratings = Tables(spark, large_dir).ratings()
+    stirred = ratings.unionByName(ratings.where("rating > 3")).repartition(5, "epoch_seconds")
+    assert_same_rows(*(rows_of(film_audience(log).drop("row_count")) for log in (stirred, ratings.coalesce(1))))
+
+
 def test_attribute_cardinality(spark, folder):
     texts = defaultdict(list)
     for entry in stated(folder, "attributes"):

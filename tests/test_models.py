@@ -92,7 +92,7 @@ def test_rating_predictions(spark, folder, large_dir):
     if folder == large_dir:
         mean = statistics.fmean(rating for given in training.values() for rating in given.values())
         true, guessed = np.array([row[2:] for row in predicted]).T
-        assert np.linalg.norm(true - guessed) <= 0.8 * np.linalg.norm(true - mean)
+        assert np.linalg.norm(true - guessed) <= 0.785 * np.linalg.norm(true - mean)
 
 
 @pytest.mark.parametrize("job", [learning.predict_user_ratings, learning.recommend_films])
@@ -123,7 +123,7 @@ def test_recommendations(spark, folder, large_dir):
         by_chart = sum(
             movie in [m for m in chart[: len(training[user]) + 10] if m not in training[user]][:10] for user, movie in liked.items()
         )
-        assert sum(movie in [entry[1] for entry in lists[user]] for user, movie in liked.items()) >= 0.8 * by_chart
+        assert sum(movie in [entry[1] for entry in lists[user]] for user, movie in liked.items()) >= 1.2 * by_chart
 
 
 def test_reception_clusters(spark, folder, large_dir):

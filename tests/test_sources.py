@@ -7,6 +7,7 @@ from reelyard.queries import loading
 from reelyard.sinks.quarantine import Quarantine
 from reelyard.sources.csv_text import read_csv_text
 from reelyard.sources.csv_typed import read_csv_typed
+from reelyard.sources.json_records import read_json_records
 from reelyard.sources.tables import RATINGS_LAYOUT
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, settings, stated, table_rows, write_files
@@ -16,6 +17,10 @@ READERS = {
     "metadata_files": (deliveries.metadata_rows, "metadata_records"),
     "rating_files": (deliveries.rating_rows, "rating_lines"),
 }
+TRICKY_TO_CUT = {
+    "infobox_files": [r'[{"a": "}{\\", "b}": "\"},{"}, {"c": {"d": [{}, {"e": "]"}]}} ,{ }]', '[{"a": 1} {"b": 2}]', "[{},]"],
+    "metadata_files": ['h\n5" Nails,x\n"a\n\n,b""\n",c"d\n\n"""\n"""\n",",","\n"\n"\nlast'],
+}
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir", "empty_dir"])
@@ -44,6 +49,31 @@ def test_a_folder_of_files_reads_like_their_archive(spark, messy_dir, tmp_path,
         assert_same_rows(from_folder, [row for row in from_archive if row[0] in file_ids])
 
 
+@pytest.mark.parametrize("archive", ["infobox_files", "metadata_files"])
+def test_large_files_read_in_pieces_as_they_do_whole(spark, messy_dir, tmp_path, monkeypatch, archive):
+    read, rejects = READERS[archive]
+    tricky = [(1000 + place, "tricky", None, text) for place, text in enumerate(TRICKY_TO_CUT[archive])]
+    folder = write_files(tmp_path / "files", table_rows(messy_dir, archive) + tricky)
+
+    def results(name):
+        frames = read(spark, folder, Quarantine(str(tmp_path / name))), spark.read.parquet(str(tmp_path / name / rejects))
+        return [rows_of(df.drop("file_text").selectExpr("to_json(struct(*))")) for df in frames]
+
+    whole = results("whole")
+    monkeypatch.setattr("reelyard.sources.deliveries.LARGE_FILE_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
+        for in_pieces, expected in zip(results("pieces"), whole):
+            assert_same_rows(in_pieces, expected)
+
+
+def test_a_large_file_whose_record_never_ends_is_rejected_without_being_gathered(spark, tmp_path, monkeypatch):
+    (tmp_path / "wrapped.json").write_text('{"films": [' + ", ".join(['{"a": 1}'] * 100) + "]}")
+    monkeypatch.setattr("reelyard.sources.deliveries.LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr("reelyard.sources.large_files.MAX_RECORD_BYTES", 50)
+    rows, rejected = read_json_records(spark, str(tmp_path))
+    assert rows.isEmpty() and rows_of(rejected.select("file_name")) == [("wrapped.json",)]
+
+
 def test_unreadable_scrape_files_are_quarantined_whole(spark, messy_dir, tmp_path):
     loading.read_infobox_files(spark, messy_dir, str(tmp_path))
     readable = {record["file_id"] for record in stated(messy_dir, "delivered_records")}
