@@ -20,7 +20,8 @@ from reelyard.sinks.append import BATCH_ROWS, Target
 from reelyard.sinks.folder import FolderTarget
 from reelyard.sinks.jdbc import JdbcTarget
 from reelyard.sinks.quarantine import Quarantine
-from reelyard.streaming.loads import in_lots, load_rating_files
+from reelyard.sources.parquet import Arrivals
+from reelyard.streaming.loads import RATING_FILES, bulk_load_csv
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -62,9 +63,9 @@ def _load(args: argparse.Namespace) -> None:
 
 def _load_ratings(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    target, quarantine = _target(spark, args), Quarantine.under(spark, args.work_dir)
-    checkpoint = f"{args.work_dir}/_checkpoints/rating_files"
-    stream = load_rating_files(in_lots(spark), args.ratings, target, quarantine, checkpoint, args.every, args.batch_rows)
+    stream = bulk_load_csv(
+        Arrivals(spark), args.ratings, RATING_FILES, _target(spark, args), args.work_dir, args.every, args.batch_rows
+    )
     stream.awaitTermination()
 
 

@@ -28,7 +28,7 @@ def is_finite(number: str) -> str:
 
 def convert(text: str, sql_type: str) -> str:
     """Validated text as a value of the type; null if it is blank."""
-    return f"if({is_blank(text)}, NULL, try_cast({text} AS {sql_type}))"
+    return f"try_cast({text} AS {sql_type})"
 
 
 def is_in_range(value: str, sql_type: str) -> str:
@@ -38,7 +38,7 @@ def is_in_range(value: str, sql_type: str) -> str:
 
 def is_valid(text: str, sql_type: str) -> str:
     """Whether the text is blank, or is spelt like the type and lies within its range. Never null."""
-    in_range = is_in_range(f"try_cast({text} AS {sql_type})", sql_type)
+    in_range = is_in_range(convert(text, sql_type), sql_type)
     spelling = literal(rf"\A *{SYNTAX[sql_type]} *\z")
     return f"({is_blank(text)} OR ({text} RLIKE {spelling} AND {in_range}))"
 

@@ -7,20 +7,20 @@ from collections.abc import Sequence
 from reelyard.functions.sql import call
 
 
-def ridge_weights(inputs: Sequence[str], target: str, penalty: float) -> str:
-    """An aggregate expression for the array of weights of a ridge regression without an intercept."""
-    size = len(inputs)
-
-    def product(i: int, j: int) -> str:
-        return f"sum({inputs[min(i, j)]} * {inputs[max(i, j)]})" + (f" + {penalty}" if i == j else "")
-
-    rows = (call("array", [*(product(i, j) for j in range(size)), f"sum({inputs[i]} * {target})"]) for i in range(size))
-    return _solve(call("array", rows), size)
-
-
-def _solve(equations: str, size: int) -> str:
-    """Gauss-Jordan elimination. The penalty keeps the diagonal positive, so no rows need swapping."""
-    eliminate = """transform(matrix, (equation, i) -> zip_with(equation, matrix[p],
-        (own, other) -> if(i = p, own / matrix[p][p], own - equation[p] * other / matrix[p][p])))"""
-    solution = f"transform(matrix, equation -> equation[{size}])"
-    return f"aggregate(sequence(0, {size - 1}), {equations}, (matrix, p) -> {eliminate}, matrix -> {solution})"
+def ridge_fit(inputs: Sequence[str], target: str, penalty: float, into: str) -> dict[str, str]:
+    """Named aggregate expressions, the last of which is the array of weights of a ridge regression.
+
+    The others solve the normal equations by Gaussian elimination, each referring to earlier ones by name,
+    and can be dropped. The penalty keeps the diagonal positive, so no rows need swapping.
+    """
+    size, terms = len(inputs), [*inputs, target]
+    steps = {}
+    for row in range(size):
+        for column in range(row, size + 1):
+            total = f"sum({terms[row]} * {terms[column]})" + (f" + {penalty}" if row == column else "")
+            eliminated = (f" - _u{above}_{row} * _u{above}_{column} / _u{above}_{above}" for above in range(row))
+            steps[f"_u{row}_{column}"] = total + "".join(eliminated)
+    for row in reversed(range(size)):
+        known = "".join(f" - _u{row}_{column} * _w{column}" for column in range(row + 1, size))
+        steps[f"_w{row}"] = f"(_u{row}_{size}{known}) / _u{row}_{row}"
+    return {**steps, into: call("array", (f"_w{row}" for row in range(size)))}

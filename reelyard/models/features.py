@@ -8,7 +8,7 @@ from pyspark.ml import Transformer
 from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 
 from reelyard.functions.casts import is_finite
-from reelyard.functions.sql import call, literal
+from reelyard.functions.sql import call
 from reelyard.plans.popularity import listed_names
 
 # Models learn from the films released before this day and are measured on the later ones.
@@ -34,7 +34,7 @@ def feature_stages(amounts: Mapping[str, float]) -> list[Transformer]:
         known = f"({name} > 0 AND {is_finite(name)}) IS TRUE"
         numbers[f"log_{name}"] = f"if({known}, ln({name}) - ln({typical}), 0D)"
         numbers[f"unknown_{name}"] = f"if({known}, 0D, 1D)"
-    tagged = (f"transform(nvl({sql}, array()), x -> {literal(name + '=')} || nvl(x, ''))" for name, sql in _KINDS.items())
+    tagged = (f"transform(nvl({sql}, array()), label -> '{name}=' || nvl(label, ''))" for name, sql in _KINDS.items())
     columns = [*(f"{sql} AS {name}" for name, sql in numbers.items()), f"{call('concat', tagged)} AS tags"]
     return [
         SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"),

@@ -5,9 +5,8 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from reelyard.functions.sql import named
@@ -31,7 +30,8 @@ class Quality(NamedTuple):
 def labelled_films(films: DataFrame) -> DataFrame:
     """The dated low-budget films, with the model's inputs, their ``split`` and whether each ``is_hit``."""
     labels = named(split=f"if({IS_RECENT}, 'test', 'train')", is_hit=f"high_count >= {MIN_HIGH_RATINGS}")
-    return checkpoint(films.where(f"release_date IS NOT NULL AND {IS_LOW_BUDGET}").select("kaggle_id", *INPUTS, *labels))
+    candidates = films.where(f"release_date IS NOT NULL AND {IS_LOW_BUDGET}")
+    return checkpoint(candidates.select("kaggle_id", *INPUTS, *labels))
 
 
 def train(labelled: DataFrame) -> PipelineModel:
@@ -43,13 +43,15 @@ def train(labelled: DataFrame) -> PipelineModel:
     examples = labelled.where("split = 'train'").select(*INPUTS, *named(label="double(is_hit)"))
     prior = labelled.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
     features = feature_stages(TYPICAL_AMOUNTS)
-    classifier = LogisticRegression(regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
+    classifier = GeneralizedLinearRegression(
+        family="binomial", regParam=0.01, tol=1e-3, predictionCol="hit_probability"
+    )
     return Pipeline(stages=[*features, classifier]).fit(examples.unionByName(prior, allowMissingColumns=True))
 
 
 def score(model: PipelineModel, movies: DataFrame) -> DataFrame:
     """Add the ``hit_probability`` of each row of a movies table."""
-    return model.transform(movies).select(*movies.columns, vector_to_array("probability")[1].alias("hit_probability"))
+    return model.transform(movies).select(*movies.columns, "hit_probability")
 
 
 def quality(scored: DataFrame) -> Quality:

@@ -1,8 +1,9 @@
 """Recommending unseen films from what viewers went on to like, backed by what everybody likes.
 
-A film's score for a viewer is its share of all high ratings, plus how often it was liked right after one of
-the viewer's recent films. Both give a bounded number of candidates per rating, so viewers are never paired
-with all films, nor films with each other.
+A film's score for a viewer is its share of all high ratings, plus its mean affinity to the viewer's recent
+films. The affinity is the share of a film's viewers who liked the other one next, and counts as chance, and
+so as 0, below one in a hundred. Shares add up to at most 1, so a film has at most a hundred followers, and
+the best scores are found exactly without pairing viewers with all films or films with each other.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from reelyard.plans.ratings import IS_HIGH
 from reelyard.workspace import write_through
 
 RECENT_FILMS = 4
-FOLLOWERS_PER_FILM = 5
-MIN_FOLLOWS = 2
+MIN_AFFINITY = 0.01
+# Every film is treated as having this many further viewers who liked nothing next.
 FOLLOW_SHRINKAGE = 100
 # A longer history is read as several interleaved ones, so that no task has to sort all of it.
 HISTORY_RATINGS = 10_000
@@ -36,7 +37,8 @@ def recommend(marked: DataFrame, per_viewer: int = 10) -> DataFrame:
     chart = _chart(training)
 
     recent = top_per_group(histories, ["user_id"], [F.desc("epoch_seconds"), F.desc("movie_id")], RECENT_FILMS, "age")
-    personal = balanced_join(recent.selectExpr("user_id", "movie_id AS previous"), _followers(training, chart), ["previous"])
+    starting_points = recent.selectExpr("user_id", "movie_id AS previous")
+    personal = balanced_join(starting_points, _followers(training, chart), ["previous"])
     offers = (
         _from_chart(marked.where("held_out"), histories, chart, per_viewer)
         .unionByName(personal.drop("previous"), allowMissingColumns=True)
@@ -60,14 +62,13 @@ def _followers(training: DataFrame, chart: DataFrame) -> DataFrame:
     """For each ``previous`` film, those most often liked next, with their ``affinity`` to it."""
     history = f"user_id, pmod(hash(movie_id), ceil(rated / {HISTORY_RATINGS}))"
     steps = derive(training, previous=f"lag(movie_id) OVER (PARTITION BY {history} ORDER BY epoch_seconds, movie_id)")
-    follows = steps.where(f"previous IS NOT NULL AND {IS_HIGH}").groupBy("previous", "movie_id").count()
-    common = top_per_group(
-        follows.where(f"count >= {MIN_FOLLOWS}"), ["previous"], [F.desc("count"), "movie_id"], FOLLOWERS_PER_FILM, "nth"
-    )
-    weighted = common.join(chart.selectExpr("movie_id AS previous", "viewers"), "previous").select(
+    liked_next = steps.where(f"previous IS NOT NULL AND {IS_HIGH}").groupBy("previous", "movie_id").count()
+    follows = liked_next.where(f"count > {MIN_AFFINITY * FOLLOW_SHRINKAGE}")
+    weighted = balanced_join(follows, chart.selectExpr("movie_id AS previous", "viewers"), ["previous"]).select(
         "previous", "movie_id", *named(affinity=f"count / (viewers + {FOLLOW_SHRINKAGE})")
     )
-    return balanced_join(weighted, chart.select("movie_id", "appeal"), ["movie_id"])
+    notable = weighted.where(f"affinity >= {MIN_AFFINITY}")
+    return balanced_join(notable, chart.select("movie_id", "appeal"), ["movie_id"])
 
 
 def _from_chart(viewers: DataFrame, histories: DataFrame, chart: DataFrame, per_viewer: int) -> DataFrame:
@@ -77,5 +78,5 @@ def _from_chart(viewers: DataFrame, histories: DataFrame, chart: DataFrame, per_
     """
     seen = balanced_join(histories, chart, ["movie_id"]).where(f"place < rated + {per_viewer}")
     starts = viewers.selectExpr("user_id", "0L AS place").unionByName(seen.select("user_id", "place"))
-    wanted = starts.selectExpr("user_id", f"explode(sequence(place + 1, place + {per_viewer})) AS place").distinct()
+    wanted = starts.selectExpr("user_id", f"explode(sequence(place + 1, place + {per_viewer})) AS place")
     return balanced_join(wanted, chart, ["place"]).select("user_id", "movie_id", "appeal")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reelyard.functions.regression import ridge_weights
+from reelyard.functions.regression import ridge_fit
 from reelyard.functions.sql import call, literal, named
 from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
@@ -32,7 +32,8 @@ def debiased_scores(ratings: DataFrame, iterations: int = 10) -> DataFrame:
 def hold_out_latest(ratings: DataFrame) -> DataFrame:
     """The standing ratings, with how many films their viewer has ``rated``. A regular's latest is ``held_out``."""
     standing = write_through(standing_ratings(ratings))
-    viewers = standing.groupBy("user_id").agg(*named(rated="count(*)", latest="max(struct(epoch_seconds, movie_id)).movie_id"))
+    latest = "max(struct(epoch_seconds, movie_id)).movie_id"
+    viewers = standing.groupBy("user_id").agg(*named(rated="count(*)", latest=latest))
     marked = derive(balanced_join(standing, viewers, ["user_id"]), held_out=f"{IS_REGULAR} AND movie_id = latest")
     return write_through(marked.drop("latest"))
 
@@ -46,12 +47,14 @@ def predict_held_out(marked: DataFrame, iterations: int = 5) -> DataFrame:
     """
     training = marked.where("NOT held_out").select("user_id", "movie_id", "rating")
     mean, axes = _mean(training), range(1, TASTE_AXES + 1)
-    first_guess = [f"sum(rating - {mean}) / (count(*) + {SHRINKAGE})", *(f"hash(movie_id, {n}) / pow(2, 32)" for n in axes)]
-    fit = ridge_weights(["1D", *(f"traits[{n}]" for n in axes)], f"(rating - {mean} - traits[0])", TASTE_PENALTY)
+    scattered = (f"hash(movie_id, {n}) / pow(2, 32)" for n in axes)
+    first_guess = [f"sum(rating - {mean}) / (count(*) + {SHRINKAGE})", *scattered]
+    fit = ridge_fit(["1D", *(f"traits[{n}]" for n in axes)], f"(rating - {mean} - traits[0])", TASTE_PENALTY, "traits")
 
-    alternation = [Step("user_id", {"traits": fit}), Step("movie_id", {"traits": fit})] * iterations
-    films = propagate(training, [Step("movie_id", {"traits": call("array", first_guess)}), *alternation])
-    viewers = balanced_join(training, films, ["movie_id"]).groupBy("user_id").agg(*named(viewer=fit))
+    fit_viewers, fit_films = Step("user_id", fit), Step("movie_id", fit)
+    start = Step("movie_id", {"traits": call("array", first_guess)})
+    films = propagate(training, [start, *[fit_viewers, fit_films] * iterations])
+    viewers = fit_viewers.apply(balanced_join(training, films, ["movie_id"])).withColumnRenamed("traits", "viewer")
 
     known = balanced_join(balanced_join(marked.where("held_out"), films, ["movie_id"], "left"), viewers, ["user_id"])
     agreement = " + ".join(f"traits[{n}] * viewer[{n}]" for n in axes)

@@ -56,7 +56,8 @@ def nearest_neighbours(
 
 def _shared_counts(links: DataFrame, long_lists: DataFrame, tile_items: int) -> DataFrame:
     """The number of members ``shared`` by items ``a < b``, summed within each task before it is shuffled."""
-    tiled = derive(balanced_join(links, long_lists, ["member"], "left"), tiles=f"int(ceil(nvl(items, 1) / {tile_items}))")
+    sized = balanced_join(links, long_lists, ["member"], "left")
+    tiled = derive(sized, tiles=f"int(ceil(nvl(items, 1) / {tile_items}))")
     meetings = tiled.selectExpr(
         "member", "item", "pmod(hash(item), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other"
     )

@@ -27,11 +27,20 @@ _LOOP_SETTINGS = {
 
 
 class Step(NamedTuple):
-    """Give each node of one ``side`` new columns: aggregates over its edges and the columns of their other ends."""
+    """Give each node of one ``side`` new columns: aggregates over its edges and the columns of their other ends.
+
+    An aggregate may refer to earlier ones. Those whose name starts with an underscore serve only for that.
+    """
 
     side: str
     aggregates: Mapping[str, str]
 
+    def apply(self, edges: DataFrame) -> DataFrame:
+        """The nodes of this side, from edges that carry the columns of their other ends."""
+        nodes = edges.groupBy(quote(self.side)).agg(*named(**self.aggregates))
+        helpers = [name for name in self.aggregates if name.startswith("_")]
+        return nodes.drop(*helpers) if helpers else nodes
+
 
 def propagate(edges: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """Run steps that alternate between the two node columns of ``edges``, and return the last one's result.
@@ -54,12 +63,12 @@ def propagate(edges: DataFrame, steps: Sequence[Step]) -> DataFrame:
         spark, lambda: _Layout(stored, first, second, size, tasks), lambda: _Layout(stored, second, first, size, tasks)
     )
     try:
-        nodes = stored.groupBy(quote(first)).agg(*named(**steps[0].aggregates))
+        nodes = steps[0].apply(stored)
         for number, step in enumerate(steps[1:]):
             if number > 0 and number % STEPS_PER_LINEAGE_CUT == 0:
                 nodes = write_through(nodes)
             layout = from_first if step.side == second else from_second
-            nodes = layout.spread(nodes).groupBy(quote(step.side)).agg(*named(**step.aggregates))
+            nodes = step.apply(layout.spread(nodes))
         return write_through(nodes, spark)
     finally:
         from_first.edges.unpersist()

@@ -111,7 +111,8 @@ def attribute_fill(records: DataFrame, max_null: float = 0.9, names_from: DataFr
     if names_from is not None:
         entries = entries.unionByName(explode_attributes(names_from).select("attribute"), allowMissingColumns=True)
     nulls = f"{total} - count_if(filled)"
-    return entries.groupBy("attribute").agg(*named(records=total, null_count=nulls, kept=f"{nulls} < {total} * {max_null}BD"))
+    measures = named(records=total, null_count=nulls, kept=f"{nulls} < {total} * {max_null}BD")
+    return entries.groupBy("attribute").agg(*measures)
 
 
 def match_keys_to_lookup(records: DataFrame, lookup: DataFrame, name_column: str) -> DataFrame:

@@ -17,11 +17,8 @@ Types = Mapping[str, str]
 
 def fits_types(types: Types, not_null: Sequence[str] = ()) -> str:
     """The SQL condition that a row can be typed. It is never null."""
-    checks = [f"NOT {casts.is_blank(quote(name))}" for name in not_null]
-    for sql_type in sorted(set(types.values())):
-        cells = call("array", (quote(name) for name in types if types[name] == sql_type))
-        checks.append(f"forall({cells}, cell -> {casts.is_valid('cell', sql_type)})")
-    return every(checks)
+    filled = [f"NOT {casts.is_blank(quote(name))}" for name in not_null]
+    return every(filled + [casts.is_valid(quote(name), sql_type) for name, sql_type in types.items()])
 
 
 def failing_rows(df: DataFrame, types: Types, not_null: Sequence[str] = ()) -> DataFrame:

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reelyard.functions.sql import named
-from reelyard.operators.columns import derive
+from reelyard.operators.columns import derive, fill_nulls
 from reelyard.operators.distribution import exact_quantiles, pair_density
-from reelyard.operators.filters import find_blank, find_date_conflicts, find_mismatches
+from reelyard.operators.filters import filter_below, find_blank, find_date_conflicts, find_mismatches
 from reelyard.operators.profile import constant_columns, frequency_total, mixed_value_counts, stack_rows
 from reelyard.plans.infobox import parse_cells
 from reelyard.plans.movies import BAD_MATCH, COLUMNS, good_matches, match_sources, reconcile
@@ -45,6 +44,12 @@ def date_conflicts(pairs: DataFrame) -> DataFrame:
     return find_date_conflicts(pairs, **BAD_MATCH).select("row_id_kaggle", "imdb_id", *TITLES, *DATES)
 
 
+def ordinary_takings(pairs: DataFrame) -> DataFrame:
+    """Both sources' takings where the infobox gives some below the outlier limit, a missing revenue being 0."""
+    ordinary = filter_below(pairs, "box_office", OUTLYING_REVENUE)
+    return fill_nulls(ordinary, 0.0, ["revenue"]).select("row_id_kaggle", "imdb_id", "box_office", "revenue")
+
+
 def uninformative_columns(pairs: DataFrame) -> DataFrame:
     """Whether each column of the movies table, or the ``video`` flag that it leaves out, is constant."""
     return constant_columns(reconcile(pairs).selectExpr(*COLUMNS, "video"))
@@ -60,7 +65,8 @@ def number_grids(pairs: DataFrame) -> DataFrame:
 
 def date_grid(pairs: DataFrame) -> DataFrame:
     """A density grid of the two release dates. Wrong links lie far from its diagonal."""
-    return pair_density(pairs, {"days": ("unix_date(release_date_wiki)", "unix_date(release_date_kaggle)")}).drop("plot")
+    days = ("unix_date(release_date_wiki)", "unix_date(release_date_kaggle)")
+    return pair_density(pairs, {"days": days}).drop("plot")
 
 
 def agreement(pairs: DataFrame) -> DataFrame:
@@ -81,7 +87,9 @@ def agreement(pairs: DataFrame) -> DataFrame:
         }
 
     summary = stack_rows(numbers, "field", {field: measures(x, y) for field, (x, y) in COMPETING_NUMBERS.items()})
-    ratios = {field: {"ratio": f"if({x} > 0 AND {y} > 0, {x} / {y}, NULL)"} for field, (x, y) in COMPETING_NUMBERS.items()}
+    ratios = {
+        field: {"ratio": f"if({x} > 0 AND {y} > 0, {x} / {y}, NULL)"} for field, (x, y) in COMPETING_NUMBERS.items()
+    }
     medians = exact_quantiles(stack_rows(numbers, "field", ratios), ["field"], "ratio", {"median_ratio": 0.5})
     return summary.join(medians, "field", "left")
 

@@ -6,6 +6,8 @@ same steps again.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,9 @@ class FilmStore:
         ``outcome`` tells whether a film of the starting catalogue was ``updated`` or a new one ``inserted``.
         """
         newest = dedup_keep_first(filter_not_null(delivered, "id"), ["id"], [F.desc(name) for name in EXPORT_ORDER])
-        delivered_order, stored_order = (call("struct", (at + name for name in EXPORT_ORDER)) for at in ("", "stored."))
-        newer = self.catalogue.with_stored(newest).where(f"stored.file_id IS NULL OR {delivered_order} > {stored_order}")
+        incoming = call("struct", EXPORT_ORDER)
+        stored = call("struct", (f"stored.{name}" for name in EXPORT_ORDER))
+        newer = self.catalogue.with_stored(newest).where(f"stored.file_id IS NULL OR {incoming} > {stored}")
         self.catalogue.merge(derive(newer, outcome="if(stored.outcome IN ('kept', 'updated'), 'updated', 'inserted')"))
 
     def refresh_movies(self) -> DataFrame:
@@ -75,17 +78,10 @@ class FilmStore:
         touched = self._touched_catalogue(seen["films"], seen["catalogue"])
         their_films = balanced_join(self.films.read(), touched.select("imdb_id").distinct(), ["imdb_id"], "left_semi")
         rebuilt = _build(their_films, touched)
-        proposals = balanced_join(
-            touched.selectExpr("id AS kaggle_id"), rebuilt.selectExpr("kaggle_id", "struct(*) AS fresh"), ["kaggle_id"], "left"
-        )
-        differing = (f"if({_is_same(name, sql_type)}, NULL, {literal(name)})" for name, sql_type in rebuilt.dtypes)
-        compared = derive(
-            self.movies.with_stored(proposals).where("fresh IS NOT NULL OR stored IS NOT NULL"),
-            outcome="CASE WHEN stored IS NULL THEN 'inserted' WHEN fresh IS NULL THEN 'deleted' ELSE 'updated' END",
-            changed_columns=f"if(fresh IS NULL OR stored IS NULL, array(), array_compact({call('array', differing)}))",
-            title="if(fresh IS NULL, stored.title, fresh.title)",
-        )
-        changes = write_through(compared.drop("stored")).where("outcome != 'updated' OR cardinality(changed_columns) > 0")
+        fresh = rebuilt.selectExpr("kaggle_id", "struct(*) AS fresh")
+        proposals = balanced_join(touched.selectExpr("id AS kaggle_id"), fresh, ["kaggle_id"], "left")
+        compared = write_through(_compare(self.movies.with_stored(proposals), dict(rebuilt.dtypes)))
+        changes = compared.where("outcome != 'updated' OR cardinality(changed_columns) > 0")
 
         values = (f"fresh.{name}" for name in movies.COLUMNS if name != "kaggle_id")
         self.movies.merge(changes.select("kaggle_id", "outcome", *values), "outcome = 'deleted'", notes=current)
@@ -106,6 +102,17 @@ def _build(stored_films: DataFrame, catalogue: DataFrame) -> DataFrame:
     return movies.build_movies(infobox.parse_cells(infobox.cells(stored_films.select("attrs"))), catalogue)
 
 
+def _compare(proposals: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """What putting each ``fresh`` row in place of the ``stored`` one amounts to. Either may be null."""
+    differing = (f"if({_is_same(name, sql_type)}, NULL, {literal(name)})" for name, sql_type in types.items())
+    return derive(
+        proposals.where("fresh IS NOT NULL OR stored IS NOT NULL"),
+        outcome="CASE WHEN stored IS NULL THEN 'inserted' WHEN fresh IS NULL THEN 'deleted' ELSE 'updated' END",
+        changed_columns=f"if(fresh IS NULL OR stored IS NULL, array(), array_compact({call('array', differing)}))",
+        title="if(fresh IS NULL, stored.title, fresh.title)",
+    ).drop("stored")
+
+
 def _is_same(column: str, sql_type: str) -> str:
     new, old = f"fresh.{column}", f"stored.{column}"
     if sql_type != "double":

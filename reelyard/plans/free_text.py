@@ -59,6 +59,14 @@ def running_times(cells: DataFrame) -> DataFrame:
     return normalize.normalize_durations(cells.select("row_id", *texts), "running_time")
 
 
+def running_time_parts(cells: DataFrame) -> DataFrame:
+    """The numbers that the parser finds in each running-time text, 0 where it finds none."""
+    parts = ["hours", "minutes_past_the_hour", "minutes_alone"]
+    texts = filter_not_null(_text_of(cells, "running_time"), "value_text")
+    found = normalize.extract_pattern(texts, "value_text", durations.HOURS_OR_MINUTES, parts)
+    return normalize.coerce_numeric(found, parts)
+
+
 def non_strings(cells: DataFrame) -> DataFrame:
     """The values that need flattening before they can be parsed, with their ``kind``."""
     found = find_non_strings(_stacked(cells, FREE_TEXT_FIELDS), "value")
@@ -92,10 +100,10 @@ def unmatched(cells: DataFrame) -> DataFrame:
     fields = ["box_office", "budget", "running_time"]
     texts = normalize.flatten_lists(cells.select("row_id", *fields), fields)
     texts = checkpoint(normalize.collapse_ranges(texts, "budget"))
-    failures = (
-        find_unmatched(texts, field, patterns).select(*named(check_name=literal(name), row_id="row_id", checked_text=field))
-        for name, (field, patterns) in checks.items()
-    )
+    failures = []
+    for name, (field, patterns) in checks.items():
+        failing = find_unmatched(texts, field, patterns)
+        failures.append(failing.selectExpr(f"{literal(name)} AS check_name", "row_id", f"{field} AS checked_text"))
     return reduce(DataFrame.unionByName, failures)
 
 

@@ -93,8 +93,9 @@ def identity_clusters(records: DataFrame, catalogue: DataFrame) -> DataFrame:
     belong together anyway, so only an alias that is shared by different title ids makes an edge. The graph
     that needs iterating is therefore that of the crossed links, a small fraction of the rows.
     """
+    address = f"'url ' || nullif({infobox.URL}, '')"
     pages = infobox.film_records(records).select(
-        *named(source="'infobox'", row_id="row_id", title_id=infobox.IMDB_ID, alias=f"'url ' || nullif({infobox.URL}, '')")
+        *named(source="'infobox'", row_id="row_id", title_id=infobox.IMDB_ID, alias=address)
     )
     title_id = "if(startswith(imdb_id, 'tt'), imdb_id, NULL)"
     listings = catalogue.select(*named(source="'metadata'", row_id="row_id", title_id=title_id, alias="'id ' || id"))

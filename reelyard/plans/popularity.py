@@ -66,8 +66,9 @@ def budget_bands(films: DataFrame) -> DataFrame:
         ),
     )
     banded = checkpoint(banded)
+    high_share = "try_divide(sum(high_count), sum(rating_count))"
     totals = banded.groupBy("budget_band").agg(
-        *named(**GROUP_TOTALS, high_share="try_divide(sum(high_count), sum(rating_count))", known_count="count(payback)")
+        *named(**GROUP_TOTALS, high_share=high_share, known_count="count(payback)")
     )
     medians = exact_quantiles(banded, ["budget_band"], "payback", {"median_return": 0.5})
     return totals.join(medians, "budget_band", "left")

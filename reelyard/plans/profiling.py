@@ -39,7 +39,8 @@ def write_reports(tables: Tables, folder: str) -> DataFrame:
     run_together(spark, *(partial(write, name) for name in reports))
     written = spark.read.schema(StructType()).parquet(*(f"{folder}/{name}" for name in reports))
     rows = written.select(*named(report="split_part(_metadata.file_path, '/', -2)", is_row="true"))
-    names = spark.range(1, numPartitions=1).select(*named(report=f"explode(array({literals(reports)}))", is_row="false"))
+    every_name = f"explode(array({literals(reports)}))"
+    names = spark.range(1, numPartitions=1).select(*named(report=every_name, is_row="false"))
     return rows.unionByName(names).groupBy("report").agg(*named(row_count="count_if(is_row)"))
 
 

@@ -103,7 +103,8 @@ class RatingCounts:
 
         new_rows = balanced_join(rows, new_files, ["file_name", "file_id"], "left_semi")
         added = self.table.with_stored(rating_value_counts(new_rows).withColumnRenamed("rating_count", "added"))
-        self.table.merge(derive(added, rating_count="added + nvl(stored.rating_count, 0)"), notes={"ledger": new_ledger})
+        totals = derive(added, rating_count="added + nvl(stored.rating_count, 0)")
+        self.table.merge(totals, notes={"ledger": new_ledger})
         return derive(self.table.read(until=before), added="0L").unionByName(self.table.read(since=before))
 
     def _ledger(self) -> DataFrame:

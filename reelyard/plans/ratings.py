@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from reelyard.functions.sql import literal, literals, named
 from reelyard.operators.aggregates import group_count, pivot_counts
 from reelyard.operators.columns import derive, prefix_columns
+from reelyard.operators.neighbours import nearest_neighbours
 from reelyard.operators.profile import stack_rows
 from reelyard.operators.sketches import distinct_estimate
 
@@ -84,3 +85,27 @@ def film_audience(ratings: DataFrame) -> DataFrame:
             fans=distinct_estimate(f"if({IS_HIGH}, user_id, NULL)"),
         )
     )
+
+
+def similar_films(ratings: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """For each film, the ``k`` films with the largest share of common fans, given at least ``min_shared`` of them."""
+    return nearest_neighbours(ratings.where(IS_HIGH), "movie_id", "user_id", k, min_shared).selectExpr(
+        "item AS movie_id",
+        "neighbour AS similar_movie_id",
+        "place AS similarity_rank",
+        "shared AS shared_fans",
+        "similarity",
+    )
+
+
+def control_totals(ratings: DataFrame) -> DataFrame:
+    """Totals per film by which a stored copy of the log can be checked against its source."""
+    return ratings.groupBy("movie_id").agg(
+        *named(
+            stored_rows="count(*)",
+            with_user="count(user_id)",
+            rating_sum="sum(rating)",
+            first_epoch="min(epoch_seconds)",
+            last_epoch="max(epoch_seconds)",
+        )
+    )

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.functions import values
 from reelyard.functions.sql import named
 from reelyard.operators.records import explode_attributes
-from reelyard.plans import deliveries, warehouse
+from reelyard.plans import deliveries, ratings, warehouse
 from reelyard.queries._inputs import Inputs
 from reelyard.sinks.append import Target
 from reelyard.sinks.folder import FolderTarget
 from reelyard.sinks.quarantine import Quarantine
+from reelyard.sources.parquet import Arrivals
 from reelyard.sources.tables import Tables
-from reelyard.streaming.loads import bulk_load, in_lots
+from reelyard.streaming.loads import bulk_load
 from reelyard.workspace import checkpoint, fresh_folder
 
 
@@ -29,13 +30,15 @@ def read_infobox_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 def read_metadata_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of the delivered catalogue exports, as text. Overlong records are quarantined."""
     location = Tables(spark, data_dir).path("metadata_files")
-    return deliveries.metadata_rows(spark, location, Quarantine.under(spark, output_dir)).drop("file_name", "exported_at")
+    rows = deliveries.metadata_rows(spark, location, Quarantine.under(spark, output_dir))
+    return rows.drop("file_name", "exported_at")
 
 
 def read_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed lines of the delivered rating files. Malformed lines are quarantined with their file."""
     location = Tables(spark, data_dir).path("rating_files")
-    return deliveries.rating_rows(spark, location, Quarantine.under(spark, output_dir)).drop("file_name", "exported_at")
+    rows = deliveries.rating_rows(spark, location, Quarantine.under(spark, output_dir))
+    return rows.drop("file_name", "exported_at")
 
 
 def append_movies(spark: SparkSession, data_dir: str, target: Target | None = None, runs: int = 2) -> DataFrame:
@@ -53,17 +56,9 @@ def bulk_load_ratings(
     """Append the raw ratings log in resumable batches, and return control totals of the stored table per film."""
     folder = output_dir or fresh_folder(spark, "warehouse")
     target = target or FolderTarget(spark, folder)
-    source = Tables(spark, data_dir).rating_stream(in_lots(spark))
+    source = Tables(spark, data_dir).ratings(Arrivals(spark))
     bulk_load(source, target, "ratings", f"{folder}/_checkpoints/bulk_load")
-    return target.read("ratings", source.schema).groupBy("movie_id").agg(
-        *named(
-            stored_rows="count(*)",
-            with_user="count(user_id)",
-            rating_sum="sum(rating)",
-            first_epoch="min(epoch_seconds)",
-            last_epoch="max(epoch_seconds)",
-        )
-    )
+    return ratings.control_totals(target.read("ratings", source.schema))
 
 
 def files_to_warehouse(
@@ -72,5 +67,5 @@ def files_to_warehouse(
     """Run the whole job on the delivered files, and report what the ``movies`` and ``ratings`` tables hold."""
     folder = output_dir or fresh_folder(spark, "warehouse")
     tables = Tables(spark, data_dir)
-    sources = warehouse.Sources(tables.path("infobox_files"), tables.path("metadata_files"), tables.path("rating_files"))
+    sources = warehouse.Sources(*map(tables.path, ("infobox_files", "metadata_files", "rating_files")))
     return warehouse.run_etl(spark, sources, target or FolderTarget(spark, folder), Quarantine.under(spark, folder))

@@ -44,6 +44,11 @@ def source_density_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.number_grids(Inputs(spark, data_dir).pairs())
 
 
+def takings_below_billion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two sources' takings side by side without the few outliers that would flatten a scatter plot."""
+    return comparison.ordinary_takings(Inputs(spark, data_dir).pairs())
+
+
 def release_date_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the sources' release dates relate, as a grid of counts in which bad matches stand out."""
     return comparison.date_grid(Inputs(spark, data_dir).pairs())

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.operators.distribution import describe_numeric, histogram
-from reelyard.operators.neighbours import nearest_neighbours
 from reelyard.operators.normalize import epoch_to_timestamp
 from reelyard.operators.ordering import sample_rows
 from reelyard.operators.sketches import heavy_hitters
@@ -68,7 +67,4 @@ def approx_most_rated_films(spark: SparkSession, data_dir: str, share: float = 0
 
 def similar_films_by_audience(spark: SparkSession, data_dir: str, k: int = 10, min_shared: int = 3) -> DataFrame:
     """For every film, the films whose fans overlap most with its own, as a share of the fans of either."""
-    likes = Tables(spark, data_dir).ratings().where(ratings.IS_HIGH)
-    return nearest_neighbours(likes, "movie_id", "user_id", k, min_shared).selectExpr(
-        "item AS movie_id", "neighbour AS similar_movie_id", "place AS similarity_rank", "shared AS shared_fans", "similarity"
-    )
+    return ratings.similar_films(Tables(spark, data_dir).ratings(), k, min_shared)

@@ -3,5 +3,7 @@ SELECT
     row_id,
     label,
     strings AS titles,
-    (attribute_count - count(*) OVER (PARTITION BY row_id) + 1)::INT AS attribute_count
-FROM attributes JOIN select_film_records USING (row_id) JOIN title_labels ON label = attribute
+    (1 + count(*) FILTER (label IS NULL AND attribute != 'alt_titles') OVER (PARTITION BY row_id))::INT
+        AS attribute_count
+FROM attributes SEMI JOIN select_film_records USING (row_id) LEFT JOIN title_labels ON label = attribute
+QUALIFY label IS NOT NULL

@@ -1,19 +1,8 @@
--- uses: dedup_films, film_fields
-WITH found AS (
-    SELECT row_id, value_text, regexp_extract(
-        regexp_replace(coalesce(value_text, ''), '[\s\x0b\x85\pZ]', ' ', 'g'),
-        '(\d+) *ho?u?r?s? *(\d*)|(\d+) *m',
-        ['hours', 'rest', 'alone']
-    ) AS parts
-    FROM film_fields
-    WHERE attribute = 'Running time' AND kind != 'null'
-),
-timed AS (
-    SELECT row_id, value_text, coalesce(
-        try_cast(parts.alone AS DOUBLE),
-        60 * try_cast(parts.hours AS DOUBLE) + coalesce(try_cast(parts.rest AS DOUBLE), 0),
-        0
-    ) AS running_time
-    FROM found
-)
-SELECT row_id, value_text, running_time FROM dedup_films LEFT JOIN timed USING (row_id)
+-- uses: dedup_films, film_fields, running_time_parts
+SELECT
+    row_id,
+    value_text,
+    CASE WHEN row_id IN (SELECT row_id FROM film_fields WHERE attribute = 'Running time' AND kind != 'null')
+        THEN coalesce(60 * hours + minutes_past_the_hour + minutes_alone, 0)
+    END AS running_time
+FROM dedup_films LEFT JOIN running_time_parts USING (row_id)

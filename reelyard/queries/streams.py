@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.queries._inputs import Inputs
 from reelyard.sinks.folder import FolderTarget
-from reelyard.sinks.quarantine import Quarantine
+from reelyard.sources.parquet import Arrivals
 from reelyard.sources.tables import Tables
-from reelyard.streaming.loads import in_lots, load_log, load_rating_files
+from reelyard.streaming.loads import RATING_FILES, bulk_load_csv, load_log
 from reelyard.streaming.summaries import LiveFilms, LiveMonthlyCounts, LiveRatingCounts, LiveScores
 from reelyard.workspace import fresh_folder
 
@@ -19,16 +19,15 @@ from reelyard.workspace import fresh_folder
 def stream_load_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load arriving rating files into the ``ratings`` table, each exactly once, and return the load log."""
     folder = output_dir or fresh_folder(spark, "stream")
-    target, quarantine = FolderTarget(spark, folder), Quarantine.under(spark, folder)
-    location = Tables(spark, data_dir).path("rating_files")
-    load_rating_files(in_lots(spark), location, target, quarantine, f"{folder}/_checkpoints/rating_files").awaitTermination()
-    return load_log(target).drop("file_name")
+    target, location = FolderTarget(spark, folder), Tables(spark, data_dir).path("rating_files")
+    bulk_load_csv(Arrivals(spark), location, RATING_FILES, target, folder).awaitTermination()
+    return load_log(target, RATING_FILES).drop("file_name")
 
 
 def stream_rating_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each film's count per rating value, kept current as ratings stream in."""
     live = LiveRatingCounts(spark, _folder(spark, output_dir, "live_rating_counts"))
-    live.follow(Tables(spark, data_dir).rating_stream(in_lots(spark))).awaitTermination()
+    live.follow(Tables(spark, data_dir).ratings(Arrivals(spark))).awaitTermination()
     return live.read()
 
 
@@ -36,21 +35,21 @@ def stream_monthly_popularity(spark: SparkSession, data_dir: str, output_dir: st
     """Each month's ten most liked catalogue films, by when the ratings were given and not when they arrived."""
     inputs = Inputs(spark, data_dir)
     live = LiveMonthlyCounts(spark, _folder(spark, output_dir, "live_monthly_counts"))
-    live.follow(inputs.rating_stream(in_lots(spark))).awaitTermination()
+    live.follow(inputs.ratings(Arrivals(spark))).awaitTermination()
     return live.charts(inputs.catalogue())
 
 
 def stream_dedup_films(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One typed row per film, kept current as scraped records stream in."""
     live = LiveFilms(spark, _folder(spark, output_dir, "live_films"))
-    live.follow(Tables(spark, data_dir).record_stream(in_lots(spark))).awaitTermination()
+    live.follow(Tables(spark, data_dir).records(Arrivals(spark))).awaitTermination()
     return live.read()
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live film scores in which each viewer has one vote, a new rating replacing their earlier one."""
     live = LiveScores(spark, _folder(spark, output_dir, "live_scores"))
-    live.follow(Tables(spark, data_dir).rating_stream(in_lots(spark))).awaitTermination()
+    live.follow(Tables(spark, data_dir).ratings(Arrivals(spark))).awaitTermination()
     return live.read()
 
 

@@ -53,5 +53,10 @@ def parse_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return free_text.running_times(_cells(spark, data_dir))
 
 
+def running_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours and minutes found in each running-time text, to see why a text was read as it was."""
+    return free_text.running_time_parts(_cells(spark, data_dir))
+
+
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return infobox.film_cells(Tables(spark, data_dir).records())

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.functions.sql import literal, literals, quote
+from reelyard.functions.sql import bind, call, literal, literals, quote
 from reelyard.operators.columns import derive, derive_once
 from reelyard.operators.joins import balanced_join
 from reelyard.sources.deliveries import FILE_COLUMNS, Parsed, large_file_pieces, small_files
@@ -62,9 +62,8 @@ def _rejoined_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     flipped = earlier_pieces(tried, "int(opens AND NOT stays_open)", "flips")
     settlement = "if(opens = stays_open, struct(range_no, place, int(opens) - nvl(flips, 0) AS base), NULL)"
-    placed = derive(
-        earlier_pieces(flipped, settlement, "settled", F.max), quoted="pmod(nvl(settled.base, 0) + nvl(flips, 0), 2) = 1"
-    )
+    settled = earlier_pieces(flipped, settlement, "settled", F.max)
+    placed = derive(settled, quoted="pmod(nvl(settled.base, 0) + nvl(flips, 0), 2) = 1")
     joined = join_pieces(placed.where(r"quoted OR piece NOT IN ('', '\r')"), "NOT if(quoted, stays_open, opens)", "\n")
     records = derive(joined, record=r"regexp_replace(record, '\r\\z', '')")
     layouts = _with_layout(records.where("record_no = 0"), "record", columns).select(*FILE_COLUMNS, "width", "places")
@@ -86,10 +85,9 @@ def _with_layout(files: DataFrame, header: str, columns: Sequence[str]) -> DataF
 def _cut_fields(records: DataFrame, columns: Sequence[str]) -> Parsed:
     cut = derive_once(records.where("record_no > 0"), "fields", _fields("record"))
     fits = "(cardinality(fields) <= width)"
-    arranged = derive_once(cut.where(fits), "cells", "transform(places, place -> get(fields, place))")
-    cells = (f"get(cells, {place}) AS {quote(name)}" for place, name in enumerate(columns))
+    cells = call("struct", (f"get(cut, places[{place}]) AS {quote(name)}" for place, name in enumerate(columns)))
     return Parsed(
-        rows=arranged.selectExpr(*FILE_COLUMNS, "record_no", *cells),
+        rows=cut.where(fits).selectExpr(*FILE_COLUMNS, "record_no", f"inline(array({bind('cut', 'fields', cells)}))"),
         rejected=cut.where(f"{fits} IS NOT TRUE").select(*FILE_COLUMNS, "record_no", "record"),
     )
 

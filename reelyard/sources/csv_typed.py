@@ -22,18 +22,18 @@ class CsvLayout:
 
 
 def type_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Give each non-empty ``line`` a struct ``typed``, which is null unless all its fields are empty or fit."""
+    """Turn each non-empty ``line`` whose fields all fit or are empty into a struct ``typed``. Others stay lines."""
     spelling = r"\A" + ",".join(f" *+(?:{casts.SYNTAX[kind]})? *+" for kind in layout.types.values()) + r"\z"
-    split = derive(lines.where("line != ''"), _fields=f"if(line RLIKE {literal(spelling)}, split(line, ','), NULL)")
-
-    fields = {name: f"_fields[{place}]" for place, name in enumerate(layout.types)}
-    cells = (f"{literal(name)}, {casts.convert(fields[name], kind)}" for name, kind in layout.types.items())
-    converted = derive(split, _row=call("named_struct", cells))
-    in_range = every(
-        f"{casts.is_in_range(f'_row.{quote(name)}', kind)} OR trim({fields[name]}) = ''"
-        for name, kind in layout.types.items()
-    )
-    return derive_once(converted, "typed", f"if({in_range}, _row, NULL)").drop("_fields", "_row")
+    fields = f"if(line RLIKE {literal(spelling)}, split(replace(line, ' '), ','), NULL)"
+    cells, in_range = [], []
+    for place, (name, kind) in enumerate(layout.types.items()):
+        text = f"get(_fields, {place})"
+        cells.append(f"{literal(name)}, if({text} = '', NULL, {casts.convert(text, kind)})")
+        in_range.append(f"{casts.is_in_range(f'_row.{quote(name)}', kind)} OR {text} = ''")
+
+    converted = derive(derive(lines.where("line != ''"), _fields=fields), _row=call("named_struct", cells))
+    typed = derive_once(converted, "typed", f"if({every(in_range)}, _row, NULL)")
+    return derive(typed, line="if(typed IS NULL, line, NULL)").drop("_fields", "_row")
 
 
 def split_typed_lines(typed: DataFrame, layout: CsvLayout) -> Parsed:

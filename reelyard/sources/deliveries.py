@@ -12,11 +12,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from reelyard.functions.dates import utc_timestamp
 from reelyard.functions.sql import literal, named
-from reelyard.sources.parquet import read_for_parsing, read_parquet, stream_parquet
+from reelyard.sources.parquet import Source, read_for_parsing, read_parquet
 from reelyard.workspace import write_through
 
 ARCHIVE_SCHEMA = "file_id bigint, file_name string, exported_at timestamp_ntz, file_text string"
@@ -65,16 +64,16 @@ def large_file_pieces(spark: SparkSession, location: str, separator: str) -> Dat
     return write_through(pieces.select(*named(**_FOLDER_FILE_COLUMNS, **position, piece="value")))
 
 
-def file_lines(source: SparkSession | DataStreamReader, location: str, header: str) -> DataFrame:
-    """One row per ``line`` of each file, its header included. A stream reader gives them as files arrive."""
-    streaming = isinstance(source, DataStreamReader)
-    if not _is_archive(location):
-        lines = (source if streaming else source.read).text(location, lineSep="\n", recursiveFileLookup=True)
-        without_cr = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
-        return lines.select(*named(**_FOLDER_FILE_COLUMNS, line=without_cr))
-    files = stream_parquet(source, location, ARCHIVE_SCHEMA) if streaming else small_files(source, location)
-    lines = files.selectExpr(*FILE_COLUMNS, r"posexplode(split(replace(file_text, '\r\n', '\n'), '\n')) AS (place, line)")
-    return lines.selectExpr(*FILE_COLUMNS, f"if(place = 0, {literal(header)}, line) AS line")
+def file_lines(source: Source, location: str, header: str) -> DataFrame:
+    """One row per ``line`` of each file, its header included. A large file is split among tasks."""
+    if _is_archive(location):
+        lines = read_for_parsing(source, location, ARCHIVE_SCHEMA, "file_id").selectExpr(
+            *FILE_COLUMNS, r"posexplode(split(replace(file_text, '\r\n', '\n'), '\n')) AS (place, line)"
+        )
+        return lines.selectExpr(*FILE_COLUMNS, f"if(place = 0, {literal(header)}, line) AS line")
+    without_cr = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    lines = source.read.text(location, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(*named(**_FOLDER_FILE_COLUMNS, line=without_cr))
 
 
 def _folder_listing(spark: SparkSession, location: str) -> DataFrame:

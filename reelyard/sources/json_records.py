@@ -51,7 +51,8 @@ def _stretches(pieces: DataFrame) -> DataFrame:
     bare = f"regexp_replace(piece, {literal(_ESCAPE)}, '')"
     counted = earlier_pieces(derive(pieces, quotes=occurrences(bare, '"')), "quotes", "quotes_before")
     outside_strings = f"""regexp_replace(if(quotes_before % 2 = 1, '"', '') || {bare}, {literal(_STRING)}, '')"""
-    braces = derive(counted, opened=occurrences(outside_strings, "{"), closed="1 - (nvl(quotes_before, 0) + quotes) % 2")
+    ends_outside = "1 - (nvl(quotes_before, 0) + quotes) % 2"
+    braces = derive(counted, opened=occurrences(outside_strings, "{"), closed=ends_outside)
     nested = earlier_pieces(braces, "opened - closed", "depth")
     return join_pieces(nested, "closed = 1 AND nvl(depth, 0) + opened <= 1", "}")
 
@@ -72,8 +73,9 @@ def _parse_stretches(stretches: DataFrame) -> Parsed:
         *named(readable="max_by(closes_array, record_no) AND count(attrs) = count(*) - 1")
     )
     unreadable = files.where("readable IS NOT TRUE").drop("readable")
+    records = objects.where("attrs IS NOT NULL").drop("closes_array")
     return Parsed(
-        rows=balanced_join(objects.where("attrs IS NOT NULL"), unreadable, FILE_COLUMNS, "left_anti").drop("closes_array"),
+        rows=balanced_join(records, unreadable, FILE_COLUMNS, "left_anti"),
         rejected=derive(unreadable, file_text="string(NULL)"),
     )
 

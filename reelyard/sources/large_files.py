@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.sql import literal, named
+from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.ordering import running_aggregate
 from reelyard.sources.deliveries import FILE_COLUMNS
@@ -33,7 +34,7 @@ def join_pieces(pieces: DataFrame, ends_record: str, separator: str) -> DataFram
     In a broken file a record may never end. One that outgrows ``MAX_RECORD_BYTES`` is null.
     """
     keys = [*FILE_COLUMNS, "record_no"]
-    numbered = earlier_pieces(pieces, f"int({ends_record})", "_ended").selectExpr("*", "int(nvl(_ended, 0)) AS record_no")
+    numbered = derive(earlier_pieces(pieces, f"int({ends_record})", "_ended"), record_no="int(nvl(_ended, 0))")
     sizes = numbered.groupBy(*keys).agg(*named(size="sum(octet_length(piece) + 1)"))
     endless = sizes.where(f"size > {MAX_RECORD_BYTES}").drop("size")
     in_order = "sort_array(collect_list(struct(range_no, place, piece))).piece"

@@ -1,33 +1,57 @@
-"""Parquet inputs with declared schemas, so that opening one runs no job."""
+"""Parquet inputs with declared schemas, so that opening one runs no job, as tables or as streams."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from reelyard.filesystem import FileSystem
 
-SPREAD_BYTES_PER_TASK = 256 * 1024
-SPLIT_BYTES = 128 * 1024 * 1024
+SPREAD_BYTES_PER_TASK = 128 * 1024
+SPLIT_BYTES = 128 * 1024**2
+LOT_BYTES = 256 * 1024**3
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """Stands in for a session where files are to be read as a stream, one lot per batch.
+
+    A lot is the most work that a stop can cost. It has about ``lot_bytes``, or ``lot_files`` if that is given.
+    """
+
+    spark: SparkSession
+    lot_bytes: int = LOT_BYTES
+    lot_files: int | None = None
 
+    @property
+    def read(self) -> DataStreamReader:
+        """A stream reader that takes one lot at a time."""
+        if self.lot_files is not None:
+            return self.spark.readStream.option("maxFilesPerTrigger", self.lot_files)
+        return self.spark.readStream.option("maxBytesPerTrigger", self.lot_bytes)
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+
+Source = SparkSession | Arrivals
+
+
+def read_parquet(source: Source, path: str, schema: str) -> DataFrame:
     """A Parquet file or folder."""
-    return spark.read.schema(schema).parquet(path)
+    if isinstance(source, Arrivals):
+        # Spark streams a single file only if it is named by a pattern.
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return source.read.schema(schema).parquet(path)
 
 
-def read_for_parsing(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
-    """A table whose rows are costly to parse, dealt out by a unique key if it is too small to fill the cores.
+def read_for_parsing(source: Source, path: str, schema: str, key: str) -> DataFrame:
+    """A table whose rows are costly to parse, dealt out by a unique key if it has too few splits for the cores.
 
-    A table of at least one split per core is read as it lies, without a shuffle.
+    A table large enough to keep half the cores busy is read as it lies, without a shuffle.
     """
-    table = read_parquet(spark, path, schema)
-    size, cores = FileSystem(spark, path).size(path), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
+    table = read_parquet(source, path, schema)
+    spark = table.sparkSession
+    size = FileSystem(spark, path).size(path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // SPREAD_BYTES_PER_TASK)
     return table.repartition(tasks, key) if tasks > 2 * (size // SPLIT_BYTES + 1) else table
-
-
-def stream_parquet(reader: DataStreamReader, path: str, schema: str) -> DataFrame:
-    """A Parquet file or folder as a stream. Spark streams a single file only if it is named by a pattern."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.schema(schema).parquet(f"{parent}{slash}{{{name}}}")

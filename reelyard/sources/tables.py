@@ -5,11 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from reelyard.sources.csv_typed import CsvLayout
 from reelyard.sources.json_records import parse_records
-from reelyard.sources.parquet import read_for_parsing, read_parquet, stream_parquet
+from reelyard.sources.parquet import Arrivals, read_for_parsing, read_parquet
 
 METADATA_COLUMNS = (
     "adult", "belongs_to_collection", "budget", "genres", "id", "imdb_id", "original_language",
@@ -42,26 +41,18 @@ class Tables:
         """The scraped pages as JSON text, in the order of ``row_id``."""
         return read_parquet(self.spark, self.path("infobox_records"), RECORDS_SCHEMA)
 
-    def records(self) -> DataFrame:
-        """The scraped pages as a record frame."""
-        pages = read_for_parsing(self.spark, self.path("infobox_records"), RECORDS_SCHEMA, "row_id")
+    def records(self, arrivals: Arrivals | None = None) -> DataFrame:
+        """The scraped pages as a record frame; with ``arrivals``, as a stream of the table's files."""
+        pages = read_for_parsing(arrivals or self.spark, self.path("infobox_records"), RECORDS_SCHEMA, "row_id")
         return parse_records(pages, "attrs_json")
 
     def metadata(self) -> DataFrame:
         """The catalogue, split into fields but still all text."""
         return read_parquet(self.spark, self.path("movie_metadata"), METADATA_SCHEMA)
 
-    def ratings(self) -> DataFrame:
-        """The ratings log."""
-        return read_parquet(self.spark, self.path("movie_ratings"), RATINGS_SCHEMA)
-
-    def record_stream(self, reader: DataStreamReader) -> DataFrame:
-        """The scraped pages as a stream of records, which goes on as files are added to the table."""
-        return parse_records(stream_parquet(reader, self.path("infobox_records"), RECORDS_SCHEMA), "attrs_json")
-
-    def rating_stream(self, reader: DataStreamReader) -> DataFrame:
-        """The ratings log as a stream, which goes on as files are added to the table."""
-        return stream_parquet(reader, self.path("movie_ratings"), RATINGS_SCHEMA)
+    def ratings(self, arrivals: Arrivals | None = None) -> DataFrame:
+        """The ratings log; with ``arrivals``, as a stream of the table's files."""
+        return read_parquet(arrivals or self.spark, self.path("movie_ratings"), RATINGS_SCHEMA)
 
     def languages(self) -> DataFrame:
         """The lookup of language codes and names."""

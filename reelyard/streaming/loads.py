@@ -2,30 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelyard.functions.sql import literal, named
-from reelyard.plans import ratings
+from reelyard.functions.sql import literal, named, quote, quoted
 from reelyard.plans.deliveries import MALFORMED_RATINGS
 from reelyard.sinks.append import BATCH_ROWS, LoadReport, Progress, Target, append_table, log_progress
 from reelyard.sinks.folder import FolderTarget
 from reelyard.sinks.quarantine import Quarantine
-from reelyard.sources.csv_typed import split_typed_lines, type_lines
+from reelyard.sources.csv_typed import CsvLayout, split_typed_lines, type_lines
 from reelyard.sources.deliveries import file_lines
+from reelyard.sources.parquet import Arrivals
 from reelyard.sources.tables import RATINGS_LAYOUT
 from reelyard.streaming.runner import start_stream
 from reelyard.workspace import run_together
 
-LOT_BYTES = 256 * 1024**3
-LOG_TABLE = "rating_loads"
-LOG_SCHEMA = "file_id bigint, file_name string, loaded_rows bigint, rejected_lines bigint, rating_sum double"
+
+@dataclass(frozen=True)
+class CsvFeed:
+    """A kind of numeric CSV file, and the tables that take its rows, its malformed lines and its load log.
+
+    ``totals`` maps further columns of the log to the field that each adds up, as a control total per file.
+    """
+
+    layout: CsvLayout
+    table: str
+    rejects: str
+    log: str
+    totals: Mapping[str, str] = field(default_factory=dict)
 
 
-def in_lots(spark: SparkSession, lot_bytes: int = LOT_BYTES) -> DataStreamReader:
-    """A stream reader that takes about this many bytes of files at a time: the most that a stop can cost."""
-    return spark.readStream.option("maxBytesPerTrigger", lot_bytes)
+RATING_FILES = CsvFeed(RATINGS_LAYOUT, "ratings", MALFORMED_RATINGS, "rating_loads", {"rating_sum": "rating"})
 
 
 def bulk_load(
@@ -45,52 +57,58 @@ def bulk_load(
 
     def load(lot: DataFrame, lot_id: str) -> None:
         nonlocal total
-        total = append_table(lot, target, table, load_id=lot_id, batch_rows=batch_rows, on_progress=on_progress, after=total)
+        total = append_table(
+            lot, target, table, load_id=lot_id, batch_rows=batch_rows, on_progress=on_progress, after=total
+        )
 
     start_stream(source, load, checkpoint).awaitTermination()
     return total
 
 
-def load_rating_files(
-    reader: DataStreamReader,
+def bulk_load_csv(
+    arrivals: Arrivals,
     location: str,
+    feed: CsvFeed,
     target: Target,
-    quarantine: Quarantine,
-    checkpoint: str,
+    work_dir: str,
     every: str | None = None,
     batch_rows: int = BATCH_ROWS,
 ) -> StreamingQuery:
-    """Append arriving rating files to ``ratings``, quarantine their malformed lines, and log each file."""
+    """Append each arriving CSV file to the feed's table once, quarantine its malformed lines, and log it.
+
+    The stream's checkpoint and the quarantine are kept in ``work_dir``. A file is logged after it is stored.
+    """
+    spark = arrivals.spark
+    quarantine = FolderTarget(spark, Quarantine.under(spark, work_dir).folder)
 
     def load(typed: DataFrame, lot_id: str) -> None:
-        spark = typed.sparkSession
-        rejects = FolderTarget(spark, quarantine.folder)
-        typed = typed.persist()
+        append = partial(append_table, load_id=lot_id, batch_rows=batch_rows)
+        rows, rejected = split_typed_lines(typed.persist(), feed.layout)
         try:
-            rows, rejected = split_typed_lines(typed, RATINGS_LAYOUT)
             run_together(
                 spark,
-                lambda: append_table(rows.select(*ratings.COLUMNS), target, "ratings", load_id=lot_id, batch_rows=batch_rows),
-                lambda: append_table(rejected, rejects, MALFORMED_RATINGS, load_id=lot_id),
+                lambda: append(rows.select(*quoted(feed.layout.types)), target, feed.table),
+                lambda: append(rejected, quarantine, feed.rejects),
             )
-            append_table(_log_entries(typed), target, LOG_TABLE, load_id=lot_id)
+            append(_log_entries(typed, feed), target, feed.log)
         finally:
             typed.unpersist()
 
-    lines = file_lines(reader, location, RATINGS_LAYOUT.header)
-    return start_stream(type_lines(lines, RATINGS_LAYOUT), load, checkpoint, every)
+    lines = file_lines(arrivals, location, feed.layout.header)
+    return start_stream(type_lines(lines, feed.layout), load, f"{work_dir}/_checkpoints/{feed.log}", every)
 
 
-def load_log(target: Target) -> DataFrame:
-    """One row per rating file that has been loaded."""
-    return target.read(LOG_TABLE, StructType.fromDDL(LOG_SCHEMA))
+def load_log(target: Target, feed: CsvFeed) -> DataFrame:
+    """One row per loaded file, with its ``loaded_rows``, its ``rejected_lines`` and its control totals."""
+    schema = StructType.fromDDL("file_id bigint, file_name string, loaded_rows bigint, rejected_lines bigint")
+    for name in feed.totals:
+        schema.add(name, "double")
+    return target.read(feed.log, schema)
 
 
-def _log_entries(typed: DataFrame) -> DataFrame:
+def _log_entries(typed: DataFrame, feed: CsvFeed) -> DataFrame:
+    has_header = f"any(line <=> {literal(feed.layout.header)})"
+    totals = {name: f"nvl(sum(double(typed.{quote(column)})), 0)" for name, column in feed.totals.items()}
     return typed.groupBy("file_id", "file_name").agg(
-        *named(
-            loaded_rows="count(typed)",
-            rejected_lines=f"count_if(typed IS NULL) - int(any(line <=> {literal(RATINGS_LAYOUT.header)}))",
-            rating_sum="nvl(sum(typed.rating), 0)",
-        )
+        *named(loaded_rows="count(typed)", rejected_lines=f"count_if(typed IS NULL) - int({has_header})", **totals)
     )

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelyard.functions.dates import in_calendar, utc_month
-from reelyard.functions.sql import named
+from reelyard.functions.sql import every, named
 from reelyard.operators.dedup import dedup_keep_first, first_with_copies
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.ordering import top_per_group
 from reelyard.plans import infobox
 from reelyard.plans.rating_store import FilmScores
-from reelyard.plans.ratings import IS_HIGH, rating_value_counts
+from reelyard.plans.ratings import IS_COUNTED, IS_HIGH, rating_value_counts
 from reelyard.sinks.keyed_table import KeyedTable
 from reelyard.streaming.runner import start_stream
 
@@ -62,7 +62,7 @@ class LiveMonthlyCounts(LiveTable):
 
     def summarise(self, stream: DataFrame) -> DataFrame:
         """Count a stream of ratings."""
-        high = stream.where(f"user_id IS NOT NULL AND movie_id IS NOT NULL AND {IS_HIGH} AND {in_calendar('epoch_seconds')}")
+        high = stream.where(every([IS_COUNTED, IS_HIGH, in_calendar("epoch_seconds")]))
         months = high.groupBy(*named(month_start=utc_month("epoch_seconds")), "movie_id")
         return months.agg(*named(high_count="count(*)"))
 

@@ -27,23 +27,46 @@ DURATIONS = [
     "1.5 hours", "95 Minutes", "unknown", "88 minutes\n", "88 minutes\r\n", "88 minutes\n\n", " 90 minutes", "minutes",
     "0 min", ["102 minutes", "120 minutes"],
 ]
-ODD_VALUES = [None, "", [], [""], 7, 2.5, 1e30, True, {"note": "x"}, [None, "Ada", 3, ["Bo"], {"a": "b"}], "[1]", "null"]
-ODD_NAMES = ["", "budget", "Box Office", "Budget ", "row_id", "Cert. no.", "a`b", "it's", "${java:home}", "French", "french"]
-NOT_OBJECTS = ["", "null", "[]", "7", "{}", '"text"', '{"Director": "x", "imdb_link": "tt1', "{'Director': 1, 'imdb_link': 1}",
-               '[{"Director": "x", "imdb_link": "y"}]', '{"Director": "x", "imdb_link": "y"} and more']
-PEOPLE = ["Ada", "Ada ", " Bo", "bo", "Cy", "Dé", "Eve, Fay", "Gus", "Hal\t", "Ivy", "(uncredited)", " ", "Jo", "Kit", "𝒵oe"]
-TITLES = ["Up", "Us", "It", "A", "The Heron", "the heron ", "The Herons", "Teh Heron", "The Baron", "Él 🎬", "El 🎬🎬", "", " ", "NA"]
+ODD_VALUES = [
+    None, "", [], [""], 7, 2.5, 1e30, True, {"note": "x"}, [None, "Ada", 3, ["Bo"], {"a": "b"}], "[1]", "null",
+]
+ODD_NAMES = [
+    "", "budget", "Box Office", "Budget ", "row_id", "imdb_id", "alt_titles", "Cert. no.", "a`b", "it's",
+    "${java:home}", "french",
+]
+NOT_OBJECTS = [
+    "", "null", "[]", "7", "{}", '"text"', '{"Director": "x", "imdb_link": "tt1', "{'Director': 1, 'imdb_link': 1}",
+    '[{"Director": "x", "imdb_link": "y"}]', '{"Director": "x", "imdb_link": "y"} and more',
+]
+NOT_ARRAYS_OF_OBJECTS = [
+    "", "{}", "[1]", "[{}, null]", '[{"a": 1}', '[{"a": 1}] [{"b": 2}]', '[{"a": 1}, [{}]]', '[{"a": 1}, "x"]',
+]
+PEOPLE = [
+    "Ada", "Ada ", " Bo", "bo", "Cy", "Dé", "Eve, Fay", "Gus", "Hal\t", "Ivy", "(uncredited)", " ", "Jo", "Kit", "𝒵oe",
+]
+TITLES = [
+    "Up", "Us", "It", "A", "The Heron", "the heron ", "The Herons", "Teh Heron", "The Baron", "Él 🎬", "El 🎬🎬",
+    "", " ", "NA",
+]
 GENRES = [
-    "[{'id': 1, 'name': 'Drama'}]", "[{'id': 1, 'name': 'Drama'}, {'id': 2, 'name': 'War'}, {'id': 1, 'name': 'Drama'}]",
+    "[{'id': 1, 'name': 'Drama'}]",
+    "[{'id': 1, 'name': 'Drama'}, {'id': 2, 'name': 'War'}, {'id': 1, 'name': 'Drama'}]",
     "[{'id': 3, 'name': \"Kid's\"}, {'id': 4, 'name': 'drama'}]", "[]", None,
 ]
+ODD_LINKS = ["tt12", "TT0000001", "tt00000012", ["tt0000003"]]
+ODD_RATINGS = [None, float("nan"), float("inf"), 0.0, 4.25, -1.0, 6.0]
+ODD_TIMES = [None, -1, 0, -62_135_596_801, -62_135_596_800, 253_402_300_799, 253_402_300_800, 2**63 - 1, -(2**63)]
+BUDGETS = ["0", " 0 ", "-5", "1000000", "10000000", "10000001", "3000000000"]
+RELEASE_DATES = [
+    None, "", "1950-01-01", "1955-01-01", " 1996-07-14 ", "1996-01-01", "2006-03-03", "2016-02-29", "0001-01-01",
+]
 BAD_INTEGERS = [None, "", "  ", "1.5", "1e3", "12a", "9223372036854775808", "١٢", "7\n", "\t7", "+", "0x1F"]
 BAD_DECIMALS = ["NaN", "inf", "Infinity", "1e999", "3,75", "1d", "1f", ".", "1e", "5 min"]
 BAD_DATES = ["2011-02-30", "0000-01-01", "2020-1-1", "2020", "soon", "2020-01-01 00:00", "12020-01-01"]
 RATING_LINES = [
     "", " ", ",,,", " 1 , +2 , 4.5 , -7 ", "1,2,.5,3", "1,2,5.,3", "1,2,4e0,3", "1,2,NaN,3", "1,2,1e999,3", "1,2,4.0",
-    "1,2,4.0,3,", "1;2;4.0;3", "1.0,2,4.0,3", "9223372036854775808,2,4.0,3", '"1",2,4.0,3', "1,2,4.0,3\t", "1,2\r,4.0,3",
-    "userId,movieId,rating,timestamp", "1,2,four,3",
+    "1,2,4.0,3,", "1;2;4.0;3", "1.0,2,4.0,3", "9223372036854775808,2,4.0,3", '"1",2,4.0,3', "1,2,4.0,3\t",
+    "1,2\r,4.0,3", "1 1,2,4.0,3", "userId,movieId,rating,timestamp", "1,2,four,3",
 ]
 FILMS = 70
 
@@ -52,14 +75,14 @@ def tables(seed):
     """The rows of every source table."""
     make = _Maker(seed)
     texts = [json.dumps(make.record(), ensure_ascii=make.chance(0.5)) for _ in range(220)] + NOT_OBJECTS
-    unreadable = ["", "{}", "[1]", "[{}, null]", '[{"a": 1}', '[{"a": 1}] [{"b": 2}]', '[{"a": 1}, [{}]]', '[{"a": 1}, "x"]']
-    arrays = [json.dumps([{}, *(make.record(2 * FILMS) for _ in range(15))], indent=make.choice([None, 2])) for _ in range(6)]
+    scrapes = [[{}, *(make.record(2 * FILMS) for _ in range(15))] for _ in range(6)]
+    arrays = [json.dumps(records, indent=make.choice([None, 2])) for records in scrapes]
     return {
         "infobox_records": make.numbered([(text,) for text in texts]),
         "movie_metadata": make.numbered([make.listing() for _ in range(240)]),
         "movie_ratings": [row for _ in range(2500) for row in [make.rating()] * make.choice([1, 1, 1, 1, 3])],
         "language_names": [("ar", "Arabic"), ("fr", "French"), ("fra", "French"), ("xx", "Unspoken")],
-        "infobox_files": make.files([*arrays, arrays[0], "[]", " [ ]\n", *unreadable]),
+        "infobox_files": make.files([*arrays, arrays[0], "[]", " [ ]\n", *NOT_ARRAYS_OF_OBJECTS]),
         "metadata_files": make.files([make.export(size) for size in (30, 0, 25, 40, 20, 35)]),
         "rating_files": make.files([make.rating_file(size) for size in (200, 0, 150, 100, 50, 120)]),
     }
@@ -86,7 +109,7 @@ class _Maker(random.Random):
         film = self.randrange(films)
         usual = {
             "url": lambda: f"https://pages.example/{self.mostly(film, range(films), 0.2)}",
-            "imdb_link": lambda: self.mostly(f"/title/tt{film:07d}/", ["tt12", "TT0000001", "tt00000012", ["tt0000003"]]),
+            "imdb_link": lambda: self.mostly(f"/title/tt{film:07d}/", ODD_LINKS),
             "title": lambda: self.choice(TITLES),
             "Box office": lambda: self.choice(MONEY),
             "Budget": lambda: self.choice(MONEY),
@@ -110,15 +133,14 @@ class _Maker(random.Random):
         for name in ("popularity", "revenue", "runtime", "vote_average"):
             number = self.choice(["0", "0.0", None, " ", ".5", "5.", "+1E3", " 90.5 ", "-3", "2e9", str(film * 1000)])
             row[name] = self.mostly(number, BAD_DECIMALS, 0.03)
-        dates = [None, "", "1950-01-01", "1955-01-01", " 1996-07-14 ", "1996-01-01", "2006-03-03", "2016-02-29", "0001-01-01"]
         row.update(
             adult=self.mostly("False", ["True", None, "false", "False ", "", " torn text", "\uffff", "𝒵"], 0.15),
             video=self.mostly("False", ["True", None, "true"], 0.3),
             id=self.mostly(str(self.mostly(film, [*range(films), 2**40], 0.2)), [*BAD_INTEGERS, " +07 "]),
             imdb_id=self.mostly(f"tt{film:07d}", [None, "0", "", " tt0000001", "tt"]),
-            budget=self.mostly(self.choice(["0", " 0 ", "-5", "1000000", "10000000", "10000001", "3000000000"]), BAD_INTEGERS),
+            budget=self.mostly(self.choice(BUDGETS), BAD_INTEGERS),
             vote_count=self.mostly(str(film), BAD_INTEGERS, 0.05),
-            release_date=self.mostly(self.choice(dates), BAD_DATES, 0.05),
+            release_date=self.mostly(self.choice(RELEASE_DATES), BAD_DATES, 0.05),
             title=self.choice([*TITLES, None]),
             genres=self.choice(GENRES),
             tagline=None,
@@ -130,12 +152,11 @@ class _Maker(random.Random):
     def rating(self):
         release = int(dt.datetime(2006, 3, 3, tzinfo=dt.timezone.utc).timestamp())
         moment = release + 86_400 * self.choice([0, 29, 30, 90, 365, 4000]) + self.choice([-1, 0, 1])
-        extremes = [None, -1, 0, -62_135_596_801, -62_135_596_800, 253_402_300_799, 253_402_300_800, 2**63 - 1, -(2**63)]
         return (
             self.mostly(self.mostly(self.randrange(60), [0], 0.2), [None, 2**40, -1]),
             self.mostly(self.mostly(self.randrange(FILMS + 20), [1], 0.2), [None, 2**40, -1]),
-            self.mostly(self.choice([0.5, 2.0, 3.5, 4.0, 4.5, 5.0]), [None, float("nan"), float("inf"), 0.0, 4.25, -1.0, 6.0]),
-            self.mostly(moment, extremes),
+            self.mostly(self.choice([0.5, 2.0, 3.5, 4.0, 4.5, 5.0]), ODD_RATINGS),
+            self.mostly(moment, ODD_TIMES),
         )
 
     def export(self, size):

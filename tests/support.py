@@ -15,7 +15,10 @@ from reelyard.queries.index import duckdb_sql
 from reelyard.sources.json_records import parse_records
 from reelyard.sources.tables import METADATA_COLUMNS
 
-FILES = [("file_id", pa.int64()), ("file_name", pa.string()), ("exported_at", pa.timestamp("us")), ("file_text", pa.string())]
+FILES = [
+    ("file_id", pa.int64()), ("file_name", pa.string()), ("exported_at", pa.timestamp("us")),
+    ("file_text", pa.string()),
+]
 SCHEMAS = {
     "infobox_records": [("row_id", pa.int64()), ("attrs_json", pa.string())],
     "movie_metadata": [("row_id", pa.int64()), *((name, pa.string()) for name in METADATA_COLUMNS)],

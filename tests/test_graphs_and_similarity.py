@@ -23,7 +23,8 @@ def test_components_span_long_chains_stars_and_cycles(spark):
     links = [*zip(chain, chain[1:]), *((leaf, max(star)) for leaf in star), *zip(ring, [*ring[1:], ring[0]])]
     odd = [(5000, None), (None, None), (6000, 6000), *links[:5]]
     roots = connected_components(frame(spark, "a int, b int", links + odd), "a", "b")
-    assert_same_rows(rows_of(roots), [(node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)])
+    expected = [(node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)]
+    assert_same_rows(rows_of(roots), expected)
 
 
 @pytest.mark.parametrize("max_distance", [1, 2])
@@ -36,21 +37,21 @@ def test_the_edit_distance_join_misses_no_pair(spark, max_distance):
             text = text[:at] + draw.choice(["", *letters]) + text[at + draw.randrange(2) :]
         return text
 
+    def rows():
+        usual = [(number, draw.choice([1, 1, 1, 2, None]), edited(draw.choice(originals))) for number in range(150)]
+        return [*usual, (-1, 1, None)]
+
     originals = ["".join(draw.choices(letters, k=length)) for length in (*range(14), 23, 41)]
-    left, right = (
-        [(number, draw.choice([1, 1, 1, 2, None]), edited(draw.choice(originals))) for number in range(150)] + [(-1, 1, None)]
-        for _ in range(2)
-    )
-    expected = [
-        (i, j, distance)
+    left, right = rows(), rows()
+    distances = [
+        (i, j, brute_force.edit_distance(a, b))
         for i, year, a in left
         for j, other_year, b in right
-        if None not in (year, a, b) and year == other_year and (distance := brute_force.edit_distance(a, b)) <= max_distance
+        if None not in (year, a, b) and year == other_year
     ]
-    pairs = edit_distance_join(
-        frame(spark, "i int, year int, a string", left), frame(spark, "j int, year int, b string", right), ["year"], "a", "b", max_distance
-    )
-    assert_same_rows(rows_of(pairs.select("i", "j", "distance")), expected)
+    frames = frame(spark, "i int, year int, a string", left), frame(spark, "j int, year int, b string", right)
+    pairs = edit_distance_join(*frames, ["year"], "a", "b", max_distance).select("i", "j", "distance")
+    assert_same_rows(rows_of(pairs), [pair for pair in distances if pair[2] <= max_distance])
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir", "empty_dir"])
@@ -66,7 +67,8 @@ def test_rematching_proposes_every_close_title_of_the_year(request, spark, folde
     expected = [
         (page["row_id"], row["row_id"], row["id"], distance)
         for page in stated(folder, "pages")
-        if page["has_director"] and not page["is_series"] and page["imdb_id"] not in known and title(page) and dates.get(page["row_id"])
+        if page["has_director"] and not page["is_series"] and page["imdb_id"] not in known
+        if title(page) and dates.get(page["row_id"])
         for row in catalogue
         if title(row) and row["release_date"] and row["release_date"].year == dates[page["row_id"]].year
         if (distance := brute_force.edit_distance(title(page), title(row))) <= 2
@@ -99,8 +101,8 @@ def test_neighbours_are_exact_with_members_of_nearly_everything(spark, giants):
         members[item].add(member)
     expected = []
     for item, own in members.items():
-        partners = [(-len(own & its) / len(own | its), other, len(own & its)) for other, its in members.items() if other != item]
-        best = sorted(partner for partner in partners if partner[2] >= 3)[:4]
+        partners = [(-len(own & its) / len(own | its), other, len(own & its)) for other, its in members.items()]
+        best = sorted(partner for partner in partners if partner[1] != item and partner[2] >= 3)[:4]
         expected += [(item, other, shared, -score, place) for place, (score, other, shared) in enumerate(best, start=1)]
     df = frame(spark, "film int, fan int", [*links, (None, 1), (1, None)])
     assert_same_rows(rows_of(nearest_neighbours(df, "film", "fan", 4, 3, tile_items=6, giant_items=40)), expected)
@@ -138,11 +140,16 @@ def test_debiased_scores(spark, salted_folder):
         by_film[movie][user] = by_viewer[user][movie] = rating
 
     def shrunk(groups, others):
-        return {key: sum(r - mean - others[o] for o, r in given.items()) / (len(given) + 5) for key, given in groups.items()}
+        return {
+            key: sum(rating - mean - others[other] for other, rating in given.items()) / (len(given) + 5)
+            for key, given in groups.items()
+        }
 
     biases = dict.fromkeys(by_viewer, 0.0)
     for _ in range(10):
         effects = shrunk(by_film, biases)
         biases = shrunk(by_viewer, effects)
-    expected = [(movie, len(given), sum(given.values()) / len(given), mean + effects[movie]) for movie, given in by_film.items()]
+    expected = [
+        (movie, len(given), sum(given.values()) / len(given), mean + effects[movie]) for movie, given in by_film.items()
+    ]
     assert_same_rows(rows_of(learning.debiased_film_scores(spark, salted_folder)), expected)

@@ -5,6 +5,7 @@ import json
 import math
 import statistics
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -35,13 +36,16 @@ def split_ratings(folder):
     for (user, movie), (moment, rating) in brute_force.standing_ratings(table_rows(folder, "movie_ratings")).items():
         histories[user].append((moment, movie, rating))
     held_out = {user: max(history)[1:] for user, history in histories.items() if len(history) >= 5}
-    training = {user: {m: r for _, m, r in history if (m, r) != held_out.get(user)} for user, history in histories.items()}
+    training = {
+        user: {movie: rating for _, movie, rating in history if (movie, rating) != held_out.get(user)}
+        for user, history in histories.items()
+    }
     return training, held_out
 
 
 def test_hit_prediction(spark, folder, large_dir, tmp_path):
     scored = rows_of(learning.predict_low_budget_hits(spark, folder, str(tmp_path)))
-    films = [film for film in stated(folder, "film_popularity") if film["release_date"] and 0 < (film["budget"] or 0) <= 1e7]
+    films = [f for f in stated(folder, "film_popularity") if f["release_date"] and 0 < (f["budget"] or 0) <= 1e7]
     labels = [(f["kaggle_id"], "train" if f["release_date"] < CUTOFF else "test", f["high_count"] >= 10) for f in films]
     assert_same_rows([row[:3] for row in scored], labels)
     assert all(0 <= row[3] <= 1 for row in scored)
@@ -49,13 +53,15 @@ def test_hit_prediction(spark, folder, large_dir, tmp_path):
         hit, miss = (np.array([row[3] for row in scored if row[1:3] == ("test", label)]) for label in (True, False))
         area = (np.sign(hit[:, None] - miss).mean() + 1) / 2
         assert area >= 0.7
-        assert json.loads((tmp_path / "hit_model_quality.json").read_text())["area_under_roc"] == pytest.approx(area, abs=0.01)
+        reported = json.loads((tmp_path / "hit_model_quality.json").read_text())
+        assert reported["area_under_roc"] == pytest.approx(area, abs=0.01)
 
 
 def test_the_hit_model_ignores_the_ratings_of_test_films(spark, sample_dir, tmp_path):
     before = rows_of(learning.predict_low_budget_hits(spark, sample_dir, f"{tmp_path}/models"))
     tested = {number for number, split, _, _ in before if split == "test"}
-    fewer = with_ratings(sample_dir, tmp_path, [row for row in table_rows(sample_dir, "movie_ratings") if row[1] not in tested])
+    others = [row for row in table_rows(sample_dir, "movie_ratings") if row[1] not in tested]
+    fewer = with_ratings(sample_dir, tmp_path, others)
     after = dict(rows_of(learning.predict_low_budget_hits(spark, fewer).select("kaggle_id", "hit_probability")))
     assert after == pytest.approx({row[0]: row[3] for row in before}, rel=1e-9)
 
@@ -73,15 +79,17 @@ def test_revenue_estimates(spark, folder, large_dir):
     estimates = rows_of(learning.predict_missing_revenue(spark, folder))
 
     def split(film):
-        return "unknown" if (film["revenue"] or 0) <= 0 else "test" if (film["release_date"] or dt.date.min) >= CUTOFF else "train"
+        if (film["revenue"] or 0) <= 0:
+            return "unknown"
+        return "test" if film["release_date"] and film["release_date"] >= CUTOFF else "train"
 
     films = [(film["kaggle_id"], split(film), film["revenue"]) for film in stated(folder, "film_popularity")]
     assert_same_rows([row[:3] for row in estimates], films)
     assert all(0 < row[3] < math.inf for row in estimates)
     if folder == large_dir:
         median = statistics.median(row[2] for row in estimates if row[1] == "train")
-        test = [row[2:] for row in estimates if row[1] == "test"]
-        assert sum(abs(math.log(guess / true)) for true, guess in test) <= 0.6 * sum(abs(math.log(median / true)) for true, _ in test)
+        true, guessed = np.log([row[2:] for row in estimates if row[1] == "test"]).T
+        assert np.abs(true - guessed).mean() <= 0.6 * np.abs(true - math.log(median)).mean()
 
 
 def test_rating_predictions(spark, folder, large_dir):
@@ -121,13 +129,15 @@ def test_recommendations(spark, folder, large_dir):
         chart = sorted(popularity, key=lambda movie: (-popularity[movie], movie))
         liked = {user: movie for user, (movie, rating) in held_out.items() if rating >= 4}
         by_chart = sum(
-            movie in [m for m in chart[: len(training[user]) + 10] if m not in training[user]][:10] for user, movie in liked.items()
+            movie in islice((other for other in chart if other not in training[user]), 10)
+            for user, movie in liked.items()
         )
         assert sum(movie in [entry[1] for entry in lists[user]] for user, movie in liked.items()) >= 1.2 * by_chart
 
 
 def test_reception_clusters(spark, folder, large_dir):
-    counts = {row.pop("movie_id"): np.array([cell or 0 for cell in row.values()]) for row in stated(folder, "rating_counts")}
+    pivot = (row.values() for row in stated(folder, "rating_counts"))
+    counts = {movie: np.array([cell or 0 for cell in cells]) for movie, *cells in pivot}
     profiles = {movie: cells / cells.sum() for movie, cells in counts.items() if cells.sum() >= 20}
     clustered = rows_of(learning.cluster_films_by_reception(spark, folder))
     assert_same_rows([row[:2] for row in clustered], [(movie, int(counts[movie].sum())) for movie in profiles])

@@ -67,9 +67,9 @@ def test_the_widened_scrape_has_every_value(spark, messy_dir):
     entries = stated(messy_dir, "attributes")
     names = sorted({entry["attribute"] for entry in entries})
     wide = rows_of(scrape.widen_raw_records(spark, messy_dir))
-    cells = {(row_id, name): cell for row_id, *row in wide for name, cell in zip(names, row, strict=True) if cell is not None}
-    filled = {(entry["row_id"], entry["attribute"]): json.loads(entry["value"]) for entry in entries if entry["kind"] != "null"}
-    assert cells.keys() == filled.keys()
+    cells = {(row_id, name): cell for row_id, *row in wide for name, cell in zip(names, row, strict=True)}
+    filled = {(e["row_id"], e["attribute"]): json.loads(e["value"]) for e in entries if e["kind"] != "null"}
+    assert {place for place, cell in cells.items() if cell is not None} == filled.keys()
     for place, value in filled.items():
         assert (cells[place] if isinstance(value, str) else json.loads(cells[place])) == value
 
@@ -77,7 +77,8 @@ def test_the_widened_scrape_has_every_value(spark, messy_dir):
 def test_the_dense_table_has_the_kept_attributes(spark, sample_dir):
     kept = [row for row in stated(sample_dir, "prune_sparse_attributes") if row["kept"]]
     table = scrape.dense_film_table(spark, sample_dir).drop("row_id").toArrow()
-    assert {name: table[name].null_count for name in table.column_names} == {r["attribute"]: r["null_count"] for r in kept}
+    nulls = {name: table[name].null_count for name in table.column_names}
+    assert nulls == {row["attribute"]: row["null_count"] for row in kept}
 
 
 def test_eight_nulls_in_ten_keep_an_attribute_and_nine_drop_it(spark):

@@ -88,7 +88,8 @@ def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"])
     table.create(frame(spark, "k int, v string", [(1, "a"), (2, "b"), (None, "c"), (0, "d")]), notes={"from": "start"})
     table.create(frame(spark, "k int, v string", [(9, "ignored")]))
-    table.merge(frame(spark, "k int, v string, gone boolean", [(None, "C", None), (2, None, True), (3, "e", False)]), "gone")
+    changes = frame(spark, "k int, v string, gone boolean", [(None, "C", None), (2, None, True), (3, "e", False)])
+    table.merge(changes, delete_where="gone")
     assert_same_rows(rows_of(table.read()), [(0, "d"), (1, "a"), (None, "C"), (3, "e")])
 
     table.merge(frame(spark, "v string, k int", [("B", 2), ("E", 3)]))

@@ -18,11 +18,18 @@ READERS = {
     "rating_files": (deliveries.rating_rows, "rating_lines"),
 }
 TRICKY_TO_CUT = {
-    "infobox_files": [r'[{"a": "}{\\", "b}": "\"},{"}, {"c": {"d": [{}, {"e": "]"}]}} ,{ }]', '[{"a": 1} {"b": 2}]', "[{},]"],
+    "infobox_files": [
+        r'[{"a": "}{\\", "b}": "\"},{"}, {"c": {"d": [{}, {"e": "]"}]}} ,{ }]', '[{"a": 1} {"b": 2}]', "[{},]",
+    ],
     "metadata_files": ['h\n5" Nails,x\n"a\n\n,b""\n",c"d\n\n"""\n"""\n",",","\n"\n"\nlast'],
 }
 
 
+def read_and_rejected(spark, archive, location, quarantine):
+    read, rejects = READERS[archive]
+    return read(spark, location, Quarantine(str(quarantine))), spark.read.parquet(str(quarantine / rejects))
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir", "empty_dir"])
 def test_exports_read_as_pythons_csv_module_reads_them(request, spark, folder):
     folder = request.getfixturevalue(folder)
@@ -32,12 +39,11 @@ def test_exports_read_as_pythons_csv_module_reads_them(request, spark, folder):
 
 @pytest.mark.parametrize("archive", READERS)
 def test_a_folder_of_files_reads_like_their_archive(spark, messy_dir, tmp_path, archive):
-    read, rejects = READERS[archive]
     files = [file for file in table_rows(messy_dir, archive) if file[3]]
     locations = {"folder": write_files(tmp_path / "files", files), "archive": f"{messy_dir}/{archive}.parquet"}
     results = {}
     for name, location in locations.items():
-        frames = read(spark, location, Quarantine(str(tmp_path / name))), spark.read.parquet(str(tmp_path / name / rejects))
+        frames = read_and_rejected(spark, archive, location, tmp_path / name)
         file_id = "file_id div 1000" if name == "folder" else "file_id"
         results[name] = [
             rows_of(df.selectExpr(file_id, f"to_json(struct({', '.join(df.drop('file_id', 'exported_at').columns)}))"))
@@ -51,12 +57,11 @@ def test_a_folder_of_files_reads_like_their_archive(spark, messy_dir, tmp_path,
 
 @pytest.mark.parametrize("archive", ["infobox_files", "metadata_files"])
 def test_large_files_read_in_pieces_as_they_do_whole(spark, messy_dir, tmp_path, monkeypatch, archive):
-    read, rejects = READERS[archive]
     tricky = [(1000 + place, "tricky", None, text) for place, text in enumerate(TRICKY_TO_CUT[archive])]
     folder = write_files(tmp_path / "files", table_rows(messy_dir, archive) + tricky)
 
     def results(name):
-        frames = read(spark, folder, Quarantine(str(tmp_path / name))), spark.read.parquet(str(tmp_path / name / rejects))
+        frames = read_and_rejected(spark, archive, folder, tmp_path / name)
         return [rows_of(df.drop("file_text").selectExpr("to_json(struct(*))")) for df in frames]
 
     whole = results("whole")
@@ -77,7 +82,8 @@ def test_a_large_file_whose_record_never_ends_is_rejected_without_being_gathered
 def test_unreadable_scrape_files_are_quarantined_whole(spark, messy_dir, tmp_path):
     loading.read_infobox_files(spark, messy_dir, str(tmp_path))
     readable = {record["file_id"] for record in stated(messy_dir, "delivered_records")}
-    expected = [f for f in table_rows(messy_dir, "infobox_files") if f[0] not in readable and "".join(f[3].split()) != "[]"]
+    without_records = [file for file in table_rows(messy_dir, "infobox_files") if file[0] not in readable]
+    expected = [file for file in without_records if "".join(file[3].split()) != "[]"]
     assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/quarantine/infobox_files")), expected)
 
 

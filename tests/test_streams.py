@@ -8,6 +8,7 @@ from reelyard.filesystem import FileSystem
 from reelyard.plans import ratings
 from reelyard.queries import streams
 from reelyard.sinks.folder import FolderTarget
+from reelyard.sources.parquet import Arrivals
 from reelyard.sources.tables import Tables
 from reelyard.streaming.loads import bulk_load
 from reelyard.streaming.summaries import LiveScores
@@ -15,7 +16,7 @@ from tests.support import SCHEMAS, Stop, arrow_table, assert_same_rows, rows_of,
 
 
 def one_file_at_a_time(spark):
-    return spark.readStream.option("maxFilesPerTrigger", 1)
+    return Arrivals(spark, lot_files=1)
 
 
 def add_part(folder, name, part, rows):
@@ -46,7 +47,9 @@ def in_parts(messy_dir, tmp_path):
         (streams.stream_load_rating_files, "/out/rating_loads/"),
     ],
 )
-def test_a_stream_stopped_after_a_write_replays_it_harmlessly(spark, messy_dir, in_parts, tmp_path, monkeypatch, job, stop_in):
+def test_a_stream_stopped_after_a_write_replays_it_harmlessly(
+    spark, messy_dir, in_parts, tmp_path, monkeypatch, job, stop_in
+):
     move, writes = FileSystem.move, []
 
     def move_then_stop(files, source, destination):
@@ -56,7 +59,7 @@ def test_a_stream_stopped_after_a_write_replays_it_harmlessly(spark, messy_dir,
             if len(writes) == 2:
                 raise Stop
 
-    monkeypatch.setattr(streams, "in_lots", one_file_at_a_time)
+    monkeypatch.setattr(streams, "Arrivals", one_file_at_a_time)
     monkeypatch.setattr(FileSystem, "move", move_then_stop)
     with pytest.raises(StreamingQueryException):
         job(spark, in_parts, f"{tmp_path}/out")
@@ -80,7 +83,7 @@ def test_scores_are_current_after_each_batch(spark, tmp_path):
     ]
     add_part(tmp_path, "movie_ratings", "none", [])
     live = LiveScores(spark, f"{tmp_path}/out")
-    stream = live.follow(Tables(spark, str(tmp_path)).rating_stream(spark.readStream), every="100 milliseconds")
+    stream = live.follow(Tables(spark, str(tmp_path)).ratings(Arrivals(spark)), every="100 milliseconds")
     try:
         for part, (rows, expected) in enumerate(arrivals):
             add_part(tmp_path, "movie_ratings", part, rows)
@@ -92,7 +95,7 @@ def test_scores_are_current_after_each_batch(spark, tmp_path):
 
 def test_a_bulk_load_resumes_in_the_middle_of_a_lot(spark, messy_dir, in_parts, tmp_path):
     target, seen = FolderTarget(spark, f"{tmp_path}/out"), []
-    source = Tables(spark, in_parts).rating_stream(one_file_at_a_time(spark))
+    source = Tables(spark, in_parts).ratings(one_file_at_a_time(spark))
 
     def stop(report):
         seen.append(report.stored_rows)

@@ -76,7 +76,8 @@ def test_enriching_keeps_every_row_and_matches_no_null(spark):
 
 
 def test_constant_columns_count_null_as_a_value(spark):
-    df = frame(spark, "none int, some int, list array<string>, lists array<string>", [(None, 1, ["a"], []), (None, None, ["a"], [""])])
+    rows = [(None, 1, ["a"], []), (None, None, ["a"], [""])]
+    df = frame(spark, "none int, some int, list array<string>, lists array<string>", rows)
     nested = df.selectExpr("*", "map('k', some) AS maps", "parse_json('1') AS variant")
     assert dict(rows_of(profile.constant_columns(nested))) == {
         "none": True, "some": False, "list": True, "lists": False, "maps": False, "variant": True,
@@ -118,7 +119,8 @@ def test_quantiles_are_exact_across_ranges(spark):
     fractions = {"least": 0, "third": 1 / 3, "median": 0.5, "greatest": 1}
     with support.settings(spark, MANY_RANGES):
         actual = rows_of(distribution.exact_quantiles(df, ["g"], "v", fractions))
-    assert_same_rows(actual, [(g, *np.quantile(numbers, list(fractions.values())).tolist()) for g, numbers in groups.items()])
+    expected = [(g, *np.quantile(numbers, list(fractions.values())).tolist()) for g, numbers in groups.items()]
+    assert_same_rows(actual, expected)
 
 
 def test_a_single_value_has_a_middle_bin_and_no_spread(spark):

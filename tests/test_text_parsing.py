@@ -29,7 +29,8 @@ def test_money(spark):
         "$10 million–$12 million": 1e7,
         "$1.234": 1.234,
         "$1,234,567 million": 1234,
-        **dict.fromkeys(["$10–12 million", "$4[1] million", "$1,234 million", "$1.234.567", "$500", "£3 million", "", None]),
+        **dict.fromkeys(["$10–12 million", "$4[1] million", "$1,234 million", "$1.234.567"]),
+        **dict.fromkeys(["$500", "£3 million", "", None]),
     }
     assert through(spark, cases, normalize.normalize_money) == cases
 
@@ -52,7 +53,8 @@ def test_footnote_marks_go_with_the_space_after_them(spark):
 
 def test_dates(spark):
     cases = {
-        **dict.fromkeys(["July 14, 1996", "1996-07-14", "1996/07/14", "July 14, 1996 ( 1997-02-20 )"], dt.date(1996, 7, 14)),
+        **dict.fromkeys(["July 14, 1996", "1996-07-14", "1996/07/14"], dt.date(1996, 7, 14)),
+        "July 14, 1996 ( 1997-02-20 )": dt.date(1996, 7, 14),
         **dict.fromkeys(["July 1996", "14 July 1996"], dt.date(1996, 7, 1)),
         **dict.fromkeys(["1996", "July 4, 1996", "1996-07-04", "july 14, 1996"], dt.date(1996, 1, 1)),
         **dict.fromkeys(["TBA", "February 30, 1996 or 1997", "1996-19-14", "0000", None]),
@@ -99,7 +101,7 @@ def test_only_the_exact_text_true_is_true(spark):
 
 @pytest.mark.parametrize(
     "sql_type, bad",
-    [("bigint", "1.5"), ("bigint", "9223372036854775808"), ("double", "NaN"), ("double", "1e999"), ("date", "2011-02-30")],
+    [("bigint", "1.5"), ("bigint", str(2**63)), ("double", "NaN"), ("double", "1e999"), ("date", "2011-02-30")],
 )
 def test_a_strict_cast_stops_even_if_the_column_is_never_read(spark, sql_type, bad):
     df = frame(spark, "id long, amount string", [(1, None), (2, bad)])
@@ -120,5 +122,6 @@ def test_strict_dates_keep_nulls(spark):
 
 
 def test_any_value_survives_as_a_literal(spark):
-    given = ("it's", "back\\slash\\", "${java:home}", "line\nbreak", "100%_", "é🎬", -3, 2**40, 0.1, True, dt.date(1, 1, 1))
-    assert rows_of(spark.range(1).selectExpr(*(f"{literal(value)} AS c{i}" for i, value in enumerate(given)))) == [given]
+    given = ("it's", "back\\slash\\", "${java:home}", "a\nb", "100%_", "é🎬", -3, 2**40, 0.1, True, dt.date(1, 1, 1))
+    columns = (f"{literal(value)} AS c{place}" for place, value in enumerate(given))
+    assert rows_of(spark.range(1).selectExpr(*columns)) == [given]

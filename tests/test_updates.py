@@ -19,9 +19,11 @@ class Rebuild:
     def __init__(self, folder, scratch):
         records = [text for _, text in sorted(table_rows(folder, "infobox_records"))]
         start = [(None, row[1:]) for row in sorted(table_rows(folder, "movie_metadata"))]
-        exports = [(file_id, fields) for _, file_id, _, fields in sorted(brute_force.exported_rows(folder), reverse=True)]
+        newest_first = sorted(brute_force.exported_rows(folder), reverse=True)
+        exports = [(file_id, fields) for _, file_id, _, fields in newest_first]
+        all_records = [*records, *brute_force.scraped_texts(folder)]
         self.old_catalogue, self.old_movies = self._state(scratch / "old", records, start)
-        self.catalogue, self.movies = self._state(scratch / "new", [*records, *brute_force.scraped_texts(folder)], exports + start)
+        self.catalogue, self.movies = self._state(scratch / "new", all_records, exports + start)
 
     @staticmethod
     def _state(scratch, records, listings):
@@ -53,7 +55,8 @@ class Rebuild:
 def with_files(folder, scratch, keep):
     """A copy of a data folder with only the delivered files that ``keep`` picks from each archive's rows."""
     tables = {name: table_rows(folder, name) for name in SCHEMAS}
-    return write_tables(scratch, **{name: keep(rows) if name.endswith("_files") else rows for name, rows in tables.items()})
+    tables.update({name: keep(rows) for name, rows in tables.items() if name.endswith("_files")})
+    return write_tables(scratch, **tables)
 
 
 def stop_at_commit(monkeypatch, table, version):
@@ -82,7 +85,8 @@ def test_a_stopped_refresh_is_finished_by_the_next_and_a_third_changes_nothing(s
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_at_commit(patch, "movies", 2)
         updates.refresh_movies(spark, messy_dir, store)
-    assert_same_rows(rows_of(FilmStore(spark, store).movies.read()), [row.values() for row in rebuild.old_movies.values()])
+    untouched = FilmStore(spark, store).movies.read()
+    assert_same_rows(rows_of(untouched), [row.values() for row in rebuild.old_movies.values()])
     assert_same_rows(rows_of(updates.refresh_movies(spark, messy_dir, store)), rebuild.movie_changes())
     assert updates.refresh_movies(spark, messy_dir, store).isEmpty()
 
@@ -92,14 +96,20 @@ def test_an_older_export_that_arrives_late_overwrites_nothing(spark, messy_dir,
         return sorted(files, key=lambda file: (file[2], file[0]))
 
     store = str(tmp_path / "store")
-    updates.upsert_metadata(spark, with_files(messy_dir, tmp_path / "newer", lambda files: by_export(files)[3:]), store)
-    result = updates.upsert_metadata(spark, with_files(messy_dir, tmp_path / "older", lambda files: by_export(files)[:4]), store)
+    newer = with_files(messy_dir, tmp_path / "newer", lambda files: by_export(files)[3:])
+    older = with_files(messy_dir, tmp_path / "older", lambda files: by_export(files)[:4])
+    updates.upsert_metadata(spark, newer, store)
+    result = updates.upsert_metadata(spark, older, store)
     assert_same_rows(rows_of(result), Rebuild(messy_dir, tmp_path).catalogue_report())
 
 
 @pytest.mark.parametrize(
     "job, table",
-    [(updates.merge_new_films, "films"), (updates.upsert_latest_ratings, "standing_ratings"), (updates.refresh_rating_counts, "rating_counts")],
+    [
+        (updates.merge_new_films, "films"),
+        (updates.upsert_latest_ratings, "standing_ratings"),
+        (updates.refresh_rating_counts, "rating_counts"),
+    ],
 )
 def test_instalments_stops_and_repeats_store_the_same(spark, messy_dir, tmp_path, monkeypatch, job, table):
     store = str(tmp_path / "store")

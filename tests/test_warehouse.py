@@ -49,7 +49,8 @@ def command_line_uses_the_test_session(spark, monkeypatch):
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir", "empty_dir"])
 def test_the_load_reports_what_the_files_hold(request, spark, tmp_path, folder):
     folder = request.getfixturevalue(folder)
-    assert_same_rows(rows_of(loading.files_to_warehouse(spark, folder)), expected_report(*expected_load(folder, tmp_path)))
+    report = loading.files_to_warehouse(spark, folder)
+    assert_same_rows(rows_of(report), expected_report(*expected_load(folder, tmp_path)))
 
 
 def test_the_load_can_go_to_a_database(spark, sample_dir, tmp_path):
@@ -78,8 +79,9 @@ def test_a_strict_load_stops_before_anything_is_stored(tmp_path, load_command, c
 
 def test_the_command_line_takes_each_rating_file_once(spark, sample_dir, tmp_path):
     folder = write_files(tmp_path / "arrivals", table_rows(sample_dir, "rating_files"))
+    command = ["load-ratings", "--ratings", folder, "--target", f"{tmp_path}/w", "--work-dir", f"{tmp_path}/s"]
     for _ in range(2):
-        assert cli.main(["load-ratings", "--ratings", folder, "--target", f"{tmp_path}/w", "--work-dir", f"{tmp_path}/s"]) == 0
+        assert cli.main(command) == 0
     assert spark.read.parquet(f"{tmp_path}/w/ratings").count() == len(stated(sample_dir, "read_rating_files"))
 
 
@@ -96,21 +98,24 @@ def test_failing_catalogue_rows_are_quarantined_whole(spark, messy_dir, tmp_path
     job(spark, messy_dir, str(tmp_path))
     failing = {cell["row_id"] for cell in stated(messy_dir, "validate_metadata")}
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine/metadata_rows").drop("problems")
-    assert_same_rows(rows_of(quarantined), [row for row in table_rows(messy_dir, "movie_metadata") if row[0] in failing])
+    expected = [row for row in table_rows(messy_dir, "movie_metadata") if row[0] in failing]
+    assert_same_rows(rows_of(quarantined), expected)
 
 
 def test_strict_cleaning_looks_only_at_non_adult_rows(spark, messy_dir, tmp_path):
     with pytest.raises(ValidationError):
         metadata.clean_metadata(spark, messy_dir, strict=True)
     failing = {cell["row_id"] for cell in stated(messy_dir, "validate_metadata")}
-    others = write_tables(tmp_path, movie_metadata=[r for r in table_rows(messy_dir, "movie_metadata") if r[0] not in failing])
+    passing = [row for row in table_rows(messy_dir, "movie_metadata") if row[0] not in failing]
+    others = write_tables(tmp_path, movie_metadata=passing)
     assert metadata.clean_metadata(spark, others, strict=True).count() == len(stated(messy_dir, "clean_metadata"))
 
 
 def test_the_audit_stores_every_rating_under_one_verdict(spark, messy_dir, tmp_path):
     rating_log.audit_ratings(spark, messy_dir, str(tmp_path))
     stored = spark.read.parquet(f"{tmp_path}/audited_ratings").select(*ratings.COLUMNS, "copies")
-    assert_same_rows([row[:4] for row in rows_of(stored) for _ in range(row[4])], table_rows(messy_dir, "movie_ratings"))
+    every_copy = [row for *row, copies in rows_of(stored) for _ in range(copies)]
+    assert_same_rows(every_copy, table_rows(messy_dir, "movie_ratings"))
     valid = rows_of(spark.read.parquet(f"{tmp_path}/audited_ratings/verdict=valid"))
     assert len(set(valid)) == len(valid) and all(None not in row and row[4] == 1 for row in valid)
 
