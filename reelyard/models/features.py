@@ -14,7 +14,7 @@ from reelyard.plans.popularity import listed_names
 # Models learn from the films released before this day and are measured on the later ones.
 IS_RECENT = "release_date >= DATE'2015-01-01'"
 
-HASH_SLOTS = 512
+HASH_SLOTS = 256
 KIND_COLUMNS = ("genres", "original_language", "belongs_to_collection")
 _KINDS = {
     "genre": listed_names("genres"),

@@ -98,7 +98,9 @@ class _Layout:
 
 
 def _loop_session(spark: SparkSession) -> SparkSession:
+    """A session like the caller's, whose settings can change without affecting the caller's other work."""
     session = spark.newSession()
-    for name, value in _LOOP_SETTINGS.items():
+    set_at_run_time = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**set_at_run_time, **_LOOP_SETTINGS}.items():
         session.conf.set(name, value)
     return session

@@ -23,6 +23,7 @@ from reelyard.plans.infobox import (
     SYNONYMS,
     film_records,
     first_per_film,
+    kept_columns,
     unified_films,
 )
 from reelyard.workspace import checkpoint
@@ -63,10 +64,17 @@ def overwritten_synonyms(records: DataFrame) -> DataFrame:
     )
 
 
-def sparsity(records: DataFrame) -> DataFrame:
-    """How often each unified attribute is null among the distinct films, and whether cleaning keeps it."""
+def sparsity(records: DataFrame, table_path: str | None = None) -> DataFrame:
+    """How often each unified attribute is null among the distinct films, and whether cleaning keeps it.
+
+    Given a path, the films are also written there with a text column per kept attribute.
+    """
     unified = checkpoint(set_attribute(unified_films(records), "imdb_id", "imdb_id"))
-    fill = attribute_fill(first_per_film(unified), MAX_NULL_SHARE, names_from=unified)
+    films = first_per_film(unified)
+    fill = attribute_fill(films, MAX_NULL_SHARE, names_from=unified)
+    if table_path is not None:
+        fill = checkpoint(fill)
+        kept_columns(films, fill, values.as_cell).write.parquet(table_path)
     return fill.withColumnRenamed("records", "films")
 
 

@@ -133,19 +133,24 @@ def unified_films(records: DataFrame) -> DataFrame:
     return merge_synonyms(fold_keys(identified, ALTERNATE_TITLES, "alt_titles"), SYNONYMS)
 
 
-def film_table(
-    records: DataFrame, max_null: float = MAX_NULL_SHARE, cell: Callable[[str], str] = values.or_null
-) -> DataFrame:
-    """One row per film and one column per unified attribute that is filled often enough to be of use.
+def kept_columns(films: DataFrame, fill: DataFrame, cell: Callable[[str], str] = values.or_null) -> DataFrame:
+    """Unified films as a table with one column per attribute that their ``attribute_fill`` keeps.
 
     The kept names are few however many names there are: at the default share, at most ten times the
-    attributes of an average record.
+    attributes of an average record. Needed ones come first, so that a look-alike cannot take their name.
     """
-    films = checkpoint(first_per_film(unified_films(records)))
-    kept = [row.attribute for row in attribute_fill(films, max_null).where("kept").collect()]
+    kept = [row.attribute for row in fill.where("kept AND attribute != 'imdb_id'").collect()]
     return records_to_table(films, sorted(kept, key=lambda name: (name not in FIELDS.values(), name)), cell)
 
 
+def film_table(
+    records: DataFrame, max_null: float = MAX_NULL_SHARE, cell: Callable[[str], str] = values.or_null
+) -> DataFrame:
+    """One row per film and one column per unified attribute that is filled often enough to be of use."""
+    films = checkpoint(first_per_film(unified_films(records)))
+    return kept_columns(films, attribute_fill(films, max_null), cell)
+
+
 def clean_films(records: DataFrame, box_office_ranges: bool = False, budget_citations: bool = False) -> DataFrame:
     """One typed row per film. Fails, naming the attribute, if a needed one is too sparse to be kept."""
     table = film_table(records)

@@ -22,6 +22,7 @@ def predict_low_budget_hits(spark: SparkSession, data_dir: str, output_dir: str
     folder = output_dir or fresh_folder(spark, "models")
     labelled = hits.labelled_films(Inputs(spark, data_dir).rated_films())
     hits.train(labelled).save(f"{folder}/hit_model")
+    # Scoring with the model as saved makes the reported quality that of what later scores new films.
     scored = hits.score(PipelineModel.load(f"{folder}/hit_model"), labelled)
     quality = hits.quality(scored)
     FileSystem(spark, folder).create_json(f"{folder}/hit_model_quality.json", quality._asdict())

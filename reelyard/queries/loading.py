@@ -62,10 +62,14 @@ def bulk_load_ratings(
 
 
 def files_to_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: Target | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: Target | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the whole job on the delivered files, and report what the ``movies`` and ``ratings`` tables hold."""
     folder = output_dir or fresh_folder(spark, "warehouse")
-    tables = Tables(spark, data_dir)
-    sources = warehouse.Sources(*map(tables.path, ("infobox_files", "metadata_files", "rating_files")))
-    return warehouse.run_etl(spark, sources, target or FolderTarget(spark, folder), Quarantine.under(spark, folder))
+    target = target or FolderTarget(spark, folder)
+    archives = map(Tables(spark, data_dir).path, ("infobox_files", "metadata_files", "rating_files"))
+    return warehouse.run_etl(spark, warehouse.Sources(*archives), target, Quarantine.under(spark, folder), strict)

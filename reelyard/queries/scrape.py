@@ -11,6 +11,7 @@ from reelyard.operators.ordering import all_but_last, first_rows
 from reelyard.operators.records import match_keys_to_lookup, records_to_table, schema_census
 from reelyard.plans import attributes, deliveries, infobox
 from reelyard.sources.tables import Tables
+from reelyard.workspace import fresh_folder
 
 
 def first_records(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -84,9 +85,10 @@ def dedup_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_with_copies(pages, ["imdb_id"], "row_id").select(*pages.columns, "copies")
 
 
-def prune_sparse_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls of every unified attribute, and whether it gets a column in ``dense_film_table``."""
-    return attributes.sparsity(Tables(spark, data_dir).records())
+def prune_sparse_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The nulls of every unified attribute and whether it is kept. Stores the kept ones as ``dense_films``."""
+    folder = output_dir or fresh_folder(spark, "pruned")
+    return attributes.sparsity(Tables(spark, data_dir).records(), f"{folder}/dense_films")
 
 
 def dense_film_table(spark: SparkSession, data_dir: str) -> DataFrame:

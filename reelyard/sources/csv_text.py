@@ -84,7 +84,7 @@ def _with_layout(files: DataFrame, header: str, columns: Sequence[str]) -> DataF
 
 def _cut_fields(records: DataFrame, columns: Sequence[str]) -> Parsed:
     cut = derive_once(records.where("record_no > 0"), "fields", _fields("record"))
-    fits = "(cardinality(fields) <= width)"
+    fits = "(array_size(fields) <= width)"
     cells = call("struct", (f"get(cut, places[{place}]) AS {quote(name)}" for place, name in enumerate(columns)))
     return Parsed(
         rows=cut.where(fits).selectExpr(*FILE_COLUMNS, "record_no", f"inline(array({bind('cut', 'fields', cells)}))"),
