@@ -1,7 +1,11 @@
 """Reading ragged records.
 
-A record is a column ``attrs`` of type ``MAP<STRING, VARIANT>``. That keeps apart three things that a
-scrape distinguishes: an absent attribute (SQL null), a JSON null (variant null), and a value of any kind.
+A record is a column ``attrs`` that maps attribute names to cells. A cell is text: a string is itself behind
+one leading space, and any other value is its JSON, which never starts with a space. That keeps apart an absent
+attribute (SQL null), a JSON null (``null``), the number 7 and the string "7".
+
+Spark's VARIANT type could do the same, but it decodes strings with the JVM's default character set, and so
+silently corrupts all non-ASCII text on a machine whose locale is not UTF-8.
 """
 
 from __future__ import annotations
@@ -10,23 +14,46 @@ from collections.abc import Sequence
 
 from reelyard.functions.sql import bind, call, either, every, literal
 
-ATTRS_TYPE = "map<string, variant>"
+ATTRS_TYPE = "map<string, string>"
+
+# A cell's kind by its first character. Any other character starts a number.
+_KINDS = {" ": "string", "[": "list", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
+
+# The quotes that can open an object's value and a list's item. Where such a pattern meets a closing quote
+# instead, a space put after it falls between tokens and does no harm. It never meets an escaped quote.
+_VALUE_QUOTE = r':\s*"'
+_ITEM_QUOTE = r'[\[,]\s*"'
+
+
+def mark_strings(json: str) -> str:
+    """JSON text whose objects' string values have gained their leading space, ready to be parsed into cells."""
+    return f"regexp_replace({json}, {literal(_VALUE_QUOTE)}, '$0 ')"
+
+
+def as_attrs(parsed: str) -> str:
+    """A map parsed from marked JSON as a record, its nulls spelt out so that they differ from absence."""
+    return f"transform_values({parsed}, (name, cell) -> coalesce(cell, 'null'))"
+
+
+def string_cell(text: str) -> str:
+    """The cell for a text; a JSON null if the text is null."""
+    return f"coalesce(' ' || {text}, 'null')"
 
-# The kind of a JSON value, by the first four letters of the type that Spark reports for it.
-_KINDS = {
-    "STRI": "string",
-    "ARRA": "list",
-    "BIGI": "number",
-    "DECI": "number",
-    "DOUB": "number",
-    "BOOL": "boolean",
-    "OBJE": "object",
-    "VOID": "null",
-}
+
+def nest(attrs: str) -> str:
+    """A record as one cell of the kind ``object``."""
+    value = f"if(startswith(entry.value, ' '), {_json_string('entry.value')}, entry.value)"
+    entries = f"transform(map_entries({attrs}), entry -> {_json_string('entry.key')} || ':' || {value})"
+    return f"'{{' || array_join({entries}, ',') || '}}'"
+
+
+def unnest(cell: str) -> str:
+    """A cell of the kind ``object`` as a record."""
+    return as_attrs(f"from_json({cell}, '{ATTRS_TYPE}')")
 
 
 def attribute(*names: str) -> str:
-    """The value of the first of these attributes that the record has, even if that is a JSON null."""
+    """The cell of the first of these attributes that the record has, even if that is a JSON null."""
     return call("coalesce", (f"attrs[{literal(name)}]" for name in names))
 
 
@@ -43,44 +70,57 @@ def has_attributes(any_of: Sequence[str] = (), all_of: Sequence[str] = (), none_
     return every(conditions)
 
 
-def is_filled(value: str) -> str:
-    """Whether the value is neither absent nor a JSON null."""
-    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
+def is_filled(cell: str) -> str:
+    """Whether the cell is neither absent nor a JSON null."""
+    return f"(coalesce({cell}, 'null') != 'null')"
 
 
-def or_null(value: str) -> str:
-    """The value, with a JSON null turned into a SQL null."""
-    return bind("cell", value, "if(is_variant_null(cell), NULL, cell)")
+def or_null(cell: str) -> str:
+    """The cell, with a JSON null turned into a SQL null."""
+    return bind("cell", cell, "if(cell = 'null', NULL, cell)")
 
 
-def kind(value: str) -> str:
+def kind(cell: str) -> str:
     """``string``, ``list``, ``number``, ``boolean``, ``object`` or ``null``; SQL null if absent."""
-    kinds = call("map", (literal(word) for pair in _KINDS.items() for word in pair))
-    return f"{kinds}[left(schema_of_variant({value}), 4)]"
+    cases = " ".join(f"WHEN startswith({cell}, '{first}') THEN '{name}'" for first, name in _KINDS.items())
+    return f"CASE {cases} WHEN {cell} IS NOT NULL THEN 'number' END"
 
 
-def as_string(value: str) -> str:
+def as_string(cell: str) -> str:
     """The value if it is a string, else null."""
-    return f"if(schema_of_variant({value}) = 'STRING', cast({value} AS string), NULL)"
+    return f"if(startswith({cell}, ' '), substr({cell}, 2), NULL)"
 
 
-def as_strings(value: str) -> str:
+def as_strings(cell: str) -> str:
     """A list's strings in order, or a string as one element; null for any other value."""
-    of_list = f"filter(try_cast({value} AS array<variant>), item -> schema_of_variant(item) = 'STRING')"
-    of_string = f"if(schema_of_variant({value}) = 'STRING', array(cast({value} AS string)), NULL)"
-    return f"coalesce(cast({of_list} AS array<string>), {of_string})"
+    return _by_kind(cell, f"array(substr({cell}, 2))", _list_strings(cell))
 
 
-def as_text(value: str) -> str:
+def as_text(cell: str) -> str:
     """A string unchanged, or a list's strings joined by one space; null for any other value."""
-    return f"array_join({as_strings(value)}, ' ')"
+    return _by_kind(cell, f"substr({cell}, 2)", f"array_join({_list_strings(cell)}, ' ')")
 
 
-def as_text_or_empty(value: str) -> str:
+def as_text_or_empty(cell: str) -> str:
     """Like ``as_text``, but a value of another kind is empty text, so that only a missing value is null."""
-    return f"coalesce({as_text(value)}, if({is_filled(value)}, '', NULL))"
+    return f"coalesce({as_text(cell)}, if({is_filled(cell)}, '', NULL))"
+
+
+def for_display(cell: str) -> str:
+    """A string unchanged, null for a JSON null, and any other value as plain JSON."""
+    unmarked = f"regexp_replace(cell, {literal(f'({_VALUE_QUOTE}) ')}, '$1')"
+    shown = f"CASE WHEN startswith(cell, ' ') THEN substr(cell, 2) WHEN cell != 'null' THEN {unmarked} END"
+    return bind("cell", cell, shown)
+
+
+def _by_kind(cell: str, of_string: str, of_list: str) -> str:
+    return f"CASE WHEN startswith({cell}, ' ') THEN {of_string} WHEN startswith({cell}, '[') THEN {of_list} END"
+
+
+def _list_strings(cell: str) -> str:
+    items = f"from_json(regexp_replace({cell}, {literal(_ITEM_QUOTE)}, '$0 '), 'array<string>')"
+    return f"transform(filter({items}, item -> startswith(item, ' ')), item -> substr(item, 2))"
 
 
-def as_cell(value: str) -> str:
-    """A string unchanged, null for a JSON null, and any other value as JSON text."""
-    return f"cast({value} AS string)"
+def _json_string(text: str) -> str:
+    return f"btrim(to_json(array({text})), '[]')"

@@ -48,7 +48,7 @@ def find_blank(df: DataFrame, column: str) -> DataFrame:
 
 
 def find_non_strings(df: DataFrame, column: str) -> DataFrame:
-    """The rows where a variant column holds a value, and that value is not a string."""
+    """The rows where a column of record cells holds a value, and that value is not a string."""
     return df.where(f"{values.kind(quote(column))} NOT IN ('string', 'null')")
 
 

@@ -12,7 +12,7 @@ from reelyard.operators.columns import derive
 
 
 def flatten_lists(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn variant columns into text: a list's strings joined by one space, a string as it is, else null."""
+    """Turn columns of record cells into text: a list's strings joined by one space, a string as it is, else null."""
     return derive(df, **{name: values.as_text(quote(name)) for name in columns})
 
 

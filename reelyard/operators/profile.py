@@ -52,7 +52,7 @@ def value_counts(df: DataFrame, column: str, dropna: bool = True, by: Sequence[s
 
 
 def mixed_value_counts(df: DataFrame, column: str) -> DataFrame:
-    """The ``row_count`` of each value of a variant column, as its ``kind`` and its ``strings``.
+    """The ``row_count`` of each value in a column of record cells, as its ``kind`` and its ``strings``.
 
     A list is one value and differs from a string. The other kinds are ``missing`` and ``other``.
     """

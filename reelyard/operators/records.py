@@ -50,7 +50,7 @@ def records_to_table(
 
 def set_attribute(records: DataFrame, name: str, expression: str) -> DataFrame:
     """Add or replace an attribute in every record. Where the SQL expression is null, it holds a JSON null."""
-    entry = f"map({literal(name)}, coalesce(cast({expression} AS variant), parse_json('null')))"
+    entry = f"map({literal(name)}, {values.string_cell(expression)})"
     return derive(records, attrs=f"map_concat(map_filter(attrs, (name, value) -> name != {literal(name)}), {entry})")
 
 
@@ -58,7 +58,7 @@ def fold_keys(records: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
     """Move these attributes into one nested attribute, which a record without any of them does not get."""
     moved = derive(records, _moved=f"map_filter(attrs, (name, value) -> name IN ({literals(keys)}))")
     rest = f"map_filter(attrs, (name, value) -> name NOT IN ({literals([*keys, into])}))"
-    folded = f"map_concat({rest}, map({literal(into)}, to_variant_object(_moved)))"
+    folded = f"map_concat({rest}, map({literal(into)}, {values.nest('_moved')}))"
     return moved.selectExpr(*_own_columns(records), f"if(cardinality(_moved) > 0, {folded}, attrs) AS attrs")
 
 

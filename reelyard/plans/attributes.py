@@ -32,7 +32,7 @@ from reelyard.workspace import checkpoint
 def alternate_titles(records: DataFrame) -> DataFrame:
     """One row per entry of each film record's ``alt_titles``, with the record's size after folding."""
     folded = fold_keys(filter_by_keys(film_records(records), any_of=ALTERNATE_TITLES), ALTERNATE_TITLES, "alt_titles")
-    nested = f"try_cast({values.attribute('alt_titles')} AS {values.ATTRS_TYPE})"
+    nested = values.unnest(values.attribute("alt_titles"))
     titles = explode_attributes(derive(folded, attribute_count="cardinality(attrs)", attrs=nested))
     return titles.select("row_id", *named(label="attribute", titles=values.as_strings("value")), "attribute_count")
 
@@ -74,7 +74,7 @@ def sparsity(records: DataFrame, table_path: str | None = None) -> DataFrame:
     fill = attribute_fill(films, MAX_NULL_SHARE, names_from=unified)
     if table_path is not None:
         fill = checkpoint(fill)
-        kept_columns(films, fill, values.as_cell).write.parquet(table_path)
+        kept_columns(films, fill, values.for_display).write.parquet(table_path)
     return fill.withColumnRenamed("records", "films")
 
 

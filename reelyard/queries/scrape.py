@@ -26,7 +26,7 @@ def records_but_last(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
 
 def widen_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scrape as a table with a text column for every attribute that occurs. Lists show as JSON."""
-    return records_to_table(Tables(spark, data_dir).records(), cell=values.as_cell)
+    return records_to_table(Tables(spark, data_dir).records(), cell=values.for_display)
 
 
 def attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def prune_sparse_attributes(spark: SparkSession, data_dir: str, output_dir: str
 
 def dense_film_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per film, with a text column for each unified attribute that over a tenth of the films have."""
-    return infobox.film_table(Tables(spark, data_dir).records(), cell=values.as_cell)
+    return infobox.film_table(Tables(spark, data_dir).records(), cell=values.for_display)
 
 
 def clean_infobox_films(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from reelyard.workspace import write_through
 
 ARCHIVE_SCHEMA = "file_id bigint, file_name string, exported_at timestamp_ntz, file_text string"
 FILE_COLUMNS = ("file_id", "file_name", "exported_at")
-LARGE_FILE_BYTES = 64 * 1024 * 1024
+LARGE_FILE_BYTES = 16 * 1024 * 1024
 
 _FOLDER_FILE_COLUMNS = {
     "file_id": "unix_millis(_metadata.file_modification_time)",

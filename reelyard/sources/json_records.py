@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.functions.sql import literal, named, quote
 from reelyard.functions.text import occurrences
-from reelyard.functions.values import ATTRS_TYPE
+from reelyard.functions.values import ATTRS_TYPE, as_attrs, mark_strings
 from reelyard.operators.columns import derive, derive_once
 from reelyard.operators.joins import balanced_join
 from reelyard.sources.deliveries import FILE_COLUMNS, Parsed, large_file_pieces, small_files
@@ -21,7 +21,7 @@ _STRING = r'"[^"]*+"?'
 def parse_records(df: DataFrame, column: str) -> DataFrame:
     """Replace a column of JSON text with ``attrs``. Text that is no JSON object gives an empty record."""
     wrapped = derive(df, _wrapped=_wrapped(quote(column), ATTRS_TYPE))
-    attrs = f"coalesce({_unwrapped('_wrapped')}, cast(map() AS {ATTRS_TYPE}))"
+    attrs = f"coalesce({as_attrs(_unwrapped('_wrapped'))}, cast(map() AS {ATTRS_TYPE}))"
     return derive_once(wrapped, "attrs", attrs).drop(column, "_wrapped")
 
 
@@ -39,9 +39,9 @@ def _parse_whole_files(files: DataFrame) -> Parsed:
     wrapped = derive(files, _wrapped=_wrapped("file_text", f"array<{ATTRS_TYPE}>"))
     objects = _unwrapped("_wrapped")
     parsed = derive_once(wrapped, "objects", f"if(forall({objects}, item -> item IS NOT NULL), {objects}, NULL)")
-    numbered = parsed.selectExpr(*FILE_COLUMNS, "posexplode(objects) AS (place, attrs)")
+    numbered = parsed.selectExpr(*FILE_COLUMNS, "posexplode(objects) AS (place, parsed)")
     return Parsed(
-        rows=numbered.selectExpr(*FILE_COLUMNS, "place + 1 AS record_no", "attrs"),
+        rows=numbered.selectExpr(*FILE_COLUMNS, "place + 1 AS record_no", f"{as_attrs('parsed')} AS attrs"),
         rejected=parsed.where("objects IS NULL").select(*FILE_COLUMNS, "file_text"),
     )
 
@@ -64,7 +64,7 @@ def _parse_stretches(stretches: DataFrame) -> Parsed:
         *FILE_COLUMNS,
         *named(
             record_no="record_no + 1",
-            attrs=f"if(startswith(text, if(record_no = 0, '[', ',')), {_unwrapped('_wrapped')}, NULL)",
+            attrs=f"if(startswith(text, if(record_no = 0, '[', ',')), {as_attrs(_unwrapped('_wrapped'))}, NULL)",
             closes_array=r"if(record_no = 0, text RLIKE '^\\[\\s*]$', text = ']')",
         ),
     )
@@ -82,7 +82,7 @@ def _parse_stretches(stretches: DataFrame) -> Parsed:
 
 def _wrapped(text: str, sql_type: str) -> str:
     # from_json ignores whatever follows the first value. Parsing "[text, null]" instead exposes it.
-    return f"from_json(concat('[', {text}, ',null]'), 'array<{sql_type}>', {_STRICT_JSON})"
+    return f"from_json(concat('[', {mark_strings(text)}, ',null]'), 'array<{sql_type}>', {_STRICT_JSON})"
 
 
 def _unwrapped(pair: str) -> str:

@@ -20,7 +20,7 @@ from reelyard.operators.ordering import running_aggregate
 from reelyard.sources.deliveries import FILE_COLUMNS
 from reelyard.workspace import write_through
 
-MAX_RECORD_BYTES = 64 * 1024 * 1024
+MAX_RECORD_BYTES = 16 * 1024 * 1024
 
 
 def earlier_pieces(pieces: DataFrame, value: str, into: str, aggregate: Callable[[str], Column] = F.sum) -> DataFrame:

@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # An ASCII locale shows any dependence on it. The quick compiler suits many short jobs.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:TieredStopAtLevel=1 -XX:+UseParallelGC"
+            " -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that a result that depends on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -3,23 +3,52 @@
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reelyard.errors import MissingColumnError, TooManyColumnsError
 from reelyard.functions import values
 from reelyard.operators import records as ops
 from reelyard.plans import infobox
 from reelyard.queries import scrape
-from tests.support import record_frame, rows_of, stated
+from reelyard.sources.json_records import parse_records
+from tests.support import assert_same_rows, frame, record_frame, rows_of, stated
+
+KINDS = {str: "string", list: "list", dict: "object", bool: "boolean", int: "number", type(None): "null"}
+TEXTS = st.lists(st.sampled_from([*' :,"\\[]{}7é🎬\n', "null", ': "']), max_size=5).map("".join)
+VALUES = st.recursive(
+    st.one_of(TEXTS, st.sampled_from([None, True, False, -7])),
+    lambda inner: st.lists(inner, max_size=4) | st.dictionaries(TEXTS, inner, max_size=2),
+    max_leaves=5,
+)
 
 
 def contents(records):
-    return [json.loads(text) for (text,) in rows_of(records.orderBy("row_id").selectExpr("to_json(attrs)"))]
+    texts = records.orderBy("row_id").selectExpr(values.for_display(values.nest("attrs")))
+    return [json.loads(text) for (text,) in rows_of(texts)]
 
 
 def film(number, **changes):
     return {**dict.fromkeys(infobox.FIELDS.values(), "x"), "imdb_link": f"tt{number:07d}", **changes}
 
 
+@settings(max_examples=12, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.dictionaries(TEXTS, VALUES, max_size=5), min_size=25, max_size=25), st.sampled_from([None, 0, 2]))
+def test_cells_keep_every_value_even_if_strings_look_like_json(spark, records, indent):
+    texts = (json.dumps(record, indent=indent, ensure_ascii=indent == 2) for record in records)
+    parsed = parse_records(frame(spark, "row_id long, json string", enumerate(texts)), "json")
+    assert contents(parsed) == records
+
+    def strings(value):
+        if isinstance(value, list):
+            return [item for item in value if isinstance(item, str)]
+        return [value] if isinstance(value, str) else None
+
+    cells = ops.explode_attributes(parsed).selectExpr("attribute", values.kind("value"), values.as_strings("value"))
+    expected = [(name, KINDS[type(value)], strings(value)) for record in records for name, value in record.items()]
+    assert_same_rows(rows_of(cells), expected)
+
+
 def test_presence_decides_what_is_a_film_not_value(spark):
     records = record_frame(
         spark,
@@ -52,7 +81,7 @@ def test_folding_adds_no_empty_map(spark):
 
 def test_widening_keeps_clashing_names_apart(spark, tmp_path):
     records = record_frame(spark, {"Budget": "a", "budget": ["b"], "row_id": 7, "No. 1": None}, {"": True})
-    ops.records_to_table(records, cell=values.as_cell).write.parquet(str(tmp_path / "wide"))
+    ops.records_to_table(records, cell=values.for_display).write.parquet(str(tmp_path / "wide"))
     wide = spark.read.parquet(str(tmp_path / "wide")).orderBy("row_id")
     assert wide.columns == ["row_id", "_2", "Budget", "No. 1", "budget_2", "row_id_2"]
     assert rows_of(wide) == [(0, None, "a", None, '["b"]', "7"), (1, "true", None, None, None, None)]
