@@ -108,9 +108,8 @@ def as_text_or_empty(cell: str) -> str:
 
 def for_display(cell: str) -> str:
     """A string unchanged, null for a JSON null, and any other value as plain JSON."""
-    unmarked = f"regexp_replace(cell, {literal(f'({_VALUE_QUOTE}) ')}, '$1')"
-    shown = f"CASE WHEN startswith(cell, ' ') THEN substr(cell, 2) WHEN cell != 'null' THEN {unmarked} END"
-    return bind("cell", cell, shown)
+    unmarked = f"regexp_replace({cell}, {literal(f'({_VALUE_QUOTE}) ')}, '$1')"
+    return f"CASE WHEN startswith({cell}, ' ') THEN substr({cell}, 2) WHEN {cell} != 'null' THEN {unmarked} END"
 
 
 def _by_kind(cell: str, of_string: str, of_list: str) -> str:

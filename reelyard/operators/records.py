@@ -44,8 +44,12 @@ def records_to_table(
     if keys is None:
         keys = distinct_values(explode_attributes(records), "attribute", max_columns)
     own = [name for name in records.columns if name != "attrs"]
-    cells = [f"{cell(values.attribute(key))} AS _cell_{place}" for place, key in enumerate(keys)]
-    return records.selectExpr(*quoted(own), *cells).toDF(*_distinct_names([*own, *keys]))
+    if not keys:
+        return records.drop("attrs")
+    # One pass over each record deals out its cells. A lookup per column would search the map every time.
+    contents = f"to_json(transform_values(attrs, (name, value) -> {cell('value')}))"
+    widened = records.selectExpr(*quoted(own), f"json_tuple({contents}, {literals(keys)})")
+    return widened.toDF(*_distinct_names([*own, *keys]))
 
 
 def set_attribute(records: DataFrame, name: str, expression: str) -> DataFrame:
