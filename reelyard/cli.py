@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, load raw files, or follow arriving rating files."""
+"""The command line: load raw files, follow arriving ones, or import them and run any job on the result."""
 
 from __future__ import annotations
 
@@ -10,10 +10,13 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from reelyard.errors import ConfigurationError, ReelyardError
-from reelyard.plans.warehouse import Sources, run_etl
+from reelyard.plans.data_folder import import_sources
+from reelyard.plans.deliveries import Sources
+from reelyard.plans.warehouse import run_etl
 from reelyard.queries import index
 from reelyard.session import build_session
 from reelyard.sinks.append import BATCH_ROWS, Target
@@ -21,6 +24,7 @@ from reelyard.sinks.folder import FolderTarget
 from reelyard.sinks.jdbc import JdbcTarget
 from reelyard.sinks.quarantine import Quarantine
 from reelyard.sources.parquet import Arrivals
+from reelyard.sources.tables import Tables
 from reelyard.streaming.loads import RATING_FILES, bulk_load_csv
 
 
@@ -31,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("reelyard").setLevel(logging.INFO)
     try:
         args.command(args)
-    except ReelyardError as error:
+    except (ReelyardError, AnalysisException) as error:
         print(f"reelyard: {error}", file=sys.stderr)
         return 1
     return 0
@@ -54,11 +58,17 @@ def _run(args: argparse.Namespace) -> None:
         result.show()
 
 
+def _import(args: argparse.Namespace) -> None:
+    sources = Sources(args.infoboxes, args.metadata, args.ratings)
+    import_sources(sources, Tables(build_session(args.master), args.data_dir))
+
+
 def _load(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     sources = Sources(args.infoboxes, args.metadata, args.ratings)
     target, quarantine = _target(spark, args), Quarantine.under(spark, args.work_dir)
-    run_etl(spark, sources, target, quarantine, args.strict, load_id=args.load_id, batch_rows=args.batch_rows).show()
+    report = run_etl(spark, sources, target, quarantine, args.strict, load_id=args.load_id, batch_rows=args.batch_rows)
+    report.show(truncate=False)
 
 
 def _load_ratings(args: argparse.Namespace) -> None:
@@ -90,22 +100,28 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     run.set_defaults(command=_run)
 
-    loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("--ratings", required=True, help="file, folder or archive of rating CSV files")
-    loading.add_argument("--target", required=True, help="a folder, or the JDBC URL of a database")
-    loading.add_argument("--work-dir", required=True, help="shared folder for the quarantine and the load's state")
-    loading.add_argument("--batch-rows", type=int, default=BATCH_ROWS, help="the most rows in one batch")
-    loading.add_argument("--jdbc-properties", type=Path, help="JSON file of connection properties, such as the user")
-    loading.add_argument("--connections", type=int, default=8, help="parallel database connections")
-
-    load = commands.add_parser("load", parents=[loading], help="turn raw files into the movies and ratings tables")
-    load.add_argument("--infoboxes", required=True, help="file, folder or archive of scraped JSON arrays")
-    load.add_argument("--metadata", required=True, help="file, folder or archive of catalogue CSV exports")
+    film_files = argparse.ArgumentParser(add_help=False)
+    film_files.add_argument("--infoboxes", required=True, help="file, folder or archive of scraped JSON arrays")
+    film_files.add_argument("--metadata", required=True, help="file, folder or archive of catalogue CSV exports")
+    rating_files = argparse.ArgumentParser(add_help=False)
+    rating_files.add_argument("--ratings", required=True, help="file, folder or archive of rating CSV files")
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("--target", required=True, help="a folder, or the JDBC URL of a database")
+    target.add_argument("--work-dir", required=True, help="shared folder for the quarantine and the load's state")
+    target.add_argument("--batch-rows", type=int, default=BATCH_ROWS, help="the most rows in one batch")
+    target.add_argument("--jdbc-properties", type=Path, help="JSON file of connection properties, such as the user")
+    target.add_argument("--connections", type=int, default=8, help="parallel database connections")
+
+    importing = commands.add_parser("import", parents=[film_files, rating_files], help="make a data folder")
+    importing.add_argument("data_dir", help="the new folder of source tables")
+    importing.set_defaults(command=_import)
+
+    load = commands.add_parser("load", parents=[film_files, rating_files, target], help="load movies and ratings")
     load.add_argument("--strict", action="store_true", help="stop at a catalogue row that cannot be typed")
     load.add_argument("--load-id", help="repeat an id to resume that load instead of appending everything again")
     load.set_defaults(command=_load)
 
-    ratings = commands.add_parser("load-ratings", parents=[loading], help="load each new rating file exactly once")
+    ratings = commands.add_parser("load-ratings", parents=[rating_files, target], help="load each new rating file once")
     ratings.add_argument("--every", help='keep running and look for files at this interval, such as "1 minute"')
     ratings.set_defaults(command=_load_ratings)
     return parser

@@ -30,7 +30,8 @@ def edit_distance_join(
     left, right = left.dropna(subset=quoted([*on, left_text])), right.dropna(subset=quoted([*on, right_text]))
     probes = _keyed(left, on, left_text, max_distance, max_shift=max_distance)
     index = _keyed(right, on, right_text, max_distance, max_shift=0)
-    compared = balanced_join(probes, index, [*on, "_segments"]).select(
+    # Spark sizes a side as it was before its rows were multiplied, and could wrongly find it fit to broadcast.
+    compared = balanced_join(probes, index.hint("merge"), [*on, "_segments"]).select(
         *quoted([*on, left_text, right_text]),
         *named(distance=f"levenshtein({quote(left_text)}, {quote(right_text)}, {max_distance})"),
     )

@@ -43,9 +43,9 @@ def records_to_table(
     """
     if keys is None:
         keys = distinct_values(explode_attributes(records), "attribute", max_columns)
-    own = [name for name in records.columns if name != "attrs"]
     if not keys:
         return records.drop("attrs")
+    own = [name for name in records.columns if name != "attrs"]
     # One pass over each record deals out its cells. A lookup per column would search the map every time.
     contents = f"to_json(transform_values(attrs, (name, value) -> {cell('value')}))"
     widened = records.selectExpr(*quoted(own), f"json_tuple({contents}, {literals(keys)})")
@@ -53,7 +53,7 @@ def records_to_table(
 
 
 def set_attribute(records: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add or replace an attribute in every record. Where the SQL expression is null, it holds a JSON null."""
+    """Add or replace a string attribute in every record. Where the SQL expression is null, it holds a JSON null."""
     entry = f"map({literal(name)}, {values.string_cell(expression)})"
     return derive(records, attrs=f"map_concat(map_filter(attrs, (name, value) -> name != {literal(name)}), {entry})")
 

@@ -63,7 +63,7 @@ def _candidates(sets: DataFrame, threshold: str) -> DataFrame:
     larger = prefixes.select(
         "element", *named(salt="explode(sequence(0, salts - 1))", b="digest", size_b="size", remaining_b="remaining")
     )
-    promising = balanced_join(larger, smaller, ["element", "salt"]).where(
+    promising = balanced_join(larger, smaller.hint("merge"), ["element", "salt"]).where(
         f"""(size_a < size_b OR (size_a = size_b AND a < b))
         AND least(remaining_a, remaining_b) * (1 + {threshold}) >= {threshold} * (size_a + size_b)"""
     )

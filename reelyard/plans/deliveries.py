@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.operators.columns import derive
@@ -16,6 +18,15 @@ SOURCE_ORDER = ("file_id", "file_name", "record_no")
 MALFORMED_RATINGS = "rating_lines"
 
 
+@dataclass(frozen=True)
+class Sources:
+    """Where the files of each source are: a file, a folder or an archive."""
+
+    infoboxes: str
+    metadata: str
+    ratings: str
+
+
 def infobox_records(spark: SparkSession, location: str, quarantine: Quarantine | None = None) -> DataFrame:
     """The records of the readable scrape files."""
     return _usable(read_json_records(spark, location), quarantine, "infobox_files")

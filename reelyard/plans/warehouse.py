@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.plans import deliveries, ratings
 from reelyard.plans.catalogue import clean_metadata
+from reelyard.plans.deliveries import Sources
 from reelyard.plans.infobox import clean_films
 from reelyard.plans.movies import build_movies
 from reelyard.sinks.append import LoadReport, Target, append_table, load_audit
@@ -16,15 +16,6 @@ from reelyard.sinks.quarantine import Quarantine
 from reelyard.workspace import run_together
 
 
-@dataclass(frozen=True)
-class Sources:
-    """Where the files of each source are: a file, a folder or an archive."""
-
-    infoboxes: str
-    metadata: str
-    ratings: str
-
-
 def load_movies(movies: DataFrame, target: Target, **options: Any) -> LoadReport:
     """Append to ``movies``, reporting the rows that have a film number. Options are those of ``append_table``."""
     return append_table(movies, target, "movies", key="kaggle_id", **options)

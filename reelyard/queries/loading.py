@@ -20,7 +20,7 @@ from reelyard.workspace import checkpoint, fresh_folder
 
 def read_infobox_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every attribute of every record in the delivered JSON files. Unreadable files are quarantined."""
-    location = Tables(spark, data_dir).path("infobox_files")
+    location = Tables(spark, data_dir).delivered("infobox_files")
     entries = explode_attributes(deliveries.infobox_records(spark, location, Quarantine.under(spark, output_dir)))
     return entries.select(
         "file_id", "record_no", "attribute", *named(kind=values.kind("value"), strings=values.as_strings("value"))
@@ -29,14 +29,14 @@ def read_infobox_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def read_metadata_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of the delivered catalogue exports, as text. Overlong records are quarantined."""
-    location = Tables(spark, data_dir).path("metadata_files")
+    location = Tables(spark, data_dir).delivered("metadata_files")
     rows = deliveries.metadata_rows(spark, location, Quarantine.under(spark, output_dir))
     return rows.drop("file_name", "exported_at")
 
 
 def read_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed lines of the delivered rating files. Malformed lines are quarantined with their file."""
-    location = Tables(spark, data_dir).path("rating_files")
+    location = Tables(spark, data_dir).delivered("rating_files")
     rows = deliveries.rating_rows(spark, location, Quarantine.under(spark, output_dir))
     return rows.drop("file_name", "exported_at")
 
@@ -71,5 +71,5 @@ def files_to_warehouse(
     """Run the whole job on the delivered files, and report what the ``movies`` and ``ratings`` tables hold."""
     folder = output_dir or fresh_folder(spark, "warehouse")
     target = target or FolderTarget(spark, folder)
-    archives = map(Tables(spark, data_dir).path, ("infobox_files", "metadata_files", "rating_files"))
-    return warehouse.run_etl(spark, warehouse.Sources(*archives), target, Quarantine.under(spark, folder), strict)
+    archives = map(Tables(spark, data_dir).delivered, ("infobox_files", "metadata_files", "rating_files"))
+    return warehouse.run_etl(spark, deliveries.Sources(*archives), target, Quarantine.under(spark, folder), strict)

@@ -42,7 +42,7 @@ def approx_attribute_cardinality(spark: SparkSession, data_dir: str) -> DataFram
 def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributes that appear, vanish or shift in later scrapes, which fixed renaming rules would miss."""
     tables = Tables(spark, data_dir)
-    return attributes.drift(tables.records(), deliveries.infobox_records(spark, tables.path("infobox_files")))
+    return attributes.drift(tables.records(), deliveries.infobox_records(spark, tables.delivered("infobox_files")))
 
 
 def select_film_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from reelyard.workspace import fresh_folder
 def stream_load_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load arriving rating files into the ``ratings`` table, each exactly once, and return the load log."""
     folder = output_dir or fresh_folder(spark, "stream")
-    target, location = FolderTarget(spark, folder), Tables(spark, data_dir).path("rating_files")
+    target, location = FolderTarget(spark, folder), Tables(spark, data_dir).delivered("rating_files")
     bulk_load_csv(Arrivals(spark), location, RATING_FILES, target, folder).awaitTermination()
     return load_log(target, RATING_FILES).drop("file_name")
 

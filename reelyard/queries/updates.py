@@ -66,7 +66,7 @@ def refresh_rating_counts(spark: SparkSession, data_dir: str, output_dir: str |
     update = _Update(spark, data_dir, output_dir)
     counts = RatingCounts(spark, f"{update.folder}/rating_counts")
     rated, _ = run_together(spark, update.rated, lambda: counts.start(update.inputs.ratings()))
-    return counts.refresh(list_files(spark, update.inputs.path("rating_files")), rated)
+    return counts.refresh(list_files(spark, update.inputs.delivered("rating_files")), rated)
 
 
 class _Update:
@@ -79,11 +79,11 @@ class _Update:
         self._quarantine = Quarantine.under(spark, self.folder)
 
     def scraped(self) -> DataFrame:
-        return deliveries.infobox_records(self._spark, self.inputs.path("infobox_files"), self._quarantine)
+        return deliveries.infobox_records(self._spark, self.inputs.delivered("infobox_files"), self._quarantine)
 
     def exported(self) -> DataFrame:
-        raw = deliveries.metadata_rows(self._spark, self.inputs.path("metadata_files"), self._quarantine)
+        raw = deliveries.metadata_rows(self._spark, self.inputs.delivered("metadata_files"), self._quarantine)
         return clean_metadata(raw, quarantine=self._quarantine)
 
     def rated(self) -> DataFrame:
-        return deliveries.rating_rows(self._spark, self.inputs.path("rating_files"), self._quarantine)
+        return deliveries.rating_rows(self._spark, self.inputs.delivered("rating_files"), self._quarantine)

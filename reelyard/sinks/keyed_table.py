@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from reelyard.errors import LoadError
 from reelyard.filesystem import FileSystem
-from reelyard.functions.sql import call, quoted
+from reelyard.functions.sql import quoted
 from reelyard.operators.dedup import dedup_keep_first
 from reelyard.operators.joins import balanced_join
 
@@ -96,23 +96,28 @@ class KeyedTable:
         """
         self._incoming.append(self._write(incoming))
         incoming = self.spark.read.schema(incoming.schema).parquet(f"{self.folder}/{self._incoming[-1]}")
-        touched = balanced_join(self.read(), incoming.select(*quoted(self.keys)), self.keys, "left_semi")
-        stored = touched.selectExpr(*quoted(self.keys), f"{call('struct', quoted(touched.columns))} AS stored")
+        commit = self._latest()
+        keys = incoming.select(*quoted(self.keys))
+        touched = self._newest(balanced_join(self._scan(commit, commit.folders), keys, self.keys, "left_semi"))
+        stored = touched.selectExpr(*quoted(self.keys), "struct(* EXCEPT (_version, _deleted)) AS stored")
         return balanced_join(incoming, stored, self.keys, "left")
 
     def _rows(self, commit: _Commit) -> DataFrame:
+        base, merges = self._scan(commit, commit.folders[:1]), commit.folders[1:]
+        if not merges:
+            return base
+        changes = self._scan(commit, merges)
+        untouched = balanced_join(base, changes.select(*quoted(self.keys)), self.keys, "left_anti")
+        return untouched.unionByName(self._newest(changes) if len(merges) > 1 else changes.where("NOT _deleted"))
+
+    def _scan(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
         if commit.version == 0:
             raise LoadError(f"no table has been stored at {self.folder}")
         schema = StructType.fromJson(commit.schema).add("_version", "long").add("_deleted", "boolean")
-        base, *merges = (f"{self.folder}/{name}" for name in commit.folders)
-        rows = self.spark.read.schema(schema).parquet(base)
-        if not merges:
-            return rows
-        changes = self.spark.read.schema(schema).parquet(*merges)
-        untouched = balanced_join(rows, changes.select(*quoted(self.keys)), self.keys, "left_anti")
-        if len(merges) > 1:
-            changes = dedup_keep_first(changes, self.keys, [F.desc("_version")])
-        return untouched.unionByName(changes.where("NOT _deleted"))
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in folders))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return dedup_keep_first(versions, self.keys, [F.desc("_version")]).where("NOT _deleted")
 
     def _compact(self, commit: _Commit) -> None:
         self._commit(commit._replace(version=commit.version + 1, folders=[self._write(self._rows(commit))]))

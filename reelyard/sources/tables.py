@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelyard.filesystem import FileSystem
 from reelyard.sources.csv_typed import CsvLayout
 from reelyard.sources.json_records import parse_records
 from reelyard.sources.parquet import Arrivals, read_for_parsing, read_parquet
@@ -34,9 +35,14 @@ class Tables:
     folder: str
 
     def path(self, name: str) -> str:
-        """Where a table, or an archive of delivered files, lies."""
+        """Where a table lies."""
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
+    def delivered(self, name: str) -> str:
+        """Where a source's later deliveries lie: in a folder of raw files if there is one, else in an archive."""
+        raw_files = f"{self.folder.rstrip('/')}/{name}"
+        return raw_files if FileSystem(self.spark, raw_files).exists(raw_files) else self.path(name)
+
     def raw_records(self) -> DataFrame:
         """The scraped pages as JSON text, in the order of ``row_id``."""
         return read_parquet(self.spark, self.path("infobox_records"), RECORDS_SCHEMA)

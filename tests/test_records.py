@@ -103,9 +103,12 @@ def test_the_widened_scrape_has_every_value(spark, messy_dir):
         assert (cells[place] if isinstance(value, str) else json.loads(cells[place])) == value
 
 
-def test_the_dense_table_has_the_kept_attributes(spark, sample_dir):
+def test_the_dense_table_has_the_kept_attributes(spark, sample_dir, tmp_path):
     kept = [row for row in stated(sample_dir, "prune_sparse_attributes") if row["kept"]]
-    table = scrape.dense_film_table(spark, sample_dir).drop("row_id").toArrow()
+    scrape.prune_sparse_attributes(spark, sample_dir, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/dense_films")
+    assert_same_rows(rows_of(stored), rows_of(scrape.dense_film_table(spark, sample_dir)))
+    table = stored.drop("row_id").toArrow()
     nulls = {name: table[name].null_count for name in table.column_names}
     assert nulls == {row["attribute"]: row["null_count"] for row in kept}
 

@@ -1,5 +1,6 @@
 """The whole job from files to tables, its quarantines, and the command line."""
 
+import json
 from uuid import uuid4
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from reelyard import cli
 from reelyard.errors import ValidationError
 from reelyard.plans import ratings
-from reelyard.queries import index, loading, metadata, overview, rating_log
+from reelyard.queries import index, loading, matching, metadata, overview, rating_log
 from reelyard.sinks.jdbc import JdbcTarget
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, stated, table_rows, write_files, write_tables
@@ -32,13 +33,15 @@ def expected_report(movies, rated):
     ]
 
 
-@pytest.fixture
-def load_command(spark, sample_dir, tmp_path):
+def raw_files(folder, scratch):
+    """Unpack a data folder's archives, and return the options that name the raw files."""
     sources = {"--infoboxes": "infobox_files", "--metadata": "metadata_files", "--ratings": "rating_files"}
-    command = ["load", "--target", f"{tmp_path}/warehouse", "--work-dir", f"{tmp_path}/work"]
-    for option, archive in sources.items():
-        command += [option, write_files(tmp_path / archive, table_rows(sample_dir, archive))]
-    return command
+    return [f"{option}={write_files(scratch / name, table_rows(folder, name))}" for option, name in sources.items()]
+
+
+@pytest.fixture
+def load_command(sample_dir, tmp_path):
+    return ["load", *raw_files(sample_dir, tmp_path), f"--target={tmp_path}/warehouse", f"--work-dir={tmp_path}/work"]
 
 
 @pytest.fixture(autouse=True)
@@ -71,6 +74,18 @@ def test_the_command_line_loads_real_files_once_per_load_id(spark, sample_dir, t
         assert not spark.read.parquet(f"{tmp_path}/work/quarantine/{rejects}").isEmpty()
 
 
+def test_jobs_run_on_imported_raw_files(spark, messy_dir, tmp_path):
+    data = tmp_path / "data"
+    assert cli.main(["import", *raw_files(messy_dir, data), str(data)]) == 0
+    imported = [json.loads(text) for _, text in sorted(table_rows(data, "infobox_records"))]
+    assert imported == [json.loads(text) for text in brute_force.scraped_texts(messy_dir)]
+    assert ("ar", "Arabic") in table_rows(data, "language_names")
+
+    movies, rated = expected_load(messy_dir, tmp_path / "unpacked")
+    assert_same_rows(rows_of(matching.build_movies(spark, str(data))), [row.values() for row in movies])
+    assert len(table_rows(data, "movie_ratings")) == loading.read_rating_files(spark, str(data)).count() == len(rated)
+
+
 def test_a_strict_load_stops_before_anything_is_stored(tmp_path, load_command, capsys):
     assert cli.main([*load_command, "--strict"]) == 1
     assert "column '" in capsys.readouterr().err
@@ -91,6 +106,7 @@ def test_the_command_line_lists_and_runs_jobs(spark, sample_dir, tmp_path, capsy
     assert cli.main(["run", "first_records", sample_dir, "--save", f"{tmp_path}/preview"]) == 0
     assert spark.read.parquet(f"{tmp_path}/preview").count() == 5
     assert cli.main(["run", "first_records", sample_dir, "--output-dir", str(tmp_path)]) == 1
+    assert cli.main(["run", "first_records", f"{tmp_path}/nowhere"]) == 1
 
 
 @pytest.mark.parametrize("job", [metadata.clean_metadata, metadata.validate_metadata])
