@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from reelyard.functions.sql import call, literals, named, quote, quoted
 from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
+from reelyard.operators.tiles import expand_matches
 
 KEPT_SEGMENTS = 3
 
@@ -25,7 +26,7 @@ def edit_distance_join(
     """Every pair of rows that agree ``on`` some columns and whose texts are within a ``distance``.
 
     Rows with a null in any of these columns match nothing. Equal texts are compared only once. Both inputs
-    are read twice, so costly ones are worth a checkpoint.
+    are read several times, so costly ones are worth a checkpoint.
     """
     left, right = left.dropna(subset=quoted([*on, left_text])), right.dropna(subset=quoted([*on, right_text]))
     probes = _keyed(left, on, left_text, max_distance, max_shift=max_distance)
@@ -36,7 +37,7 @@ def edit_distance_join(
         *named(distance=f"levenshtein({quote(left_text)}, {quote(right_text)}, {max_distance})"),
     )
     close = compared.where("distance >= 0").distinct()
-    return balanced_join(balanced_join(left, close, [*on, left_text]), right, [*on, right_text])
+    return expand_matches(close, left, [*on, left_text], right, [*on, right_text])
 
 
 def _keyed(df: DataFrame, on: Sequence[str], column: str, max_distance: int, max_shift: int) -> DataFrame:

@@ -16,6 +16,7 @@ from reelyard.functions.sql import literal, literals, named, quote
 from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.ordering import top_per_group
+from reelyard.operators.tiles import deal_out
 from reelyard.workspace import checkpoint
 
 TILE_ITEMS = 256
@@ -62,9 +63,7 @@ def _shared_counts(links: DataFrame, long_lists: DataFrame, tile_items: int) ->
         "member", "item", "pmod(hash(item), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other"
     )
     cell = ("member", "low", "high")
-    # A fixed number of tasks, since adaptive execution would size them by the lists and not by their pairs.
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = derive(meetings, low="least(own, other)", high="greatest(own, other)").repartition(tasks, *cell)
+    dealt = deal_out(derive(meetings, low="least(own, other)", high="greatest(own, other)"), cell)
     cells = dealt.groupBy(*cell).agg(
         *named(xs="collect_list(item) FILTER (WHERE own = low)", ys="collect_list(item) FILTER (WHERE own = high)")
     )

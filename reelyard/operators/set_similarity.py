@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from reelyard.functions.sql import named, quote
 from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
+from reelyard.operators.tiles import expand_matches
 from reelyard.workspace import checkpoint
 
 SETS_PER_SALT = 1_000
@@ -37,9 +38,8 @@ def similar_sets(df: DataFrame, id_column: str, set_column: str, threshold: floa
         *named(a="digest", b="digest", shared="cardinality(elements)", similarity="1D")
     )
 
-    found = similar.unionByName(equal)
-    for side in "ab":
-        found = balanced_join(rows.selectExpr(f"digest AS {side}", f"id AS one_of_{side}"), found, [side])
+    rows_a, rows_b = (rows.selectExpr(f"digest AS {side}", f"id AS one_of_{side}") for side in "ab")
+    found = expand_matches(similar.unionByName(equal), rows_a, ["a"], rows_b, ["b"])
     return found.where("a != b OR one_of_a < one_of_b").select(
         *named(id_a="least(one_of_a, one_of_b)", id_b="greatest(one_of_a, one_of_b)"), "shared", "similarity"
     )

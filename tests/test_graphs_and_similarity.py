@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from reelyard.operators import propagation, set_similarity
+from reelyard.operators import propagation, set_similarity, tiles
 from reelyard.operators.components import connected_components
 from reelyard.operators.fuzzy import edit_distance_join
 from reelyard.operators.neighbours import nearest_neighbours
@@ -91,6 +91,14 @@ def test_similar_sets_are_all_found(spark, monkeypatch, threshold):
     assert_same_rows(rows_of(set_similarity.similar_sets(df, "id", "elements", threshold)), expected)
 
 
+def test_the_pairs_of_many_equal_sets_come_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 20)
+    df = spark.range(900).selectExpr("id", "if(id % 3 = 0, array(-1L, -2L), array(id)) AS elements")
+    pairs = rows_of(set_similarity.similar_sets(df, "id", "elements", 0.5).selectExpr("*", "spark_partition_id()"))
+    assert sorted(pair[:2] for pair in pairs) == list(combinations(range(0, 900, 3), 2))
+    assert max(Counter(pair[-1] for pair in pairs).values()) < len(pairs) / 4
+
+
 @pytest.mark.parametrize("giants", [0, 1, 2, 5, 11])
 def test_neighbours_are_exact_with_members_of_nearly_everything(spark, giants):
     draw = random.Random(giants)
