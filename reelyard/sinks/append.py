@@ -93,18 +93,19 @@ def append_table(
     files = FileSystem(rows.sparkSession, target.staging_folder)
     folder = f"{target.staging_folder}/{table}/{load_id or uuid4().hex}"
     manifest = f"{folder}/manifest.json"
-    staged_now = None
+    attempt = None
     if not files.exists(manifest):
-        staged_now = f"{folder}/{uuid4().hex}"
-        files.create_json(manifest, _stage(rows, staged_now, key, batch_rows))
-    batches = [Batch(*entry) for entry in files.read_json(manifest)]
+        attempt = uuid4().hex
+        files.create_json(manifest, {"attempt": attempt, "files": _stage(rows, f"{folder}/{attempt}", key, batch_rows)})
+    staged = files.read_json(manifest)
+    batches = [Batch(f"{folder}/{staged['attempt']}/{name}", *counts) for name, *counts in staged["files"]]
 
     report = after or LoadReport(table)
     for batch in target.publish(table, rows.schema, batches):
         report = report.plus(batch)
         on_progress(report)
-    if staged_now is not None:
-        files.remove(staged_now)
+    if attempt is not None:
+        files.remove(f"{folder}/{attempt}")
     return report
 
 
@@ -125,9 +126,10 @@ def load_audit(stored: DataFrame, report: LoadReport, key: str, amount: str) ->
     )
 
 
-def _stage(rows: DataFrame, folder: str, key: str | None, batch_rows: int) -> list[Batch]:
+def _stage(rows: DataFrame, folder: str, key: str | None, batch_rows: int) -> list[tuple[str, int, int]]:
+    """Write the batch files, and return the name, the rows and the keyed rows of each."""
     rows.write.option("maxRecordsPerFile", batch_rows).parquet(folder)
     staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     counts = named(rows="count(*)", keyed_rows=f"count({quote(key) if key else '*'})")
     per_file = staged.groupBy("_metadata.file_name").agg(*counts)
-    return sorted(Batch(f"{folder}/{name}", *sizes) for name, *sizes in per_file.collect())
+    return sorted(map(tuple, per_file.collect()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from reelyard.sinks.append import Batch
 
 LEDGER = "loaded_batches"
 LEDGER_SCHEMA = "table_name string, batch string"
+LEDGER_TYPES = "table_name VARCHAR(255), batch VARCHAR(255)"
 INSERT_ROWS = 10_000
 WRITE_ATTEMPTS = 3
 
@@ -44,15 +46,14 @@ class JdbcTarget:
         self.staging_folder = staging_folder.rstrip("/")
         self.properties = dict(properties or {})
         self.connections = connections
+        self._creating = Lock()
 
     def publish(self, table: str, schema: StructType, batches: Sequence[Batch]) -> Iterator[Batch]:
         """Create the table if it is missing, add the batches it lacks, and yield each once it is stored."""
-        self._write(self.spark.createDataFrame([], schema), table)
-        self._write(
-            self.spark.createDataFrame([], LEDGER_SCHEMA),
-            LEDGER,
-            createTableColumnTypes="table_name VARCHAR(255), batch VARCHAR(255)",
-        )
+        # Loads of different tables run side by side, and only one of them may create the ledger.
+        with self._creating:
+            self._write(self.spark.createDataFrame([], schema), table)
+            self._write(self.spark.createDataFrame([], LEDGER_SCHEMA), LEDGER, createTableColumnTypes=LEDGER_TYPES)
         for start in range(0, len(batches), self.connections):
             group = batches[start : start + self.connections]
             entered = self._table(LEDGER).where(F.col("batch").isin([batch.name for batch in group]))

@@ -28,9 +28,11 @@ class Arrivals:
     @property
     def read(self) -> DataStreamReader:
         """A stream reader that takes one lot at a time."""
+        # By default Spark silently skips a new file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if self.lot_files is not None:
-            return self.spark.readStream.option("maxFilesPerTrigger", self.lot_files)
-        return self.spark.readStream.option("maxBytesPerTrigger", self.lot_bytes)
+            return reader.option("maxFilesPerTrigger", self.lot_files)
+        return reader.option("maxBytesPerTrigger", self.lot_bytes)
 
 
 Source = SparkSession | Arrivals

@@ -64,6 +64,18 @@ def test_a_stopped_load_resumes_where_it_was(spark, target, stop_after):
     assert_same_rows(rows_of(target.read("numbers", df.schema)), rows_of(df))
 
 
+def test_a_stopped_load_resumes_under_another_path_to_its_folder(spark, tmp_path):
+    def stop(_):
+        raise Stop
+
+    df, options = spark.range(30, numPartitions=1), {"load_id": "night", "batch_rows": 10}
+    with pytest.raises(Stop):
+        append_table(df, FolderTarget(spark, f"{tmp_path}/old"), "numbers", on_progress=stop, **options)
+    target = FolderTarget(spark, str((tmp_path / "old").rename(tmp_path / "new")))
+    append_table(df, target, "numbers", **options)
+    assert target.read("numbers", df.schema).count() == 30
+
+
 @pytest.mark.parametrize("faults, loaded", [(1, 5), (3, 0)])
 def test_rows_that_a_retried_task_repeats_never_reach_the_database_table(spark, database, monkeypatch, faults, loaded):
     write, left = database._write, [faults]

@@ -9,10 +9,10 @@ from reelyard.plans import ratings
 from reelyard.queries import streams
 from reelyard.sinks.folder import FolderTarget
 from reelyard.sources.parquet import Arrivals
-from reelyard.sources.tables import Tables
+from reelyard.sources.tables import RATINGS_LAYOUT, Tables
 from reelyard.streaming.loads import bulk_load
 from reelyard.streaming.summaries import LiveScores
-from tests.support import SCHEMAS, Stop, arrow_table, assert_same_rows, rows_of, stated, table_rows
+from tests.support import SCHEMAS, Stop, arrow_table, assert_same_rows, rows_of, stated, table_rows, write_files
 
 
 def one_file_at_a_time(spark):
@@ -93,6 +93,13 @@ def test_scores_are_current_after_each_batch(spark, tmp_path):
         stream.stop()
 
 
+def test_a_file_that_arrives_late_with_an_old_modification_time_is_loaded(spark, tmp_path):
+    for seconds in (1_700_000_000, 1_000_000_000):
+        write_files(tmp_path / "rating_files", [(seconds, "ratings.csv", None, f"{RATINGS_LAYOUT.header}\n1,2,4.0,3")])
+        log = streams.stream_load_rating_files(spark, str(tmp_path), f"{tmp_path}/out")
+    assert rows_of(log.select("loaded_rows")) == [(1,), (1,)]
+
+
 def test_a_bulk_load_resumes_in_the_middle_of_a_lot(spark, messy_dir, in_parts, tmp_path):
     target, seen = FolderTarget(spark, f"{tmp_path}/out"), []
     source = Tables(spark, in_parts).ratings(one_file_at_a_time(spark))
