@@ -59,7 +59,7 @@ def _chart(training: DataFrame) -> DataFrame:
 
 
 def _followers(training: DataFrame, chart: DataFrame) -> DataFrame:
-    """For each ``previous`` film, those most often liked next, with their ``affinity`` to it."""
+    """For each ``previous`` film, those often liked next, with their ``affinity`` to it."""
     history = f"user_id, pmod(hash(movie_id), ceil(rated / {HISTORY_RATINGS}))"
     steps = derive(training, previous=f"lag(movie_id) OVER (PARTITION BY {history} ORDER BY epoch_seconds, movie_id)")
     liked_next = steps.where(f"previous IS NOT NULL AND {IS_HIGH}").groupBy("previous", "movie_id").count()

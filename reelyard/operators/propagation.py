@@ -16,13 +16,14 @@ STEPS_PER_LINEAGE_CUT = 10
 MIN_EDGES_PER_TASK = 20_000
 MAX_EDGES_PER_TASK = 5_000_000
 
-# The edges are laid out once, evenly, and every step has the same shape. Planning each step anew would gain
-# nothing, and with one class name the steps share their compiled code.
+# The edges are laid out once, evenly, and every step has the same shape. Planning or describing each step anew
+# would gain nothing, and with one class name the steps share their compiled code.
 _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -15,7 +15,8 @@ SETTINGS = {
     # The jobs share most of their expressions, so compiled code is worth keeping and sharing between stages.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # Recording the Python call site of every expression takes longer than building it.
+    # Short jobs would spend much of their time recording call sites and formatting their plans for display.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -5,18 +5,20 @@ import json
 import math
 import statistics
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from reelyard.functions.regression import ridge_fit
+from reelyard.functions.sql import named
 from reelyard.models import hits, reception
 from reelyard.plans.ratings import rating_counts
 from reelyard.queries import learning, matching
 from reelyard.sources.tables import Tables
 from tests import brute_force
-from tests.support import SCHEMAS, assert_same_rows, rows_of, settings, stated, table_rows, write_tables
+from tests.support import SCHEMAS, assert_same_rows, frame, rows_of, settings, stated, table_rows, write_tables
 
 CUTOFF = dt.date(2015, 1, 1)
 
@@ -135,6 +137,32 @@ def test_recommendations(spark, folder, large_dir):
         assert sum(movie in [entry[1] for entry in lists[user]] for user, movie in liked.items()) >= 1.2 * by_chart
 
 
+def test_recommendations_are_the_best_of_all_unseen_films(spark, messy_dir):
+    training, held_out = split_ratings(messy_dir)
+    standing = brute_force.standing_ratings(table_rows(messy_dir, "movie_ratings"))
+    histories = {user: sorted(given, key=lambda m: (standing[user, m][0], m)) for user, given in training.items()}
+    viewers = Counter(movie for given in training.values() for movie in given)
+    fans = Counter(movie for given in training.values() for movie, rating in given.items() if rating >= 4)
+    follows = Counter((a, b) for user, films in histories.items() for a, b in pairwise(films) if training[user][b] >= 4)
+
+    def score(user, movie):
+        affinities = (follows[recent, movie] / (viewers[recent] + 100) for recent in histories[user][-4:])
+        return fans[movie] / (fans.total() + 1) + sum(affinity for affinity in affinities if affinity >= 0.01) / 4
+
+    expected = []
+    for user in held_out:
+        scores = sorted((score(user, movie) for movie in viewers.keys() - training[user].keys()), reverse=True)
+        expected += [(user, place, best) for place, best in enumerate(scores[:10], start=1)]
+    assert_same_rows(rows_of(learning.recommend_films(spark, messy_dir).drop("movie_id")), expected)
+
+
+def test_a_ridge_fit_solves_the_normal_equations(spark):
+    x, y = np.random.default_rng(0).normal(size=(40, 3)), np.arange(40.0)
+    df = frame(spark, "a double, b double, c double, y double", np.column_stack([x, y]).tolist())
+    [(weights,)] = rows_of(df.agg(*named(**ridge_fit(["a", "b", "c"], "y", 2, "weights"))).select("weights"))
+    assert weights == pytest.approx(np.linalg.solve(x.T @ x + 2 * np.eye(3), x.T @ y))
+
+
 def test_reception_clusters(spark, folder, large_dir):
     pivot = (row.values() for row in stated(folder, "rating_counts"))
     counts = {movie: np.array([cell or 0 for cell in cells]) for movie, *cells in pivot}
