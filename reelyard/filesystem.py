@@ -18,6 +18,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """The path in full, with its scheme, so that it means the same to every process."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
@@ -58,10 +62,14 @@ class FileSystem:
 
     def create_json(self, path: str, content: Any) -> None:
         """Create a small JSON file that readers see whole or not at all."""
+        self.create(path, json.dumps(content).encode())
+
+    def create(self, path: str, content: bytes) -> None:
+        """Create a small file that readers see whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
