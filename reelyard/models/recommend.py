@@ -1,9 +1,9 @@
-"""Recommending unseen films from what viewers went on to like, backed by what everybody likes.
+"""Recommending unseen films from what was liked while a viewer was active, backed by what everybody likes.
 
-A film's score for a viewer is its share of all high ratings, plus its mean affinity to the viewer's recent
-films. The affinity is the share of a film's viewers who liked the other one next, and counts as chance, and
-so as 0, below one in a hundred. Shares add up to at most 1, so a film has at most a hundred followers, and
-the best scores are found exactly without pairing viewers with all films or films with each other.
+Viewers are grouped by the half-year in which their history ends. A film's score in a group is its share of the
+high ratings given in that half-year and the next, plus a part of its share of all high ratings. Each group has
+one chart, and a viewer gets the best films of it that they have not rated. Every rating counts, and the work
+is linear: viewers are never paired with all films, nor films with each other.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from reelyard.operators.ordering import rank_rows, top_per_group
 from reelyard.plans.ratings import IS_HIGH
 from reelyard.workspace import write_through
 
-RECENT_FILMS = 4
-MIN_AFFINITY = 0.01
-# Every film is treated as having this many further viewers who liked nothing next.
-FOLLOW_SHRINKAGE = 100
-# A longer history is read as several interleaved ones, so that no task has to sort all of it.
-HISTORY_RATINGS = 10_000
+SEASON_SECONDS = 180 * 86_400
+ALL_TIME_WEIGHT = 0.1
+# Every chart is treated as having this many further high ratings, so that a quiet season says little.
+SHRINKAGE = 100
+
+_SEASON = f"epoch_seconds div {SEASON_SECONDS}"
 
 
 def recommend(marked: DataFrame, per_viewer: int = 10) -> DataFrame:
@@ -34,49 +34,40 @@ def recommend(marked: DataFrame, per_viewer: int = 10) -> DataFrame:
     """
     training = marked.where("NOT held_out")
     histories = training.where(IS_REGULAR)
-    chart = _chart(training)
-
-    recent = top_per_group(histories, ["user_id"], [F.desc("epoch_seconds"), F.desc("movie_id")], RECENT_FILMS, "age")
-    starting_points = recent.selectExpr("user_id", "movie_id AS previous")
-    personal = balanced_join(starting_points, _followers(training, chart), ["previous"])
-    offers = (
-        _from_chart(marked.where("held_out"), histories, chart, per_viewer)
-        .unionByName(personal.drop("previous"), allowMissingColumns=True)
-        .unionByName(histories.selectExpr("user_id", "movie_id", "true AS seen"), allowMissingColumns=True)
-    )
-    scored = offers.groupBy("user_id", "movie_id").agg(
-        *named(score=f"max(appeal) + nvl(sum(affinity), 0) / {RECENT_FILMS}", unseen="count(seen) = 0")
-    )
+    # A film that a season's chart lacks scores by the all-time chart alone, so the best are on one of the two.
+    viewers = histories.groupBy("user_id").agg(*named(season=f"explode(array(max({_SEASON}), NULL))"))
+    offers = _from_charts(viewers, histories, _charts(training), per_viewer)
+    offers = offers.unionByName(histories.selectExpr("user_id", "movie_id", "true AS seen"), allowMissingColumns=True)
+    scored = offers.groupBy("user_id", "movie_id").agg(*named(score="max(score)", unseen="count(seen) = 0"))
     best = top_per_group(scored.where("unseen"), ["user_id"], [F.desc("score"), "movie_id"], per_viewer, "list_rank")
     return best.select("user_id", "list_rank", "movie_id", "score")
 
 
-def _chart(training: DataFrame) -> DataFrame:
-    """Every film with its ``viewers``, its ``appeal`` (a share of all high ratings) and its ``place`` by that."""
-    films = training.groupBy("movie_id").agg(*named(viewers="count(*)", fans=f"count_if({IS_HIGH})"))
-    placed = rank_rows(films, [], [F.desc("fans"), "movie_id"], "place")
-    return write_through(derive(placed, appeal=f"fans / {training.where(IS_HIGH).count() + 1}"))
-
-
-def _followers(training: DataFrame, chart: DataFrame) -> DataFrame:
-    """For each ``previous`` film, those often liked next, with their ``affinity`` to it."""
-    history = f"user_id, pmod(hash(movie_id), ceil(rated / {HISTORY_RATINGS}))"
-    steps = derive(training, previous=f"lag(movie_id) OVER (PARTITION BY {history} ORDER BY epoch_seconds, movie_id)")
-    liked_next = steps.where(f"previous IS NOT NULL AND {IS_HIGH}").groupBy("previous", "movie_id").count()
-    follows = liked_next.where(f"count > {MIN_AFFINITY * FOLLOW_SHRINKAGE}")
-    weighted = balanced_join(follows, chart.selectExpr("movie_id AS previous", "viewers"), ["previous"]).select(
-        "previous", "movie_id", *named(affinity=f"count / (viewers + {FOLLOW_SHRINKAGE})")
-    )
-    notable = weighted.where(f"affinity >= {MIN_AFFINITY}")
-    return balanced_join(notable, chart.select("movie_id", "appeal"), ["movie_id"])
+def _charts(training: DataFrame) -> DataFrame:
+    """The ``score`` and ``place`` of the films liked in each ``season``, and of all films under a null season."""
+    seasons = f"explode(if({IS_HIGH}, array(NULL, {_SEASON}, {_SEASON} - 1), array(NULL)))"
+    films = derive(training, season=seasons).groupBy("season", "movie_id").agg(*named(fans=f"count_if({IS_HIGH})"))
+    totals = films.groupBy("season").agg(*named(likes=f"sum(fans) + {SHRINKAGE}"))
+    shares = write_through(derive(balanced_join(films, totals, ["season"]), share="fans / likes"))
+    all_time = shares.where("season IS NULL").selectExpr("movie_id", f"{ALL_TIME_WEIGHT} * share AS appeal")
+    scored = derive(balanced_join(shares, all_time, ["movie_id"]), score="if(season IS NULL, 0, share) + appeal")
+    scored = scored.select("season", "movie_id", "score")
+    return write_through(rank_rows(scored, ["season"], [F.desc("score"), "movie_id"], "place"))
 
 
-def _from_chart(viewers: DataFrame, histories: DataFrame, chart: DataFrame, per_viewer: int) -> DataFrame:
-    """For each viewer, chart films that include the best ``per_viewer`` that they have not rated.
+def _from_charts(viewers: DataFrame, histories: DataFrame, charts: DataFrame, per_viewer: int) -> DataFrame:
+    """For each viewer and chart, films that include the best ``per_viewer`` that they have not rated.
 
     Each of those is at most that many places below the top of the chart, or below a film that they did rate.
     """
-    seen = balanced_join(histories, chart, ["movie_id"]).where(f"place < rated + {per_viewer}")
-    starts = viewers.selectExpr("user_id", "0L AS place").unionByName(seen.select("user_id", "place"))
-    wanted = starts.selectExpr("user_id", f"explode(sequence(place + 1, place + {per_viewer})) AS place")
-    return balanced_join(wanted, chart, ["place"]).select("user_id", "movie_id", "appeal")
+    seen = balanced_join(balanced_join(histories, viewers, ["user_id"]), charts, ["season", "movie_id"])
+    near_the_top = seen.where(f"place < rated + {per_viewer}").select("user_id", "season", "place")
+    starts = derive(viewers, place="0L").unionByName(near_the_top)
+    wanted = derive(starts, place=f"explode(sequence(place + 1, place + {per_viewer}))")
+
+    # Everybody asks for the first places, so those are copied to many tasks, and later ones to fewer.
+    tasks = int(charts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = f"least({tasks}, {tasks * per_viewer} div place + 1)"
+    wanted = derive(wanted, copy=f"pmod(hash(user_id), {copies})")
+    copied = derive(charts, copy=f"explode(sequence(0, {copies} - 1))")
+    return balanced_join(wanted, copied, ["season", "place", "copy"]).select("user_id", "movie_id", "score")

@@ -6,14 +6,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from reelyard.functions.casts import is_finite
 from reelyard.functions.sql import literal, named
 from reelyard.models.features import IS_RECENT, KIND_COLUMNS, feature_stages
 from reelyard.workspace import checkpoint
 
 TYPICAL_AMOUNTS = {"budget": 1e7, "runtime": 100, "popularity": 3, "vote_count": 30, "vote_average": 6}
 INPUTS = (*TYPICAL_AMOUNTS, *KIND_COLUMNS)
-# Keeps the label finite when a scraped amount has hundreds of digits.
-MAX_REVENUE = 1e15
 
 
 def estimate_revenue(movies: DataFrame) -> DataFrame:
@@ -23,7 +22,8 @@ def estimate_revenue(movies: DataFrame) -> DataFrame:
     """
     split = f"CASE WHEN (revenue > 0) IS NOT TRUE THEN 'unknown' WHEN {IS_RECENT} THEN 'test' ELSE 'train' END"
     films = checkpoint(movies.select("kaggle_id", *named(split=split), "revenue", *INPUTS))
-    examples = films.where("split = 'train'").select(*INPUTS, *named(label=f"ln(least(revenue, {MAX_REVENUE}D))"))
+    # A scraped amount with hundreds of digits is infinite, and has no logarithm to learn from.
+    examples = films.where(f"split = 'train' AND {is_finite('revenue')}").select(*INPUTS, *named(label="ln(revenue)"))
 
     low, high = examples.selectExpr("min(label)", "max(label)").first()
     if low is None:

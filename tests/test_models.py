@@ -5,7 +5,8 @@ import json
 import math
 import statistics
 from collections import Counter, defaultdict
-from itertools import islice, pairwise
+from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -134,26 +135,30 @@ def test_recommendations(spark, folder, large_dir):
             movie in islice((other for other in chart if other not in training[user]), 10)
             for user, movie in liked.items()
         )
-        assert sum(movie in [entry[1] for entry in lists[user]] for user, movie in liked.items()) >= 1.2 * by_chart
+        assert sum(movie in [entry[1] for entry in lists[user]] for user, movie in liked.items()) >= 2 * by_chart
 
 
-def test_recommendations_are_the_best_of_all_unseen_films(spark, messy_dir):
-    training, held_out = split_ratings(messy_dir)
-    standing = brute_force.standing_ratings(table_rows(messy_dir, "movie_ratings"))
-    histories = {user: sorted(given, key=lambda m: (standing[user, m][0], m)) for user, given in training.items()}
-    viewers = Counter(movie for given in training.values() for movie in given)
-    fans = Counter(movie for given in training.values() for movie, rating in given.items() if rating >= 4)
-    follows = Counter((a, b) for user, films in histories.items() for a, b in pairwise(films) if training[user][b] >= 4)
+@pytest.mark.parametrize("longest_history", [0, 10_500])
+def test_recommendations_are_the_best_of_all_unseen_films(spark, messy_dir, tmp_path, longest_history):
+    devoted = [(777, 20 + number, 1.0 + number % 5, 1_140_000_000 + 9000 * number) for number in range(longest_history)]
+    folder = with_ratings(messy_dir, tmp_path, table_rows(messy_dir, "movie_ratings") + devoted)
+    training, held_out = split_ratings(folder)
+    standing = brute_force.standing_ratings(table_rows(folder, "movie_ratings"))
+    season = {pair: int(Fraction(moment, 180 * 86_400)) for pair, (moment, _) in standing.items()}
+    likes = [(season[user, movie], movie) for user, given in training.items() for movie in given if given[movie] >= 4]
+    fans, charts = Counter(movie for _, movie in likes), Counter((s - back, m) for s, m in likes for back in (0, 1))
+    chart_sizes = Counter(given - back for given, _ in likes for back in (0, 1))
+    last_season = {user: max(season[user, movie] for movie in training[user]) for user in held_out}
 
     def score(user, movie):
-        affinities = (follows[recent, movie] / (viewers[recent] + 100) for recent in histories[user][-4:])
-        return fans[movie] / (fans.total() + 1) + sum(affinity for affinity in affinities if affinity >= 0.01) / 4
+        own = last_season[user]
+        return charts[own, movie] / (chart_sizes[own] + 100) + 0.1 * fans[movie] / (len(likes) + 100)
 
-    expected = []
+    expected, films = [], set().union(*training.values())
     for user in held_out:
-        scores = sorted((score(user, movie) for movie in viewers.keys() - training[user].keys()), reverse=True)
+        scores = sorted((score(user, movie) for movie in films - training[user].keys()), reverse=True)
         expected += [(user, place, best) for place, best in enumerate(scores[:10], start=1)]
-    assert_same_rows(rows_of(learning.recommend_films(spark, messy_dir).drop("movie_id")), expected)
+    assert_same_rows(rows_of(learning.recommend_films(spark, folder).drop("movie_id")), expected)
 
 
 def test_a_ridge_fit_solves_the_normal_equations(spark):
