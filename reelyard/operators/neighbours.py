@@ -5,6 +5,9 @@ Only items that share a member are ever compared. What makes that costly is a me
 * A long list of items is cut into tiles of bounded size, which are counted in different tasks.
 * The few members with the longest lists propose no pairs at all. Each item notes in a bit mask which of
   these giants it has, and the masks give their exact contribution to any pair.
+
+Items with too few members never enter a tile. The others bring their size and mask along, so that a pair is
+scored, and kept or dropped, in the aggregate that counts it.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.ordering import top_per_group
 from reelyard.operators.tiles import deal_out
-from reelyard.workspace import checkpoint
+from reelyard.workspace import checkpoint, write_through
 
 TILE_ITEMS = 256
 GIANT_ITEMS = 1_000
@@ -45,10 +48,13 @@ def nearest_neighbours(
 
     bit = " + ".join(f"if(member = {literal(giant)}, {1 << place}, 0)" for place, giant in enumerate(giants)) or "0"
     items = links.groupBy("item").agg(*named(size="count(*)", mask=f"bit_or({bit})")).where(f"size >= {min_shared}")
+    items = write_through(items)
     ordinary = links.where(f"member NOT IN ({literals(giants)})") if giants else links
 
-    counts = _shared_counts(ordinary, long_lists, tile_items).where(f"shared >= {min_shared - len(giants)}")
-    scored = _score(counts, items).where(f"shared >= {min_shared}")
+    counts = _shared_counts(balanced_join(ordinary, items, ["item"]), long_lists, tile_items)
+    scored = counts.where(f"shared >= {min_shared}").selectExpr(
+        "stack(2, a, b, b, a) AS (item, neighbour)", "shared", "shared / (sizes - shared) AS similarity"
+    )
     if len(giants) >= min_shared:
         candidates = scored.unionByName(_through_giants_alone(items, len(giants), k, min_shared))
         scored = candidates.groupBy("item", "neighbour").agg(*named(shared="max(shared)", similarity="max(similarity)"))
@@ -56,30 +62,26 @@ def nearest_neighbours(
 
 
 def _shared_counts(links: DataFrame, long_lists: DataFrame, tile_items: int) -> DataFrame:
-    """The number of members ``shared`` by items ``a < b``, summed within each task before it is shuffled."""
+    """The members ``shared`` by items ``a < b`` and their two ``sizes``, summed in each task before the shuffle."""
     sized = balanced_join(links, long_lists, ["member"], "left")
     tiled = derive(sized, tiles=f"int(ceil(nvl(items, 1) / {tile_items}))")
     meetings = tiled.selectExpr(
-        "member", "item", "pmod(hash(item), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other"
+        "member",
+        "struct(item, size, mask) AS entry",
+        "pmod(hash(item), tiles) AS own",
+        "explode(sequence(0, tiles - 1)) AS other",
     )
     cell = ("member", "low", "high")
     dealt = deal_out(derive(meetings, low="least(own, other)", high="greatest(own, other)"), cell)
     cells = dealt.groupBy(*cell).agg(
-        *named(xs="collect_list(item) FILTER (WHERE own = low)", ys="collect_list(item) FILTER (WHERE own = high)")
+        *named(xs="collect_list(entry) FILTER (WHERE own = low)", ys="collect_list(entry) FILTER (WHERE own = high)")
     )
     pairs = cells.selectExpr("low = high AS diagonal", "explode(xs) AS x", "ys").selectExpr(
         "diagonal", "x", "explode(ys) AS y"
     )
-    once = pairs.where("x < y OR NOT diagonal")
-    return once.groupBy(*named(a="least(x, y)", b="greatest(x, y)")).agg(*named(shared="count(*)"))
-
-
-def _score(counts: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the giants' part to each pair's count, and list the pair in both directions."""
-    for side in "ab":
-        counts = balanced_join(counts, items.toDF(side, f"size_{side}", f"mask_{side}"), [side])
-    return derive(counts, shared="shared + bit_count(mask_a & mask_b)").selectExpr(
-        "stack(2, a, b, b, a) AS (item, neighbour)", "shared", "shared / (size_a + size_b - shared) AS similarity"
+    once = pairs.where("x.item < y.item OR NOT diagonal")
+    return once.groupBy(*named(a="least(x.item, y.item)", b="greatest(x.item, y.item)")).agg(
+        *named(shared="count(*) + max(bit_count(x.mask & y.mask))", sizes="max(x.size + y.size)")
     )
 
 
@@ -88,7 +90,7 @@ def _through_giants_alone(items: DataFrame, giants: int, k: int, min_shared: int
 
     Of the items with which one shares a given number of giants, the smallest are the most similar, so only
     the ``k`` smallest others can make its list. Further shared members only lift those, and such a pair
-    also comes from ``_score`` with its full count. The tables here are bounded by the number of masks.
+    also comes from the tiles with its full count. The tables here are bounded by the number of masks.
     """
     smallest = ["size_b", "neighbour"]
     leaders = top_per_group(items.toDF("neighbour", "size_b", "mask_b"), ["mask_b"], smallest, k + 1, "place")
