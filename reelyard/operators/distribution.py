@@ -19,19 +19,24 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], column: str, fractions:
 
     Spark's ``percentile`` holds all distinct values of a group in one task's memory; this does not.
     """
-    placed = _placed_values(df.where(f"{quote(column)} IS NOT NULL"), keys, column)
+    placed = _placed(_value_counts(df.where(f"{quote(column)} IS NOT NULL"), keys, column), keys)
     return placed.groupBy(*quoted(keys)).agg(*named(**{name: _quantile(q) for name, q in fractions.items()}))
 
 
 def describe_numeric(df: DataFrame, column: str) -> DataFrame:
     """One row with the count, mean, sample deviation, extremes and exact quartiles of the finite values."""
-    finite = df.where(is_finite(quote(column))).selectExpr(f"double({quote(column)}) AS value")
-    quartiles = exact_quantiles(finite, [], "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    moments = finite.agg(
-        *named(count="count(*)", mean="avg(value)", std="stddev_samp(value)", min="min(value)", max="max(value)")
+    counts = _value_counts(df.where(is_finite(quote(column))), [], column)
+    centred = _placed(counts, []).withColumn("_mean", counts.selectExpr("sum(_value * _rows) / sum(_rows)").scalar())
+    return centred.agg(
+        *named(
+            count="nvl(sum(_rows), 0)",
+            mean="max(_mean)",
+            std="sqrt(try_divide(sum(_rows * pow(_value - _mean, 2)), sum(_rows) - 1))",
+            min="min(_value)",
+            **{f"p{percent}": _quantile(percent / 100) for percent in (25, 50, 75)},
+            max="max(_value)",
+        )
     )
-    both = moments.withColumn("quartiles", quartiles.selectExpr("struct(*)").scalar())
-    return both.select("count", "mean", "std", "min", "quartiles.*", "max")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
@@ -40,14 +45,15 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     A single value is put in the middle of a range of width 1, and no values give no bins.
     """
     finite = df.where(is_finite(quote(column))).selectExpr(f"double({quote(column)}) AS value")
-    least, greatest = finite.selectExpr("min(value)", "max(value)").first()
+    counts = checkpoint(finite.groupBy("value").agg(*named(hit="count(*)")))
+    least, greatest = counts.selectExpr("min(value)", "max(value)").first()
     if least is None:
         least, greatest, bins = 0.0, 1.0, 0
     elif least == greatest:
         least, greatest = least - 0.5, greatest + 0.5
     low, high = literal(least), literal(greatest)
 
-    hits = finite.selectExpr(f"{_bin('value', low, high, bins)} AS bin", "1 AS hit")
+    hits = counts.selectExpr(f"{_bin('value', low, high, bins)} AS bin", "hit")
     every_bin = df.sparkSession.range(bins, numPartitions=1).selectExpr("int(id) AS bin", "0 AS hit")
     return hits.unionByName(every_bin).groupBy("bin").agg(
         *named(
@@ -78,9 +84,13 @@ def _bin(value: str, low: str, high: str, bins: int) -> str:
     return f"int(floor(least({place}, {bins - 1})))"
 
 
-def _placed_values(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def _value_counts(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     counts = df.groupBy(*quoted(keys), *named(_value=f"double({quote(column)})")).agg(*named(_rows="count(*)"))
-    return running_aggregate(cut_into_ranges(counts, keys, ["_value"]), keys, ["_value"], "_rows", "_before", "_all")
+    return cut_into_ranges(counts, keys, ["_value"])
+
+
+def _placed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return running_aggregate(counts, keys, ["_value"], "_rows", "_before", "_all")
 
 
 def _quantile(fraction: float) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +15,7 @@ from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
 from reelyard.workspace import checkpoint
 
-SAMPLE_BUCKET_ROWS = 10_000
-MAX_SAMPLE_BUCKETS = 500_000
+SAMPLE_BUCKETS = 4096
 
 
 def first_rows(df: DataFrame, n: int, order_by: str) -> DataFrame:
@@ -60,26 +59,40 @@ def running_aggregate(
     overall: str | None = None,
     aggregate: Callable[[str], Column] = F.sum,
 ) -> DataFrame:
-    """Add the sum or maximum of a SQL expression over the rows ``before`` each row of a group, and ``overall``.
+    """Add the sum or maximum of a SQL expression over the rows ``before`` each row of a group, and ``overall``."""
+    return running_aggregates(ranged, keys, order_by, {before: value}, {overall: before} if overall else {}, aggregate)
+
+
+def running_aggregates(
+    ranged: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str | Column],
+    before: Mapping[str, str],
+    overall: Mapping[str, str] | None = None,
+    aggregate: Callable[[str], Column] = F.sum,
+) -> DataFrame:
+    """Add, for each named SQL expression, its sum or maximum over the rows ``before`` each row of a group.
+
+    ``overall`` names further columns, each for the result over the whole group of one of those.
 
     A plain window would put each group in one task. Here each ``range_no`` is worked through by itself, led by
     an opening row that stands for the ranges before it. Only one subtotal per range meets the others. As in a
     window, a group's first row gets null.
     """
     group, one_range = Window.partitionBy(*quoted(keys)), Window.partitionBy(*quoted(keys), "range_no")
-    earlier = (Window.unboundedPreceding, -1)
-    rows = derive(ranged, _part=value, _is_row="true")
-    subtotals = rows.groupBy(*quoted(keys), "range_no").agg(aggregate("_part").alias("_part"))
+    earlier, overall = (Window.unboundedPreceding, -1), overall or {}
+    rows = derive(ranged, **before, _is_row="true")
+    subtotals = rows.groupBy(*quoted(keys), "range_no").agg(*(aggregate(name).alias(name) for name in before))
     openings = subtotals.withColumns({
-        "_part": aggregate("_part").over(group.orderBy("range_no").rowsBetween(*earlier)),
-        "_overall": aggregate("_part").over(group),
+        **{name: aggregate(name).over(group.orderBy("range_no").rowsBetween(*earlier)) for name in before},
+        **{total: aggregate(name).over(group) for total, name in overall.items()},
     })
     so_far = one_range.orderBy("_is_row", *order_by).rowsBetween(*earlier)
-    results = {before: aggregate("_part").over(so_far)}
-    if overall is not None:
-        results[overall] = F.first("_overall").over(so_far)
-    worked = rows.unionByName(openings, allowMissingColumns=True).withColumns(results)
-    return worked.where("_is_row").drop("_part", "_is_row", "_overall")
+    worked = rows.unionByName(openings, allowMissingColumns=True).withColumns({
+        **{name: aggregate(name).over(so_far) for name in before},
+        **{total: F.first(total).over(so_far) for total in overall},
+    })
+    return worked.where("_is_row").drop("_is_row")
 
 
 def rank_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], into: str) -> DataFrame:
@@ -92,27 +105,23 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows for a spot check (all, if there are fewer), drawn evenly without replacement.
 
     The draw depends on the rows and the seed, not on their order or partitioning, and each copy of a
-    repeated row has its own chance. Rows are hashed into a bounded number of buckets, positions are drawn
+    repeated row has its own chance. Rows are hashed into a fixed number of buckets, positions are drawn
     over the bucket sizes, and only the buckets that were hit are shuffled to find the rows there.
     """
     columns = quoted(df.columns)
-    total = df.count()
-    if total <= n or n == 0:
+    bucketed = derive(df, _bucket=f"pmod({call('xxhash64', columns)}, {SAMPLE_BUCKETS})")
+    sizes = dict(sorted(bucketed.groupBy("_bucket").count().collect()))
+    numbers, starts = list(sizes), [0, *accumulate(sizes.values())]
+    if starts[-1] <= n or n == 0:
         return df.limit(n)
-    buckets = min(total // SAMPLE_BUCKET_ROWS + 1, MAX_SAMPLE_BUCKETS)
-    bucketed = derive(df, _bucket=f"pmod({call('xxhash64', columns)}, {buckets})")
-
-    numbers, sizes = zip(*sorted(bucketed.groupBy("_bucket").count().collect()))
-    starts = [0, *accumulate(sizes)]
     drawn: dict[int, list[int]] = {}
-    for position in random.Random(seed).sample(range(total), n):
+    for position in random.Random(seed).sample(range(starts[-1]), n):
         hit = bisect_right(starts, position) - 1
         drawn.setdefault(numbers[hit], []).append(position - starts[hit])
 
     distinct = bucketed.where(f"_bucket IN ({literals(drawn)})").groupBy("_bucket", *columns)
-    placed = distinct.agg(*named(_copies="count(*)")).withColumn(
-        "_end", F.sum("_copies").over(Window.partitionBy("_bucket").orderBy(*columns))
-    )
+    ranged = cut_into_ranges(distinct.agg(*named(_copies="count(*)")), ["_bucket"], columns)
+    placed = running_aggregate(ranged, ["_bucket"], columns, "_copies", "_before")
     offsets = call("map", (f"{bucket}L, array({literals(places)})" for bucket, places in drawn.items()))
-    hits = f"explode(filter({offsets}[_bucket], place -> place >= _end - _copies AND place < _end))"
+    hits = f"explode(filter({offsets}[_bucket], place -> place - nvl(_before, 0) BETWEEN 0 AND _copies - 1))"
     return placed.selectExpr(*columns, f"{hits} AS _hit").drop("_hit")

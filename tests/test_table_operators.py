@@ -132,7 +132,7 @@ def test_a_single_value_has_a_middle_bin_and_no_spread(spark):
 
 
 def test_a_sample_ignores_order_and_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "SAMPLE_BUCKET_ROWS", 20)
+    monkeypatch.setattr(ordering, "SAMPLE_BUCKETS", 21)
     rows = [(number % 70 or None, number % 3) for number in range(400)]
     drawn = rows_of(ordering.sample_rows(frame(spark, "a int, b int", rows), 50, seed=1))
     assert len(drawn) == 50 and not Counter(drawn) - Counter(rows)
@@ -143,6 +143,6 @@ def test_a_sample_ignores_order_and_partitioning(spark, monkeypatch):
 
 
 def test_each_copy_of_a_row_has_its_own_chance(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "SAMPLE_BUCKET_ROWS", 100)
+    monkeypatch.setattr(ordering, "SAMPLE_BUCKETS", 31)
     df = spark.range(3000).selectExpr("if(id < 1000, -1, id) AS v")
     assert 70 <= rows_of(ordering.sample_rows(df, 300, seed=5)).count((-1,)) <= 130
