@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from reelyard.errors import ConfigurationError, ReelyardError
 from reelyard.plans.data_folder import import_sources
 from reelyard.plans.deliveries import Sources
+from reelyard.plans.infobox import MoneyRules
 from reelyard.plans.warehouse import run_etl
 from reelyard.queries import index
 from reelyard.session import build_session
@@ -25,7 +26,7 @@ from reelyard.sinks.jdbc import JdbcTarget
 from reelyard.sinks.quarantine import Quarantine
 from reelyard.sources.parquet import Arrivals
 from reelyard.sources.tables import Tables
-from reelyard.streaming.loads import RATING_FILES, bulk_load_csv
+from reelyard.streaming.loads import follow_rating_files
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -48,9 +49,17 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     job = index.jobs()[args.job]
-    options = {"output_dir": args.output_dir} if args.output_dir else {}
-    if options and "output_dir" not in inspect.signature(job).parameters:
-        raise ConfigurationError(f"{args.job} stores nothing of its own; use --save to keep its result")
+    choices = {
+        "output_dir": (args.output_dir, None, "stores nothing of its own; use --save to keep its result"),
+        "rules": (_money_rules(args), MoneyRules(), "takes no options for amounts"),
+        "fill": (not args.null_counts, True, "fills no rating counts"),
+    }
+    options = {}
+    for name, (value, default, refusal) in choices.items():
+        if value != default:
+            if name not in inspect.signature(job).parameters:
+                raise ConfigurationError(f"{args.job} {refusal}")
+            options[name] = value
     result = job(build_session(args.master), args.data_dir, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -67,18 +76,21 @@ def _load(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     sources = Sources(args.infoboxes, args.metadata, args.ratings)
     target, quarantine = _target(spark, args), Quarantine.under(spark, args.work_dir)
-    report = run_etl(spark, sources, target, quarantine, args.strict, load_id=args.load_id, batch_rows=args.batch_rows)
-    report.show(truncate=False)
+    options = {"strict": args.strict, "load_id": args.load_id, "batch_rows": args.batch_rows}
+    run_etl(Arrivals(spark), sources, target, quarantine, rules=_money_rules(args), **options).show(truncate=False)
 
 
 def _load_ratings(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    stream = bulk_load_csv(
-        Arrivals(spark), args.ratings, RATING_FILES, _target(spark, args), args.work_dir, args.every, args.batch_rows
-    )
+    target = _target(spark, args)
+    stream = follow_rating_files(Arrivals(spark), args.ratings, target, args.work_dir, args.every, args.batch_rows)
     stream.awaitTermination()
 
 
+def _money_rules(args: argparse.Namespace) -> MoneyRules:
+    return MoneyRules(args.box_office_ranges, args.budget_citations)
+
+
 def _target(spark: SparkSession, args: argparse.Namespace) -> Target:
     if not args.target.startswith("jdbc:"):
         return FolderTarget(spark, args.target)
@@ -93,11 +105,16 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
-    run = commands.add_parser("run", help="run one job on a data folder")
+    money = argparse.ArgumentParser(add_help=False)
+    money.add_argument("--box-office-ranges", action="store_true", help="read a range of takings as its upper end")
+    money.add_argument("--budget-citations", action="store_true", help="remove footnote marks from budgets")
+
+    run = commands.add_parser("run", parents=[money], help="run one job on a data folder")
     run.add_argument("job", choices=index.jobs(), metavar="job")
     run.add_argument("data_dir", help="folder of the source tables")
     run.add_argument("--output-dir", help="where the job keeps its tables, checkpoints and quarantine")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
+    run.add_argument("--null-counts", action="store_true", help="leave missing rating counts null instead of 0")
     run.set_defaults(command=_run)
 
     film_files = argparse.ArgumentParser(add_help=False)
@@ -116,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("data_dir", help="the new folder of source tables")
     importing.set_defaults(command=_import)
 
-    load = commands.add_parser("load", parents=[film_files, rating_files, target], help="load movies and ratings")
+    load = commands.add_parser("load", parents=[film_files, rating_files, target, money], help="load both tables")
     load.add_argument("--strict", action="store_true", help="stop at a catalogue row that cannot be typed")
     load.add_argument("--load-id", help="repeat an id to resume that load instead of appending everything again")
     load.set_defaults(command=_load)

@@ -6,11 +6,26 @@ import json
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.errors import LoadError
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has already listed for a scan, those without any bytes included."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("path")
+
+
+def require_unused(spark: SparkSession, *paths: str) -> None:
+    """Refuse, before any work is done, to write where an earlier run has left its results."""
+    for path in paths:
+        if FileSystem(spark, path).exists(path):
+            raise LoadError(f"{path} holds the results of an earlier run; choose another output folder")
+
+
 class FileSystem:
     """The Hadoop file system that holds a location, such as a local disk, HDFS or an object store."""
 
@@ -26,6 +41,21 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path."""
+        return self._fs.isDirectory(self._path(path))
+
+    def folder_depth(self, location: str) -> int:
+        """How many names lead from the root to a folder, or to the folder that holds a file or a pattern."""
+        path = self._fs.makeQualified(self._path(location))
+        while not self._fs.isDirectory(path):
+            path = path.getParent()
+        return path.depth()
+
+    def names_in(self, folder: str) -> list[str]:
+        """The names of what a folder holds."""
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()

@@ -21,6 +21,11 @@ def is_blank(text: str) -> str:
     return f"({text} IS NULL OR trim({text}) = '')"
 
 
+def is_close(a: str, b: str) -> str:
+    """Whether two doubles are equal up to a relative 1e-9, or both null."""
+    return f"({a} <=> {b} OR (abs({a} - {b}) <= 1e-9 * least(abs({a}), abs({b}))) IS TRUE)"
+
+
 def is_finite(number: str) -> str:
     """Whether the number is neither infinite nor NaN; null for null."""
     return f"(abs({number}) < double('inf'))"

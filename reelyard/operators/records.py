@@ -11,6 +11,7 @@ from reelyard.functions import values
 from reelyard.functions.sql import call, literal, literals, named, quoted
 from reelyard.operators.aggregates import MAX_COLUMNS, distinct_values
 from reelyard.operators.columns import derive, rename_columns
+from reelyard.workspace import checkpoint
 
 Synonyms = Mapping[str, Sequence[str]]
 """For each unified attribute name, the other names that mean the same, highest precedence first."""
@@ -108,15 +109,17 @@ def attribute_fill(records: DataFrame, max_null: float = 0.9, names_from: DataFr
     """For each attribute: the number of ``records``, its ``null_count`` among them, and whether it is ``kept``.
 
     An attribute is null where it is absent or a JSON null, and kept if that share is below ``max_null``. The
-    attributes of the records ``names_from`` are listed too. The records are counted now, in a pass of their own.
+    attributes of the records ``names_from`` are listed too.
     """
-    total = f"{records.count()}L"
-    entries = explode_attributes(records).select("attribute", *named(filled=values.is_filled("value")))
+    # Every record also gets a nameless entry, so that the same aggregate counts the records.
+    flags = f"transform(map_entries(attrs), e -> struct(e.key AS attribute, {values.is_filled('e.value')} AS filled))"
+    entries = records.selectExpr(f"inline(array_append({flags}, struct(string(NULL) AS attribute, true AS filled)))")
     if names_from is not None:
         entries = entries.unionByName(explode_attributes(names_from).select("attribute"), allowMissingColumns=True)
-    nulls = f"{total} - count_if(filled)"
-    measures = named(records=total, null_count=nulls, kept=f"{nulls} < {total} * {max_null}BD")
-    return entries.groupBy("attribute").agg(*measures)
+    counts = checkpoint(entries.groupBy("attribute").agg(*named(filled="count_if(filled)")))
+    total = counts.where("attribute IS NULL").select("filled").scalar()
+    measures = named(null_count="records - filled", kept=f"records - filled < records * {max_null}BD")
+    return counts.where("attribute IS NOT NULL").withColumn("records", total).select("attribute", "records", *measures)
 
 
 def match_keys_to_lookup(records: DataFrame, lookup: DataFrame, name_column: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelyard.functions import values
 from reelyard.functions.sql import named
 from reelyard.operators.columns import derive
+from reelyard.operators.dedup import dedup_keep_first
+from reelyard.operators.joins import balanced_join
 from reelyard.operators.records import (
     attribute_fill,
     explode_attributes,
@@ -26,7 +29,7 @@ from reelyard.plans.infobox import (
     kept_columns,
     unified_films,
 )
-from reelyard.workspace import checkpoint
+from reelyard.workspace import checkpoint, write_through
 
 
 def alternate_titles(records: DataFrame) -> DataFrame:
@@ -73,7 +76,6 @@ def sparsity(records: DataFrame, table_path: str | None = None) -> DataFrame:
     films = first_per_film(unified)
     fill = attribute_fill(films, MAX_NULL_SHARE, names_from=unified)
     if table_path is not None:
-        fill = checkpoint(fill)
         kept_columns(films, fill, values.for_display).write.parquet(table_path)
     return fill.withColumnRenamed("records", "films")
 
@@ -101,6 +103,35 @@ def drift(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def synonym_suggestions(records: DataFrame) -> DataFrame:
+    """For each attribute of the film records, the commoner one that shares the most values with it, if any does.
+
+    Names that mean the same rarely stand together, so one that over half of its records also have is ruled out.
+    """
+    films = checkpoint(film_records(records).select("attrs"))
+    strings = explode_attributes(films).select("attribute", *named(text=f"explode({values.as_strings('value')})"))
+    holders = strings.groupBy(*named(text="trim(text)")).agg(*named(names="collect_set(attribute)")).where("text != ''")
+    shared = _pair_counts(holders, "shared_values")
+    together = _pair_counts(films.selectExpr("map_keys(attrs) AS names"), "together_count")
+
+    # An attribute's pair with itself holds its own numbers of values and records.
+    pairs = write_through(shared.join(together, ["attribute", "other"], "left").fillna(0, ["together_count"]))
+    sizes = pairs.where("attribute = other").select("attribute", "together_count", "shared_values")
+    sized = balanced_join(pairs, sizes.toDF("attribute", "record_count", "value_count"), ["attribute"])
+    sized = balanced_join(sized, sizes.toDF("other", "other_records", "other_values"), ["other"])
+    candidates = sized.where("other_records > record_count AND 2 * together_count <= record_count")
+    return dedup_keep_first(candidates, ["attribute"], [F.desc("shared_values"), "other"]).selectExpr(
+        "attribute", "record_count", "value_count", "other AS suggested_attribute", "shared_values", "together_count"
+    )
+
+
+def _pair_counts(sets: DataFrame, into: str) -> DataFrame:
+    """How many sets of ``names`` hold both an ``attribute`` and an ``other``. Equal sets are paired up only once."""
+    distinct = sets.groupBy(*named(names="sort_array(names)")).agg(*named(copies="count(*)"))
+    pairs = derive(derive(distinct, attribute="explode(names)"), other="explode(names)")
+    return pairs.groupBy("attribute", "other").agg(*named(**{into: "sum(copies)"}))
+
+
 def cardinality(records: DataFrame) -> DataFrame:
     """For each attribute, its exact ``text_count`` and an estimate of its ``distinct_texts``."""
     texts = explode_attributes(records).select("attribute", *named(text=values.as_text("value")))

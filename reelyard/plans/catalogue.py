@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.functions.sql import named
+from reelyard.functions.sql import every, literals, named
 from reelyard.operators import validation
 from reelyard.operators.columns import derive
 from reelyard.operators.filters import find_out_of_domain, keep_flag_value
+from reelyard.operators.joins import balanced_join
 from reelyard.operators.normalize import text_to_bool
-from reelyard.operators.ordering import rank_rows
+from reelyard.operators.ordering import cut_into_ranges, rank_rows, running_aggregate
 from reelyard.operators.profile import stack_rows, value_counts
 from reelyard.operators.sketches import approximate_quantiles
 from reelyard.sinks.quarantine import Quarantine
 from reelyard.sources.tables import METADATA_COLUMNS
+from reelyard.workspace import write_through
 
 REJECTED_ROWS = "metadata_rows"
 FLAG_VALUES = ("True", "False")
@@ -44,6 +46,34 @@ def corrupt_flags(raw: DataFrame) -> DataFrame:
     return find_out_of_domain(raw, "adult", FLAG_VALUES)
 
 
+def repair_torn_rows(raw: DataFrame) -> DataFrame:
+    """Rejoin the rows that a line break in the overview tore in two, noting the second half's ``tail_row_id``.
+
+    The first half has a real flag and nothing after its overview. The second follows it directly, and has the
+    rest of the overview for a flag and the remaining fields shifted left. All other rows stay as they are.
+    """
+    lost = METADATA_COLUMNS[METADATA_COLUMNS.index("overview") + 1 :]
+    shifted, unreached = METADATA_COLUMNS[1 : len(lost) + 1], METADATA_COLUMNS[len(lost) + 1 :]
+    is_flag = f"adult IN ({literals(FLAG_VALUES)})"
+    shapes = named(
+        is_head=every([is_flag, *(f"{name} IS NULL" for name in lost)]),
+        is_tail=every([f"NOT {is_flag}", *(f"{name} IS NULL" for name in unreached)]),
+    )
+    ranged = cut_into_ranges(raw.select("row_id", *shapes), [], ["row_id"])
+    following = running_aggregate(ranged, [], ["row_id"], "struct(row_id, is_head)", "previous", aggregate=F.max)
+    tears = write_through(following.where("is_tail AND previous.is_head").selectExpr("row_id", "previous.row_id head"))
+
+    # Each tail goes to both of its halves: the head takes it in, and the tail itself is dropped.
+    tails = raw.join(tears, "row_id").selectExpr("struct(*) AS tail", "explode(array(head, row_id)) AS half")
+    paired = balanced_join(raw, write_through(tails).withColumnRenamed("half", "row_id"), ["row_id"], "left")
+    return derive(
+        paired.where("tail.row_id IS DISTINCT FROM row_id"),
+        overview=r"if(tail IS NULL, overview, nvl(overview, '') || '\n' || tail.adult)",
+        **{name: f"nvl({name}, tail.{source})" for name, source in zip(lost, shifted)},
+        tail_row_id="tail.row_id",
+    ).drop("tail")
+
+
 def flag_counts(raw: DataFrame) -> DataFrame:
     """The ranked frequencies of ``adult`` over all rows, and of ``video`` over the non-adult ones."""
     flags = {"adult": {"flag_value": "adult"}, "video": {"flag_value": f"if({NOT_ADULT}, video, NULL)"}}

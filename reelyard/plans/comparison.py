@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from reelyard.functions import values
+from reelyard.functions.casts import is_close
+from reelyard.functions.sql import call, literal, named
 from reelyard.operators.columns import derive, fill_nulls
 from reelyard.operators.distribution import exact_quantiles, pair_density
 from reelyard.operators.filters import filter_below, find_blank, find_date_conflicts, find_mismatches
 from reelyard.operators.profile import constant_columns, frequency_total, mixed_value_counts, stack_rows
-from reelyard.plans.infobox import parse_cells
+from reelyard.plans.infobox import MoneyRules, parse_cells
 from reelyard.plans.movies import BAD_MATCH, COLUMNS, good_matches, match_sources, reconcile
 from reelyard.workspace import checkpoint
 
@@ -22,6 +25,14 @@ NUMBERS = tuple(name for both in COMPETING_NUMBERS.values() for name in both)
 TITLES = ("title_wiki", "title_kaggle")
 DATES = ("release_date_wiki", "release_date_kaggle")
 OUTLYING_REVENUE = 1e9
+SPOT_CHECKS = ("title", "runtime", "revenue")
+
+_COMPANY_NAME = """'name': ('[^']*+'|"[^"]*+")"""
+_AGREEMENT = """CASE
+    WHEN wiki_count = 0 THEN if(kaggle_count = 0, 'neither', 'metadata_only')
+    WHEN kaggle_count = 0 THEN 'infobox_only'
+    WHEN shared_count = greatest(wiki_count, kaggle_count) THEN 'same'
+    ELSE if(shared_count > 0, 'overlap', 'disjoint') END"""
 
 
 def side_by_side(pairs: DataFrame) -> DataFrame:
@@ -50,6 +61,57 @@ def ordinary_takings(pairs: DataFrame) -> DataFrame:
     return fill_nulls(ordinary, 0.0, ["revenue"]).select("row_id_kaggle", "imdb_id", "box_office", "revenue")
 
 
+def spot_checks(pairs: DataFrame, seed: int) -> DataFrame:
+    """One pair for each ``comparison``, drawn evenly and independently in one pass; none if there are no pairs."""
+    shown = ("row_id_kaggle", "row_id_wiki", "imdb_id", *TITLES, "running_time", "runtime", "box_office", "revenue")
+
+    def draw(name: str) -> dict[str, str]:
+        lot = f"struct(xxhash64({seed}L, {literal(name)}, row_id_kaggle), row_id_kaggle)"
+        return {"pair_count": "count(*)", "drawn": f"min_by({call('struct', shown)}, {lot})"}
+
+    draws = stack_rows(pairs, "comparison", {name: draw(name) for name in SPOT_CHECKS})
+    return draws.where("pair_count > 0").select("comparison", "pair_count", "drawn.*")
+
+
+def production_companies(pairs: DataFrame) -> DataFrame:
+    """Both sources' companies for each good match, how many names each has and both share, and the ``agreement``."""
+
+    def tidied(names: str) -> str:
+        return f"array_except(transform(nvl({names}, array()), name -> trim(name)), array(''))"
+
+    quoted_names = f"regexp_extract_all(companies_kaggle, {literal(_COMPANY_NAME)}, 1)"
+    sides = named(companies_wiki="production_companies_wiki", companies_kaggle="production_companies_kaggle")
+    listed = derive(
+        good_matches(pairs).select("row_id_kaggle", "imdb_id", *sides),
+        wiki=tidied("companies_wiki"),
+        kaggle=tidied(f"transform({quoted_names}, name -> substr(name, 2, length(name) - 2))"),
+    )
+    counted = derive(
+        listed, wiki_count="size(wiki)", kaggle_count="size(kaggle)", shared_count="size(array_intersect(wiki, kaggle))"
+    )
+    return derive(counted, agreement=_AGREEMENT).drop("wiki", "kaggle")
+
+
+def money_changes(cells: DataFrame, catalogue: DataFrame, rules: MoneyRules) -> DataFrame:
+    """The budgets and revenues of the movies table that these rules would gain, lose or change.
+
+    Only a catalogue amount of exactly 0 is ever taken from an infobox, so no other can differ.
+    """
+    texts = derive(cells, budget_text=values.as_text("budget"), takings_text=values.as_text("box_office"))
+    pairs = good_matches(match_sources(parse_cells(texts), catalogue))
+    readings = {"budget": ("budget_text", rules.budget), "revenue": ("takings_text", rules.box_office)}
+    fields = {}
+    for field, (text, read) in readings.items():
+        scraped, listed = COMPETING_NUMBERS[field]
+        fields[field] = {"listed": listed, "value_text": text, "old_value": scraped, "new_value": read(text)}
+    amounts = stack_rows(pairs, "field", fields, keep=["row_id_kaggle", "id", "title_kaggle"])
+    outcome = "CASE WHEN old_value IS NULL THEN 'gained' WHEN new_value IS NULL THEN 'lost' ELSE 'changed' END"
+    return amounts.where(f"listed = 0 AND NOT {is_close('old_value', 'new_value')}").selectExpr(
+        "row_id_kaggle", "field", "id AS kaggle_id", "title_kaggle AS title", "value_text", "old_value", "new_value",
+        f"{outcome} AS outcome",
+    )
+
+
 def uninformative_columns(pairs: DataFrame) -> DataFrame:
     """Whether each column of the movies table, or the ``video`` flag that it leaves out, is constant."""
     return constant_columns(reconcile(pairs).selectExpr(*COLUMNS, "video"))

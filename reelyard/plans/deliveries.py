@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import astuple, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelyard.errors import LoadError
+from reelyard.filesystem import FileSystem
 from reelyard.operators.columns import derive
 from reelyard.sinks.quarantine import Quarantine
 from reelyard.sources.csv_text import read_csv_text
 from reelyard.sources.csv_typed import read_csv_typed
-from reelyard.sources.deliveries import Parsed
+from reelyard.sources.deliveries import FILE_COLUMNS, Hold, Location, Parsed, lazily
 from reelyard.sources.json_records import read_json_records
 from reelyard.sources.tables import METADATA_COLUMNS, RATINGS_LAYOUT
+from reelyard.workspace import checkpoint
 
-SOURCE_ORDER = ("file_id", "file_name", "record_no")
+SOURCE_ORDER = ("arrival", "file_name", "record_no")
 MALFORMED_RATINGS = "rating_lines"
 
 
@@ -26,28 +31,36 @@ class Sources:
     metadata: str
     ratings: str
 
+    def require_present(self, spark: SparkSession) -> None:
+        """Fail if there is nothing at one of the locations."""
+        for location in astuple(self):
+            if FileSystem(spark, location).last_match(location) is None:
+                raise LoadError(f"there is no file or folder at {location}")
 
-def infobox_records(spark: SparkSession, location: str, quarantine: Quarantine | None = None) -> DataFrame:
+
+def infobox_records(spark: SparkSession, location: Location, quarantine: Quarantine | None = None) -> DataFrame:
     """The records of the readable scrape files."""
-    return _usable(read_json_records(spark, location), quarantine, "infobox_files")
+    return _usable(partial(read_json_records, spark, location), quarantine, "infobox_files")
 
 
-def metadata_rows(spark: SparkSession, location: str, quarantine: Quarantine | None = None) -> DataFrame:
+def metadata_rows(spark: SparkSession, location: Location, quarantine: Quarantine | None = None) -> DataFrame:
     """The records of the catalogue exports, as text, without the overlong ones."""
-    return _usable(read_csv_text(spark, location, METADATA_COLUMNS), quarantine, "metadata_records")
+    return _usable(partial(read_csv_text, spark, location, METADATA_COLUMNS), quarantine, "metadata_records")
 
 
-def rating_rows(spark: SparkSession, location: str, quarantine: Quarantine | None = None) -> DataFrame:
+def rating_rows(spark: SparkSession, location: Location, quarantine: Quarantine | None = None) -> DataFrame:
     """The well-formed lines of the rating files, typed."""
-    return _usable(read_csv_typed(spark, location, RATINGS_LAYOUT), quarantine, MALFORMED_RATINGS)
+    return _usable(partial(read_csv_typed, spark, location, RATINGS_LAYOUT), quarantine, MALFORMED_RATINGS)
 
 
 def in_source_order(delivered: DataFrame) -> DataFrame:
     """Replace the columns that place a record in its file with one ``row_id`` that sorts the same way."""
-    return derive(delivered, row_id=f"struct({', '.join(SOURCE_ORDER)})").drop(*SOURCE_ORDER, "exported_at")
+    return derive(delivered, row_id=f"struct({', '.join(SOURCE_ORDER)})").drop(*FILE_COLUMNS, "record_no")
 
 
-def _usable(parsed: Parsed, quarantine: Quarantine | None, name: str) -> DataFrame:
-    if quarantine is not None:
-        quarantine.put(name, parsed.rejected)
-    return parsed.rows
+def _usable(read: Callable[[Hold], Parsed], quarantine: Quarantine | None, name: str) -> DataFrame:
+    if quarantine is None:
+        return read(lazily).rows
+    rows, rejected = read(checkpoint)
+    quarantine.put(name, rejected)
+    return rows

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelyard.functions.casts import is_close
 from reelyard.functions.sql import call, literal, named
 from reelyard.operators.columns import derive
 from reelyard.operators.dedup import dedup_keep_first
@@ -23,9 +24,10 @@ from reelyard.sinks.keyed_table import KeyedTable
 from reelyard.workspace import run_together, write_through
 
 EXPORT_ORDER = ("exported_at", *SOURCE_ORDER)
-FLOAT_TOLERANCE = 1e-9
 
-_NOT_DELIVERED = {"file_id": "bigint(NULL)", "file_name": "string(NULL)", "record_no": "int(NULL)"}
+_NOT_DELIVERED = {
+    "file_id": "bigint(NULL)", "arrival": "bigint(NULL)", "file_name": "string(NULL)", "record_no": "int(NULL)",
+}
 
 
 class FilmStore:
@@ -46,11 +48,11 @@ class FilmStore:
         identified = derive(infobox.film_records(records), imdb_id=infobox.IMDB_ID, **_NOT_DELIVERED)
         self.films.create(infobox.first_per_film(identified))
 
-    def add_films(self, delivered: DataFrame) -> None:
+    def add_films(self, delivered: DataFrame, notes: Mapping[str, str] | None = None) -> None:
         """Insert the first delivered record of each film that is not stored. Stored films never change."""
         identified = derive(infobox.film_records(delivered), imdb_id=infobox.IMDB_ID, row_id="bigint(NULL)")
         firsts = dedup_keep_first(identified, ["imdb_id"], SOURCE_ORDER)
-        self.films.merge(balanced_join(firsts, self.films.read().select("imdb_id"), ["imdb_id"], "left_anti"))
+        self.films.merge(self.films.with_stored(firsts).where("stored IS NULL"), notes=notes)
 
     def start_catalogue(self, catalogue: DataFrame) -> None:
         """Store the first clean row of each film number, unless a catalogue is stored already."""
@@ -58,7 +60,7 @@ class FilmStore:
         origin = named(exported_at="cast(NULL AS timestamp_ntz)", **_NOT_DELIVERED, outcome="'kept'")
         self.catalogue.create(firsts.select(*CATALOGUE_COLUMNS, *origin))
 
-    def upsert_catalogue(self, delivered: DataFrame) -> None:
+    def upsert_catalogue(self, delivered: DataFrame, notes: Mapping[str, str] | None = None) -> None:
         """Let each film's most recently exported clean row replace the stored one, unless that is as recent.
 
         ``outcome`` tells whether a film of the starting catalogue was ``updated`` or a new one ``inserted``.
@@ -67,7 +69,8 @@ class FilmStore:
         incoming = call("struct", EXPORT_ORDER)
         stored = call("struct", (f"stored.{name}" for name in EXPORT_ORDER))
         newer = self.catalogue.with_stored(newest).where(f"stored.file_id IS NULL OR {incoming} > {stored}")
-        self.catalogue.merge(derive(newer, outcome="if(stored.outcome IN ('kept', 'updated'), 'updated', 'inserted')"))
+        outcome = "if(stored.outcome IN ('kept', 'updated'), 'updated', 'inserted')"
+        self.catalogue.merge(derive(newer, outcome=outcome), notes=notes)
 
     def refresh_movies(self) -> DataFrame:
         """Rebuild the movies whose film or catalogue row changed since the last refresh, and report the changes.
@@ -76,8 +79,7 @@ class FilmStore:
         """
         seen, current = self.movies.notes, self._source_versions()
         touched = self._touched_catalogue(seen["films"], seen["catalogue"])
-        their_films = balanced_join(self.films.read(), touched.select("imdb_id").distinct(), ["imdb_id"], "left_semi")
-        rebuilt = _build(their_films, touched)
+        rebuilt = _build(self.films.look_up(touched), touched)
         fresh = rebuilt.selectExpr("kaggle_id", "struct(*) AS fresh")
         proposals = balanced_join(touched.selectExpr("id AS kaggle_id"), fresh, ["kaggle_id"], "left")
         compared = write_through(_compare(self.movies.with_stored(proposals), dict(rebuilt.dtypes)))
@@ -115,6 +117,4 @@ def _compare(proposals: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def _is_same(column: str, sql_type: str) -> str:
     new, old = f"fresh.{column}", f"stored.{column}"
-    if sql_type != "double":
-        return f"{new} <=> {old}"
-    return f"({new} <=> {old} OR abs({new} - {old}) <= {FLOAT_TOLERANCE} * greatest(abs({new}), abs({old})))"
+    return is_close(new, old) if sql_type == "double" else f"{new} <=> {old}"

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from reelyard.errors import MissingColumnError
 from reelyard.functions import dates, durations, money, values
-from reelyard.functions.sql import named, quote
+from reelyard.functions.sql import literals
 from reelyard.functions.text import first_match
-from reelyard.operators.columns import derive, require_columns
+from reelyard.operators.columns import derive, prune_sparse_columns
 from reelyard.operators.dedup import dedup_keep_first
 from reelyard.operators.records import (
     attribute_fill,
@@ -78,6 +80,27 @@ URL = values.as_string(values.attribute("url"))
 TITLE = values.as_string(values.attribute("title"))
 
 
+@dataclass(frozen=True)
+class MoneyRules:
+    """Optional clean-ups of amounts.
+
+    A budget range always counts as its upper end, and ``box_office_ranges`` does the same for takings.
+    ``budget_citations`` removes footnote marks from budgets before they are read.
+    """
+
+    box_office_ranges: bool = False
+    budget_citations: bool = False
+
+    def box_office(self, text: str) -> str:
+        """SQL for the dollars in a box-office text."""
+        return money.dollars(money.upper_bound(text) if self.box_office_ranges else text)
+
+    def budget(self, text: str) -> str:
+        """SQL for the dollars in a budget text."""
+        collapsed = money.upper_bound(text)
+        return money.dollars(money.without_citations(collapsed) if self.budget_citations else collapsed)
+
+
 def film_records(records: DataFrame) -> DataFrame:
     """The records that describe films, as opposed to series, people and books."""
     return filter_by_keys(records, **FILM_PAGE)
@@ -104,19 +127,14 @@ def film_cells(records: DataFrame) -> DataFrame:
     return first_per_film(cells(film_records(records)))
 
 
-def parse_cells(raw: DataFrame, box_office_ranges: bool = False, budget_citations: bool = False) -> DataFrame:
-    """Give the raw fields their types.
-
-    Budget ranges always count as their upper end. The options do the same for box-office ranges, and remove
-    footnote marks from budgets before they are read.
-    """
-    takings, budget = values.as_text("box_office"), money.upper_bound(values.as_text("budget"))
+def parse_cells(raw: DataFrame, rules: MoneyRules = MoneyRules()) -> DataFrame:
+    """Give the raw fields their types."""
     return derive(
         raw,
         **{name: values.as_string(name) for name in STRING_FIELDS},
         **{name: values.as_strings(name) for name in LIST_FIELDS},
-        box_office=money.dollars(money.upper_bound(takings) if box_office_ranges else takings),
-        budget=money.dollars(money.without_citations(budget) if budget_citations else budget),
+        box_office=rules.box_office(values.as_text("box_office")),
+        budget=rules.budget(values.as_text("budget")),
         release_date=dates.first_date(values.as_text("release_date")),
         running_time=durations.minutes(values.as_text_or_empty("running_time")),
     )
@@ -151,11 +169,20 @@ def film_table(
     return kept_columns(films, attribute_fill(films, max_null), cell)
 
 
-def clean_films(records: DataFrame, box_office_ranges: bool = False, budget_citations: bool = False) -> DataFrame:
-    """One typed row per film. Fails, naming the attribute, if a needed one is too sparse to be kept."""
-    table = film_table(records)
-    if not set(FIELDS.values()) <= set(table.columns) and table.isEmpty():
-        return typed_films(records)
-    require_columns(table, FIELDS.values(), "needed attributes are null in nearly all films")
-    raw = table.select("row_id", "imdb_id", *named(**{column: quote(name) for column, name in FIELDS.items()}))
-    return parse_cells(raw, box_office_ranges, budget_citations)
+def dense_cells(records: DataFrame) -> DataFrame:
+    """The raw fields of each distinct film, stored. Fails, naming the attribute, if one is too sparse to be kept."""
+    raw = checkpoint(film_cells(records))
+    kept = prune_sparse_columns(raw.select(*FIELDS), MAX_NULL_SHARE).columns
+    sparse = [name for column, name in FIELDS.items() if column not in kept]
+    if sparse and not raw.isEmpty():
+        raise MissingColumnError(f"needed attributes are null in nearly all films: {', '.join(map(repr, sparse))}")
+    return raw
+
+
+def clean_films(records: DataFrame, rules: MoneyRules = MoneyRules(), alt_titles: bool = False) -> DataFrame:
+    """One typed row per film, if no field is too sparse. ``alt_titles`` adds its other titles, gathered in a map."""
+    if alt_titles:
+        gathered = f"map_filter(attrs, (name, value) -> name IN ({literals(ALTERNATE_TITLES)}))"
+        titles = f"transform_values({gathered}, (name, value) -> {values.as_strings('value')})"
+        records = derive(records, alt_titles=titles)
+    return parse_cells(dense_cells(records), rules)

@@ -8,6 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from reelyard.errors import LoadError
+from reelyard.filesystem import FileSystem
 from reelyard.functions.sql import literal, literals, named
 from reelyard.operators.distribution import describe_numeric, histogram
 from reelyard.operators.profile import null_profile
@@ -27,11 +29,14 @@ def source_nulls(tables: Tables) -> DataFrame:
 
 
 def write_reports(tables: Tables, folder: str) -> DataFrame:
-    """Write one Parquet table per ``report`` into a folder, and return the ``row_count`` of each.
+    """Write one Parquet table per ``report`` into a new or empty folder, and return the ``row_count`` of each.
 
     The sources are parsed and matched once, and the reports then run side by side.
     """
-    spark, reports = tables.spark, _reports(tables)
+    spark = tables.spark
+    if FileSystem(spark, folder).last_match(f"{folder}/*"):
+        raise LoadError(f"{folder} is not empty; choose another output folder")
+    reports = _reports(tables)
 
     def write(name: str) -> None:
         reports[name]().write.parquet(f"{folder}/{name}")

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.functions.sql import named
 from reelyard.operators.columns import derive
-from reelyard.operators.joins import balanced_join
 from reelyard.plans.ratings import COLUMNS, rating_value_counts, standing_ratings
 from reelyard.sinks.keyed_table import KeyedTable
-from reelyard.workspace import write_through
-
-LEDGER_SCHEMA = "file_name string, file_id bigint"
 
 
 class StandingRatings:
@@ -22,19 +18,19 @@ class StandingRatings:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, folder, ["user_id", "movie_id"])
 
-    def start(self, ratings: DataFrame) -> None:
+    def start(self, ratings: DataFrame, notes: Mapping[str, str] | None = None) -> None:
         """Store the current ratings of a log, unless some are stored already."""
-        self.table.create(derive(standing_ratings(ratings), replaced_rating="double(NULL)"))
+        self.table.create(derive(standing_ratings(ratings), replaced_rating="double(NULL)"), notes)
 
-    def merge(self, ratings: DataFrame) -> None:
+    def merge(self, ratings: DataFrame, notes: Mapping[str, str] | None = None) -> None:
         """Store the ratings that are new or later than the stored ones, noting what each has replaced."""
         if self.table.version == 0:
-            self.start(ratings)
+            self.start(ratings, notes)
             return
         later = self.table.with_stored(standing_ratings(ratings)).where(
             "stored IS NULL OR (epoch_seconds, rating) > (stored.epoch_seconds, stored.rating)"
         )
-        self.table.merge(derive(later, replaced_rating="stored.rating"))
+        self.table.merge(derive(later, replaced_rating="stored.rating"), notes=notes)
 
     def read(self) -> DataFrame:
         """The current ratings."""
@@ -77,36 +73,21 @@ class FilmScores:
 
 
 class RatingCounts:
-    """The number of ratings per film and value, with a ledger that keeps a file from being counted twice.
-
-    The commit that stores new counts also names the ledger that goes with them, so the two never disagree.
-    """
+    """The number of ratings per film and value."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.table = KeyedTable(spark, folder, ["movie_id", "rating"])
 
     def start(self, ratings: DataFrame) -> None:
         """Count a log, unless counts are stored already."""
         self.table.create(derive(rating_value_counts(ratings), added="0L"))
 
-    def refresh(self, files: DataFrame, rows: DataFrame) -> DataFrame:
-        """Add the ``rows`` of the first delivery of each of the ``files`` whose name is not in the ledger.
+    def add(self, ratings: DataFrame, notes: Mapping[str, str]) -> DataFrame:
+        """Count more ratings, and return all counts with what was ``added`` to each.
 
-        Returns all counts, with what this refresh ``added`` to each.
+        Adding the same rows again would count them again, so ``notes`` should name the ledger of their files.
         """
-        before, ledger = self.table.version, self._ledger()
-        firsts = files.groupBy("file_name").agg(*named(file_id="min(file_id)"))
-        new_files = write_through(balanced_join(firsts, ledger.select("file_name"), ["file_name"], "left_anti"))
-        new_ledger = f"ledgers/{uuid4().hex}"
-        ledger.unionByName(new_files).write.parquet(f"{self.table.folder}/{new_ledger}")
-
-        new_rows = balanced_join(rows, new_files, ["file_name", "file_id"], "left_semi")
-        added = self.table.with_stored(rating_value_counts(new_rows).withColumnRenamed("rating_count", "added"))
-        totals = derive(added, rating_count="added + nvl(stored.rating_count, 0)")
-        self.table.merge(totals, notes={"ledger": new_ledger})
+        before = self.table.version
+        added = self.table.with_stored(rating_value_counts(ratings).withColumnRenamed("rating_count", "added"))
+        self.table.merge(derive(added, rating_count="added + nvl(stored.rating_count, 0)"), notes=notes)
         return derive(self.table.read(until=before), added="0L").unionByName(self.table.read(since=before))
-
-    def _ledger(self) -> DataFrame:
-        name = self.table.notes.get("ledger")
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*([f"{self.table.folder}/{name}"] if name else []))

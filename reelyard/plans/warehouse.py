@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Any
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from reelyard.plans import deliveries, ratings
+from reelyard.plans import deliveries
 from reelyard.plans.catalogue import clean_metadata
 from reelyard.plans.deliveries import Sources
-from reelyard.plans.infobox import clean_films
+from reelyard.plans.infobox import MoneyRules, clean_films
 from reelyard.plans.movies import build_movies
-from reelyard.sinks.append import LoadReport, Target, append_table, load_audit
+from reelyard.sinks.append import BATCH_ROWS, LoadReport, Progress, Target, append_table, load_audit, log_progress
 from reelyard.sinks.quarantine import Quarantine
+from reelyard.sources.parquet import Arrivals
+from reelyard.sources.tables import RATINGS_SCHEMA
+from reelyard.streaming.loads import RATING_FILES, BulkLoad, bulk_load_csv
 from reelyard.workspace import run_together
 
 
@@ -22,30 +28,46 @@ def load_movies(movies: DataFrame, target: Target, **options: Any) -> LoadReport
 
 
 def run_etl(
-    spark: SparkSession, sources: Sources, target: Target, quarantine: Quarantine, strict: bool = False, **options: Any
+    arrivals: Arrivals,
+    sources: Sources,
+    target: Target,
+    quarantine: Quarantine,
+    *,
+    strict: bool = False,
+    rules: MoneyRules = MoneyRules(),
+    load_id: str | None = None,
+    batch_rows: int = BATCH_ROWS,
+    on_progress: Progress = log_progress,
 ) -> DataFrame:
     """Read, clean, reconcile and load, and return one row of counts and control totals per table.
 
-    Every check runs before the first row is loaded. A catalogue row that cannot be typed stops a ``strict``
-    run and is quarantined otherwise. Options are those of ``append_table``: a run that repeats a ``load_id``
-    finishes that load, and any other run appends everything again.
+    Each source is parsed once, and every check that can stop the run comes before the first row is loaded. A
+    catalogue row that cannot be typed stops a ``strict`` run and is quarantined otherwise. Ratings are loaded
+    in the lots of ``arrivals``. A run that repeats a ``load_id`` finishes that load, and any other run appends
+    everything again.
     """
+    spark, load_id = arrivals.spark, load_id or uuid4().hex
 
     def read_films() -> DataFrame:
-        return clean_films(deliveries.in_source_order(deliveries.infobox_records(spark, sources.infoboxes, quarantine)))
-
-    films, catalogue, rating_rows = run_together(
-        spark,
-        read_films,
-        lambda: clean_metadata(deliveries.metadata_rows(spark, sources.metadata, quarantine), strict, quarantine),
-        lambda: deliveries.rating_rows(spark, sources.ratings, quarantine).select(*ratings.COLUMNS),
-    )
-    movies = build_movies(films, catalogue)
-    movies_report, ratings_report = run_together(
-        spark,
-        lambda: load_movies(movies, target, **options),
-        lambda: append_table(rating_rows, target, "ratings", **options),
-    )
-    movies_audit = load_audit(target.read("movies", movies.schema), movies_report, "kaggle_id", "budget")
-    ratings_audit = load_audit(target.read("ratings", rating_rows.schema), ratings_report, "movie_id", "rating")
+        records = deliveries.infobox_records(spark, sources.infoboxes, quarantine)
+        return clean_films(deliveries.in_source_order(records), rules)
+
+    def read_catalogue() -> DataFrame:
+        return clean_metadata(deliveries.metadata_rows(spark, sources.metadata, quarantine), strict, quarantine)
+
+    def store_movies() -> DataFrame:
+        report = load_movies(movies, target, load_id=load_id, batch_rows=batch_rows, on_progress=on_progress)
+        return load_audit(target, movies.schema, report, "kaggle_id", "budget")
+
+    def store_ratings() -> DataFrame:
+        load = BulkLoad(spark, target, "ratings", f"{target.staging_folder}/lots/{load_id}", batch_rows, on_progress)
+        bulk_load_csv(arrivals, sources.ratings, replace(RATING_FILES, log=None), load, quarantine).awaitTermination()
+        schema, report = StructType.fromDDL(RATINGS_SCHEMA), load.report()
+        if not report.batches:
+            append_table(spark.createDataFrame([], schema), target, "ratings")
+        return load_audit(target, schema, report, "movie_id", "rating")
+
+    sources.require_present(spark)
+    movies = build_movies(*run_together(spark, read_films, read_catalogue))
+    movies_audit, ratings_audit = run_together(spark, store_movies, store_ratings)
     return movies_audit.unionByName(ratings_audit).withColumnRenamed("distinct_keys", "film_ids")

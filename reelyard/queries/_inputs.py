@@ -24,9 +24,9 @@ class Inputs(Tables):
         """Films and catalogue rows matched on the title id."""
         return movies.match_sources(self.films(), self.catalogue())
 
-    def movies_table(self) -> DataFrame:
+    def movies_table(self, rules: infobox.MoneyRules = infobox.MoneyRules()) -> DataFrame:
         """The movies table. Unlike the other stages, this one first checks that the scrape is complete enough."""
-        return movies.build_movies(infobox.clean_films(self.records()), self.catalogue())
+        return movies.build_movies(infobox.clean_films(self.records(), rules), self.catalogue())
 
     def distinct_movies(self) -> DataFrame:
         """One movies row per film number."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.plans import credits, popularity
+from reelyard.plans import credits, popularity, team_history
 from reelyard.queries._inputs import Inputs
 
 
@@ -41,6 +41,12 @@ def credit_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return credits.track_records(Inputs(spark, data_dir).rated_films())
 
 
+def team_record_at_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each team's earlier films had been received by the release day, as a buyer could have known then."""
+    inputs = Inputs(spark, data_dir)
+    return team_history.record_at_release(inputs.distinct_movies(), inputs.ratings())
+
+
 def credit_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each person is in the network of shared credits, as a measure of a team's pull."""
     return credits.network_rank(Inputs(spark, data_dir).films())

@@ -7,7 +7,7 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.filesystem import FileSystem
+from reelyard.filesystem import FileSystem, require_unused
 from reelyard.models import hits, reception, recommend, revenue, tastes
 from reelyard.plans.ratings import rating_counts
 from reelyard.queries._inputs import Inputs
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 def predict_low_budget_hits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each low-budget film's chance of becoming a hit. Saves ``hit_model`` and its quality on the test films."""
     folder = output_dir or fresh_folder(spark, "models")
+    require_unused(spark, f"{folder}/hit_model", f"{folder}/hit_model_quality.json")
     labelled = hits.labelled_films(Inputs(spark, data_dir).rated_films())
     hits.train(labelled).save(f"{folder}/hit_model")
     # Scoring with the model as saved makes the reported quality that of what later scores new films.

@@ -8,13 +8,14 @@ from reelyard.functions import values
 from reelyard.functions.sql import named
 from reelyard.operators.records import explode_attributes
 from reelyard.plans import deliveries, ratings, warehouse
+from reelyard.plans.infobox import MoneyRules
 from reelyard.queries._inputs import Inputs
 from reelyard.sinks.append import Target
 from reelyard.sinks.folder import FolderTarget
 from reelyard.sinks.quarantine import Quarantine
 from reelyard.sources.parquet import Arrivals
 from reelyard.sources.tables import Tables
-from reelyard.streaming.loads import bulk_load
+from reelyard.streaming.loads import BulkLoad, bulk_load
 from reelyard.workspace import checkpoint, fresh_folder
 
 
@@ -31,14 +32,14 @@ def read_metadata_files(spark: SparkSession, data_dir: str, output_dir: str | No
     """The records of the delivered catalogue exports, as text. Overlong records are quarantined."""
     location = Tables(spark, data_dir).delivered("metadata_files")
     rows = deliveries.metadata_rows(spark, location, Quarantine.under(spark, output_dir))
-    return rows.drop("file_name", "exported_at")
+    return rows.drop("file_name", "arrival", "exported_at")
 
 
 def read_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed lines of the delivered rating files. Malformed lines are quarantined with their file."""
     location = Tables(spark, data_dir).delivered("rating_files")
     rows = deliveries.rating_rows(spark, location, Quarantine.under(spark, output_dir))
-    return rows.drop("file_name", "exported_at")
+    return rows.drop("file_name", "arrival", "exported_at")
 
 
 def append_movies(spark: SparkSession, data_dir: str, target: Target | None = None, runs: int = 2) -> DataFrame:
@@ -57,7 +58,7 @@ def bulk_load_ratings(
     folder = output_dir or fresh_folder(spark, "warehouse")
     target = target or FolderTarget(spark, folder)
     source = Tables(spark, data_dir).ratings(Arrivals(spark))
-    bulk_load(source, target, "ratings", f"{folder}/_checkpoints/bulk_load")
+    bulk_load(source, BulkLoad(spark, target, "ratings", f"{folder}/_checkpoints/bulk_load"))
     return ratings.control_totals(target.read("ratings", source.schema))
 
 
@@ -67,9 +68,11 @@ def files_to_warehouse(
     output_dir: str | None = None,
     target: Target | None = None,
     strict: bool = False,
+    rules: MoneyRules = MoneyRules(),
 ) -> DataFrame:
     """Run the whole job on the delivered files, and report what the ``movies`` and ``ratings`` tables hold."""
     folder = output_dir or fresh_folder(spark, "warehouse")
     target = target or FolderTarget(spark, folder)
     archives = map(Tables(spark, data_dir).delivered, ("infobox_files", "metadata_files", "rating_files"))
-    return warehouse.run_etl(spark, deliveries.Sources(*archives), target, Quarantine.under(spark, folder), strict)
+    sources, quarantine = deliveries.Sources(*archives), Quarantine.under(spark, folder)
+    return warehouse.run_etl(Arrivals(spark), sources, target, quarantine, strict=strict, rules=rules)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.plans import comparison, infobox, linkage, movies, ratings
+from reelyard.filesystem import require_unused
+from reelyard.plans import comparison, infobox, link_tables, linkage, movies, ratings
+from reelyard.plans.infobox import MoneyRules
 from reelyard.queries._inputs import Inputs
+from reelyard.workspace import fresh_folder
 
 
 def match_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,15 +16,48 @@ def match_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.side_by_side(Inputs(spark, data_dir).pairs())
 
 
-def build_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_movies(spark: SparkSession, data_dir: str, rules: MoneyRules = MoneyRules()) -> DataFrame:
     """The 31-column movies table: good matches only, with unknown catalogue numbers filled from the infoboxes."""
-    return Inputs(spark, data_dir).movies_table()
+    return Inputs(spark, data_dir).movies_table(rules)
 
 
-def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies table with each film's number of ratings per star value, 0 where it has none."""
+def movies_with_ratings(
+    spark: SparkSession, data_dir: str, rules: MoneyRules = MoneyRules(), fill: bool = True
+) -> DataFrame:
+    """The movies table with each film's number of ratings per star value; where it has none, 0 or else null."""
     inputs = Inputs(spark, data_dir)
-    return movies.movies_with_ratings(inputs.movies_table(), ratings.rating_counts(inputs.ratings()))
+    return movies.movies_with_ratings(inputs.movies_table(rules), ratings.rating_counts(inputs.ratings()), fill)
+
+
+def movies_to_link_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each film's genres, companies, countries, languages and collection, stored as a lookup and a link table."""
+    folder = output_dir or fresh_folder(spark, "links")
+    require_unused(spark, f"{folder}/{link_tables.LOOKUP_TABLE}", f"{folder}/{link_tables.LINK_TABLE}")
+    return link_tables.store_link_tables(Inputs(spark, data_dir).distinct_movies(), folder)
+
+
+def money_rule_impact(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: MoneyRules = MoneyRules(box_office_ranges=True, budget_citations=True),
+) -> DataFrame:
+    """The amounts that the optional money rules gain, lose or change. Stores ``movies`` as built under them."""
+    inputs, path = Inputs(spark, data_dir), f"{output_dir or fresh_folder(spark, 'money')}/movies"
+    require_unused(spark, path)
+    cells = infobox.dense_cells(inputs.records())
+    movies.build_movies(infobox.parse_cells(cells, rules), inputs.catalogue()).write.parquet(path)
+    return comparison.money_changes(cells, inputs.catalogue(), rules)
+
+
+def compare_production_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two sources' production companies side by side, and how far they agree, to choose the one to keep."""
+    return comparison.production_companies(Inputs(spark, data_dir).pairs())
+
+
+def spot_check_matches(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Three matches drawn at random, repeatably, to check titles, running times and takings by eye."""
+    return comparison.spot_checks(Inputs(spark, data_dir).pairs(), seed)
 
 
 def title_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

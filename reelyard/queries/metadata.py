@@ -26,6 +26,11 @@ def corrupt_adult_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.corrupt_flags(Tables(spark, data_dir).metadata())
 
 
+def repair_torn_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with its torn rows rejoined, so that their films get back their title, date and revenue."""
+    return catalogue.repair_torn_rows(Tables(spark, data_dir).metadata())
+
+
 def validate_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every cell that would stop a strict load, so that all can be repaired at once. Their rows are quarantined."""
     rejected = checkpoint(catalogue.rejected_rows(Tables(spark, data_dir).metadata()))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelyard.filesystem import require_unused
 from reelyard.operators.distribution import describe_numeric, histogram
 from reelyard.operators.normalize import epoch_to_timestamp
 from reelyard.operators.ordering import sample_rows
@@ -36,8 +39,9 @@ def rating_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> Data
 
 def audit_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the log's usable rows apart from its faulty ones, and count each kind of fault."""
-    folder = output_dir or fresh_folder(spark, "audit")
-    return ratings.audit(Tables(spark, data_dir).ratings(), f"{folder}/audited_ratings")
+    path = f"{output_dir or fresh_folder(spark, 'audit')}/audited_ratings"
+    require_unused(spark, path)
+    return ratings.audit(Tables(spark, data_dir).ratings(), path)
 
 
 def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +54,9 @@ def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rating_counts(Tables(spark, data_dir).ratings())
 
 
-def observed_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film's rating distribution, with one column per value that occurs, so that off-scale ones show."""
-    return ratings.rating_counts(Tables(spark, data_dir).ratings(), scale=None)
+def observed_rating_counts(spark: SparkSession, data_dir: str, values: Sequence[float] | None = None) -> DataFrame:
+    """Each film's rating distribution, with a column per value that occurs, off-scale ones too, or per given one."""
+    return ratings.rating_counts(Tables(spark, data_dir).ratings(), scale=values)
 
 
 def approx_film_audience(spark: SparkSession, data_dir: str) -> DataFrame:

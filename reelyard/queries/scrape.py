@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelyard.filesystem import require_unused
 from reelyard.functions import values
 from reelyard.functions.sql import named
 from reelyard.operators.dedup import first_with_copies
@@ -24,9 +27,9 @@ def records_but_last(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
     return all_but_last(Tables(spark, data_dir).raw_records(), n, "row_id")
 
 
-def widen_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scrape as a table with a text column for every attribute that occurs. Lists show as JSON."""
-    return records_to_table(Tables(spark, data_dir).records(), cell=values.for_display)
+def widen_raw_records(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The scrape as a table with a text column for every attribute, or for these ``names``. Lists show as JSON."""
+    return records_to_table(Tables(spark, data_dir).records(), names, values.for_display)
 
 
 def attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +48,13 @@ def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes.drift(tables.records(), deliveries.infobox_records(spark, tables.delivered("infobox_files")))
 
 
+def suggest_synonym_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributes that probably mean the same as a commoner one, so that the renaming rules can follow the scrapes."""
+    tables = Tables(spark, data_dir)
+    later = deliveries.infobox_records(spark, tables.delivered("infobox_files"))
+    return attributes.synonym_suggestions(tables.records().select("attrs").union(later.select("attrs")))
+
+
 def select_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that describe films: those with a director and a title link, and without episodes."""
     films = infobox.film_records(Tables(spark, data_dir).records())
@@ -87,8 +97,9 @@ def dedup_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_sparse_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The nulls of every unified attribute and whether it is kept. Stores the kept ones as ``dense_films``."""
-    folder = output_dir or fresh_folder(spark, "pruned")
-    return attributes.sparsity(Tables(spark, data_dir).records(), f"{folder}/dense_films")
+    path = f"{output_dir or fresh_folder(spark, 'pruned')}/dense_films"
+    require_unused(spark, path)
+    return attributes.sparsity(Tables(spark, data_dir).records(), path)
 
 
 def dense_film_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +107,8 @@ def dense_film_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return infobox.film_table(Tables(spark, data_dir).records(), cell=values.for_display)
 
 
-def clean_infobox_films(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_infobox_films(
+    spark: SparkSession, data_dir: str, rules: infobox.MoneyRules = infobox.MoneyRules(), alt_titles: bool = False
+) -> DataFrame:
     """One typed row per film, with unified attribute names and parsed money, dates and durations."""
-    return infobox.clean_films(Tables(spark, data_dir).records())
+    return infobox.clean_films(Tables(spark, data_dir).records(), rules, alt_titles)

@@ -11,7 +11,7 @@ from reelyard.queries._inputs import Inputs
 from reelyard.sinks.folder import FolderTarget
 from reelyard.sources.parquet import Arrivals
 from reelyard.sources.tables import Tables
-from reelyard.streaming.loads import RATING_FILES, bulk_load_csv, load_log
+from reelyard.streaming.loads import RATING_FILES, follow_rating_files, load_log
 from reelyard.streaming.summaries import LiveFilms, LiveMonthlyCounts, LiveRatingCounts, LiveScores
 from reelyard.workspace import fresh_folder
 
@@ -20,7 +20,7 @@ def stream_load_rating_files(spark: SparkSession, data_dir: str, output_dir: str
     """Load arriving rating files into the ``ratings`` table, each exactly once, and return the load log."""
     folder = output_dir or fresh_folder(spark, "stream")
     target, location = FolderTarget(spark, folder), Tables(spark, data_dir).delivered("rating_files")
-    bulk_load_csv(Arrivals(spark), location, RATING_FILES, target, folder).awaitTermination()
+    follow_rating_files(Arrivals(spark), location, target, folder).awaitTermination()
     return load_log(target, RATING_FILES).drop("file_name")
 
 

@@ -1,11 +1,13 @@
 """Bringing stored tables up to date from later deliveries.
 
 Each job stores its starting table from the source tables unless ``output_dir`` already holds it, and then
-merges the delivered files. Running it again, or after a stop, is safe.
+merges the delivered files that the table has not taken in. Running it again, or after a stop, is safe.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.functions.sql import named
@@ -14,8 +16,10 @@ from reelyard.plans.catalogue import clean_metadata
 from reelyard.plans.film_store import FilmStore
 from reelyard.plans.rating_store import RatingCounts, StandingRatings
 from reelyard.queries._inputs import Inputs
+from reelyard.sinks.keyed_table import KeyedTable
+from reelyard.sinks.ledger import new_files
 from reelyard.sinks.quarantine import Quarantine
-from reelyard.sources.deliveries import list_files
+from reelyard.sources.deliveries import FILE_VERSION
 from reelyard.workspace import fresh_folder, run_together
 
 
@@ -23,8 +27,8 @@ def merge_new_films(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The stored film list after adding the unseen films of later scrapes, with where each record came from."""
     update = _Update(spark, data_dir, output_dir)
     store = FilmStore(spark, update.folder)
-    scraped, _ = run_together(spark, update.scraped, lambda: store.start_films(update.inputs.records()))
-    store.add_films(scraped)
+    store.start_films(update.inputs.records())
+    store.add_films(*update.scraped(store.films))
     return store.films.read().select(
         "imdb_id", "row_id", "file_id", "record_no", *named(url=infobox.URL, title=infobox.TITLE)
     )
@@ -34,8 +38,8 @@ def upsert_metadata(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The stored catalogue after merging later exports by film number, with what happened to each film."""
     update = _Update(spark, data_dir, output_dir)
     store = FilmStore(spark, update.folder)
-    exported, _ = run_together(spark, update.exported, lambda: store.start_catalogue(update.inputs.catalogue()))
-    store.upsert_catalogue(exported)
+    store.start_catalogue(update.inputs.catalogue())
+    store.upsert_catalogue(*update.exported(store.catalogue))
     return store.catalogue.read().select(
         "id", "imdb_id", "title", "budget", "revenue", "popularity", "vote_count", "release_date", "file_id", "outcome"
     )
@@ -46,9 +50,12 @@ def refresh_movies(spark: SparkSession, data_dir: str, output_dir: str | None =
     update = _Update(spark, data_dir, output_dir)
     store = FilmStore(spark, update.folder)
     scraped, exported, _ = run_together(
-        spark, update.scraped, update.exported, lambda: store.start(update.inputs.records(), update.inputs.catalogue())
+        spark,
+        lambda: update.scraped(store.films),
+        lambda: update.exported(store.catalogue),
+        lambda: store.start(update.inputs.records(), update.inputs.catalogue()),
     )
-    run_together(spark, lambda: store.add_films(scraped), lambda: store.upsert_catalogue(exported))
+    run_together(spark, lambda: store.add_films(*scraped), lambda: store.upsert_catalogue(*exported))
     return store.refresh_movies()
 
 
@@ -56,8 +63,8 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str |
     """Each viewer's current rating of each film, as stored after merging the delivered rating files."""
     update = _Update(spark, data_dir, output_dir)
     standing = StandingRatings(spark, f"{update.folder}/standing_ratings")
-    rated, _ = run_together(spark, update.rated, lambda: standing.start(update.inputs.ratings()))
-    standing.merge(rated)
+    standing.start(update.inputs.ratings())
+    standing.merge(*update.rated(standing.table))
     return standing.read()
 
 
@@ -65,12 +72,16 @@ def refresh_rating_counts(spark: SparkSession, data_dir: str, output_dir: str |
     """The stored rating counts after adding the delivered files, each name once, with what those added."""
     update = _Update(spark, data_dir, output_dir)
     counts = RatingCounts(spark, f"{update.folder}/rating_counts")
-    rated, _ = run_together(spark, update.rated, lambda: counts.start(update.inputs.ratings()))
-    return counts.refresh(list_files(spark, update.inputs.delivered("rating_files")), rated)
+    counts.start(update.inputs.ratings())
+    return counts.add(*update.rated(counts.table, identity=["file_name"]))
 
 
 class _Update:
-    """The inputs and the output folder of one run. Reading a delivery quarantines its rejects."""
+    """The inputs and the output folder of one run.
+
+    Each source is read as the rows of the files that a table lacks, and the notes that enter those files in its
+    ledger. Their rejects are quarantined on the way.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
         self.inputs = Inputs(spark, data_dir)
@@ -78,12 +89,15 @@ class _Update:
         self._spark = spark
         self._quarantine = Quarantine.under(spark, self.folder)
 
-    def scraped(self) -> DataFrame:
-        return deliveries.infobox_records(self._spark, self.inputs.delivered("infobox_files"), self._quarantine)
+    def scraped(self, table: KeyedTable) -> tuple[DataFrame, dict[str, str]]:
+        files, notes = new_files(table, self.inputs.delivered("infobox_files"))
+        return deliveries.infobox_records(self._spark, files, self._quarantine), notes
 
-    def exported(self) -> DataFrame:
-        raw = deliveries.metadata_rows(self._spark, self.inputs.delivered("metadata_files"), self._quarantine)
-        return clean_metadata(raw, quarantine=self._quarantine)
+    def exported(self, table: KeyedTable) -> tuple[DataFrame, dict[str, str]]:
+        files, notes = new_files(table, self.inputs.delivered("metadata_files"))
+        raw = deliveries.metadata_rows(self._spark, files, self._quarantine)
+        return clean_metadata(raw, quarantine=self._quarantine), notes
 
-    def rated(self) -> DataFrame:
-        return deliveries.rating_rows(self._spark, self.inputs.delivered("rating_files"), self._quarantine)
+    def rated(self, table: KeyedTable, identity: Sequence[str] = FILE_VERSION) -> tuple[DataFrame, dict[str, str]]:
+        files, notes = new_files(table, self.inputs.delivered("rating_files"), identity)
+        return deliveries.rating_rows(self._spark, files, self._quarantine), notes

@@ -1 +1 @@
-"""Writers. Every one of them can be stopped at any moment and started again without losing or doubling rows."""
+"""Writers for tables and rejects. A stopped append resumes under its load id, and a stopped merge leaves no trace."""

@@ -3,7 +3,7 @@
 A load first freezes its rows into staged Parquet files of at most ``batch_rows`` rows, in one parallel pass
 without a shuffle, and lists them in a manifest. The target then takes each batch whole or not at all, and
 knows which ones it has. A load that is started again under the same id finds the manifest and goes on from
-the first batch that the target lacks.
+the first batch that the target lacks. If that batch is no longer staged either, the load fails.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from reelyard.errors import LoadError
 from reelyard.filesystem import FileSystem
 from reelyard.functions.sql import literal, named, quote
 
@@ -66,6 +67,16 @@ class Target(Protocol):
     def read(self, table: str, schema: StructType) -> DataFrame:
         """What the table holds."""
 
+    def totals(self, table: str, schema: StructType, key: str, amount: str) -> DataFrame:
+        """One row: the table's rows, its different non-null values of ``key`` and the sum of ``amount``."""
+
+
+def require_staged(files: FileSystem, batch: Batch) -> str:
+    """The path of a batch that a target lacks. Fails if the file is gone, since its rows would be lost."""
+    if not files.exists(batch.path):
+        raise LoadError(f"{batch.rows} rows are neither stored nor staged: {batch.path} is gone")
+    return batch.path
+
 
 def log_progress(report: LoadReport) -> None:
     """Log the running count of a load."""
@@ -92,7 +103,7 @@ def append_table(
         raise ValueError("batch_rows must be at least 1")
     files = FileSystem(rows.sparkSession, target.staging_folder)
     folder = f"{target.staging_folder}/{table}/{load_id or uuid4().hex}"
-    manifest = f"{folder}/manifest.json"
+    manifest, receipt = f"{folder}/manifest.json", f"{folder}/published.json"
     attempt = None
     if not files.exists(manifest):
         attempt = uuid4().hex
@@ -100,28 +111,30 @@ def append_table(
     staged = files.read_json(manifest)
     batches = [Batch(f"{folder}/{staged['attempt']}/{name}", *counts) for name, *counts in staged["files"]]
 
-    report = after or LoadReport(table)
-    for batch in target.publish(table, rows.schema, batches):
+    # The receipt spares a finished load from looking for its batches, which may have been compacted since.
+    report, finished = after or LoadReport(table), files.exists(receipt)
+    for batch in batches if finished else target.publish(table, rows.schema, batches):
         report = report.plus(batch)
         on_progress(report)
+    if not finished:
+        files.create_json(receipt, report._asdict())
     if attempt is not None:
         files.remove(f"{folder}/{attempt}")
     return report
 
 
-def load_audit(stored: DataFrame, report: LoadReport, key: str, amount: str) -> DataFrame:
-    """One row that sets a load's own count beside control totals read back from the table.
+def load_audit(target: Target, schema: StructType, report: LoadReport, key: str, amount: str) -> DataFrame:
+    """One row that sets a load's own count beside control totals of the stored table.
 
     The totals are the table's rows, its different non-null values of ``key`` and the sum of ``amount``.
     """
-    per_key = stored.groupBy(quote(key)).agg(*named(_rows="count(*)", _amount=f"sum({quote(amount)})"))
-    return per_key.agg(
+    return target.totals(report.table, schema, key, amount).toDF("stored", "different", "summed").select(
         *named(
             table_name=literal(report.table),
-            stored_rows="coalesce(sum(_rows), 0)",
+            stored_rows="nvl(bigint(stored), 0)",
             reported_rows=f"bigint({report.reported_rows})",
-            distinct_keys=f"count({quote(key)})",
-            total="coalesce(double(sum(_amount)), 0)",
+            distinct_keys="bigint(different)",
+            total="nvl(double(summed), 0)",
         )
     )
 

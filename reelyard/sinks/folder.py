@@ -3,33 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelyard.filesystem import FileSystem
-from reelyard.sinks.append import Batch
+from reelyard.functions.sql import named, quote
+from reelyard.sinks.append import Batch, require_staged
 
 
 class FolderTarget:
-    """A folder with one subfolder per table. A staged batch is moved into place, so rows are written once."""
+    """A folder with one subfolder per table. A staged batch is moved into place, so rows are written once.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``movers`` batches are moved at a time, since on an object store every move is a copy.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, movers: int = 32):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.staging_folder = f"{self.folder}/_loads"
+        self.movers = movers
         self._files = FileSystem(spark, self.folder)
 
     def publish(self, table: str, schema: StructType, batches: Sequence[Batch]) -> Iterator[Batch]:
         """Create the table if it is missing, add the batches it lacks, and yield each once it is stored."""
         self._files.make_folder(f"{self.folder}/{table}")
-        for batch in batches:
-            # A batch that has left the staging folder was published, even if the table was compacted since.
-            destination = f"{self.folder}/{table}/{batch.name}"
-            if self._files.exists(batch.path) and not self._files.exists(destination):
-                self._files.move(batch.path, destination)
-            yield batch
+        with ThreadPoolExecutor(self.movers) as pool:
+            for group in batched(batches, self.movers):
+                yield from list(pool.map(partial(self._store, table), group))
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """What the table holds."""
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
+
+    def totals(self, table: str, schema: StructType, key: str, amount: str) -> DataFrame:
+        """One row: the table's rows, its different non-null values of ``key`` and the sum of ``amount``."""
+        sums = named(_rows="count(*)", _amount=f"sum({quote(amount)})")
+        per_key = self.read(table, schema).groupBy(quote(key)).agg(*sums)
+        return per_key.selectExpr("sum(_rows)", f"count({quote(key)})", "sum(_amount)")
+
+    def _store(self, table: str, batch: Batch) -> Batch:
+        destination = f"{self.folder}/{table}/{batch.name}"
+        if not self._files.exists(destination):
+            self._files.move(require_staged(self._files, batch), destination)
+        return batch

@@ -9,11 +9,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, IntegralType, MapType, StructField, StructType, VariantType
 
 from reelyard.errors import LoadError
+from reelyard.filesystem import FileSystem
 from reelyard.functions.sql import quote
-from reelyard.sinks.append import Batch
+from reelyard.sinks.append import Batch, require_staged
 
 LEDGER = "loaded_batches"
 LEDGER_SCHEMA = "table_name string, batch string"
@@ -30,7 +31,7 @@ class JdbcTarget:
     into the real table and enter them in the ledger ``loaded_batches``.
 
     ``staging_folder`` must be shared by the executors and be the same when a load is resumed.
-    ``properties`` are JDBC connection properties such as ``user``; ``connections`` limits parallel writers.
+    ``properties`` are JDBC connection properties such as ``user``; ``connections`` limits parallel tasks.
     """
 
     def __init__(
@@ -64,17 +65,36 @@ class JdbcTarget:
             yield from group
 
     def read(self, table: str, schema: StructType) -> DataFrame:
-        """What the table holds, with nested values restored."""
+        """What the table holds, with nested values restored. Its first integer column deals it out to the tasks."""
         columns = (
             F.from_json(quote(field.name), field.dataType).alias(field.name) if _is_nested(field) else quote(field.name)
             for field in schema
         )
-        return self._table(table).select(*columns)
+        return self._table(table, self._shares(schema)).select(*columns)
+
+    def totals(self, table: str, schema: StructType, key: str, amount: str) -> DataFrame:
+        """One row: the table's rows, its different non-null values of ``key`` and the sum of ``amount``.
+
+        The database works them out, so no row has to leave it.
+        """
+        sums = f"COUNT(*) AS n, COUNT(DISTINCT {self._column(key)}) AS k, SUM({self._column(amount)}) AS s"
+        return self._table(f"(SELECT {sums} FROM {table}) totals")
+
+    def _shares(self, schema: StructType) -> list[str]:
+        """One condition per connection, such that every row meets exactly one."""
+        integers = [self._column(field.name) for field in schema if isinstance(field.dataType, IntegralType)]
+        if not integers:
+            raise LoadError("a database table needs an integer column to be read in parallel")
+        share = f"COALESCE(ABS(MOD({integers[0]}, {self.connections})), 0)"
+        return [f"{share} = {number}" for number in range(self.connections)]
+
+    def _column(self, name: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
 
     def _store(self, table: str, schema: StructType, batches: Sequence[Batch]) -> None:
-        rows = self.spark.read.schema(schema).parquet(*(batch.path for batch in batches))
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        columns = ", ".join(dialect.quoteIdentifier(name) for name in schema.names)
+        files = FileSystem(self.spark, self.staging_folder)
+        rows = self.spark.read.schema(schema).parquet(*(require_staged(files, batch) for batch in batches))
+        columns = ", ".join(map(self._column, schema.names))
         for _ in range(WRITE_ATTEMPTS):
             scratch = f"load_{uuid4().hex[:24]}"
             self._write(rows.limit(0), scratch)
@@ -98,8 +118,9 @@ class JdbcTarget:
         writer = rows.select(*columns).write.options(numPartitions=self.connections, batchsize=INSERT_ROWS, **options)
         writer.jdbc(self.url, table, mode="append", properties=self.properties)
 
-    def _table(self, table: str) -> DataFrame:
-        return self.spark.read.option("fetchsize", INSERT_ROWS).jdbc(self.url, table, properties=self.properties)
+    def _table(self, table: str, shares: list[str] | None = None) -> DataFrame:
+        reader = self.spark.read.option("fetchsize", INSERT_ROWS)
+        return reader.jdbc(self.url, table, predicates=shares, properties=self.properties)
 
     def _count(self, table: str) -> int:
         return self._table(f"(SELECT COUNT(*) AS row_count FROM {table}) counted").first()[0]

@@ -1,14 +1,17 @@
 """A Parquet table with one row per key that takes inserts, updates and deletes atomically.
 
 Parquet files cannot be changed, and rewriting a large table for every small delivery would cost far more
-than the delivery. So a merge writes only its changed rows to a new folder, and then one small commit file
-that lists the folders making up the table. Until that file exists, readers see the table as it was. After
-a number of merges the folders are compacted into one. A table has one writer at a time.
+than the delivery. So a merge writes only its changed rows, and then one small commit file that lists the
+parts making up the table. Until that file exists, readers see the table as it was. Rows are partitioned into
+buckets by a hash of their key, and a delivery reads and compacts only the buckets that it touches. A table
+has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -18,22 +21,37 @@ from pyspark.sql.types import StructType
 
 from reelyard.errors import LoadError
 from reelyard.filesystem import FileSystem
-from reelyard.functions.sql import quoted
+from reelyard.functions.sql import call, quote, quoted
+from reelyard.operators.columns import derive
 from reelyard.operators.dedup import dedup_keep_first
 from reelyard.operators.joins import balanced_join
+from reelyard.workspace import fresh_folder
 
 MERGES_PER_COMPACTION = 16
 
 
+class _Part(NamedTuple):
+    """What one write put into one bucket. None of its rows is newer than ``version``."""
+
+    bucket: int
+    version: int
+    folder: str
+    rows: int
+
+
 class _Commit(NamedTuple):
     version: int
     schema: dict[str, Any]
-    folders: list[str]
+    buckets: int
+    parts: list[_Part]
     notes: dict[str, Any]
 
 
 class KeyedTable:
-    """A stored table with unique ``keys``, among which null is a value like any other."""
+    """A stored table with unique ``keys``, among which null is a value like any other.
+
+    It keeps the number of buckets that it was created with, which is the session's number of shuffle partitions.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = MERGES_PER_COMPACTION
@@ -43,9 +61,9 @@ class KeyedTable:
         self.keys = list(keys)
         self._compact_after = compact_after
         self._files = FileSystem(spark, self.folder)
+        self._known = _Commit(0, {}, int(spark.conf.get("spark.sql.shuffle.partitions")), [], {})
         self._written: set[str] = set()
         self._incoming: list[str] = []
-        self._superseded: list[str] = []
 
     @property
     def version(self) -> int:
@@ -69,79 +87,128 @@ class KeyedTable:
         """
         before = self._latest()
         schema = before.schema or changes.schema.jsonValue()
-        fields = StructType.fromJson(schema).names
-        if before.version == 0:
-            changes = changes.where(f"({delete_where}) IS NOT TRUE")
-        stamped = changes.selectExpr(
-            *quoted(fields), f"{before.version + 1}L AS _version", f"({delete_where}) IS TRUE AS _deleted"
-        )
-        folders = [*before.folders, self._write(stamped)]
-        commit = self._commit(_Commit(before.version + 1, schema, folders, {**before.notes, **(notes or {})}))
-        self._remove_own(self._incoming)
-        self._incoming = []
-        if len(folders) > self._compact_after:
-            self._compact(commit)
+        commit = before._replace(version=before.version + 1, schema=schema, notes={**before.notes, **(notes or {})})
+        fields = quoted(StructType.fromJson(schema).names)
+        stamped = changes.selectExpr(*fields, f"{commit.version}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
+        self._commit(commit, stamped, replaced=[])
+        while self._incoming:
+            path = self._incoming.pop()
+            FileSystem(self.spark, path).remove(path)
+        self._compact(self._latest())
 
     def read(self, since: int = 0, until: int | None = None) -> DataFrame:
         """The current rows; optionally only those last written after version ``since`` or up to ``until``."""
         commit = self._latest()
+        buckets = _by_bucket(part for part in commit.parts if part.version > since)
+        rows = self._scan(commit, [parts[0] for parts in buckets])
+        if later := [part for parts in buckets for part in parts[1:]]:
+            changes = self._scan(commit, later)
+            untouched = balanced_join(rows, changes.select(*quoted(self.keys)), self.keys, "left_anti")
+            rows = untouched.unionByName(self._newest(changes) if max(map(len, buckets)) > 2 else changes)
         written = f"_version > {since} AND _version <= {commit.version if until is None else until}"
-        return self._rows(commit).where(written).drop("_version", "_deleted")
+        return _live(rows.where(written))
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows that have these keys, read from their buckets alone. ``keys`` is evaluated twice."""
+        commit, keys = self._latest(), keys.select(*quoted(self.keys))
+        touched = {bucket for (bucket,) in keys.selectExpr(self._bucket(commit)).distinct().collect()}
+        versions = self._scan(commit, [part for part in commit.parts if part.bucket in touched])
+        return _live(self._newest(balanced_join(versions, keys, self.keys, "left_semi")))
 
     def with_stored(self, incoming: DataFrame) -> DataFrame:
         """Add to each incoming row the struct ``stored``: the table's row for its key, or null if it has none.
 
         The incoming rows are written out first. Spark then knows their size, and if they are few it picks
-        their keys out of the table in a scan instead of shuffling the table. The result lasts until the next merge.
+        their keys out of their buckets in a scan instead of a shuffle. The result lasts until the next merge.
         """
-        self._incoming.append(self._write(incoming))
-        incoming = self.spark.read.schema(incoming.schema).parquet(f"{self.folder}/{self._incoming[-1]}")
-        commit = self._latest()
-        keys = incoming.select(*quoted(self.keys))
-        touched = self._newest(balanced_join(self._scan(commit, commit.folders), keys, self.keys, "left_semi"))
-        stored = touched.selectExpr(*quoted(self.keys), "struct(* EXCEPT (_version, _deleted)) AS stored")
+        self._incoming.append(fresh_folder(self.spark, "incoming"))
+        incoming.write.parquet(self._incoming[-1])
+        incoming = self.spark.read.schema(incoming.schema).parquet(self._incoming[-1])
+        stored = self.look_up(incoming).selectExpr(*quoted(self.keys), "struct(*) AS stored")
         return balanced_join(incoming, stored, self.keys, "left")
 
-    def _rows(self, commit: _Commit) -> DataFrame:
-        base, merges = self._scan(commit, commit.folders[:1]), commit.folders[1:]
-        if not merges:
-            return base
-        changes = self._scan(commit, merges)
-        untouched = balanced_join(base, changes.select(*quoted(self.keys)), self.keys, "left_anti")
-        return untouched.unionByName(self._newest(changes) if len(merges) > 1 else changes.where("NOT _deleted"))
+    def unused_folders(self) -> list[str]:
+        """The data folders that the table no longer reads, which may be deleted while no job is using it.
+
+        A job removes only what it wrote itself, so those of earlier and of stopped runs are left to the caller.
+        """
+        used = {part.folder for part in self._latest().parts}
+        return [self._path(name) for name in self._files.names_in(self._path("")) if name not in used]
+
+    def _bucket(self, commit: _Commit) -> str:
+        types = {field.name: field.dataType.simpleString() for field in self._schema(commit)}
+        keys = (f"CAST({quote(key)} AS {types[key]})" for key in self.keys)
+        return f"pmod({call('hash', keys)}, {commit.buckets})"
 
-    def _scan(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
+    def _schema(self, commit: _Commit) -> StructType:
         if commit.version == 0:
             raise LoadError(f"no table has been stored at {self.folder}")
-        schema = StructType.fromJson(commit.schema).add("_version", "long").add("_deleted", "boolean")
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in folders))
+        return StructType.fromJson(commit.schema).add("_version", "long").add("_deleted", "boolean")
+
+    def _scan(self, commit: _Commit, parts: Sequence[_Part]) -> DataFrame:
+        paths = (f"{self._path(part.folder)}/_bucket={part.bucket}" for part in parts)
+        return self.spark.read.schema(self._schema(commit)).parquet(*paths)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return dedup_keep_first(versions, self.keys, [F.desc("_version")]).where("NOT _deleted")
+        return dedup_keep_first(versions, self.keys, [F.desc("_version")])
 
     def _compact(self, commit: _Commit) -> None:
-        self._commit(commit._replace(version=commit.version + 1, folders=[self._write(self._rows(commit))]))
-        # Readers may still be at work on the folders just replaced, so only the generation before them goes.
-        self._remove_own(self._superseded)
-        self._superseded = commit.folders
-
-    def _remove_own(self, names: Sequence[str]) -> None:
-        for name in self._written.intersection(names):
-            self._files.remove(f"{self.folder}/{name}")
+        """Fold the parts of each crowded bucket into one. Its first part stays while it dwarfs the others."""
+        folded, rebuilt = [], []
+        for first, *later in _by_bucket(commit.parts):
+            if len(later) >= self._compact_after:
+                folded += later
+                if 2 * sum(part.rows for part in later) >= first.rows:
+                    folded.append(first)
+                    rebuilt.append(first.bucket)
+        if not folded:
+            return
+        # Readers may still be at work on the parts about to be replaced, so only the generation before them goes.
+        for name in self._written - {part.folder for part in commit.parts}:
+            self._files.remove(self._path(name))
             self._written.remove(name)
-
-    def _write(self, rows: DataFrame) -> str:
-        name = f"data/{uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{name}")
+        # A deletion has to be remembered for as long as an older part may hold its key.
+        forgettable = F.col("_deleted") & F.expr(self._bucket(commit)).isin(rebuilt)
+        rows = self._newest(self._scan(commit, folded)).where(~forgettable)
+        self._commit(commit._replace(version=commit.version + 1), rows, folded)
+
+    def _commit(self, commit: _Commit, rows: DataFrame, replaced: Sequence[_Part]) -> None:
+        name = uuid4().hex
+        bucketed = derive(rows, _bucket=self._bucket(commit))
+        arranged = bucketed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *quoted(self.keys))
+        arranged.write.partitionBy("_bucket").parquet(self._path(name))
         self._written.add(name)
-        return name
+        sizes = self.spark.read.schema(bucketed.schema).parquet(self._path(name)).groupBy("_bucket").count().collect()
+        parts = {*commit.parts, *(_Part(bucket, commit.version, name, size) for bucket, size in sizes)} - {*replaced}
+        self._files.create_json(self._commit_path(commit.version), commit._replace(parts=sorted(parts))._asdict())
 
-    def _commit(self, commit: _Commit) -> _Commit:
-        self._files.create_json(f"{self.folder}/commits/{commit.version:012d}.json", commit._asdict())
+    def _latest(self) -> _Commit:
+        """Commits are numbered without gaps, so the last is found by doubling and halving instead of listing all."""
+        commit = self._known
+
+        def is_missing(ahead: int) -> bool:
+            return not self._files.exists(self._commit_path(commit.version + ahead))
+
+        reach = 1
+        while not is_missing(reach):
+            reach *= 2
+        if reach > 1:
+            version = commit.version + bisect_left(range(1, reach), True, key=is_missing)
+            content = self._files.read_json(self._commit_path(version))
+            commit = self._known = _Commit(**content)._replace(parts=[_Part(*part) for part in content["parts"]])
         return commit
 
-    def _latest(self) -> _Commit:
-        path = self._files.last_match(f"{self.folder}/commits/[0-9]*.json")
-        if path is None:
-            return _Commit(version=0, schema={}, folders=[], notes={})
-        return _Commit(**self._files.read_json(path))
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/data/{name}"
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.folder}/commits/{version:012d}.json"
+
+
+def _by_bucket(parts: Iterable[_Part]) -> list[list[_Part]]:
+    """Each bucket's parts, oldest first."""
+    return [list(found) for _, found in groupby(sorted(parts), lambda part: part.bucket)]
+
+
+def _live(versions: DataFrame) -> DataFrame:
+    return versions.where("NOT _deleted").drop("_version", "_deleted")

@@ -6,12 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelyard.filesystem import FileSystem
+from reelyard.operators.columns import derive
 from reelyard.workspace import fresh_folder
 
+_DIGEST = "sha2(to_json(struct(*)), 256)"
+
 
 @dataclass(frozen=True)
 class Quarantine:
-    """A folder with one Parquet table per kind of reject. Every run adds what it rejected."""
+    """A folder with one Parquet table per kind of reject."""
 
     folder: str
 
@@ -21,5 +25,12 @@ class Quarantine:
         return cls(f"{output_dir}/quarantine" if output_dir else fresh_folder(spark, "quarantine"))
 
     def put(self, name: str, rejected: DataFrame) -> None:
-        """Append rejected rows to the table of this name."""
-        rejected.write.mode("append").parquet(f"{self.folder}/{name}")
+        """Add the rows that the table of this name lacks, so that a repeated or resumed job adds nothing twice.
+
+        Each row must say where it came from, such as by its file and record number.
+        """
+        spark, path = rejected.sparkSession, f"{self.folder}/{name}"
+        if FileSystem(spark, path).exists(path):
+            held = spark.read.schema(rejected.schema).parquet(path).selectExpr(f"{_DIGEST} AS _digest")
+            rejected = derive(rejected, _digest=_DIGEST).join(held, "_digest", "left_anti").drop("_digest")
+        rejected.write.mode("append").parquet(path)

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.functions.sql import bind, call, literal, literals, quote
+from reelyard.functions.sql import bind, call, literal, literals, named, quote
 from reelyard.operators.columns import derive, derive_once
 from reelyard.operators.joins import balanced_join
-from reelyard.sources.deliveries import FILE_COLUMNS, Parsed, large_file_pieces, small_files
-from reelyard.sources.large_files import earlier_pieces, join_pieces
+from reelyard.sources.deliveries import FILE_COLUMNS, Hold, Location, Parsed, large_file_pieces, lazily, small_files
+from reelyard.sources.large_files import earlier_pieces, in_parts, join_pieces
 
 # Texts that exporting tools write for a missing value.
 NULL_TOKENS = (
@@ -25,20 +25,26 @@ NULL_TOKENS = (
 
 # Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_QUOTE}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf'(?:{_OPEN_QUOTE}")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 _UNFINISHED_LINE = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 
 
-def read_csv_text(spark: SparkSession, location: str, columns: Sequence[str]) -> Parsed:
+def read_csv_text(spark: SparkSession, location: Location, columns: Sequence[str], hold: Hold = lazily) -> Parsed:
     """The records of a folder or archive of CSV files with a header, as text, numbered from 1 by ``record_no``.
 
     Fields are found by name if the header has all the ``columns``, and otherwise by position. Short records
-    are padded with nulls. Overlong ones take a number and are rejected.
+    are padded with nulls. Overlong ones take a number and are rejected, with their text in one ``part`` or more.
+    A quote that is never closed is an ordinary character.
     """
-    parsed = _cut_fields(_whole_file_records(small_files(spark, location), columns), columns)
+    parsed = _cut_fields(_whole_file_records(small_files(spark, location), columns), columns, hold)
     lines = large_file_pieces(spark, location, "\n")
-    return parsed if lines is None else parsed.union(_cut_fields(_rejoined_records(lines, columns), columns))
+    if lines is None:
+        return parsed
+    records, endless = _rejoined_records(lines)
+    oversized = in_parts(endless, [*FILE_COLUMNS, "record_no"], "\n", "record")
+    parsed = parsed.union(_cut_fields(_with_file_layouts(records, columns), columns, hold))
+    return Parsed(parsed.rows, parsed.rejected.unionByName(oversized))
 
 
 def _whole_file_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -48,12 +54,13 @@ def _whole_file_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _rejoined_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _rejoined_records(lines: DataFrame) -> Parsed:
     """Find the line breaks that lie outside quotes, without reading any file from its start.
 
     Each line is tried both as starting outside quotes and as starting inside. If it ends the same either way,
     it settles the state; otherwise it keeps or flips it. So a line's state follows from the last line that
-    settled it and the number of flips since.
+    settled it and the number of flips since. Only an unpaired quote can close a field, so no field stays open
+    beyond a file's last line with one.
     """
     tried = derive(
         lines,
@@ -63,11 +70,21 @@ def _rejoined_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     flipped = earlier_pieces(tried, "int(opens AND NOT stays_open)", "flips")
     settlement = "if(opens = stays_open, struct(range_no, place, int(opens) - nvl(flips, 0) AS base), NULL)"
     settled = earlier_pieces(flipped, settlement, "settled", F.max)
-    placed = derive(settled, quoted="pmod(nvl(settled.base, 0) + nvl(flips, 0), 2) = 1")
-    joined = join_pieces(placed.where(r"quoted OR piece NOT IN ('', '\r')"), "NOT if(quoted, stays_open, opens)", "\n")
+    position = "struct(range_no, place)"
+    unpaired = lines.where("""contains(replace(piece, '""'), '"')""")
+    last_quotes = unpaired.groupBy(*FILE_COLUMNS).agg(*named(last_quote=f"max({position})"))
+    placed = derive(
+        balanced_join(settled, last_quotes, FILE_COLUMNS, "left"),
+        quoted=f"pmod(nvl(settled.base, 0) + nvl(flips, 0), 2) = 1 AND {position} <= last_quote",
+    )
+    goes_on = f"if(quoted, stays_open, opens) AND {position} < last_quote"
+    return join_pieces(placed.where(r"quoted OR piece NOT IN ('', '\r')"), f"NOT ({goes_on})", "\n")
+
+
+def _with_file_layouts(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
     records = derive(joined, record=r"regexp_replace(record, '\r\\z', '')")
     layouts = _with_layout(records.where("record_no = 0"), "record", columns).select(*FILE_COLUMNS, "width", "places")
-    return balanced_join(records, layouts, FILE_COLUMNS)
+    return balanced_join(records, layouts, FILE_COLUMNS, "left")
 
 
 def _with_layout(files: DataFrame, header: str, columns: Sequence[str]) -> DataFrame:
@@ -82,13 +99,15 @@ def _with_layout(files: DataFrame, header: str, columns: Sequence[str]) -> DataF
     )
 
 
-def _cut_fields(records: DataFrame, columns: Sequence[str]) -> Parsed:
+def _cut_fields(records: DataFrame, columns: Sequence[str], hold: Hold) -> Parsed:
     cut = derive_once(records.where("record_no > 0"), "fields", _fields("record"))
-    fits = "(array_size(fields) <= width)"
+    fits = "array_size(fields) <= width"
     cells = call("struct", (f"get(cut, places[{place}]) AS {quote(name)}" for place, name in enumerate(columns)))
+    either_one = named(cells=f"if({fits}, {bind('cut', 'fields', cells)}, NULL)", record=f"if({fits}, NULL, record)")
+    parsed = hold(cut.select(*FILE_COLUMNS, "record_no", *either_one))
     return Parsed(
-        rows=cut.where(fits).selectExpr(*FILE_COLUMNS, "record_no", f"inline(array({bind('cut', 'fields', cells)}))"),
-        rejected=cut.where(f"{fits} IS NOT TRUE").select(*FILE_COLUMNS, "record_no", "record"),
+        rows=parsed.where("record IS NULL").selectExpr(*FILE_COLUMNS, "record_no", "inline(array(cells))"),
+        rejected=parsed.where("record IS NOT NULL").selectExpr(*FILE_COLUMNS, "record_no", "0L AS part", "record"),
     )
 
 

@@ -10,7 +10,7 @@ from reelyard.functions import casts
 from reelyard.functions.sql import call, every, literal, named, quote
 from reelyard.operators.columns import derive, derive_once
 from reelyard.operators.validation import Types
-from reelyard.sources.deliveries import FILE_COLUMNS, Parsed, file_lines
+from reelyard.sources.deliveries import FILE_COLUMNS, Hold, Location, Parsed, file_lines, lazily
 
 
 @dataclass(frozen=True)
@@ -24,14 +24,14 @@ class CsvLayout:
 def type_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Turn each non-empty ``line`` whose fields all fit or are empty into a struct ``typed``. Others stay lines."""
     spelling = r"\A" + ",".join(f" *+(?:{casts.SYNTAX[kind]})? *+" for kind in layout.types.values()) + r"\z"
-    fields = f"if(line RLIKE {literal(spelling)}, split(replace(line, ' '), ','), NULL)"
+    fields = f"if(line != '' AND line RLIKE {literal(spelling)}, split(replace(line, ' '), ','), NULL)"
     cells, in_range = [], []
     for place, (name, kind) in enumerate(layout.types.items()):
         text = f"get(_fields, {place})"
         cells.append(f"{literal(name)}, if({text} = '', NULL, {casts.convert(text, kind)})")
         in_range.append(f"{casts.is_in_range(f'_row.{quote(name)}', kind)} OR {text} = ''")
 
-    converted = derive(derive(lines.where("line != ''"), _fields=fields), _row=call("named_struct", cells))
+    converted = derive(derive(lines, _fields=fields), _row=call("named_struct", cells))
     typed = derive_once(converted, "typed", f"if({every(in_range)}, _row, NULL)")
     return derive(typed, line="if(typed IS NULL, line, NULL)").drop("_fields", "_row")
 
@@ -41,7 +41,7 @@ def split_typed_lines(typed: DataFrame, layout: CsvLayout) -> Parsed:
 
     One header per file is expected; any further one is malformed.
     """
-    malformed = typed.where("typed IS NULL").groupBy(*FILE_COLUMNS, "line")
+    malformed = typed.where("line != ''").groupBy(*FILE_COLUMNS, "line")
     counted = malformed.agg(*named(copies=f"count(*) - int(line = {literal(layout.header)})"))
     return Parsed(
         rows=typed.where("typed IS NOT NULL").select(*FILE_COLUMNS, "typed.*"),
@@ -49,6 +49,6 @@ def split_typed_lines(typed: DataFrame, layout: CsvLayout) -> Parsed:
     )
 
 
-def read_csv_typed(spark: SparkSession, location: str, layout: CsvLayout) -> Parsed:
+def read_csv_typed(spark: SparkSession, location: Location, layout: CsvLayout, hold: Hold = lazily) -> Parsed:
     """Read a folder or archive of numeric CSV files."""
-    return split_typed_lines(type_lines(file_lines(spark, location, layout.header), layout), layout)
+    return split_typed_lines(hold(type_lines(file_lines(spark, location, layout.header), layout)), layout)

@@ -2,32 +2,37 @@
 
 A location that ends in ``.parquet`` is an archive. Either way, each file is described by
 
-* ``file_id``, its order of arrival; in a folder, the modification time in milliseconds,
-* ``file_name``, which breaks ties in that order and stays the same when a file is sent again,
+* ``file_id``, which no other file there has; in a folder, a hash of its name,
+* ``file_name``, which stays the same when a file is sent again; in a folder, its path below the folder,
+* ``arrival``, its order of arrival, with ties broken by name; in a folder, the modification time in milliseconds,
 * ``exported_at``, when it was written.
+
+A file of no bytes in a folder has neither time. A byte-order mark at the start of a file in a folder is skipped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelyard.filesystem import FileSystem, listed_files
 from reelyard.functions.dates import utc_timestamp
 from reelyard.functions.sql import literal, named
-from reelyard.sources.parquet import Source, read_for_parsing, read_parquet
+from reelyard.operators.columns import derive
+from reelyard.operators.joins import balanced_join
+from reelyard.sources.parquet import Arrivals, Source, as_pattern, read_for_parsing, read_parquet
 from reelyard.workspace import write_through
 
 ARCHIVE_SCHEMA = "file_id bigint, file_name string, exported_at timestamp_ntz, file_text string"
-FILE_COLUMNS = ("file_id", "file_name", "exported_at")
+FILE_COLUMNS = ("file_id", "file_name", "arrival", "exported_at")
+# A file that is overwritten keeps its id, and arrives again.
+FILE_VERSION = ("file_id", "arrival")
 LARGE_FILE_BYTES = 16 * 1024 * 1024
 
-_FOLDER_FILE_COLUMNS = {
-    "file_id": "unix_millis(_metadata.file_modification_time)",
-    "file_name": "_metadata.file_name",
-    "exported_at": utc_timestamp("unix_seconds(_metadata.file_modification_time)"),
-}
-
 
 class Parsed(NamedTuple):
     """What a reader could use, and what belongs in the quarantine."""
@@ -40,49 +45,121 @@ class Parsed(NamedTuple):
         return Parsed(self.rows.unionByName(other.rows), self.rejected.unionByName(other.rejected))
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Stands in for a location where only some of its ``files``, rows of ``list_files``, are to be parsed."""
+
+    location: str
+    files: DataFrame
+
+
+Location = str | Selection
+Hold = Callable[[DataFrame], DataFrame]
+"""What a reader does with its parsed input before rows and rejects part ways, so that both can share one parse."""
+
+
+def lazily(parsed: DataFrame) -> DataFrame:
+    """Hold nothing, which suits a caller that wants only the rows."""
+    return parsed
+
+
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per file, without reading any of them."""
-    if _is_archive(location):
-        return read_parquet(spark, location, ARCHIVE_SCHEMA).select(*FILE_COLUMNS)
-    return _folder_listing(spark, location).select(*named(**_FOLDER_FILE_COLUMNS))
+    if is_archive(location):
+        return derive(read_parquet(spark, location, ARCHIVE_SCHEMA), arrival="file_id").select(*FILE_COLUMNS)
+    return _described(_folder_listing(spark, location), location).unionByName(empty_files(spark, location))
+
 
+def empty_files(spark: SparkSession, location: Location) -> DataFrame:
+    """The files of a folder that have no bytes, which Spark lists but never scans."""
+    listing = _folder_listing(spark, location)
+    every_name = listed_files(listing).select(*named(file_name=_name_below(spark, location, "path")))
+    empty = every_name.join(_described(listing, _path(location)), "file_name", "left_anti")
+    columns = derive(empty, file_id=_file_id("file_name"), arrival="bigint(NULL)", exported_at="NULL::timestamp_ntz")
+    return _selected(columns.select(*FILE_COLUMNS), location)
 
-def small_files(spark: SparkSession, location: str) -> DataFrame:
+
+def small_files(spark: SparkSession, location: Location) -> DataFrame:
     """One row per file that a task can hold, with its ``file_text``. All files of an archive are such."""
-    if _is_archive(location):
-        return read_for_parsing(spark, location, ARCHIVE_SCHEMA, "file_id")
-    texts = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    return texts.where(f"NOT {_is_large()}").select(*named(**_FOLDER_FILE_COLUMNS, file_text="value"))
+    if is_archive(location):
+        return _archive(spark, location)
+    texts = spark.read.text(_path(location), wholetext=True, recursiveFileLookup=True).where(f"NOT {_is_large()}")
+    unmarked = r"if(startswith(value, '﻿'), substr(value, 2), value)"
+    return _described(texts, location, file_text=unmarked).union(derive(empty_files(spark, location), file_text="''"))
 
 
-def large_file_pieces(spark: SparkSession, location: str, separator: str) -> DataFrame | None:
+def large_file_pieces(spark: SparkSession, location: Location, separator: str) -> DataFrame | None:
     """The other files, if any, cut at every separator. ``range_no`` and then ``place`` order a file's pieces."""
-    if _is_archive(location) or _folder_listing(spark, location).where(_is_large()).isEmpty():
+    if is_archive(location) or _described(_folder_listing(spark, location).where(_is_large()), location).isEmpty():
         return None
-    pieces = spark.read.text(location, lineSep=separator, recursiveFileLookup=True).where(_is_large())
+    pieces = spark.read.text(_path(location), lineSep=separator, recursiveFileLookup=True).where(_is_large())
     position = {"range_no": "_metadata.file_block_start", "place": "monotonically_increasing_id()"}
-    return write_through(pieces.select(*named(**_FOLDER_FILE_COLUMNS, **position, piece="value")))
+    return write_through(_described(pieces, location, **position, file_bytes="_metadata.file_size", piece="value"))
 
 
-def file_lines(source: Source, location: str, header: str) -> DataFrame:
+def file_lines(source: Source, location: Location, header: str) -> DataFrame:
     """One row per ``line`` of each file, its header included. A large file is split among tasks."""
-    if _is_archive(location):
-        lines = read_for_parsing(source, location, ARCHIVE_SCHEMA, "file_id").selectExpr(
+    if is_archive(location):
+        lines = _archive(source, location).selectExpr(
             *FILE_COLUMNS, r"posexplode(split(replace(file_text, '\r\n', '\n'), '\n')) AS (place, line)"
         )
         return lines.selectExpr(*FILE_COLUMNS, f"if(place = 0, {literal(header)}, line) AS line")
+    path = _path(location)
+    if isinstance(source, Arrivals) and not FileSystem(source.spark, path).is_folder(path):
+        path = as_pattern(path)
     without_cr = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
-    lines = source.read.text(location, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(*named(**_FOLDER_FILE_COLUMNS, line=without_cr))
+    return _described(source.read.text(path, lineSep="\n", recursiveFileLookup=True), location, line=without_cr)
+
+
+def is_archive(location: Location) -> bool:
+    """Whether the files are rows of a Parquet table."""
+    return _path(location).rstrip("/").endswith(".parquet")
+
+
+def _archive(source: Source, location: Location) -> DataFrame:
+    files = derive(read_for_parsing(source, _path(location), ARCHIVE_SCHEMA, "file_id"), arrival="file_id")
+    return _selected(_skip_older(files, location, "file_id >= {}"), location)
+
+
+def _described(scan: DataFrame, location: Location, **content: str) -> DataFrame:
+    """The ``FILE_COLUMNS`` and some content of a scan of a folder."""
+    name, modified = _name_below(scan.sparkSession, location, "_metadata.file_path"), "_metadata.file_modification_time"
+    times = {"arrival": f"unix_millis({modified})", "exported_at": utc_timestamp(f"unix_seconds({modified})")}
+    recent = _skip_older(scan, location, modified + " >= timestamp_millis({})")
+    return _selected(recent.select(*named(file_id=_file_id(name), file_name=name, **times, **content)), location)
+
+
+def _skip_older(scan: DataFrame, location: Location, arrived_since: str) -> DataFrame:
+    """Keep Spark from even opening what arrived before the first selected file."""
+    if isinstance(location, str):
+        return scan
+    first = location.files.agg(F.min("arrival")).first()[0]
+    return scan.where("false" if first is None else arrived_since.format(first))
+
+
+def _selected(files: DataFrame, location: Location) -> DataFrame:
+    if isinstance(location, str):
+        return files
+    return balanced_join(files, location.files.select(*FILE_VERSION), FILE_VERSION, "left_semi")
+
+
+def _name_below(spark: SparkSession, location: Location, uri: str) -> str:
+    depth = FileSystem(spark, _path(location)).folder_depth(_path(location))
+    below = f"regexp_replace({uri}, '^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/', '')"
+    return f"url_decode(replace({below}, '+', '%2B'))"
+
+
+def _file_id(name: str) -> str:
+    return f"shiftrightunsigned(xxhash64({name}), 1)"
 
 
-def _folder_listing(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
+def _folder_listing(spark: SparkSession, location: Location) -> DataFrame:
+    return spark.read.load(_path(location), format="binaryFile", recursiveFileLookup=True)
 
 
 def _is_large() -> str:
     return f"(_metadata.file_size > {LARGE_FILE_BYTES})"
 
 
-def _is_archive(location: str) -> bool:
-    return location.rstrip("/").endswith(".parquet")
+def _path(location: Location) -> str:
+    return location if isinstance(location, str) else location.location

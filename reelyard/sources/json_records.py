@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.functions.sql import literal, named, quote
@@ -9,13 +11,14 @@ from reelyard.functions.text import occurrences
 from reelyard.functions.values import ATTRS_TYPE, as_attrs, mark_strings
 from reelyard.operators.columns import derive, derive_once
 from reelyard.operators.joins import balanced_join
-from reelyard.sources.deliveries import FILE_COLUMNS, Parsed, large_file_pieces, small_files
-from reelyard.sources.large_files import earlier_pieces, join_pieces
-from reelyard.workspace import checkpoint
+from reelyard.sources.deliveries import FILE_COLUMNS, Hold, Location, Parsed, large_file_pieces, lazily, small_files
+from reelyard.sources.large_files import earlier_pieces, in_parts, join_pieces
+from reelyard.workspace import write_through
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _ESCAPE = r"\\."
 _STRING = r'"[^"]*+"?'
+_END_MARK = uuid4().hex
 
 
 def parse_records(df: DataFrame, column: str) -> DataFrame:
@@ -25,28 +28,29 @@ def parse_records(df: DataFrame, column: str) -> DataFrame:
     return derive_once(wrapped, "attrs", attrs).drop(column, "_wrapped")
 
 
-def read_json_records(spark: SparkSession, location: str) -> Parsed:
+def read_json_records(spark: SparkSession, location: Location, hold: Hold = lazily) -> Parsed:
     """The objects of a folder or archive of files that each hold one JSON array, numbered from 1 by ``record_no``.
 
-    A file that holds anything else, such as cut-off text, is rejected whole; a large one without its text.
+    A file that holds anything else, such as cut-off text, is rejected whole, with its text in one ``part`` or more.
     """
-    parsed = _parse_whole_files(small_files(spark, location))
+    parsed = _parse_whole_files(small_files(spark, location), hold)
     pieces = large_file_pieces(spark, location, "}")
-    return parsed if pieces is None else parsed.union(_parse_stretches(_stretches(pieces)))
+    return parsed if pieces is None else parsed.union(_parse_pieces(pieces))
 
 
-def _parse_whole_files(files: DataFrame) -> Parsed:
+def _parse_whole_files(files: DataFrame, hold: Hold) -> Parsed:
     wrapped = derive(files, _wrapped=_wrapped("file_text", f"array<{ATTRS_TYPE}>"))
     objects = _unwrapped("_wrapped")
     parsed = derive_once(wrapped, "objects", f"if(forall({objects}, item -> item IS NOT NULL), {objects}, NULL)")
+    parsed = hold(parsed.selectExpr(*FILE_COLUMNS, "objects", "if(objects IS NULL, file_text, NULL) AS file_text"))
     numbered = parsed.selectExpr(*FILE_COLUMNS, "posexplode(objects) AS (place, parsed)")
     return Parsed(
         rows=numbered.selectExpr(*FILE_COLUMNS, "place + 1 AS record_no", f"{as_attrs('parsed')} AS attrs"),
-        rejected=parsed.where("objects IS NULL").select(*FILE_COLUMNS, "file_text"),
+        rejected=parsed.where("file_text IS NOT NULL").selectExpr(*FILE_COLUMNS, "0L AS part", "file_text"),
     )
 
 
-def _stretches(pieces: DataFrame) -> DataFrame:
+def _stretches(pieces: DataFrame) -> Parsed:
     """From pieces cut at every closing brace, the stretches between the braces that close outermost objects."""
     bare = f"regexp_replace(piece, {literal(_ESCAPE)}, '')"
     counted = earlier_pieces(derive(pieces, quotes=occurrences(bare, '"')), "quotes", "quotes_before")
@@ -57,8 +61,9 @@ def _stretches(pieces: DataFrame) -> DataFrame:
     return join_pieces(nested, "closed = 1 AND nvl(depth, 0) + opened <= 1", "}")
 
 
-def _parse_stretches(stretches: DataFrame) -> Parsed:
+def _parse_pieces(pieces: DataFrame) -> Parsed:
     """A file is readable if its last stretch closes the array and every other one is a separator and an object."""
+    stretches, endless = _stretches(pieces)
     trimmed = derive(stretches, text=r"btrim(record, ' \t\r\n')").drop("record")
     objects = derive(trimmed, _wrapped=_wrapped("substr(text, 2) || '}'", ATTRS_TYPE)).select(
         *FILE_COLUMNS,
@@ -68,22 +73,28 @@ def _parse_stretches(stretches: DataFrame) -> Parsed:
             closes_array=r"if(record_no = 0, text RLIKE '^\\[\\s*]$', text = ']')",
         ),
     )
-    objects = checkpoint(objects)
+    unparsed = endless.selectExpr(*FILE_COLUMNS, "record_no + 1 AS record_no").distinct()
+    objects = write_through(objects.unionByName(unparsed, allowMissingColumns=True))
     files = objects.groupBy(*FILE_COLUMNS).agg(
         *named(readable="max_by(closes_array, record_no) AND count(attrs) = count(*) - 1")
     )
-    unreadable = files.where("readable IS NOT TRUE").drop("readable")
+    unreadable = write_through(files.where("readable IS NOT TRUE").drop("readable"))
     records = objects.where("attrs IS NOT NULL").drop("closes_array")
+    # Pieces do not show whether a brace ends the file. Its size does, with or without a byte-order mark.
+    ends_in_brace = "total_bytes - file_bytes NOT IN (1, -2)"
+    spoilt = balanced_join(pieces, unreadable, FILE_COLUMNS, "left_semi")
     return Parsed(
         rows=balanced_join(records, unreadable, FILE_COLUMNS, "left_anti"),
-        rejected=derive(unreadable, file_text="string(NULL)"),
+        rejected=in_parts(spoilt, FILE_COLUMNS, "}", "file_text", ends_in_brace),
     )
 
 
 def _wrapped(text: str, sql_type: str) -> str:
-    # from_json ignores whatever follows the first value. Parsing "[text, null]" instead exposes it.
-    return f"from_json(concat('[', {mark_strings(text)}, ',null]'), 'array<{sql_type}>', {_STRICT_JSON})"
+    # from_json ignores whatever follows the first value. So the text is parsed as the first of two members of an
+    # object, the second of which has a name that no text can know.
+    ending = literal(f', "{_END_MARK}": null}}')
+    return f"""from_json('{{"": ' || {mark_strings(text)} || {ending}, 'map<string, {sql_type}>', {_STRICT_JSON})"""
 
 
 def _unwrapped(pair: str) -> str:
-    return f"if(cardinality({pair}) = 2 AND get({pair}, 1) IS NULL, get({pair}, 0), NULL)"
+    return f"if(map_keys({pair}) = array('', '{_END_MARK}'), {pair}[''], NULL)"

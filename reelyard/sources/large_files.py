@@ -8,7 +8,7 @@ that do fit in a task are read whole.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,12 @@ from reelyard.functions.sql import literal, named
 from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.ordering import running_aggregate
-from reelyard.sources.deliveries import FILE_COLUMNS
+from reelyard.sources.deliveries import FILE_COLUMNS, Parsed
 from reelyard.workspace import write_through
 
-MAX_RECORD_BYTES = 16 * 1024 * 1024
+# A row cannot be much larger than this without exhausting the memory of the task that builds it.
+MAX_RECORD_BYTES = 256 * 1024**2
+PART_BYTES = 8 * 1024**2
 
 
 def earlier_pieces(pieces: DataFrame, value: str, into: str, aggregate: Callable[[str], Column] = F.sum) -> DataFrame:
@@ -28,16 +30,30 @@ def earlier_pieces(pieces: DataFrame, value: str, into: str, aggregate: Callable
     return write_through(running_aggregate(pieces, FILE_COLUMNS, ["place"], value, into, aggregate=aggregate))
 
 
-def join_pieces(pieces: DataFrame, ends_record: str, separator: str) -> DataFrame:
+def join_pieces(pieces: DataFrame, ends_record: str, separator: str) -> Parsed:
     """One row per ``record``, numbered from 0 by ``record_no``, given the condition that a piece ends one.
 
-    In a broken file a record may never end. One that outgrows ``MAX_RECORD_BYTES`` is null.
+    In a broken file a record may run on for gigabytes. One that is too large to be a row is rejected, as its pieces.
     """
     keys = [*FILE_COLUMNS, "record_no"]
     numbered = derive(earlier_pieces(pieces, f"int({ends_record})", "_ended"), record_no="int(nvl(_ended, 0))")
     sizes = numbered.groupBy(*keys).agg(*named(size="sum(octet_length(piece) + 1)"))
-    endless = sizes.where(f"size > {MAX_RECORD_BYTES}").drop("size")
-    in_order = "sort_array(collect_list(struct(range_no, place, piece))).piece"
-    records = balanced_join(numbered, endless, keys, "left_anti").groupBy(*keys)
-    joined = records.agg(*named(record=f"array_join({in_order}, {literal(separator)})"))
-    return joined.unionByName(endless, allowMissingColumns=True)
+    endless = write_through(sizes.where(f"size > {MAX_RECORD_BYTES}").drop("size"))
+    records = balanced_join(numbered, endless, keys, "left_anti").groupBy(*keys).agg(*named(record=_joined(separator)))
+    return Parsed(records, balanced_join(numbered, endless, keys, "left_semi"))
+
+
+def in_parts(pieces: DataFrame, keys: Sequence[str], separator: str, into: str, closed: str = "false") -> DataFrame:
+    """The text of each group of pieces as rows of a bounded size, which give it back in the order of ``part``.
+
+    ``closed`` is the condition, over the group's ``total_bytes``, that a separator also follows its last piece.
+    """
+    size = "octet_length(piece) + 1"
+    placed = derive(running_aggregate(pieces, keys, ["place"], size, "offset", "total_bytes"), offset="nvl(offset, 0)")
+    continues = f"max(offset + {size}) < max(total_bytes) OR any({closed})"
+    text = f"{_joined(separator)} || if({continues}, {literal(separator)}, '')"
+    return placed.groupBy(*keys, *named(part=f"offset div {PART_BYTES}")).agg(*named(**{into: text}))
+
+
+def _joined(separator: str) -> str:
+    return f"array_join(sort_array(collect_list(struct(range_no, place, piece))).piece, {literal(separator)})"

@@ -38,13 +38,15 @@ class Arrivals:
 Source = SparkSession | Arrivals
 
 
+def as_pattern(path: str) -> str:
+    """A pattern that matches just this path. Spark streams a single file only if it is named by one."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
 def read_parquet(source: Source, path: str, schema: str) -> DataFrame:
     """A Parquet file or folder."""
-    if isinstance(source, Arrivals):
-        # Spark streams a single file only if it is named by a pattern.
-        parent, slash, name = path.rstrip("/").rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
-    return source.read.schema(schema).parquet(path)
+    return source.read.schema(schema).parquet(as_pattern(path) if isinstance(source, Arrivals) else path)
 
 
 def read_for_parsing(source: Source, path: str, schema: str, key: str) -> DataFrame:

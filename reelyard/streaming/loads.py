@@ -6,96 +6,119 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from reelyard.filesystem import FileSystem
 from reelyard.functions.sql import literal, named, quote, quoted
 from reelyard.plans.deliveries import MALFORMED_RATINGS
 from reelyard.sinks.append import BATCH_ROWS, LoadReport, Progress, Target, append_table, log_progress
 from reelyard.sinks.folder import FolderTarget
 from reelyard.sinks.quarantine import Quarantine
 from reelyard.sources.csv_typed import CsvLayout, split_typed_lines, type_lines
-from reelyard.sources.deliveries import file_lines
+from reelyard.sources.deliveries import empty_files, file_lines, is_archive
 from reelyard.sources.parquet import Arrivals
 from reelyard.sources.tables import RATINGS_LAYOUT
-from reelyard.streaming.runner import start_stream
+from reelyard.streaming.runner import Lot, start_stream
 from reelyard.workspace import run_together
 
 
 @dataclass(frozen=True)
 class CsvFeed:
-    """A kind of numeric CSV file, and the tables that take its rows, its malformed lines and its load log.
+    """A kind of numeric CSV file, and the tables that take its malformed lines and its load log, if it has one.
 
     ``totals`` maps further columns of the log to the field that each adds up, as a control total per file.
     """
 
     layout: CsvLayout
-    table: str
     rejects: str
-    log: str
+    log: str | None = None
     totals: Mapping[str, str] = field(default_factory=dict)
 
 
-RATING_FILES = CsvFeed(RATINGS_LAYOUT, "ratings", MALFORMED_RATINGS, "rating_loads", {"rating_sum": "rating"})
+RATING_FILES = CsvFeed(RATINGS_LAYOUT, MALFORMED_RATINGS, "rating_loads", {"rating_sum": "rating"})
 
 
-def bulk_load(
-    source: DataFrame,
-    target: Target,
-    table: str,
-    checkpoint: str,
-    batch_rows: int = BATCH_ROWS,
-    on_progress: Progress = log_progress,
-) -> LoadReport:
-    """Append all that a file stream holds, lot by lot and in batches, and wait until it is done.
+@dataclass(frozen=True)
+class BulkLoad:
+    """A load of one table, lot by lot and in batches.
 
-    Started again with the same checkpoint, the load skips the finished lots and the stored batches of the
-    unfinished one. The running count covers the lots of this run.
+    Started again with the same ``checkpoint``, it skips the finished lots and the stored batches of the
+    unfinished one, and its running count goes on from where it was.
     """
-    total = LoadReport(table)
 
-    def load(lot: DataFrame, lot_id: str) -> None:
-        nonlocal total
-        total = append_table(
-            lot, target, table, load_id=lot_id, batch_rows=batch_rows, on_progress=on_progress, after=total
-        )
+    spark: SparkSession
+    target: Target
+    table: str
+    checkpoint: str
+    batch_rows: int = BATCH_ROWS
+    on_progress: Progress = log_progress
+
+    def append(self, rows: DataFrame, lot: Lot) -> None:
+        """Append one lot, and note the running count after it."""
+        files, path = FileSystem(self.spark, self.checkpoint), self._count_path(lot.number)
+        if not files.exists(path):
+            before = LoadReport(*files.read_json(self._count_path(lot.number - 1))) if lot.number else None
+            options = {"load_id": lot.load_id, "batch_rows": self.batch_rows, "on_progress": self.on_progress}
+            files.create_json(path, append_table(rows, self.target, self.table, after=before, **options))
+
+    def report(self) -> LoadReport:
+        """What the finished lots have stored, in this run and in earlier ones."""
+        files = FileSystem(self.spark, self.checkpoint)
+        last = files.last_match(f"{self.checkpoint}/counts/[0-9]*.json")
+        return LoadReport(*files.read_json(last)) if last else LoadReport(self.table)
 
-    start_stream(source, load, checkpoint).awaitTermination()
-    return total
+    def _count_path(self, number: int) -> str:
+        return f"{self.checkpoint}/counts/{number:012d}.json"
+
+
+def bulk_load(source: DataFrame, load: BulkLoad) -> LoadReport:
+    """Append all that a file stream holds, and wait until it is done."""
+    start_stream(source, load.append, load.checkpoint).awaitTermination()
+    return load.report()
 
 
 def bulk_load_csv(
-    arrivals: Arrivals,
-    location: str,
-    feed: CsvFeed,
-    target: Target,
-    work_dir: str,
-    every: str | None = None,
-    batch_rows: int = BATCH_ROWS,
+    arrivals: Arrivals, location: str, feed: CsvFeed, load: BulkLoad, quarantine: Quarantine, every: str | None = None
 ) -> StreamingQuery:
-    """Append each arriving CSV file to the feed's table once, quarantine its malformed lines, and log it.
-
-    The stream's checkpoint and the quarantine are kept in ``work_dir``. A file is logged after it is stored.
-    """
+    """Append each arriving CSV file once, quarantine its malformed lines, and log it after it is stored."""
     spark = arrivals.spark
-    quarantine = FolderTarget(spark, Quarantine.under(spark, work_dir).folder)
 
-    def load(typed: DataFrame, lot_id: str) -> None:
-        append = partial(append_table, load_id=lot_id, batch_rows=batch_rows)
+    def take(typed: DataFrame, lot: Lot) -> None:
+        append = partial(append_table, load_id=lot.load_id)
         rows, rejected = split_typed_lines(typed.persist(), feed.layout)
         try:
             run_together(
                 spark,
-                lambda: append(rows.select(*quoted(feed.layout.types)), target, feed.table),
-                lambda: append(rejected, quarantine, feed.rejects),
+                lambda: load.append(rows.select(*quoted(feed.layout.types)), lot),
+                lambda: append(rejected, FolderTarget(spark, quarantine.folder), feed.rejects),
             )
-            append(_log_entries(typed, feed), target, feed.log)
+            if feed.log:
+                append(_log_entries(typed, feed), load.target, feed.log)
         finally:
             typed.unpersist()
+        if feed.log and not is_archive(location):
+            unlogged = empty_files(spark, location).join(load_log(load.target, feed), "file_id", "left_anti")
+            zeros = named(loaded_rows="0L", rejected_lines="0L", **dict.fromkeys(feed.totals, "0D"))
+            entries = unlogged.select("file_id", "file_name", *zeros)
+            append_table(entries, load.target, feed.log, load_id=f"{lot.load_id}-empty")
 
     lines = file_lines(arrivals, location, feed.layout.header)
-    return start_stream(type_lines(lines, feed.layout), load, f"{work_dir}/_checkpoints/{feed.log}", every)
+    return start_stream(type_lines(lines, feed.layout), take, load.checkpoint, every)
+
+
+def follow_rating_files(
+    arrivals: Arrivals,
+    location: str,
+    target: Target,
+    work_dir: str,
+    every: str | None = None,
+    batch_rows: int = BATCH_ROWS,
+) -> StreamingQuery:
+    """Load rating files into ``ratings`` as they arrive. The checkpoint and the quarantine are kept in ``work_dir``."""
+    load = BulkLoad(arrivals.spark, target, "ratings", f"{work_dir}/_checkpoints/rating_files", batch_rows)
+    return bulk_load_csv(arrivals, location, RATING_FILES, load, Quarantine.under(arrivals.spark, work_dir), every)
 
 
 def load_log(target: Target, feed: CsvFeed) -> DataFrame:
@@ -110,5 +133,5 @@ def _log_entries(typed: DataFrame, feed: CsvFeed) -> DataFrame:
     has_header = f"any(line <=> {literal(feed.layout.header)})"
     totals = {name: f"nvl(sum(double(typed.{quote(column)})), 0)" for name, column in feed.totals.items()}
     return typed.groupBy("file_id", "file_name").agg(
-        *named(loaded_rows="count(typed)", rejected_lines=f"count_if(typed IS NULL) - int({has_header})", **totals)
+        *named(loaded_rows="count(typed)", rejected_lines=f"count_if(line != '') - int({has_header})", **totals)
     )

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+class Lot(NamedTuple):
+    """A stream's batch: its number from 0, and an id that no other stream's batch has. A replay keeps both."""
+
+    number: int
+    load_id: str
+
+
 def start_stream(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, every: str | None = None
+    stream: DataFrame, handle: Callable[[DataFrame, Lot], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch's new or updated rows, and an id that a replayed batch keeps.
+    """Call ``handle`` with each batch's new or updated rows.
 
     With an interval such as ``"1 minute"`` the stream runs until it is stopped. Without one it takes what has
     arrived so far and ends, which suits a scheduler.
@@ -19,7 +27,7 @@ def start_stream(
 
     def each_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{stream_id}-{number}")
+        handle(rows, Lot(number, f"{stream_id}-{number}"))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

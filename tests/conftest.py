@@ -11,7 +11,12 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def shared_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, shared_dir):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
@@ -21,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:TieredStopAtLevel=1 -XX:+UseParallelGC"
             " -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(shared_dir),
             # Far from UTC, so that a result that depends on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -36,6 +42,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data folders sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

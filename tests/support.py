@@ -30,6 +30,7 @@ SCHEMAS = {
     "metadata_files": FILES,
     "rating_files": FILES,
 }
+SPARK_TYPES = {"integer": "int", "varchar": "string", "varchar[]": "array<string>", "timestamp": "timestamp_ntz"}
 
 
 class Stop(Exception):
@@ -65,6 +66,15 @@ def write_files(folder, files):
     return str(folder)
 
 
+def write_at_one_time(folder, texts):
+    """Write files by their paths, all with the same modification time, as unpacking an archive may."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+        os.utime(folder / name, (1_700_000_000, 1_700_000_000))
+    return str(folder)
+
+
 def frame(spark, schema, rows):
     """A DataFrame of tuples, built without starting Python workers."""
     struct = StructType.fromDDL(schema)
@@ -83,12 +93,13 @@ def rows_of(df):
 
 
 def by_sql(folder, sql):
-    """The column names and rows of a DuckDB query over a data folder."""
+    """The columns, with their types as Spark names them, and the rows of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         result = connection.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+        types = {name: str(kind).lower() for name, kind, *_ in result.description}
+        return {name: SPARK_TYPES.get(kind, kind) for name, kind in types.items()}, result.fetchall()
 
 
 def stated(folder, name):

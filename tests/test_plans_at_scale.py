@@ -2,14 +2,16 @@
 
 import re
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelyard.errors import ConfigurationError
 from reelyard.operators.dedup import dedup_keep_first
 from reelyard.operators.joins import balanced_join
 from reelyard.queries import index
-from reelyard.workspace import fresh_folder, shared_folder
+from reelyard.workspace import checkpoint, shared_folder, write_through
 from tests.support import final_plan, settings
 
 NO_SMALL_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -22,8 +24,15 @@ SKEW_IN_MINIATURE = {
 
 
 def plan_of(spark, name, folder):
-    with settings(spark, {**NO_SMALL_TABLES, "spark.sql.maxMetadataStringLength": "1000"}):
-        return index.jobs()[name](spark, folder)._jdf.queryExecution().executedPlan().toString()
+    """The plans of a job's result, and of all that it checkpoints or writes on the way."""
+    frames, frame_type = [], type(spark.range(0))
+    cut, write = frame_type.checkpoint, DataFrameWriter.parquet
+    wide = {**NO_SMALL_TABLES, "spark.sql.maxMetadataStringLength": "1000"}
+    with settings(spark, wide), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", lambda df: frames.append(df) or cut(df))
+        patch.setattr(DataFrameWriter, "parquet", lambda writer, path: frames.append(writer._df) or write(writer, path))
+        frames.append(index.jobs()[name](spark, folder))
+        return "\n".join(df._jdf.queryExecution().executedPlan().toString() for df in frames)
 
 
 @pytest.mark.parametrize(
@@ -40,6 +49,10 @@ def test_a_narrow_report_reads_and_parses_only_what_it_needs(spark, sample_dir):
     assert "overview" not in plan and "Starring" not in plan and "Budget" not in plan
 
 
+def test_cleaning_looks_its_fields_up_without_writing_json(spark, sample_dir):
+    assert not re.search("json_tuple|to_json|StructsToJson", plan_of(spark, "clean_infobox_films", sample_dir))
+
+
 def test_copies_are_thinned_before_the_shuffle(spark, sample_dir):
     below_the_shuffle = plan_of(spark, "parse_budget", sample_dir).split("Exchange hashpartitioning(imdb_id")[1]
     assert re.search("WindowGroupLimit .* Partial", below_the_shuffle)
@@ -59,9 +72,10 @@ def test_a_hot_key_is_split_even_between_steps_on_the_same_key(spark, how):
         assert "skew=true" in final_plan(joined.groupBy("k").agg(dict.fromkeys(joined.columns[1:], "max")))
 
 
-def test_working_data_goes_to_the_configured_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
-    assert fresh_folder(spark, "work").startswith(configured)
+def test_working_data_goes_to_the_configured_folder(spark, shared_dir):
+    checkpointed = checkpoint(spark.range(3))._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    for path in [checkpointed, *write_through(spark.range(3)).inputFiles()]:
+        assert urlparse(path).path.startswith(str(shared_dir))
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

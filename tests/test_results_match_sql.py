@@ -16,7 +16,7 @@ def results(request, spark):
 
     def run(name, folder):
         result = index.jobs()[name](spark, folder)
-        return result.columns, rows_of(result)
+        return result.dtypes, rows_of(result)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -32,5 +32,5 @@ def results(request, spark):
 def test_result_matches_sql(request, results, name, folder):
     expected_columns, expected = by_sql(request.getfixturevalue(folder), index.duckdb_sql(name))
     columns, actual = results[name, folder].result()
-    assert columns == expected_columns
+    assert columns == list(expected_columns.items())
     assert_same_rows(actual, expected)

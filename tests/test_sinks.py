@@ -11,7 +11,7 @@ from reelyard.sinks.append import append_table, load_audit
 from reelyard.sinks.folder import FolderTarget
 from reelyard.sinks.jdbc import JdbcTarget
 from reelyard.sinks.keyed_table import KeyedTable
-from tests.support import Stop, assert_same_rows, frame, rows_of
+from tests.support import Stop, assert_same_rows, final_plan, frame, rows_of, settings
 
 
 @pytest.fixture
@@ -37,7 +37,7 @@ def test_values_survive_and_a_second_load_appends(spark, target):
     stored = target.read("movies", df.schema)
     assert stored.dtypes == df.dtypes
     assert_same_rows(rows_of(stored), rows * 2)
-    assert rows_of(load_audit(stored, report, "id", "amount")) == [("movies", 6, 2, 2, 4.2)]
+    assert rows_of(load_audit(target, df.schema, report, "id", "amount")) == [("movies", 6, 2, 2, 4.2)]
 
 
 def test_an_empty_load_creates_the_table(spark, target):
@@ -64,6 +64,26 @@ def test_a_stopped_load_resumes_where_it_was(spark, target, stop_after):
     assert_same_rows(rows_of(target.read("numbers", df.schema)), rows_of(df))
 
 
+def test_a_load_whose_staged_batches_are_gone_fails(spark, target, tmp_path):
+    def stop(_):
+        raise Stop
+
+    df, options = spark.range(40, numPartitions=1), {"load_id": "night", "batch_rows": 1}
+    with pytest.raises(Stop):
+        append_table(df, target, "numbers", on_progress=stop, **options)
+    for staged in list(tmp_path.glob("**/night/*/*.parquet")):
+        staged.unlink()
+    with pytest.raises(LoadError, match="neither stored nor staged"):
+        append_table(df, target, "numbers", **options)
+
+
+def test_a_database_table_is_read_in_parallel_and_totalled_by_the_database(spark, database):
+    df = spark.range(-5, 5)
+    report = append_table(df, database, "numbers")
+    assert database.read("numbers", df.schema).selectExpr("spark_partition_id()").distinct().count() == 2
+    assert "Aggregate" not in final_plan(load_audit(database, df.schema, report, "id", "id"))
+
+
 def test_a_stopped_load_resumes_under_another_path_to_its_folder(spark, tmp_path):
     def stop(_):
         raise Stop
@@ -128,7 +148,8 @@ def test_a_merge_that_stops_before_its_commit_leaves_no_trace(spark, tmp_path, m
 
 
 def test_compaction_keeps_the_rows_and_removes_only_this_writers_folders(spark, tmp_path):
-    KeyedTable(spark, str(tmp_path), ["k"]).create(frame(spark, "k int, v int", [(-1, -1)]))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        KeyedTable(spark, str(tmp_path), ["k"]).create(frame(spark, "k int, v int", [(-1, -1)]))
     [earlier] = (tmp_path / "data").iterdir()
     table = KeyedTable(spark, str(tmp_path), ["k"], compact_after=2)
     for step in range(6):
@@ -137,3 +158,20 @@ def test_compaction_keeps_the_rows_and_removes_only_this_writers_folders(spark,
     assert_same_rows(rows_of(table.read()), [(-1, -1), (0, 3), (2, 5)])
     assert rows_of(table.read(since=before)) == [(2, 5)]
     assert earlier.exists() and len(list((tmp_path / "data").iterdir())) == 5
+
+    unused = KeyedTable(spark, str(tmp_path), ["k"]).unused_folders()
+    assert len(unused) == 4 and str(earlier) in unused
+    assert not any(folder in file for folder in unused for file in table.read().inputFiles())
+
+
+def test_a_small_merge_reads_one_bucket_and_rewrites_none_of_the_large_part(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], compact_after=2)
+    table.create(spark.range(1000).selectExpr("id AS k", "0 AS v"))
+    start = set(table.read().inputFiles())
+    found = table.with_stored(frame(spark, "k int", [(7,)]))
+    assert rows_of(found.select("stored.v")) == [(0,)] and (len(start), len(start & set(found.inputFiles()))) == (8, 1)
+
+    for value in (1, 2, 3):
+        table.merge(frame(spark, "k long, v int", [(7, value)]), delete_where="v = 3")
+    assert start < set(table.read().inputFiles()) and len(table.read().inputFiles()) == 9
+    assert_same_rows(rows_of(table.read()), [(key, 0) for key in range(1000) if key != 7])

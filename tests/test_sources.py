@@ -1,5 +1,7 @@
 """Reading delivered files, from archives and from real folders. The broken files are made up for the tests."""
 
+import random
+
 import pytest
 
 from reelyard.plans import deliveries
@@ -7,10 +9,10 @@ from reelyard.queries import loading
 from reelyard.sinks.quarantine import Quarantine
 from reelyard.sources.csv_text import read_csv_text
 from reelyard.sources.csv_typed import read_csv_typed
-from reelyard.sources.json_records import read_json_records
+from reelyard.sources.json_records import parse_records, read_json_records
 from reelyard.sources.tables import RATINGS_LAYOUT
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, settings, stated, table_rows, write_files
+from tests.support import assert_same_rows, frame, rows_of, settings, stated, table_rows, write_at_one_time, write_files
 
 READERS = {
     "infobox_files": (deliveries.infobox_records, "infobox_files"),
@@ -20,8 +22,13 @@ READERS = {
 TRICKY_TO_CUT = {
     "infobox_files": [
         r'[{"a": "}{\\", "b}": "\"},{"}, {"c": {"d": [{}, {"e": "]"}]}} ,{ }]', '[{"a": 1} {"b": 2}]', "[{},]",
+        '\ufeff[{"a": 1}]', '\ufeff[{"a": 1}', '[{"a": 1}],null] junk',
+    ],
+    "metadata_files": [
+        'h\n5" Nails,x\n"a\n\n,b""\n",c"d\n\n"""\n"""\n",",","\n"\n"\nlast',
+        'h\n"a\nb",1\n2,"never closed\n\n3,"",x\n4\r',
+        *("h\n" + "".join(random.Random(seed).choices(['"', '"', ",", "\n", "\r\n", "a"], k=40)) for seed in range(20)),
     ],
-    "metadata_files": ['h\n5" Nails,x\n"a\n\n,b""\n",c"d\n\n"""\n"""\n",",","\n"\n"\nlast'],
 }
 
 
@@ -39,20 +46,30 @@ def test_exports_read_as_pythons_csv_module_reads_them(request, spark, folder):
 
 @pytest.mark.parametrize("archive", READERS)
 def test_a_folder_of_files_reads_like_their_archive(spark, messy_dir, tmp_path, archive):
-    files = [file for file in table_rows(messy_dir, archive) if file[3]]
+    files = table_rows(messy_dir, archive)
     locations = {"folder": write_files(tmp_path / "files", files), "archive": f"{messy_dir}/{archive}.parquet"}
     results = {}
     for name, location in locations.items():
         frames = read_and_rejected(spark, archive, location, tmp_path / name)
-        file_id = "file_id div 1000" if name == "folder" else "file_id"
-        results[name] = [
-            rows_of(df.selectExpr(file_id, f"to_json(struct({', '.join(df.drop('file_id', 'exported_at').columns)}))"))
-            for df in frames
-        ]
-    file_ids = {file[0] for file in files}
+        file = ["arrival div 1000", "split_part(file_name, '/', 2)"] if name == "folder" else ["file_id", "file_name"]
+        content = "to_json(struct(* EXCEPT (file_id, file_name, arrival, exported_at)))"
+        results[name] = [rows_of(df.selectExpr(*file, content).where("arrival IS NOT NULL")) for df in frames]
+    timed = {file[0] for file in files if file[3]}
     for from_folder, from_archive in zip(results["folder"], results["archive"]):
         assert from_folder
-        assert_same_rows(from_folder, [row for row in from_archive if row[0] in file_ids])
+        assert_same_rows(from_folder, [row for row in from_archive if row[0] in timed])
+
+
+@pytest.mark.parametrize("large_file_bytes", [0, 1000])
+def test_files_with_the_same_name_and_time_stay_apart(spark, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr("reelyard.sources.deliveries.LARGE_FILE_BYTES", large_file_bytes)
+    names = ["d1/part", "d2/part", "a b+é%20"]
+    texts = {"infobox_files": '[{"a": 1}]', "metadata_files": "h\n1", "rating_files": f"{RATINGS_LAYOUT.header}\n,,,"}
+    for archive, text in texts.items():
+        folder = write_at_one_time(tmp_path / f"raw {archive}", {**dict.fromkeys(names, text), "d1/empty": ""})
+        rows, rejected = read_and_rejected(spark, archive, folder, tmp_path)
+        assert sorted(dict(rows_of(rows.select("file_id", "file_name"))).values()) == sorted(names)
+        assert rows_of(rejected.select("file_name")) == ([("d1/empty",)] if archive == "infobox_files" else [])
 
 
 @pytest.mark.parametrize("archive", ["infobox_files", "metadata_files"])
@@ -62,7 +79,7 @@ def test_large_files_read_in_pieces_as_they_do_whole(spark, messy_dir, tmp_path,
 
     def results(name):
         frames = read_and_rejected(spark, archive, folder, tmp_path / name)
-        return [rows_of(df.drop("file_text").selectExpr("to_json(struct(*))")) for df in frames]
+        return [rows_of(df.selectExpr("to_json(struct(*))")) for df in frames]
 
     whole = results("whole")
     monkeypatch.setattr("reelyard.sources.deliveries.LARGE_FILE_BYTES", 0)
@@ -71,20 +88,43 @@ def test_large_files_read_in_pieces_as_they_do_whole(spark, messy_dir, tmp_path,
             assert_same_rows(in_pieces, expected)
 
 
-def test_a_large_file_whose_record_never_ends_is_rejected_without_being_gathered(spark, tmp_path, monkeypatch):
-    (tmp_path / "wrapped.json").write_text('{"films": [' + ", ".join(['{"a": 1}'] * 100) + "]}")
+def test_a_valid_record_may_be_larger_than_a_small_file(spark, tmp_path):
+    overview = "a, b\n" * 3_500_000
+    (tmp_path / "long.json").write_text('[{"a": "%s"}, {}]' % overview.replace("\n", "\\n"))
+    (tmp_path / "long.csv").write_text('overview\n"%s"\nshort' % overview.replace("\n", ".", 3_499_000))
+    scraped = read_json_records(spark, f"{tmp_path}/long.json").rows.selectExpr("record_no", "length(attrs.a) - 1")
+    exported = read_csv_text(spark, f"{tmp_path}/long.csv", ["overview"]).rows
+    assert sorted(rows_of(scraped)) == [(1, len(overview)), (2, None)]
+    assert sorted(rows_of(exported.selectExpr("record_no", "length(overview)"))) == [(1, len(overview)), (2, 5)]
+
+
+def test_a_record_too_large_for_a_row_is_rejected_in_parts_that_give_it_back(spark, tmp_path, monkeypatch):
+    wrapped, endless = '{"films": [' + ", ".join(['{"é": 1}'] * 100) + "]}", '"' + "line\n\n" * 100 + '"'
+    write_at_one_time(tmp_path, {"wrapped.json": wrapped, "stray.csv": f"id\n1\n{endless}\n3"})
     monkeypatch.setattr("reelyard.sources.deliveries.LARGE_FILE_BYTES", 0)
     monkeypatch.setattr("reelyard.sources.large_files.MAX_RECORD_BYTES", 50)
-    rows, rejected = read_json_records(spark, str(tmp_path))
-    assert rows.isEmpty() and rows_of(rejected.select("file_name")) == [("wrapped.json",)]
+    monkeypatch.setattr("reelyard.sources.large_files.PART_BYTES", 30)
+    scraped = read_json_records(spark, f"{tmp_path}/wrapped.json")
+    exported = read_csv_text(spark, f"{tmp_path}/stray.csv", ["id"])
+    assert scraped.rows.isEmpty() and sorted(rows_of(exported.rows.select("record_no", "id"))) == [(1, "1"), (3, "3")]
+    for rejected, column, text in [(scraped.rejected, "file_text", wrapped), (exported.rejected, "record", endless)]:
+        parts = [part for _, part in sorted(rows_of(rejected.select("part", column)))]
+        assert "".join(parts) == text and max(map(len, parts)) <= 50
+
+
+def test_text_after_an_object_cannot_pass_for_the_end_of_a_record(spark):
+    texts = [('{"a": 1},null] junk',), ('{"a": 1}, "b": null} junk',), ('{"a": 1}} junk',), ('{"a": 1}, "": {}',)]
+    assert rows_of(parse_records(frame(spark, "json string", texts), "json").selectExpr("size(attrs)")) == [(0,)] * 4
 
 
-def test_unreadable_scrape_files_are_quarantined_whole(spark, messy_dir, tmp_path):
-    loading.read_infobox_files(spark, messy_dir, str(tmp_path))
+def test_unreadable_scrape_files_are_quarantined_whole_and_once(spark, messy_dir, tmp_path):
+    for _ in range(2):
+        loading.read_infobox_files(spark, messy_dir, str(tmp_path))
     readable = {record["file_id"] for record in stated(messy_dir, "delivered_records")}
     without_records = [file for file in table_rows(messy_dir, "infobox_files") if file[0] not in readable]
     expected = [file for file in without_records if "".join(file[3].split()) != "[]"]
-    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/quarantine/infobox_files")), expected)
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine/infobox_files")
+    assert_same_rows(rows_of(quarantined.drop("arrival", "part")), expected)
 
 
 def test_every_rating_line_is_either_read_or_quarantined(spark, messy_dir, tmp_path):

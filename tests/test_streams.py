@@ -10,9 +10,19 @@ from reelyard.queries import streams
 from reelyard.sinks.folder import FolderTarget
 from reelyard.sources.parquet import Arrivals
 from reelyard.sources.tables import RATINGS_LAYOUT, Tables
-from reelyard.streaming.loads import bulk_load
+from reelyard.streaming.loads import BulkLoad, bulk_load
 from reelyard.streaming.summaries import LiveScores
-from tests.support import SCHEMAS, Stop, arrow_table, assert_same_rows, rows_of, stated, table_rows, write_files
+from tests.support import (
+    SCHEMAS,
+    Stop,
+    arrow_table,
+    assert_same_rows,
+    rows_of,
+    stated,
+    table_rows,
+    write_at_one_time,
+    write_files,
+)
 
 
 def one_file_at_a_time(spark):
@@ -100,8 +110,18 @@ def test_a_file_that_arrives_late_with_an_old_modification_time_is_loaded(spark,
     assert rows_of(log.select("loaded_rows")) == [(1,), (1,)]
 
 
+def test_every_file_is_logged_once_whatever_its_name_time_and_size(spark, tmp_path):
+    line = "\n1,2,4.0,3"
+    texts = {"a/r.csv": RATINGS_LAYOUT.header + line, "b/r.csv": RATINGS_LAYOUT.header + line * 2, "c/r.csv": ""}
+    for arriving in (texts, {"blank.csv": "\n", "empty.csv": ""}):
+        write_at_one_time(tmp_path / "rating_files", arriving)
+        log = rows_of(streams.stream_load_rating_files(spark, str(tmp_path), f"{tmp_path}/out"))
+    assert len({entry[0] for entry in log}) == 5
+    assert_same_rows([entry[1:] for entry in log], [(1, 0, 4.0), (2, 0, 8.0), *[(0, 0, 0.0)] * 3])
+
+
 def test_a_bulk_load_resumes_in_the_middle_of_a_lot(spark, messy_dir, in_parts, tmp_path):
-    target, seen = FolderTarget(spark, f"{tmp_path}/out"), []
+    target, seen = FolderTarget(spark, f"{tmp_path}/out", movers=1), []
     source = Tables(spark, in_parts).ratings(one_file_at_a_time(spark))
 
     def stop(report):
@@ -110,9 +130,10 @@ def test_a_bulk_load_resumes_in_the_middle_of_a_lot(spark, messy_dir, in_parts,
             raise Stop
 
     with pytest.raises(StreamingQueryException):
-        bulk_load(source, target, "ratings", f"{tmp_path}/checkpoint", 500, stop)
+        bulk_load(source, BulkLoad(spark, target, "ratings", f"{tmp_path}/checkpoint", 500, stop))
     assert all(0 < after - before <= 500 for before, after in zip([0, *seen], seen))
     assert target.read("ratings", source.schema).count() == seen[-1]
 
-    bulk_load(source, target, "ratings", f"{tmp_path}/checkpoint", 333)
+    report = bulk_load(source, BulkLoad(spark, target, "ratings", f"{tmp_path}/checkpoint", 333))
+    assert report.stored_rows == len(table_rows(messy_dir, "movie_ratings"))
     assert_same_rows(rows_of(target.read("ratings", source.schema)), table_rows(messy_dir, "movie_ratings"))

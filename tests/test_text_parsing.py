@@ -82,7 +82,7 @@ def test_durations(spark):
 def test_cleaning_options_change_ranges_and_footnotes(spark):
     raw = infobox.cells(record_frame(spark, {"Box office": "$10–12 million", "Budget": "$4[1] million"}))
     assert rows_of(infobox.parse_cells(raw).select("box_office", "budget")) == [(None, None)]
-    thorough = infobox.parse_cells(raw, box_office_ranges=True, budget_citations=True)
+    thorough = infobox.parse_cells(raw, infobox.MoneyRules(box_office_ranges=True, budget_citations=True))
     assert rows_of(thorough.select("box_office", "budget")) == [(12e6, 4e6)]
 
 

@@ -5,10 +5,11 @@ import math
 import pytest
 
 from reelyard.filesystem import FileSystem
+from reelyard.plans import deliveries
 from reelyard.plans.film_store import FilmStore
 from reelyard.queries import updates
 from tests import brute_force
-from tests.support import SCHEMAS, Stop, assert_same_rows, rows_of, stated, table_rows, write_tables
+from tests.support import SCHEMAS, Stop, assert_same_rows, rows_of, stated, table_rows, write_files, write_tables
 
 SHOWN = ("id", "imdb_id", "title", "budget", "revenue", "popularity", "vote_count", "release_date")
 
@@ -120,3 +121,28 @@ def test_instalments_stops_and_repeats_store_the_same(spark, messy_dir, tmp_path
     job(spark, messy_dir, store)
     expected = [{**row, "added": 0} if "added" in row else row for row in stated(messy_dir, job.__name__)]
     assert_same_rows(rows_of(job(spark, messy_dir, store)), [row.values() for row in expected])
+
+
+@pytest.mark.parametrize(
+    "job, source, in_folder",
+    [
+        (updates.merge_new_films, "infobox_files", True),
+        (updates.upsert_metadata, "metadata_files", False),
+        (updates.refresh_rating_counts, "rating_files", True),
+    ],
+)
+def test_a_second_run_parses_no_file_and_leaves_the_quarantine_alone(
+    spark, messy_dir, tmp_path, monkeypatch, job, source, in_folder
+):
+    data, store, parsed = with_files(messy_dir, tmp_path / "data", list), tmp_path / "store", []
+    if in_folder:
+        write_files(tmp_path / "data" / source, table_rows(messy_dir, source))
+    monkeypatch.setattr(deliveries, "checkpoint", lambda rows: parsed.append(rows.count()) or rows)
+
+    def quarantined_by_a_run():
+        job(spark, data, str(store))
+        return {table.name: spark.read.parquet(str(table)).count() for table in (store / "quarantine").iterdir()}
+
+    first = quarantined_by_a_run()
+    assert all(first.values()) and quarantined_by_a_run() == first
+    assert parsed[0] > 0 and parsed[1:] == [0]

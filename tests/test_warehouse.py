@@ -4,14 +4,21 @@ import json
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from reelyard import cli
-from reelyard.errors import ValidationError
+from reelyard.errors import LoadError, ValidationError
 from reelyard.plans import ratings
-from reelyard.queries import index, loading, matching, metadata, overview, rating_log
+from reelyard.plans.deliveries import Sources
+from reelyard.plans.infobox import FIELDS
+from reelyard.plans.warehouse import run_etl
+from reelyard.queries import index, learning, loading, matching, metadata, overview, rating_log, scrape
+from reelyard.sinks.folder import FolderTarget
 from reelyard.sinks.jdbc import JdbcTarget
+from reelyard.sinks.quarantine import Quarantine
+from reelyard.sources.parquet import Arrivals
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, stated, table_rows, write_files, write_tables
+from tests.support import Stop, assert_same_rows, rows_of, stated, table_rows, write_at_one_time, write_files, write_tables
 
 
 def expected_load(folder, scratch):
@@ -71,7 +78,61 @@ def test_the_command_line_loads_real_files_once_per_load_id(spark, sample_dir, t
     assert_same_rows(rows_of(stored), [[row[name] for name in ratings.COLUMNS] for row in rated])
     assert max(size for _, size in rows_of(stored.groupBy("_metadata.file_name").count())) <= 2000
     for rejects in ("infobox_files", "metadata_records", "metadata_rows", "rating_lines"):
-        assert not spark.read.parquet(f"{tmp_path}/work/quarantine/{rejects}").isEmpty()
+        quarantined = spark.read.parquet(f"{tmp_path}/work/quarantine/{rejects}")
+        assert quarantined.count() == quarantined.distinct().count() > 0
+
+
+def test_a_stopped_load_keeps_its_finished_lots_and_its_running_count(spark, messy_dir, tmp_path):
+    sources = Sources(*(option.partition("=")[2] for option in raw_files(messy_dir, tmp_path)))
+    target, quarantine, counts = FolderTarget(spark, f"{tmp_path}/warehouse"), Quarantine(f"{tmp_path}/rejects"), []
+
+    def note(report):
+        if report.table == "ratings":
+            counts.append(report.stored_rows)
+            if len(counts) == 3:
+                raise Stop
+
+    def load():
+        return run_etl(Arrivals(spark, lot_files=1), sources, target, quarantine, load_id="night", on_progress=note)
+
+    with pytest.raises(StreamingQueryException):
+        load()
+    movies, rated = expected_load(messy_dir, tmp_path / "unpacked")
+    assert spark.read.parquet(f"{tmp_path}/warehouse/ratings").count() == counts[-1] < len(rated)
+    assert_same_rows(rows_of(load()), expected_report(movies, rated))
+    assert counts == sorted(counts) and counts[-1] == len(rated)
+
+
+def test_a_load_of_single_files_can_switch_on_the_money_rules(spark, tmp_path):
+    page = {**dict.fromkeys(FIELDS.values(), "tt0000001"), "Budget": "$4[1] million", "Box office": "$10–12 million"}
+    texts = {
+        "infoboxes": json.dumps([page]),
+        "metadata": "header\nFalse,,0,,1,tt0000001,,,,,,,,0",
+        "ratings": "userId,movieId,rating,timestamp\n1,1,4.0,0",
+    }
+    write_at_one_time(tmp_path, texts)
+    command = ["load", *(f"--{name}={tmp_path}/{name}" for name in [*texts, "target", "work-dir"])]
+    assert cli.main([*command, "--box-office-ranges"]) == cli.main([*command, "--budget-citations"]) == 0
+    stored = spark.read.parquet(f"{tmp_path}/target/movies").select("budget", "revenue")
+    assert_same_rows(rows_of(stored), [(None, 12e6), (4e6, None)])
+    assert spark.read.parquet(f"{tmp_path}/target/ratings").count() == 2
+
+
+@pytest.mark.parametrize(
+    "job, result",
+    [
+        (rating_log.audit_ratings, "audited_ratings"),
+        (scrape.prune_sparse_attributes, "dense_films"),
+        (overview.profile_all_sources, "null_profile"),
+        (learning.predict_low_budget_hits, "hit_model"),
+        (matching.money_rule_impact, "movies"),
+        (matching.movies_to_link_tables, "list_entries"),
+    ],
+)
+def test_a_job_refuses_a_used_output_folder_before_it_reads_anything(spark, tmp_path, job, result):
+    (tmp_path / result).mkdir()
+    with pytest.raises(LoadError, match="another output folder"):
+        job(spark, f"{tmp_path}/no data", str(tmp_path))
 
 
 def test_jobs_run_on_imported_raw_files(spark, messy_dir, tmp_path):
