@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.functions.sql import call, literal, quoted
 from reelyard.sources.tables import Tables
 
-TEXT = "nvl(text, '')"
+TEXT = "nvl(string(text), '')"
 TEXT_BYTES = f"binary({TEXT})"
 # Tells apart rows that share a doc_id, or have none.
 TEXT_KEY = f"xxhash64({TEXT})"

@@ -115,7 +115,7 @@ def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_file
     folder = output_dir or fresh_folder(docs.sparkSession, "tokens")
     token_files.write_token_files(docs, folder, tokenizer_file or token_files.default_tokenizer())
     stored = token_files.read_documents(docs.sparkSession, folder)
-    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32", "file")
 
 
 def token_export(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,6 @@ the attempts that succeeded, so a lost or repeated task never shows in the resul
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -33,6 +32,7 @@ from reelyard.filesystem import FileSystem
 from reelyard.llm.arrays import flat_lists, list_array, offsets_of, text_portions
 from reelyard.llm.corpus import TEXT, TEXT_KEY
 from reelyard.llm.encoding import Encoder, load_encoder
+from reelyard.llm.storage import locate
 from reelyard.llm.workers import ship_library
 from reelyard.operators.columns import derive
 
@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, layout:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document in the files: ``doc_id``, ``start``, ``n_tokens`` and ``ids``, all with the end id.
+    """Each stored document: ``doc_id``, ``start``, ``n_tokens`` and ``ids`` with the end id, and its ``file``.
 
     ``start`` counts the ids of all documents before it. ``ids`` is binary, little-endian unsigned 32-bit numbers.
     """
@@ -101,10 +101,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with _open(location, entry["file"]) as source:
-                yield from _unpack(pa.ipc.open_file(source), entry["start"])
+                for found in _unpack(pa.ipc.open_file(source), entry["start"]):
+                    yield found.append_column("file", pa.repeat(f"{location}/{entry['file']}", found.num_rows))
 
     files = manifest.repartition(max(1, manifest.count()))
-    return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary, file string")
 
 
 class TokenSequences:
@@ -112,7 +113,7 @@ class TokenSequences:
 
     def __init__(self, folder: str):
         self._folder = folder
-        storage, path = _locate(folder)
+        storage, path = locate(folder)
         manifest = pq.read_table(f"{path}/manifest", filesystem=storage).sort_by("shard")
         self._files = manifest["file"].to_pylist()
         self._firsts = offsets_of(manifest["n_sequences"].to_numpy())
@@ -135,12 +136,8 @@ class TokenSequences:
         return batch["input_ids"][row].values, batch["attention_mask"][row].values
 
 
-def _locate(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder) if ":/" in folder else os.path.abspath(folder))
-
-
 def _open(folder: str, name: str) -> pa.NativeFile:
-    storage, path = _locate(folder)
+    storage, path = locate(folder)
     is_local = isinstance(storage, pyarrow.fs.LocalFileSystem)
     return pa.memory_map(f"{path}/{name}") if is_local else storage.open_input_file(f"{path}/{name}")
 
@@ -177,7 +174,7 @@ def _write_file(sequences: Iterator[pa.RecordBatch], folder: str, shard: int) ->
     first = next(sequences, None)
     if first is None:
         return
-    storage, path = _locate(folder)
+    storage, path = locate(folder)
     entry = {"shard": shard, "file": f"tokens-{shard:06}-{uuid4().hex}.arrow", "n_sequences": 0, "n_tokens": 0}
     with storage.open_output_stream(f"{path}/{entry['file']}") as sink, pa.ipc.new_file(sink, first.schema) as writer:
         for batch in chain([first], sequences):

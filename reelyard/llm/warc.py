@@ -2,11 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import io
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.functions.sql import bind, literal
+from reelyard.llm.storage import locate
+from reelyard.llm.workers import ship_library
 from reelyard.operators.columns import derive
 
+BATCH_BYTES = 16 * 1024**2
+
+_CONTENT_LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*([0-9]+)")
+
+
+def read_warc(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``record`` of a WARC file or of a folder of them. Files whose names end in ``.gz`` are decompressed.
+
+    A file is streamed by one task. A record that the end of its file cuts off is returned as far as it goes.
+    """
+    ship_library(spark)
+    files = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
+    return files.select("_metadata.file_path").mapInArrow(_read_files, "record binary")
+
 
 def header(head: str, name: str) -> str:
     """SQL for the first value of a header in a block of them, whatever its case; null if it is missing or empty."""
@@ -54,3 +75,23 @@ def parse_records(records: DataFrame) -> DataFrame:
         f"{unfolded('raw_http')} AS http_head",
         f"substr(block, octet_length(raw_http) + 1 + {gap}) AS payload",
     )
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+        storage, path = locate(uri)
+        with io.BufferedReader(storage.open_input_stream(path)) as stream:
+            while stream.peek(1):
+                records, size = [], 0
+                while size < BATCH_BYTES and (record := _next_record(stream)):
+                    records.append(record)
+                    size += len(record)
+                yield pa.record_batch({"record": pa.array(records, pa.binary())})
+
+
+def _next_record(stream: io.BufferedReader) -> bytes:
+    head = next((line for line in stream if line.startswith(b"WARC/")), b"")
+    while not head.endswith(b"\n\r\n") and (line := stream.readline()):
+        head += line
+    declared = _CONTENT_LENGTH.search(head)
+    return head + stream.read(int(declared[1]) if declared else 0)

@@ -33,4 +33,4 @@ def test_only_clean_distinct_documents_reach_the_token_files(spark, corpus):
     assert not copies.keys() & {number for number, label in read_rows(corpus, "labels") if label == 0}
     assert not any(item in text for item in items for text in texts.values())
     assert max(Counter((row[0], row[3]) for row in stored).values(), default=2) in (2, 3)
-    assert max((start + size for _, start, size, _ in stored), default=0) == sum(row[2] for row in stored)
+    assert max((start + size for _, start, size, *_ in stored), default=0) == sum(row[2] for row in stored)

@@ -1,9 +1,11 @@
 """Resolving not-modified revisits. The archive records are made up for the tests."""
 
+import gzip
 import random
 
 from reelyard.llm.revisits import resolve_revisits
 from reelyard.llm.urls import canonical_url
+from reelyard.llm.warc import read_warc
 from reelyard.operators.columns import derive
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -72,8 +74,8 @@ def test_each_outcome(spark):
 
 def test_only_permitted_headers_are_merged_and_the_payload_is_untouched(spark):
     payload = b"\r\n\r\n\xff\n\n" + bytes(range(256)) * 8000
-    stored = ["Content-Type: a/é", "Vary: a", "vary: b", "Expires: 0", "Link: one", "Link: two,\r\n\tthree", 'ETag: "1"']
-    update = ['ETag: "1"', "VARY: c", "Content-Type: x/y", "Set-Cookie: k=v", "Expires: 9", "Connection: close, Expires"]
+    stored = ["Content-Type: a/é", "Vary: a", "vary: b", "Expires: 0", "Link: one", "Link: 2,\r\n\t3", 'ETag: "1"']
+    update = ['ETag: "1"', "VARY: c", "Content-Type: x/y", "Set-Cookie: k=v", "Expires: 9", "Connection: te, Expires"]
     records = [
         response("stored", "http://a.test", 1, *stored, body=payload), revisit("one", "http://a.test", 2, *update),
         response("bare", "http://b.test", 1, 'ETag: "1"', body=b"", line_end="\n"),
@@ -82,7 +84,7 @@ def test_only_permitted_headers_are_merged_and_the_payload_is_untouched(spark):
     one, two = sorted(resolved(spark, records, "record_id", "payload", "headers"))
     assert (one[1], two[1]) == (payload, b"")
     assert [f"{entry['name']}: {entry['value']}" for entry in one[2]] == [
-        "Content-Type: a/é", "Expires: 0", "Link: one", "Link: two, three", 'ETag: "1"', "VARY: c",
+        "Content-Type: a/é", "Expires: 0", "Link: one", "Link: 2, 3", 'ETag: "1"', "VARY: c",
     ]
 
 
@@ -102,3 +104,12 @@ def test_a_much_visited_address_is_joined_across_tasks(spark):
 
 def test_an_empty_archive_has_no_revisits(spark):
     assert resolved(spark, [], "record_id", "payload") == []
+
+
+def test_revisits_are_resolved_across_plain_and_compressed_files(spark, tmp_path):
+    url, tag, payload = "http://a.test", 'ETag: "1"', b"\r\n\r\nWARC/1.1\r\n" * 5000
+    first_crawl = [response("whole", url, 1, tag, body=payload), response("cut", url, 2, tag, body=payload)[:-99]]
+    (tmp_path / "first crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, first_crawl)))
+    (tmp_path / "second.warc").write_bytes(b"junk\n" + revisit("again", url, 3, tag) + b"WARC/1.1\r\nWARC-Ty")
+    found = resolve_revisits(read_warc(spark, str(tmp_path))).select("record_id", "original_id", "payload")
+    assert rows_of(found) == [("again", "whole", payload)]

@@ -47,8 +47,8 @@ def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(both_ways, texts):
 
 
 def test_every_document_comes_back_in_the_order_of_its_id(spark, corpus, tokenizer):
-    stored = sorted(rows_of(token_export(spark, corpus)), key=lambda row: row[1])
-    encoded = [(number, np.array(ids_of(tokenizer, text), "<u4")) for number, text, *_ in read_rows(corpus, "documents")]
+    stored = sorted(rows_of(token_export(spark, corpus).drop("file")), key=lambda row: row[1])
+    encoded = [(row[0], np.array(ids_of(tokenizer, row[1]), "<u4")) for row in read_rows(corpus, "documents")]
     assert_same_rows([(row[0], *row[2:]) for row in stored], [(n, len(ids), zlib.crc32(ids)) for n, ids in encoded])
     assert [row[1] for row in stored] == np.cumsum([0, *(row[2] for row in stored)])[:-1].tolist()
     assert stored == sorted(stored, key=lambda row: (row[0] is not None, row[0] or 0))
