@@ -16,6 +16,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from reelyard.llm import count_filter
@@ -27,7 +29,7 @@ from reelyard.operators.columns import derive
 from reelyard.workspace import checkpoint, write_through
 
 BROADCAST_BYTES = 256 * 1024**2
-FETCH_BYTES = 32 * 1024**2
+PART_BYTES = 16 * 1024**2
 COUNT_BYTES = 8 * 1024**2
 SCORE_BYTES = 2 * 1024**2
 SHARD_TEXT_BYTES = 32 * 1024**2
@@ -36,7 +38,8 @@ MIN_SHARDS = 256
 _SHARD = "shard int, words binary, tokens binary, counts binary, n_tokens long, mass double"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+Lookup = Callable[[np.ndarray], tuple[np.ndarray, ...]]
+"""From sorted, distinct keys to their levels and exact counts."""
 
 
 @dataclass(frozen=True)
@@ -66,15 +69,27 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class _Counts:
-    """Consecutive shards in memory, from shard ``first`` on."""
+    """Consecutive shards in memory, from shard ``first`` on. A token's count is its place in ``distinct_counts``."""
 
     n_shards: int
     first: int
     sizes: np.ndarray
     words: np.ndarray
     tokens: np.ndarray
+    distinct_counts: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def load(cls, shards: pa.Table | pa.RecordBatch, numbers: range, n_shards: int) -> _Counts:
+        """Take the sorted rows of some ``shards``. Those of the ``numbers`` that have no row are empty."""
+        sizes = np.zeros(len(numbers), np.int64)
+        sizes[shards["shard"].to_numpy() - numbers.start] = pc.binary_length(shards["words"]).to_numpy() // 8
+        content = (b"".join(shards[name].to_pylist()) for name in ("words", "tokens", "counts"))
+        words, tokens, counts = (np.frombuffer(buffer, np.uint64) for buffer in content)
+        distinct, place = np.unique(counts, return_inverse=True)
+        narrow = place.astype(np.min_scalar_type(len(distinct)))
+        return cls(n_shards, numbers.start, sizes, words, tokens, distinct, narrow)
+
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The level of each key, and its exact count if it is a token."""
         shard = count_filter.shard_of(keys, self.n_shards) - self.first
@@ -83,7 +98,7 @@ class _Counts:
         if len(self.tokens):
             asked = np.flatnonzero(is_token(keys))
             place = np.minimum(np.searchsorted(self.tokens, keys[asked]), len(self.tokens) - 1)
-            exact[asked] = self.counts[place] * (self.tokens[place] == keys[asked])
+            exact[asked] = self.distinct_counts[self.counts[place]] * (self.tokens[place] == keys[asked])
         return levels, exact
 
 
@@ -115,11 +130,16 @@ def score_texts(
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text")
     if summary.n_bytes > broadcast_bytes:
         return _score_at_shards(texts, model, prior_strength)
-    counts = docs.sparkSession.sparkContext.broadcast(_fetch(model))
+    parts = list(_broadcast_in_parts(model))
+
+    def look_up(keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        cuts = np.searchsorted(count_filter.shard_of(keys, summary.n_shards), [part.value.first for part in parts[1:]])
+        answers = (part.value.look_up(its_keys) for part, its_keys in zip(parts, np.split(keys, cuts)))
+        return tuple(map(np.concatenate, zip(*answers)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, SCORE_BYTES):
-            yield _score(block["doc_id"], block["text"], counts.value.look_up, summary, prior_strength)
+            yield _score(block["doc_id"], block["text"], look_up, summary, prior_strength)
 
     return texts.mapInArrow(score, _SCORES)
 
@@ -159,19 +179,14 @@ def _build(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> I
     })
 
 
-def _fetch(model: LanguageModel) -> _Counts:
-    """The whole model, fetched a few shards at a time so that it is never in memory twice."""
-    summary = model.summary
-    sizes = np.zeros(summary.n_shards, np.int64)
-    content = {name: bytearray() for name in ("words", "tokens", "counts")}
-    step = max(1, summary.n_shards * FETCH_BYTES // (summary.n_bytes + 1))
-    for first in range(0, summary.n_shards, step):
-        part = model.shards.where(f"shard >= {first} AND shard < {first + step}").toArrow().sort_by("shard")
-        for shard in part.to_pylist():
-            sizes[shard["shard"]] = len(shard["words"]) // 8
-            for name, buffer in content.items():
-                buffer += shard[name]
-    return _Counts(summary.n_shards, 0, sizes, *(np.frombuffer(buffer, np.uint64) for buffer in content.values()))
+def _broadcast_in_parts(model: LanguageModel) -> Iterator[Broadcast]:
+    """A few shards at a time, so that this process never holds the whole model."""
+    n_shards = model.summary.n_shards
+    step = max(1, n_shards * PART_BYTES // (model.summary.n_bytes + 1))
+    for first in range(0, n_shards, step):
+        numbers = range(first, min(first + step, n_shards))
+        shards = model.shards.where(f"shard BETWEEN {first} AND {numbers[-1]}").toArrow().sort_by("shard")
+        yield model.shards.sparkSession.sparkContext.broadcast(_Counts.load(shards, numbers, n_shards))
 
 
 def _score(ids: pa.Array, texts: pa.Array, look_up: Lookup, summary: Summary, prior_strength: float) -> pa.RecordBatch:
@@ -226,9 +241,8 @@ def _answer(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.Rec
         shards, firsts = np.unique(batch["shard"].to_numpy(), return_index=True)
         for shard, (start, stop) in zip(shards.tolist(), pairwise([*firsts, batch.num_rows])):
             if counts is None or counts.first != shard:
-                content = (batch[name][start].as_py() or b"" for name in ("words", "tokens", "counts"))
-                words, tokens, exact = (np.frombuffer(buffer, np.uint64) for buffer in content)
-                counts = _Counts(n_shards, shard, np.array([len(words)]), words, tokens, exact)
+                row = batch[start : start + 1].drop_columns(["block", "keys"]).drop_null()
+                counts = _Counts.load(row, range(shard, shard + 1), n_shards)
             questions = batch[start:stop].select(["block", "shard", "keys"]).drop_null()
             keys, lengths = flat_lists(questions["keys"])
             levels, exact = counts.look_up(keys.view(np.uint64))
