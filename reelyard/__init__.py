@@ -1,3 +1,3 @@
 """Reelyard: profile, clean, reconcile and load messy film data with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

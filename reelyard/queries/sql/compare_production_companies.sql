@@ -14,7 +14,8 @@ names AS (
     FROM (
         SELECT row_id_kaggle, unnest(companies_wiki) AS written, true AS is_wiki FROM pairs
         UNION ALL
-        SELECT row_id_kaggle, unnest(regexp_extract_all(companies_kaggle, $$'name': ('[^']*'|"[^"]*")$$, 1))[2:-2], false
+        SELECT
+            row_id_kaggle, unnest(regexp_extract_all(companies_kaggle, $$'name': ('[^']*'|"[^"]*")$$, 1))[2:-2], false
         FROM pairs
     )
     WHERE company != ''

@@ -132,8 +132,13 @@ class KeyedTable:
 
         A job removes only what it wrote itself, so those of earlier and of stopped runs are left to the caller.
         """
-        used = {part.folder for part in self._latest().parts}
-        return [self._path(name) for name in self._files.names_in(self._path("")) if name not in used]
+        commit = self._latest()
+        used = {*(part.folder for part in commit.parts), *commit.notes.values()}
+        return [self.data_path(name) for name in self._files.names_in(self.data_path("")) if name not in used]
+
+    def data_path(self, name: str) -> str:
+        """Where a data folder lies. A writer may keep one of its own there, by naming it in the notes."""
+        return f"{self.folder}/data/{name}"
 
     def _bucket(self, commit: _Commit) -> str:
         types = {field.name: field.dataType.simpleString() for field in self._schema(commit)}
@@ -146,7 +151,7 @@ class KeyedTable:
         return StructType.fromJson(commit.schema).add("_version", "long").add("_deleted", "boolean")
 
     def _scan(self, commit: _Commit, parts: Sequence[_Part]) -> DataFrame:
-        paths = (f"{self._path(part.folder)}/_bucket={part.bucket}" for part in parts)
+        paths = (f"{self.data_path(part.folder)}/_bucket={part.bucket}" for part in parts)
         return self.spark.read.schema(self._schema(commit)).parquet(*paths)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
@@ -165,7 +170,7 @@ class KeyedTable:
             return
         # Readers may still be at work on the parts about to be replaced, so only the generation before them goes.
         for name in self._written - {part.folder for part in commit.parts}:
-            self._files.remove(self._path(name))
+            self._files.remove(self.data_path(name))
             self._written.remove(name)
         # A deletion has to be remembered for as long as an older part may hold its key.
         forgettable = F.col("_deleted") & F.expr(self._bucket(commit)).isin(rebuilt)
@@ -175,10 +180,13 @@ class KeyedTable:
     def _commit(self, commit: _Commit, rows: DataFrame, replaced: Sequence[_Part]) -> None:
         name = uuid4().hex
         bucketed = derive(rows, _bucket=self._bucket(commit))
-        arranged = bucketed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *quoted(self.keys))
-        arranged.write.partitionBy("_bucket").parquet(self._path(name))
+        # Buckets are Spark's own hash partitions, so rows that were just grouped by their keys are not shuffled again.
+        keys = quoted(self.keys)
+        arranged = bucketed.repartition(commit.buckets, *keys).sortWithinPartitions("_bucket", *keys)
+        arranged.write.partitionBy("_bucket").parquet(self.data_path(name))
         self._written.add(name)
-        sizes = self.spark.read.schema(bucketed.schema).parquet(self._path(name)).groupBy("_bucket").count().collect()
+        written = self.spark.read.schema(bucketed.schema).parquet(self.data_path(name))
+        sizes = written.groupBy("_bucket").count().collect()
         parts = {*commit.parts, *(_Part(bucket, commit.version, name, size) for bucket, size in sizes)} - {*replaced}
         self._files.create_json(self._commit_path(commit.version), commit._replace(parts=sorted(parts))._asdict())
 
@@ -198,9 +206,6 @@ class KeyedTable:
             commit = self._known = _Commit(**content)._replace(parts=[_Part(*part) for part in content["parts"]])
         return commit
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/data/{name}"
-
     def _commit_path(self, version: int) -> str:
         return f"{self.folder}/commits/{version:012d}.json"
 

@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from reelyard.operators.columns import derive
 from reelyard.operators.dedup import dedup_keep_first
 from reelyard.operators.joins import balanced_join
 from reelyard.sinks.keyed_table import KeyedTable
@@ -25,16 +26,21 @@ class Intake(NamedTuple):
 
 
 def new_files(table: KeyedTable, location: str, identity: Sequence[str] = FILE_VERSION) -> Intake:
-    """The files of a location that the table has not taken in. Of those alike in ``identity``, the first counts."""
-    listing = dedup_keep_first(list_files(table.spark, location), identity, ["arrival"])
+    """The files of a location that the table has not taken in. Of those alike in ``identity``, the first counts.
+
+    A file that was still empty when it was seen is new again once it has content.
+    """
+    identity = [*identity, "is_empty"]
+    listing = derive(list_files(table.spark, location), is_empty="arrival IS NULL")
+    listing = dedup_keep_first(listing, identity, ["arrival"])
 
     def ledger(name: str) -> DataFrame:
-        return table.spark.read.schema(entries.schema).parquet(f"{table.folder}/{name}")
+        return table.spark.read.schema(entries.schema).parquet(table.data_path(name))
 
     entries = listing.selectExpr("*", "true AS is_new")
     if "ledger" in table.notes:
         taken = ledger(table.notes["ledger"]).selectExpr(*listing.columns, "false AS is_new")
         entries = balanced_join(entries, taken.select(*identity), identity, "left_anti").unionByName(taken)
-    name = f"ledgers/{uuid4().hex}"
-    entries.write.parquet(f"{table.folder}/{name}")
+    name = uuid4().hex
+    entries.write.parquet(table.data_path(name))
     return Intake(Selection(location, ledger(name).where("is_new")), {"ledger": name})

@@ -84,7 +84,7 @@ def small_files(spark: SparkSession, location: Location) -> DataFrame:
     if is_archive(location):
         return _archive(spark, location)
     texts = spark.read.text(_path(location), wholetext=True, recursiveFileLookup=True).where(f"NOT {_is_large()}")
-    unmarked = r"if(startswith(value, '﻿'), substr(value, 2), value)"
+    unmarked = r"if(startswith(value, '\ufeff'), substr(value, 2), value)"
     return _described(texts, location, file_text=unmarked).union(derive(empty_files(spark, location), file_text="''"))
 
 

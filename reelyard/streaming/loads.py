@@ -57,9 +57,10 @@ class BulkLoad:
 
     def append(self, rows: DataFrame, lot: Lot) -> None:
         """Append one lot, and note the running count after it."""
-        files, path = FileSystem(self.spark, self.checkpoint), self._count_path(lot.number)
+        files = FileSystem(self.spark, self.checkpoint)
+        previous, path = self._count_path(lot.number - 1), self._count_path(lot.number)
         if not files.exists(path):
-            before = LoadReport(*files.read_json(self._count_path(lot.number - 1))) if lot.number else None
+            before = LoadReport(*files.read_json(previous)) if files.exists(previous) else None
             options = {"load_id": lot.load_id, "batch_rows": self.batch_rows, "on_progress": self.on_progress}
             files.create_json(path, append_table(rows, self.target, self.table, after=before, **options))
 
@@ -117,7 +118,7 @@ def follow_rating_files(
     batch_rows: int = BATCH_ROWS,
 ) -> StreamingQuery:
     """Load rating files into ``ratings`` as they arrive. The checkpoint and the quarantine are kept in ``work_dir``."""
-    load = BulkLoad(arrivals.spark, target, "ratings", f"{work_dir}/_checkpoints/rating_files", batch_rows)
+    load = BulkLoad(arrivals.spark, target, "ratings", f"{work_dir}/_checkpoints/{RATING_FILES.log}", batch_rows)
     return bulk_load_csv(arrivals, location, RATING_FILES, load, Quarantine.under(arrivals.spark, work_dir), every)
 
 

@@ -9,7 +9,17 @@ from reelyard.plans import deliveries
 from reelyard.plans.film_store import FilmStore
 from reelyard.queries import updates
 from tests import brute_force
-from tests.support import SCHEMAS, Stop, assert_same_rows, rows_of, stated, table_rows, write_files, write_tables
+from tests.support import (
+    SCHEMAS,
+    Stop,
+    assert_same_rows,
+    rows_of,
+    stated,
+    table_rows,
+    write_at_one_time,
+    write_files,
+    write_tables,
+)
 
 SHOWN = ("id", "imdb_id", "title", "budget", "revenue", "popularity", "vote_count", "release_date")
 
@@ -146,3 +156,11 @@ def test_a_second_run_parses_no_file_and_leaves_the_quarantine_alone(
     first = quarantined_by_a_run()
     assert all(first.values()) and quarantined_by_a_run() == first
     assert parsed[0] > 0 and parsed[1:] == [0]
+
+
+def test_a_file_that_was_empty_at_first_is_counted_once_it_is_filled(spark, tmp_path):
+    data, counted = write_tables(tmp_path / "data"), []
+    for text in ("", "userId,movieId,rating,timestamp\n1,7,4.0,0"):
+        write_at_one_time(tmp_path / "data" / "rating_files", {"upload.csv": text})
+        counted.append(rows_of(updates.refresh_rating_counts(spark, data, str(tmp_path / "store"))))
+    assert counted == [[], [(7, 4.0, 1, 1)]]

@@ -18,7 +18,16 @@ from reelyard.sinks.jdbc import JdbcTarget
 from reelyard.sinks.quarantine import Quarantine
 from reelyard.sources.parquet import Arrivals
 from tests import brute_force
-from tests.support import Stop, assert_same_rows, rows_of, stated, table_rows, write_at_one_time, write_files, write_tables
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    rows_of,
+    stated,
+    table_rows,
+    write_at_one_time,
+    write_files,
+    write_tables,
+)
 
 
 def expected_load(folder, scratch):
