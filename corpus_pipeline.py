@@ -2,18 +2,25 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return rows of those documents unchanged, whatever other columns they have, and an empty table stays empty.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR TOKEN_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelyard.filesystem import require_unused
 from reelyard.llm.corpus import read_table
 from reelyard.llm.decontamination import drop_contaminated
 from reelyard.llm.mixing import cycling_weights, mix_sources
 from reelyard.llm.quality_rules import drop_low_quality
 from reelyard.llm.queries import SOURCE_WEIGHTS, export_tokens
 from reelyard.llm.simhash import drop_near_duplicates
+from reelyard.session import build_session
 from reelyard.workspace import write_through
 
 
@@ -37,9 +44,9 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS))
 
 
-def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to token files in the shared folder, and return where each lies."""
-    return export_tokens(docs)
+def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Write every row, repeats included, to token files, by default in the shared folder, and say where each lies."""
+    return export_tokens(docs, token_dir)
 
 
 STAGES = [
@@ -51,9 +58,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
+    stages = dict(STAGES)
+    if token_dir is not None:
+        require_unused(spark, f"{token_dir}/manifest")
+        stages["token_output"] = partial(token_output, token_dir=token_dir)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in stages.values():
         docs = write_through(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and keep its result beside the token files as the table ``documents``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("token_dir", help="new folder for the token files")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.token_dir).write.parquet(f"{args.token_dir}/documents")
+
+
+if __name__ == "__main__":
+    main()
