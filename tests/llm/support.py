@@ -65,7 +65,8 @@ def odd_tables():
     """Ordinary documents among nulls, empty and long texts, copies, repeated rows and shared ids."""
     item = prose("item", 30)
     texts = [
-        None, "", " \t\n", "one", "two Words", "İ ẞ Σ\xa0K 🎬\x00 x\x1cy   z\x0bw", "x" * 70_000, "buy now " * 3000,
+        None, "", " \t\n", "one", "two Words", "İ ẞ Σ\xa0K 🎬\x00 x\x1cy \u2003 z\x0bw",
+        "x" * 70_000, "buy now " * 3000,
         prose("long", 30_000) + f" {item} CC BY-NC ann@example.org", prose(1, 400), prose(1, 400) + " more",
         f"{prose(2, 60)} {item.upper()}", " ".join(f"{word}$$$" for word in prose(3, 80).split()),
         f"{prose(4, 40)}\nReleased under the MIT License.\n+1 (202) 555-0100 or 192.0.2.1 <|endoftext|>\n\nend\nend",

@@ -20,7 +20,7 @@ from reelyard.llm.token_files import Layout, TokenSequences
 from tests.llm.support import documents, prose, read_rows
 from tests.support import assert_same_rows, rows_of, settings
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "a", "é", "'s", "'", "1", "<", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\x85", "\x1c", "a", "é", "'s", "'", "1", "<", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
