@@ -75,8 +75,9 @@ def test_context_helps_on_held_out_texts(spark, sample_dir):
 
 
 @pytest.mark.parametrize("training", ["doc_id < 2", "true"])
-def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, odd_corpus, training):
+def test_scores_are_the_same_at_the_shards_as_from_a_broadcast_in_parts(spark, odd_corpus, monkeypatch, training):
     docs = spark.read.parquet(f"{odd_corpus}/documents.parquet").repartition(3)
     model = language_model.train_language_model(docs.where(training))
+    monkeypatch.setattr(language_model, "PART_BYTES", model.summary.n_bytes // 3)
     routed = rows_of(language_model.score_texts(docs, model, broadcast_bytes=0))
     assert_same_rows(routed, rows_of(language_model.score_texts(docs, model)))

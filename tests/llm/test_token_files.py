@@ -13,8 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reelyard.errors import LoadError
-from reelyard.llm import token_files
-from reelyard.llm.encoding import load_encoder
+from reelyard.llm import encoding, token_files
 from reelyard.llm.queries import token_export
 from reelyard.llm.token_files import Layout, TokenSequences
 from tests.llm.support import documents, prose, read_rows
@@ -31,7 +30,7 @@ def tokenizer():
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def both_ways(request):
     definition = Path(os.environ["TOKENIZER_DIR"], request.param).read_text(encoding="utf-8")
-    return load_encoder(definition), Tokenizer.from_str(definition)
+    return encoding.load_encoder(definition), Tokenizer.from_str(definition)
 
 
 def ids_of(tokenizer, text, end_id=0):
@@ -46,6 +45,13 @@ def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(both_ways, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [ids_of(tokenizer, text)[:-1] for text in texts]
 
 
+def test_a_full_memo_changes_no_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr(encoding, "MEMO_BYTES", 20_000)
+    encoder = encoding.Encoder(tokenizer.to_str())
+    for text in (prose(seed, 500) for seed in range(6)):
+        assert encoder.encode(pa.array([text.encode()]))[0].tolist() == ids_of(tokenizer, text)[:-1]
+
+
 def test_every_document_comes_back_in_the_order_of_its_id(spark, corpus, tokenizer):
     stored = sorted(rows_of(token_export(spark, corpus).drop("file")), key=lambda row: row[1])
     encoded = [(row[0], np.array(ids_of(tokenizer, row[1]), "<u4")) for row in read_rows(corpus, "documents")]
