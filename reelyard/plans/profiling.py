@@ -82,5 +82,6 @@ def _reports(tables: Tables) -> dict[str, Callable[[], DataFrame]]:
         "release_date_density": lambda: comparison.date_grid(pairs),
         "language_value_counts": lambda: comparison.language_values(cells, clean),
         "language_coverage": lambda: comparison.language_coverage(cells, clean),
+        "compare_production_companies": lambda: comparison.production_companies(pairs),
         "constant_columns": lambda: comparison.uninformative_columns(pairs),
     }

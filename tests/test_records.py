@@ -10,7 +10,7 @@ from reelyard.errors import MissingColumnError, TooManyColumnsError
 from reelyard.functions import values
 from reelyard.operators import records as ops
 from reelyard.plans import infobox
-from reelyard.queries import scrape
+from reelyard.queries import rating_log, scrape
 from reelyard.sources.json_records import parse_records
 from tests.support import assert_same_rows, frame, record_frame, rows_of, stated
 
@@ -128,3 +128,14 @@ def test_cleaning_names_a_needed_attribute_that_is_too_sparse(spark):
 def test_a_common_look_alike_does_not_displace_a_needed_attribute(spark):
     records = record_frame(spark, film(1, BUDGET="$9 million", Budget="$2 million", IMDB_ID="x"))
     assert rows_of(infobox.clean_films(records).select("imdb_id", "budget")) == [("tt0000001", 2e6)]
+
+
+def test_clean_films_can_keep_their_alternate_titles(spark):
+    records = record_frame(spark, film(1, French="Là-haut", Hangul=["a", "b"]), film(2))
+    cleaned = dict(rows_of(infobox.clean_films(records, alt_titles=True).select("imdb_id", "alt_titles")))
+    assert cleaned == {"tt0000001": [("French", ["Là-haut"]), ("Hangul", ["a", "b"])], "tt0000002": []}
+
+
+def test_the_widening_jobs_take_the_columns_to_make(spark, sample_dir):
+    assert scrape.widen_raw_records(spark, sample_dir, ["Budget"]).columns == ["row_id", "Budget"]
+    assert rating_log.observed_rating_counts(spark, sample_dir, [4.25]).columns == ["movie_id", "rating_4.25"]

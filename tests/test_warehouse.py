@@ -177,6 +177,10 @@ def test_the_command_line_lists_and_runs_jobs(spark, sample_dir, tmp_path, capsy
     assert spark.read.parquet(f"{tmp_path}/preview").count() == 5
     assert cli.main(["run", "first_records", sample_dir, "--output-dir", str(tmp_path)]) == 1
     assert cli.main(["run", "first_records", f"{tmp_path}/nowhere"]) == 1
+    assert cli.main(["run", "first_records", sample_dir, "--budget-citations"]) == 1
+    options = ["--null-counts", "--box-office-ranges", "--save", f"{tmp_path}/unfilled"]
+    assert cli.main(["run", "movies_with_ratings", sample_dir, *options]) == 0
+    assert not spark.read.parquet(f"{tmp_path}/unfilled").where("`rating_0.5` IS NULL").isEmpty()
 
 
 @pytest.mark.parametrize("job", [metadata.clean_metadata, metadata.validate_metadata])
