@@ -1,7 +1,7 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library.
 
 A byte-level BPE tokenizer never merges across a space that is followed by a visible character. Texts are
-therefore cut at those spaces, and only the distinct pieces go through the tokenizer, which gives the same ids
+therefore cut at those spaces, and only pieces not met before go through the tokenizer, which gives the same ids
 several times faster. Any other kind of tokenizer gets the texts whole.
 """
 
@@ -14,12 +14,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from reelyard.llm.arrays import list_array, offsets_of
 
 PIECES_PER_CALL = 256
+MEMO_BYTES = 32 * 1024**2
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -43,6 +45,8 @@ class Encoder:
         self._token_bytes[list(added)] = [len(content) for content in added.values()]
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[[*_WIDE_SPACE_LEADS, *(content[0] for content in added.values())]] = False
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some UTF-8 texts, end to end, and the offsets at which the texts start and the last ends."""
@@ -55,10 +59,24 @@ class Encoder:
         cuts[text_offsets] = True
         cuts = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        encoded = self._recall(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers))
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
+    def _recall(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece. New pieces are remembered while there is room; the commonest ones come early."""
+        numbered = pieces.dictionary_encode()
+        # Looking for the known pieces among these, and not the other way round, keeps the hash table small.
+        places = pc.index_in(self._known, numbered.dictionary)
+        recalled = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(numbered.dictionary)), recalled)
+        new_pieces = numbered.dictionary.take(new)
+        new_ids = self._encode_pieces(new_pieces)
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if self._known.nbytes + self._known_ids.nbytes + new_pieces.nbytes + new_ids.nbytes <= MEMO_BYTES:
+            self._known = pa.concat_arrays([self._known, new_pieces])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.append(recalled, new))).take(numbered.indices)
+
     def _ids(self, text: bytes) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, np.uint32)
 
