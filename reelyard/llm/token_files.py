@@ -36,7 +36,7 @@ from reelyard.llm.storage import locate
 from reelyard.llm.workers import ship_library
 from reelyard.operators.columns import derive
 
-ENCODE_BYTES = 16 * 1024**2
+ENCODE_BYTES = 4 * 1024**2
 BATCH_TOKENS = 1 << 20
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -78,7 +78,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, layout:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = _pack(batches, load_encoder(definition.value), layout)
-        return _write_file(sequences, location, TaskContext.get().partitionId())
+        yield from _write_file(sequences, location, TaskContext.get().partitionId())
+        # The worker lives on to run other jobs, which should not start from this one's peak.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.selectExpr(
         "bigint(doc_id) AS doc_id", f"{TEXT_KEY} AS text_key", f"binary(make_valid_utf8({TEXT})) AS text"
