@@ -27,9 +27,10 @@ CARRIED_WORDS = 8
 PAGE_WORDS = 512
 MAX_TEMPLATE_WORDS = 500_000
 
-# A word is a run of digits, ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD_COUNT = f"bigint(regexp_count({TEXT}, {literal(WORD)}))"
+# Every ASCII character but letters and digits. Java matches a class much faster if it is listed without ranges.
+_SEPARATOR = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]"
+_WORDS_OF = f"array_remove(split({{}}, {literal(_SEPARATOR)}), '')"
+WORD_COUNT = f"bigint(size({_WORDS_OF.format(TEXT)}))"
 
 _DOCUMENT = ["doc_id", "text_key"]
 _LOWER_CASE = (string.ascii_uppercase, string.ascii_lowercase)
@@ -58,7 +59,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
 
 def _words(template: Template) -> list[str]:
-    return re.findall(WORD, template.text.translate(str.maketrans(*_LOWER_CASE)))
+    return list(filter(None, re.split(_SEPARATOR, template.text.translate(str.maketrans(*_LOWER_CASE)))))
 
 
 def _max_edits(template: Template) -> int:
@@ -96,7 +97,7 @@ def _grams(docs: DataFrame) -> DataFrame:
 
     Pages overlap, and keep the rows small however long the text is.
     """
-    words = f"regexp_extract_all(translate({TEXT}, {literals(_LOWER_CASE)}), {literal(WORD)}, 0)"
+    words = _WORDS_OF.format(f"translate({TEXT}, {literals(_LOWER_CASE)})")
     page = f"slice(every_word, first + 1, {PAGE_WORDS + CARRIED_WORDS})"
     pages = bind("every_word", words, f"transform(sequence(0, size(every_word), {PAGE_WORDS}), first -> {page})")
     keyed = docs.selectExpr("doc_id", f"{TEXT_KEY} AS text_key", "text")
