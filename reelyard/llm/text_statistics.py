@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import operator
 import string
-from collections import Counter
 from itertools import islice
 
 import numpy as np
@@ -16,6 +15,7 @@ from reelyard.llm.corpus import TEXT_BYTES
 from reelyard.llm.workers import batch_function
 
 REPEAT_WINDOW = 8
+_PLACE_WEIGHTS = 31 ** np.arange(REPEAT_WINDOW)
 
 # The UTF-8 bytes that each count of characters counts. Bytes 0x80 to 0xBF only continue a character.
 _CHARACTER_CLASSES = {
@@ -80,9 +80,18 @@ def _count(text: bytes) -> tuple[int, ...]:
 
 
 def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(islice(words, skip, None) for skip in range(REPEAT_WINDOW))))
-    if len(set(windows)) == len(windows):
+    """Windows are hashed, and only those whose hash repeats are compared word for word."""
+    if len(words) <= REPEAT_WINDOW:
         return 0
-    occurrences = Counter(windows)
-    starts = np.flatnonzero([occurrences[window] > 1 for window in windows])
-    return int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum()) + REPEAT_WINDOW
+    hashes = np.correlate(np.fromiter(map(hash, words), np.int64, len(words)), _PLACE_WEIGHTS)
+    ordered = np.sort(hashes)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(repeated):
+        return 0
+    first_seen: dict[bytes, int] = {}
+    covered = np.zeros(len(words), bool)
+    for start in np.flatnonzero(np.isin(hashes, repeated)).tolist():
+        first = first_seen.setdefault(b" ".join(words[start : start + REPEAT_WINDOW]), start)
+        if first != start:
+            covered[first : first + REPEAT_WINDOW] = covered[start : start + REPEAT_WINDOW] = True
+    return int(covered.sum())
