@@ -26,7 +26,7 @@ from reelyard.operators.dedup import dedup_keep_first
 from reelyard.operators.joins import balanced_join
 from reelyard.workspace import write_through
 
-BLOCK_POINTS = 20_000
+BLOCK_POINTS = 4_000
 RINGS_PER_DOUBLING = 32
 
 _ESTIMATE = "centre array<double>, whitening array<array<double>>, log_det double"
