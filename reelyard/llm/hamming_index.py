@@ -29,6 +29,7 @@ from reelyard.workspace import write_through
 BITS = 64
 BLOCK_CODES = 1024
 COMPARISONS_AT_ONCE = 1 << 20
+GRID_COMPARISONS = 4096
 # Shuffling one probe takes about as long as this many comparisons.
 PROBE_COST = 30
 
@@ -107,27 +108,39 @@ def spanning_links(
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         (probes, n_probes), (codes, n_codes) = flat_lists(batch["probes"]), flat_lists(batch["codes"])
-        first_probe, first_code = offsets_of(n_probes), offsets_of(n_codes)
-        comparisons = n_probes * n_codes
-        forests = []
-        for rows in portions(comparisons, COMPARISONS_AT_ONCE):
-            row, pair = enumerate_runs(comparisons[rows])
-            row += rows.start
-            probe, code = np.divmod(pair, n_codes[row])
-            ends = np.stack([probes[first_probe[row] + probe], codes[first_code[row] + code]])
-            distances = np.bitwise_count((ends[0] ^ ends[1]).view(np.uint64))
-            forests.append(_spanning_forest(ends[:, distances <= max_distance]))
-        yield pa.record_batch(list(_spanning_forest(np.hstack(forests))), ["a", "b"])
-
-
-def _spanning_forest(links: np.ndarray) -> np.ndarray:
-    """One link from each node to the least node that the given links connect it with."""
-    nodes, ends = np.unique(links, return_inverse=True)
-    a, b = ends.reshape(links.shape)
-    root = np.arange(len(nodes))
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root != root[root]).any():
-            root = root[root]
-    return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
+        nodes, node_of = np.unique(np.append(probes, codes), return_inverse=True)
+        parent = np.arange(len(nodes))
+        for probe, code in _pairings(n_probes, n_codes):
+            close = np.bitwise_count((probes[probe] ^ codes[code]).view(np.uint64)) <= max_distance
+            ends = np.broadcast_arrays(node_of[probe], node_of[len(probes) + code])
+            _unite(parent, *(end[close] for end in ends))
+        roots = nodes[_find(parent, np.arange(len(nodes)))]
+        yield pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
+
+
+def _pairings(n_probes: np.ndarray, n_codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indices that pair each row's probes with its codes: a large row as a grid, and small rows many at a time."""
+    first_probe, first_code = offsets_of(n_probes), offsets_of(n_codes)
+    comparisons = n_probes * n_codes
+    for row in np.flatnonzero(comparisons >= GRID_COMPARISONS):
+        comparisons[row] = 0
+        yield np.ogrid[first_probe[row] : first_probe[row + 1], first_code[row] : first_code[row + 1]]
+    for rows in portions(comparisons, COMPARISONS_AT_ONCE):
+        row, pair = enumerate_runs(comparisons[rows])
+        probe, code = np.divmod(pair, n_codes[rows][row])
+        yield first_probe[rows][row] + probe, first_code[rows][row] + code
+
+
+def _find(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The root of each node, halving the paths on the way."""
+    while (parent[nodes] != nodes).any():
+        parent[nodes] = parent[parent[nodes]]
+        nodes = parent[nodes]
+    return nodes
+
+
+def _unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    while len(a):
+        a, b = _find(parent, a), _find(parent, b)
+        a, b = a[a != b], b[a != b]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
