@@ -52,7 +52,8 @@ def near_duplicate_groups(
     ``component_id``. Rows that share an id are linked only if their texts are.
     """
     prints = _fingerprints(docs, shingle_words)
-    grouped = balanced_join(prints, _leaders(prints, max_distance), ["code"])
+    codes = _linked_codes(prints, max_distance)
+    grouped = balanced_join(prints, balanced_join(codes, _leaders(codes), ["root"]), ["code"])
     return grouped.selectExpr("doc_id", "code AS fingerprint", "leader.doc_id AS component_id")
 
 
@@ -64,12 +65,12 @@ def drop_near_duplicates(
     Rows that tie are told apart by a hash of their text and then of all their columns.
     """
     key = ["doc_id", "text_key"]
-    leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).select("leader.*").select(*key)
+    leaders = _leaders(_linked_codes(_fingerprints(docs, shingle_words), max_distance)).select("leader.*")
     rows = pack_rows(docs, "doc_id", f"{TEXT_KEY} AS text_key")
     # With no null in the key, the join can reuse the partitioning of the window, so texts are shuffled once.
     rows, leaders = (derive(side, doc_id="nvl(string(doc_id), '')") for side in (rows, leaders))
     distinct = dedup_keep_first(derive(rows, row_key="xxhash64(string(row))"), key, ["row_key"])
-    return unpack_rows(distinct.join(leaders, key, "left_semi"))
+    return unpack_rows(distinct.join(leaders, key))
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -80,11 +81,13 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return write_through(docs.select("doc_id", *named(text_key=TEXT_KEY), code.alias("code")))
 
 
-def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Each distinct ``code`` with the ``leader`` of its group."""
+def _linked_codes(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``code`` with its ``first`` document and the ``root`` of its group."""
     first = "min(struct(doc_id IS NULL AS unnamed, doc_id, text_key))"
     codes = write_through(prints.groupBy("code").agg(*named(first=first)))
     roots = connected_components(spanning_links(codes, max_distance), "a", "b").withColumnRenamed("node", "code")
-    rooted = derive(codes.join(roots, "code", "left"), root="nvl(root, code)")
-    leaders = rooted.groupBy("root").agg(*named(leader="min(first)"))
-    return balanced_join(rooted, leaders, ["root"]).select("code", "leader")
+    return derive(codes.join(roots, "code", "left"), root="nvl(root, code)")
+
+
+def _leaders(codes: DataFrame) -> DataFrame:
+    return codes.groupBy("root").agg(*named(leader="min(first)"))
