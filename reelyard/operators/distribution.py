@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.casts import is_finite
 from reelyard.functions.sql import literal, named, quote, quoted
-from reelyard.operators.ordering import cut_into_ranges, running_aggregate
+from reelyard.operators.ordering import cut_into_ranges, running_aggregates
 from reelyard.operators.profile import stack_rows
 from reelyard.workspace import checkpoint
 
@@ -19,19 +19,17 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], column: str, fractions:
 
     Spark's ``percentile`` holds all distinct values of a group in one task's memory; this does not.
     """
-    placed = _placed(_value_counts(df.where(f"{quote(column)} IS NOT NULL"), keys, column), keys)
+    placed = _placed_values(df.where(f"{quote(column)} IS NOT NULL"), keys, column)
     return placed.groupBy(*quoted(keys)).agg(*named(**{name: _quantile(q) for name, q in fractions.items()}))
 
 
 def describe_numeric(df: DataFrame, column: str) -> DataFrame:
     """One row with the count, mean, sample deviation, extremes and exact quartiles of the finite values."""
-    counts = _value_counts(df.where(is_finite(quote(column))), [], column)
-    centred = _placed(counts, []).withColumn("_mean", counts.selectExpr("sum(_value * _rows) / sum(_rows)").scalar())
-    return centred.agg(
+    return _placed_values(df.where(is_finite(quote(column))), [], column).agg(
         *named(
             count="nvl(sum(_rows), 0)",
-            mean="max(_mean)",
-            std="sqrt(try_divide(sum(_rows * pow(_value - _mean, 2)), sum(_rows) - 1))",
+            mean="max(_sum / _all)",
+            std="sqrt(try_divide(sum(_rows * pow(_value - _sum / _all, 2)), sum(_rows) - 1))",
             min="min(_value)",
             **{f"p{percent}": _quantile(percent / 100) for percent in (25, 50, 75)},
             max="max(_value)",
@@ -84,13 +82,11 @@ def _bin(value: str, low: str, high: str, bins: int) -> str:
     return f"int(floor(least({place}, {bins - 1})))"
 
 
-def _value_counts(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def _placed_values(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each distinct ``_value`` with its ``_rows``, the rows ``_before`` it, and its group's ``_all`` and ``_sum``."""
     counts = df.groupBy(*quoted(keys), *named(_value=f"double({quote(column)})")).agg(*named(_rows="count(*)"))
-    return cut_into_ranges(counts, keys, ["_value"])
-
-
-def _placed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return running_aggregate(counts, keys, ["_value"], "_rows", "_before", "_all")
+    before, overall = {"_before": "_rows", "_sum_before": "_value * _rows"}, {"_all": "_before", "_sum": "_sum_before"}
+    return running_aggregates(cut_into_ranges(counts, keys, ["_value"]), keys, ["_value"], before, overall)
 
 
 def _quantile(fraction: float) -> str:
