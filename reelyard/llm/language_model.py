@@ -31,7 +31,7 @@ from reelyard.workspace import checkpoint, write_through
 BROADCAST_BYTES = 256 * 1024**2
 PART_BYTES = 16 * 1024**2
 COUNT_BYTES = 8 * 1024**2
-SCORE_BYTES = 2 * 1024**2
+SCORE_BYTES = 1024**2
 SHARD_TEXT_BYTES = 32 * 1024**2
 MIN_SHARDS = 256
 
