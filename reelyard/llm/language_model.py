@@ -24,7 +24,7 @@ from reelyard.llm import count_filter
 from reelyard.llm.arrays import flat_lists, list_array, offsets_of, text_portions
 from reelyard.llm.corpus import TEXT, TEXT_BYTES
 from reelyard.llm.ngrams import NGrams, is_token
-from reelyard.llm.workers import ship_library
+from reelyard.llm.workers import batches_of, ship_library
 from reelyard.operators.columns import derive
 from reelyard.workspace import checkpoint, write_through
 
@@ -141,7 +141,12 @@ def score_texts(
         for block in _blocks(batches, SCORE_BYTES):
             yield _score(block["doc_id"], block["text"], look_up, summary, prior_strength)
 
-    return texts.mapInArrow(score, _SCORES)
+    # The model leaves a worker little room, so its batches are kept small, and the scores are stored right away.
+    with batches_of(docs.sparkSession, 4 * SCORE_BYTES):
+        scores = write_through(texts.mapInArrow(score, _SCORES))
+    for part in parts:
+        part.destroy()
+    return scores
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

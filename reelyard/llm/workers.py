@@ -1,4 +1,4 @@
-"""Making this library importable in the executors' Python workers."""
+"""Getting this library, and batches of a bounded size, to the executors' Python workers."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
@@ -17,6 +18,7 @@ from reelyard.workspace import fresh_folder
 
 ARCHIVE = "reelyard-workers.zip"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipping = threading.Lock()
 
 
@@ -46,6 +48,19 @@ def batch_function(spark: SparkSession, function: Callable, result_type: str) ->
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
+@contextmanager
+def batches_of(spark: SparkSession, max_bytes: int) -> Iterator[None]:
+    """Send the workers Arrow batches of about this size for the length of a block, unless the session chose one."""
+    unchosen = spark.conf.get(_BATCH_BYTES_SETTING, None) is None
+    if unchosen:
+        spark.conf.set(_BATCH_BYTES_SETTING, max_bytes)
+    try:
+        yield
+    finally:
+        if unchosen:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
 def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
