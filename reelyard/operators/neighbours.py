@@ -3,19 +3,22 @@
 Only items that share a member are ever compared. What makes that costly is a member of very many items:
 
 * A long list of items is cut into tiles of bounded size, which are counted in different tasks.
-* The few members with the longest lists propose no pairs at all. Each item notes in a bit mask which of
+* The members with the longest lists have no pairs counted at all. Each item notes in a bit mask which of
   these giants it has, and the masks give their exact contribution to any pair.
 
 Items with too few members never enter a tile. The others bring their size and mask along, so that a pair is
-scored, and kept or dropped, in the aggregate that counts it.
+scored, and kept or dropped, in the aggregate that counts it. Pairs that share nothing but giants need no
+aggregate: their masks decide them inside the tile, and only each mask's best partners are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.functions.sql import literal, literals, named, quote
+from reelyard.functions.sql import call, every, named, quote
 from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.ordering import top_per_group
@@ -24,7 +27,7 @@ from reelyard.workspace import checkpoint, write_through
 
 TILE_ITEMS = 256
 GIANT_ITEMS = 1_000
-MAX_GIANTS = 8
+MASK_BITS = 1_024
 
 
 def nearest_neighbours(
@@ -35,39 +38,61 @@ def nearest_neighbours(
     min_shared: int,
     tile_items: int = TILE_ITEMS,
     giant_items: int = GIANT_ITEMS,
+    mask_bits: int = MASK_BITS,
 ) -> DataFrame:
     """For each ``item``, its ``k`` best ``neighbour`` rows by Jaccard ``similarity``, ties to the lowest.
 
-    Only pairs with at least ``min_shared`` members in common count. ``tile_items`` and ``giant_items`` decide
-    how the work is divided, never the result.
+    Only pairs with at least ``min_shared`` members in common count. The ``mask_bits`` longest lists of over
+    ``giant_items`` items are counted by masks, and all others in tiles. These two and ``tile_items`` decide how
+    the work is divided, never the result.
     """
     links = checkpoint(df.select(*named(item=quote(item), member=quote(member))).dropna().distinct())
-    long_lists = checkpoint(links.groupBy("member").agg(*named(items="count(*)")).where(f"items > {tile_items}"))
-    longest = long_lists.where(f"items > {giant_items}").orderBy(F.desc("items"), "member").limit(MAX_GIANTS)
-    giants = [row.member for row in longest.collect()]
-
-    bit = " + ".join(f"if(member = {literal(giant)}, {1 << place}, 0)" for place, giant in enumerate(giants)) or "0"
-    items = links.groupBy("item").agg(*named(size="count(*)", mask=f"bit_or({bit})")).where(f"size >= {min_shared}")
-    items = write_through(items)
-    ordinary = links.where(f"member NOT IN ({literals(giants)})") if giants else links
-
-    counts = _shared_counts(balanced_join(ordinary, items, ["item"]), long_lists, tile_items)
+    long_lists = checkpoint(_long_lists(links, tile_items))
+    giants = long_lists.where(f"items > {giant_items}").orderBy(F.desc("items"), "member").limit(mask_bits)
+    n_giants = giants.count()
+    bits = giants.selectExpr("member", "row_number() OVER (ORDER BY items, member) - 1 AS bit")
+    marked = links.join(F.broadcast(bits), "member", "left") if n_giants else derive(links, bit="int(NULL)")
+
+    mask = {
+        f"mask_{word}": f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0))"
+        for word in range(-(-n_giants // 64))
+    }
+    items = write_through(marked.groupBy("item").agg(*named(size="count(*)", **mask)).where(f"size >= {min_shared}"))
+    ordinary = balanced_join(marked.where("bit IS NULL").drop("bit"), items, ["item"])
+
+    pairs = _pairs_within_lists(ordinary, long_lists, tile_items)
+    counts = pairs.groupBy(*named(a="least(x.item, y.item)", b="greatest(x.item, y.item)")).agg(
+        *named(shared=f"count(*) + max({_common_giants([*mask])})", sizes="max(x.size + y.size)")
+    )
     scored = counts.where(f"shared >= {min_shared}").selectExpr(
         "stack(2, a, b, b, a) AS (item, neighbour)", "shared", "shared / (sizes - shared) AS similarity"
     )
-    if len(giants) >= min_shared:
-        candidates = scored.unionByName(_through_giants_alone(items, len(giants), k, min_shared))
-        scored = candidates.groupBy("item", "neighbour").agg(*named(shared="max(shared)", similarity="max(similarity)"))
+    best = _best(scored, k)
+    if n_giants < max(min_shared, 1):
+        return best
+    both = best.unionByName(_best(_through_giants_alone(items, [*mask], k, max(min_shared, 1), tile_items), k))
+    return _best(both.groupBy("item", "neighbour").agg(*named(shared="max(shared)", similarity="max(similarity)")), k)
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
     return top_per_group(scored, ["item"], [F.desc("similarity"), "neighbour"], k, "place")
 
 
-def _shared_counts(links: DataFrame, long_lists: DataFrame, tile_items: int) -> DataFrame:
-    """The members ``shared`` by items ``a < b`` and their two ``sizes``, summed in each task before the shuffle."""
+def _long_lists(links: DataFrame, tile_items: int) -> DataFrame:
+    return links.groupBy("member").agg(*named(items="count(*)")).where(f"items > {tile_items}")
+
+
+def _common_giants(mask: Sequence[str]) -> str:
+    return " + ".join(f"bit_count(x.{word} & y.{word})" for word in mask) or "0"
+
+
+def _pairs_within_lists(links: DataFrame, long_lists: DataFrame, tile_items: int) -> DataFrame:
+    """Each two links of a ``member`` once, as the structs ``x`` and ``y``. Reduce them before any shuffle."""
     sized = balanced_join(links, long_lists, ["member"], "left")
     tiled = derive(sized, tiles=f"int(ceil(nvl(items, 1) / {tile_items}))")
     meetings = tiled.selectExpr(
         "member",
-        "struct(item, size, mask) AS entry",
+        f"{call('struct', links.drop('member').columns)} AS entry",
         "pmod(hash(item), tiles) AS own",
         "explode(sequence(0, tiles - 1)) AS other",
     )
@@ -76,26 +101,48 @@ def _shared_counts(links: DataFrame, long_lists: DataFrame, tile_items: int) ->
     cells = dealt.groupBy(*cell).agg(
         *named(xs="collect_list(entry) FILTER (WHERE own = low)", ys="collect_list(entry) FILTER (WHERE own = high)")
     )
-    pairs = cells.selectExpr("low = high AS diagonal", "explode(xs) AS x", "ys").selectExpr(
-        "diagonal", "x", "explode(ys) AS y"
-    )
-    once = pairs.where("x.item < y.item OR NOT diagonal")
-    return once.groupBy(*named(a="least(x.item, y.item)", b="greatest(x.item, y.item)")).agg(
-        *named(shared="count(*) + max(bit_count(x.mask & y.mask))", sizes="max(x.size + y.size)")
+    pairs = cells.selectExpr("member", "low = high AS diagonal", "explode(xs) AS x", "ys").selectExpr(
+        "member", "diagonal", "x", "explode(ys) AS y"
     )
+    return pairs.where("x.item < y.item OR NOT diagonal")
 
 
-def _through_giants_alone(items: DataFrame, giants: int, k: int, min_shared: int) -> DataFrame:
+def _through_giants_alone(items: DataFrame, mask: Sequence[str], k: int, min_shared: int, tile_items: int) -> DataFrame:
     """Candidates among the pairs that may have nothing but giants in common.
 
     Of the items with which one shares a given number of giants, the smallest are the most similar, so only
     the ``k`` smallest others can make its list. Further shared members only lift those, and such a pair
-    also comes from the tiles with its full count. The tables here are bounded by the number of masks.
+    also comes from the tiles with its full count. Items with equal masks are therefore compared as one class.
     """
-    smallest = ["size_b", "neighbour"]
-    leaders = top_per_group(items.toDF("neighbour", "size_b", "mask_b"), ["mask_b"], smallest, k + 1, "place")
-    offers = derive(leaders, mask=f"explode(sequence(0, {2**giants - 1}))")
-    offers = derive(offers, shared="bigint(bit_count(mask & mask_b))").where(f"shared >= {min_shared}")
-    best_offers = top_per_group(offers, ["mask", "shared"], smallest, k + 1, "place")
-    pairs = items.join(F.broadcast(best_offers), "mask").where("item != neighbour")
+    eligible = items.where(" + ".join(f"bit_count({word})" for word in mask) + f" >= {min_shared}")
+    leaders = top_per_group(eligible, mask, ["size", "item"], k + 1, "place")
+    offer = "collect_list(struct(item AS neighbour, size AS size_b))"
+    classes = leaders.groupBy(*mask).agg(*named(item="min(item)", offer=offer))
+    is_set = f"getbit({call('array', mask)}[int(bit div 64)], bit % 64) = 1"
+    classes = write_through(derive(classes, bits=f"filter(sequence(0, {64 * len(mask) - 1}), bit -> {is_set})"))
+
+    own = classes.selectExpr("item AS class", "size(bits) AS shared", "offer")
+    offers = _offers_between(classes, mask, min_shared, tile_items).unionByName(own)
+    offers = offers.selectExpr("class", "bigint(shared) AS shared", "inline(offer)")
+    best_offers = top_per_group(offers, ["class", "shared"], ["size_b", "neighbour"], k + 1, "place")
+    classified = balanced_join(eligible, classes.selectExpr(*mask, "item AS class"), mask)
+    pairs = balanced_join(classified, best_offers, ["class"]).where("item != neighbour")
     return pairs.selectExpr("item", "neighbour", "shared", "shared / (size + size_b - shared) AS similarity")
+
+
+def _offers_between(classes: DataFrame, mask: Sequence[str], min_shared: int, tile_items: int) -> DataFrame:
+    """For each ``class``, the ``offer`` of every other with which it has enough giants ``shared``.
+
+    Two classes meet in the list of their first common giant. That is never one of the last ``min_shared - 1``
+    giants of a mask, and as giants are numbered by length, a class stays out of its longest lists.
+    """
+    links = derive(classes, member=f"explode(slice(bits, 1, size(bits) - {min_shared - 1}))").drop("bits")
+    none_earlier = every(
+        f"(member < {64 * place} OR x.{word} & y.{word}"
+        f" & if(member div 64 = {place}, ~shiftleft(-1L, member % 64), -1L) = 0)"
+        for place, word in enumerate(mask)
+    )
+    pairs = derive(_pairs_within_lists(links, _long_lists(links, tile_items), tile_items), shared=_common_giants(mask))
+    return pairs.where(f"shared >= {min_shared} AND {none_earlier}").selectExpr(
+        "shared", "stack(2, x.item, y.offer, y.item, x.offer) AS (class, offer)"
+    )

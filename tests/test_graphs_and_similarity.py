@@ -99,21 +99,26 @@ def test_the_pairs_of_many_equal_sets_come_from_many_tasks(spark, monkeypatch):
     assert max(Counter(pair[-1] for pair in pairs).values()) < len(pairs) / 4
 
 
-@pytest.mark.parametrize("giants", [0, 1, 2, 5, 11])
-def test_neighbours_are_exact_with_members_of_nearly_everything(spark, giants):
+@pytest.mark.parametrize(
+    "giants, share, mask_bits, min_shared",
+    [(0, 0, 8, 3), (1, 0.8, 8, 3), (2, 0.8, 8, 3), (5, 0.8, 8, 3), (11, 0.8, 8, 3), (4, 1, 8, 3), (3, 0.5, 8, 1),
+     (150, 0.4, 1024, 3), (150, 0.4, 128, 30)],
+)
+def test_neighbours_are_exact_with_members_of_nearly_everything(spark, giants, share, mask_bits, min_shared):
     draw = random.Random(giants)
     links = [(int(draw.expovariate(0.04)), member) for member in range(60) for _ in range(draw.randint(1, 25))]
-    links += [(item, -giant - 1) for giant in range(giants) for item in range(120) if draw.random() < 0.8]
+    links += [(item, -giant - 1) for giant in range(giants) for item in range(120) if draw.random() < share]
     members = defaultdict(set)
     for item, member in links:
         members[item].add(member)
     expected = []
     for item, own in members.items():
         partners = [(-len(own & its) / len(own | its), other, len(own & its)) for other, its in members.items()]
-        best = sorted(partner for partner in partners if partner[1] != item and partner[2] >= 3)[:4]
+        best = sorted(partner for partner in partners if partner[1] != item and partner[2] >= min_shared)[:4]
         expected += [(item, other, shared, -score, place) for place, (score, other, shared) in enumerate(best, start=1)]
     df = frame(spark, "film int, fan int", [*links, (None, 1), (1, None)])
-    assert_same_rows(rows_of(nearest_neighbours(df, "film", "fan", 4, 3, tile_items=6, giant_items=40)), expected)
+    found = nearest_neighbours(df, "film", "fan", 4, min_shared, tile_items=6, giant_items=40, mask_bits=mask_bits)
+    assert_same_rows(rows_of(found), expected)
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
