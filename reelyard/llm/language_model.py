@@ -3,7 +3,7 @@
 Every n-gram of the training texts is counted, first within each task, and the filter is built in shards by
 ranges of hashes, so frequent words cause no skew. A model within the size bound is broadcast and scores texts
 where they lie. A larger one stays where it is, and the distinct n-grams of each block of texts travel to their
-shards instead. The scores are the same either way.
+shards instead. The scores are the same either way. N-grams travel sorted and packed, in a few bytes each.
 
 Beside the filter, a shard holds its tokens' exact counts, for a unigram baseline. Tokens are known by 63-bit hashes.
 """
@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from reelyard.llm import count_filter
-from reelyard.llm.arrays import flat_lists, list_array, offsets_of, text_portions
+from reelyard.llm import count_filter, varints
+from reelyard.llm.arrays import offsets_of, text_portions
 from reelyard.llm.corpus import TEXT, TEXT_BYTES
-from reelyard.llm.ngrams import NGrams, is_token
+from reelyard.llm.ngrams import KeySpace, NGrams, is_token
 from reelyard.llm.workers import batches_of, ship_library
 from reelyard.operators.columns import derive
 from reelyard.workspace import checkpoint, write_through
@@ -32,9 +32,9 @@ BROADCAST_BYTES = 256 * 1024**2
 PART_BYTES = 16 * 1024**2
 COUNT_BYTES = 8 * 1024**2
 SCORE_BYTES = 1024**2
-SHARD_TEXT_BYTES = 32 * 1024**2
-MIN_SHARDS = 256
 
+_LEVELS = count_filter.MAX_LEVEL + 1
+_KEYS = "shard int, gaps binary, tails binary"
 _SHARD = "shard int, words binary, tokens binary, counts binary, n_tokens long, mass double"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -46,8 +46,7 @@ Lookup = Callable[[np.ndarray], tuple[np.ndarray, ...]]
 class Summary:
     """What scoring needs to know of a model beside its shards. ``mass`` sums the tokens' quantised counts."""
 
-    order: int
-    n_shards: int
+    space: KeySpace
     train_tokens: int
     vocabulary: int
     mass: float
@@ -106,15 +105,19 @@ def train_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens. A null text is an end mark alone, and repeated rows all count."""
     ship_library(docs.sparkSession)
     text_bytes = docs.selectExpr(f"nvl(sum(octet_length({TEXT})), 0)").first()[0]
-    n_shards = max(MIN_SHARDS, order * text_bytes // SHARD_TEXT_BYTES)
+    space = KeySpace.sized_for(text_bytes, order)
     partial_counts = docs.selectExpr(f"{TEXT_BYTES} AS text").mapInArrow(
-        lambda batches: _count(batches, order, n_shards), "shard int, keys array<long>, counts array<int>"
+        lambda batches: _count(batches, space), f"{_KEYS}, counts binary"
     )
-    shards = write_through(partial_counts.groupBy("shard").applyInArrow(_build, _SHARD))
+
+    def build(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _build(shard[0], batches, space)
+
+    shards = write_through(partial_counts.groupBy("shard").applyInArrow(build, _SHARD))
     tokens, vocabulary, mass, words = shards.selectExpr(
         "sum(n_tokens)", "sum(length(tokens) div 8)", "sum(CAST(mass AS decimal(38, 6)))", "sum(length(words) div 8)"
     ).first()
-    return LanguageModel(shards, Summary(order, n_shards, tokens or 0, vocabulary or 0, float(mass or 0), words or 0))
+    return LanguageModel(shards, Summary(space, tokens or 0, vocabulary or 0, float(mass or 0), words or 0))
 
 
 def score_texts(
@@ -133,7 +136,8 @@ def score_texts(
     parts = list(_broadcast_in_parts(model))
 
     def look_up(keys: np.ndarray) -> tuple[np.ndarray, ...]:
-        cuts = np.searchsorted(count_filter.shard_of(keys, summary.n_shards), [part.value.first for part in parts[1:]])
+        shards = count_filter.shard_of(keys, summary.space.n_shards)
+        cuts = np.searchsorted(shards, [part.value.first for part in parts[1:]])
         answers = (part.value.look_up(its_keys) for part, its_keys in zip(parts, np.split(keys, cuts)))
         return tuple(map(np.concatenate, zip(*answers)))
 
@@ -153,29 +157,21 @@ def _blocks(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Re
     return (batch[portion] for batch in batches for portion in text_portions(batch["text"], max_bytes))
 
 
-def _by_shard(keys: np.ndarray, n_shards: int, **values: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys, and values beside them, as one row of lists per shard."""
-    shards, firsts = np.unique(count_filter.shard_of(keys, n_shards), return_index=True)
-    offsets = np.append(firsts, len(keys))
-    lists = {name: list_array(flat, offsets) for name, flat in {"keys": keys.view(np.int64), **values}.items()}
-    return pa.record_batch({"shard": shards.astype(np.int32), **lists})
-
-
-def _count(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], space: KeySpace) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches, COUNT_BYTES):
-        grams = NGrams(block["text"].to_pylist(), order)
+        grams = NGrams(block["text"].to_pylist(), space)
         keys, counts = np.unique(grams.keys[grams.valid], return_counts=True)
-        yield _by_shard(keys, n_shards, counts=counts.astype(np.int32))
+        yield space.pack(keys, counts=counts)
 
 
-def _build(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _build(shard: pa.Scalar, batches: Iterator[pa.RecordBatch], space: KeySpace) -> pa.RecordBatch:
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
     for batch in batches:
-        keys, place = np.unique(np.append(keys, flat_lists(batch["keys"])[0].view(np.uint64)), return_inverse=True)
-        counts = np.bincount(place, np.append(counts, flat_lists(batch["counts"])[0])).astype(np.int64)
+        keys, place = np.unique(np.append(keys, space.unpack(batch)[0]), return_inverse=True)
+        counts = np.bincount(place, np.append(counts, varints.unpack(batch["counts"])[0])).astype(np.int64)
     token_counts = counts[is_token(keys)]
-    yield pa.record_batch({
-        "shard": pa.array(shard),
+    return pa.record_batch({
+        "shard": pa.array([shard]),
         "words": [count_filter.build_shard(keys, counts).tobytes()],
         "tokens": [keys[is_token(keys)].tobytes()],
         "counts": [token_counts.tobytes()],
@@ -186,7 +182,7 @@ def _build(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> I
 
 def _broadcast_in_parts(model: LanguageModel) -> Iterator[Broadcast]:
     """A few shards at a time, so that this process never holds the whole model."""
-    n_shards = model.summary.n_shards
+    n_shards = model.summary.space.n_shards
     step = max(1, n_shards * PART_BYTES // (model.summary.n_bytes + 1))
     for first in range(0, n_shards, step):
         numbers = range(first, min(first + step, n_shards))
@@ -195,7 +191,7 @@ def _broadcast_in_parts(model: LanguageModel) -> Iterator[Broadcast]:
 
 
 def _score(ids: pa.Array, texts: pa.Array, look_up: Lookup, summary: Summary, prior_strength: float) -> pa.RecordBatch:
-    grams = NGrams(texts.to_pylist(), summary.order)
+    grams = NGrams(texts.to_pylist(), summary.space)
     distinct, place = np.unique(grams.keys, return_inverse=True)
     place = place.reshape(grams.keys.shape)
     levels, exact = look_up(distinct)
@@ -210,46 +206,58 @@ def _score(ids: pa.Array, texts: pa.Array, look_up: Lookup, summary: Summary, pr
 
 
 def _score_at_shards(texts: DataFrame, model: LanguageModel, prior_strength: float) -> DataFrame:
-    summary = model.summary
+    summary, space = model.summary, model.summary.space
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, COUNT_BYTES):
-            yield pa.record_batch([list_array(column, [0, len(column)]) for column in block.columns], ["ids", "texts"])
+        return (pa.record_batch({"content": [_compress(block)]}) for block in _blocks(batches, COUNT_BYTES))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, content in zip(batch["block"], batch["texts"]):
-                questions = _by_shard(np.unique(NGrams(content.as_py(), summary.order).keys), summary.n_shards)
+            for block, content in zip(batch["block"], batch["content"]):
+                keys = np.sort(NGrams(_expand(content)["text"].to_pylist(), space).keys, axis=None)
+                questions = space.pack(keys[np.append(True, keys[1:] != keys[:-1])])
                 yield questions.append_column("block", pa.repeat(block, questions.num_rows))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         # In the order of their shards, the answers line up with the block's sorted keys.
-        levels, exact = (flat_lists(answers.sort_by("shard")[name])[0] for name in ("levels", "exact"))
-        ids, content = block["ids"][0].values, block["texts"][0].values
-        return pa.table(_score(ids, content, lambda keys: (levels, exact), summary, prior_strength))
+        found = varints.unpack(answers.sort_by("shard")["found"])[0].view(np.int64)
+        counts = (found % _LEVELS).astype(np.uint8), found // _LEVELS
+        rows = _expand(block["content"][0])
+        return pa.table(_score(rows["doc_id"], rows["text"], lambda keys: counts, summary, prior_strength))
 
-    packed = texts.mapInArrow(pack, "ids array<long>, texts array<binary>")
-    blocks = checkpoint(derive(packed, block="monotonically_increasing_id()"))
-    questions = blocks.mapInArrow(ask, "shard int, keys array<long>, block long")
+    blocks = checkpoint(derive(texts.mapInArrow(pack, "content binary"), block="monotonically_increasing_id()"))
+    questions = blocks.mapInArrow(ask, f"{_KEYS}, block long")
     # A shard has no block, so it comes just before the questions to it.
     met = questions.unionByName(model.shards, allowMissingColumns=True).repartition("shard")
     answers = met.sortWithinPartitions("shard", "block").mapInArrow(
-        lambda batches: _answer(batches, summary.n_shards),
-        "block long, shard int, levels array<tinyint>, exact array<long>",
+        lambda batches: _answer(batches, space), "block long, shard int, found binary"
     )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    with batches_of(texts.sparkSession, 4 * SCORE_BYTES):
+        return write_through(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES))
+
+
+def _compress(block: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+        writer.write_batch(block)
+    return sink.getvalue().to_pybytes()
+
+
+def _expand(content: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(content.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
-def _answer(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch], space: KeySpace) -> Iterator[pa.RecordBatch]:
+    """What is ``found`` for each key that a block asks a shard about: its exact count and its level in one number."""
     counts = None
     for batch in batches:
         shards, firsts = np.unique(batch["shard"].to_numpy(), return_index=True)
         for shard, (start, stop) in zip(shards.tolist(), pairwise([*firsts, batch.num_rows])):
             if counts is None or counts.first != shard:
-                row = batch[start : start + 1].drop_columns(["block", "keys"]).drop_null()
-                counts = _Counts.load(row, range(shard, shard + 1), n_shards)
-            questions = batch[start:stop].select(["block", "shard", "keys"]).drop_null()
-            keys, lengths = flat_lists(questions["keys"])
-            levels, exact = counts.look_up(keys.view(np.uint64))
-            found = [list_array(values, offsets_of(lengths)) for values in (levels.view(np.int8), exact)]
-            yield pa.record_batch([*questions.columns[:2], *found], ["block", "shard", "levels", "exact"])
+                row = batch[start : start + 1].drop_columns(["block", "gaps", "tails"]).drop_null()
+                counts = _Counts.load(row, range(shard, shard + 1), space.n_shards)
+            questions = batch[start:stop].select(["block", "shard", "gaps", "tails"]).drop_null()
+            keys, lengths = space.unpack(questions)
+            levels, exact = counts.look_up(keys)
+            found = varints.pack(exact * _LEVELS + levels, offsets_of(lengths))
+            yield questions.select(["block", "shard"]).append_column("found", found)

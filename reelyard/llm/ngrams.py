@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
+from reelyard.llm import varints
 from reelyard.llm.arrays import enumerate_runs, offsets_of
-from reelyard.llm.count_filter import expected_counts, scramble
+from reelyard.llm.count_filter import expected_counts, scramble, shard_of
 
 END = b""
+SHARD_TEXT_BYTES = 32 * 1024**2
+MIN_SHARDS, MAX_SHARDS = 256, 2**31 - 1
 
 
 def is_token(keys: np.ndarray) -> np.ndarray:
@@ -18,6 +23,52 @@ def is_token(keys: np.ndarray) -> np.ndarray:
     return keys & 1 == 0
 
 
+@dataclass(frozen=True)
+class KeySpace:
+    """How the n-grams of up to ``order`` tokens are keyed and dealt out to shards.
+
+    A token's key has 63 bits of its hash. Longer n-grams only ever meet the Bloom filter, so theirs keep just
+    enough for collisions to be rarer than the filter's own errors; the lowest ``spare_bits`` hold the number 1.
+    """
+
+    order: int
+    n_shards: int
+    spare_bits: int
+
+    @classmethod
+    def sized_for(cls, text_bytes: int, order: int) -> KeySpace:
+        """Shards of a bounded size, and over 128 keys for each n-gram that so much text can hold."""
+        kept_bits = min(max((order * text_bytes).bit_length() + 6, 32), 63)
+        n_shards = min(max(order * text_bytes // SHARD_TEXT_BYTES, MIN_SHARDS), MAX_SHARDS)
+        return cls(order, n_shards, 64 - kept_bits)
+
+    def pack(self, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+        """Sorted keys, and numbers beside them, as one row of packed lists per ``shard``.
+
+        ``gaps`` has the steps between the keys' upper parts, and marks the tokens. ``tails`` has their lower parts.
+        """
+        shards = shard_of(keys, self.n_shards)
+        firsts = np.flatnonzero(np.diff(shards, prepend=-1))
+        offsets, heads, token = np.append(firsts, len(keys)), keys >> self.spare_bits, is_token(keys)
+        gaps = np.diff(heads, prepend=np.uint64(0))
+        gaps[firsts] = heads[firsts]
+        return pa.record_batch({
+            "shard": shards[firsts].astype(np.int32),
+            "gaps": varints.pack(gaps << 1 | token, offsets),
+            "tails": varints.pack(keys[token] & (2**self.spare_bits - 1), offsets_of(token)[offsets]),
+            **{name: varints.pack(numbers, offsets) for name, numbers in values.items()},
+        })
+
+    def unpack(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The keys in rows that ``pack`` made, and how many each row has."""
+        gaps, lengths = varints.unpack(rows["gaps"])
+        totals = np.append(np.uint64(0), np.cumsum(gaps >> 1))
+        heads = totals[1:] - np.repeat(totals[offsets_of(lengths)[:-1]], lengths)
+        tails = np.ones(len(heads), np.uint64)
+        tails[gaps & 1 == 1] = varints.unpack(rows["tails"])[0]
+        return heads << self.spare_bits | tails, lengths
+
+
 class NGrams:
     """The n-grams that end at each token, in one row of ``keys`` per length.
 
@@ -25,14 +76,14 @@ class NGrams:
     first word, and no n-gram reaches further back than that; ``valid`` tells which keep to this.
     """
 
-    def __init__(self, texts: Sequence[bytes], order: int):
+    def __init__(self, texts: Sequence[bytes], space: KeySpace):
         hashed = [np.fromiter(map(xxh3_64_intdigest, [*text.lower().split(), END]), np.uint64) for text in texts]
         self.n_tokens = np.array([len(tokens) for tokens in hashed], np.int64)
         rows = [np.concatenate(hashed) << 1]
-        while len(rows) < order:
-            rows.append((scramble(np.roll(rows[-1], 1)) + rows[0]) | 1)
-        self.keys = np.stack(rows)
-        self.valid = enumerate_runs(self.n_tokens)[1] >= np.arange(order)[:, None] - 1
+        while len(rows) < space.order:
+            rows.append(scramble(np.roll(rows[-1], 1)) + rows[0])
+        self.keys = np.stack([rows[0], *(row >> space.spare_bits << space.spare_bits | 1 for row in rows[1:])])
+        self.valid = enumerate_runs(self.n_tokens)[1] >= np.arange(space.order)[:, None] - 1
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """The sum of each text's values."""

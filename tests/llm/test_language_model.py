@@ -5,9 +5,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelyard.llm import count_filter, language_model
+from reelyard.llm import count_filter, language_model, varints
+from reelyard.llm.arrays import offsets_of
+from reelyard.llm.ngrams import KeySpace, NGrams
 from reelyard.llm.queries import language_model_scores
 from tests.llm.support import documents, prose, read_rows, words_of
 from tests.support import assert_same_rows, rows_of
@@ -48,6 +51,33 @@ def test_a_level_is_never_too_low_and_seldom_too_high():
     assert (levels >= true).all() and (levels > true).mean() < 0.02
 
 
+@pytest.mark.parametrize(
+    "lists", [[], [[]], [[0], [], [127, 128, 2**64 - 1]], [[2**bits + step for step in (-1, 0)] for bits in range(64)]]
+)
+def test_packed_numbers_come_back(lists):
+    numbers, lengths = [number for its in lists for number in its], [len(its) for its in lists]
+    packed = varints.pack(np.array(numbers, np.uint64), offsets_of(lengths))
+    assert [part.tolist() for part in varints.unpack(packed)] == [numbers, lengths]
+
+
+@pytest.mark.parametrize("text_bytes", [0, 10**9, 10**14, 10**17])
+def test_packed_keys_come_back_at_any_corpus_size(text_bytes):
+    space = KeySpace.sized_for(text_bytes, 3)
+    blocks = [np.unique(NGrams([prose(seed, 3000).encode(), b""], space).keys) for seed in range(3)]
+    rows = pa.concat_batches([space.pack(keys) for keys in blocks])
+    keys, lengths = space.unpack(rows)
+    assert keys.tolist() == np.concatenate(blocks).tolist()
+    assert count_filter.shard_of(keys, space.n_shards).tolist() == np.repeat(rows["shard"].to_numpy(), lengths).tolist()
+
+
+def test_short_keys_are_small_and_seldom_collide():
+    text = prose("keys", 200_000)
+    space, marked = KeySpace.sized_for(len(text.encode()), 2), (None, *tokens_of(text))
+    pairs = np.unique(NGrams([text.encode()], space).keys[1])
+    assert len(pairs) == pytest.approx(len(set(zip(marked, marked[1:]))), rel=0.001)
+    assert space.pack(pairs).nbytes < 3.2 * len(pairs)
+
+
 @pytest.mark.parametrize("order", [1, 3])
 def test_scores_follow_the_quantised_counts(spark, order):
     training, texts = [prose(seed % 40, 300) for seed in range(60)], [prose(3, 300), prose("new", 300), "", "a b"]
@@ -81,3 +111,8 @@ def test_scores_are_the_same_at_the_shards_as_from_a_broadcast_in_parts(spark, o
     monkeypatch.setattr(language_model, "PART_BYTES", model.summary.n_bytes // 3)
     routed = rows_of(language_model.score_texts(docs, model, broadcast_bytes=0))
     assert_same_rows(routed, rows_of(language_model.score_texts(docs, model)))
+
+
+def test_an_empty_table_has_no_scores_at_the_shards(spark):
+    model = language_model.train_language_model(documents(spark, ["a b"]))
+    assert rows_of(language_model.score_texts(documents(spark, []), model, broadcast_bytes=0)) == []
