@@ -48,6 +48,38 @@ MOD_97 = bind(
 OCTETS = "forall(split(found, '[.]'), part -> nvl(try_cast(part AS int) <= 255, false))"
 ISSUED_SSN = "NOT found RLIKE '^(000|666|9)|-00-|-0000$'"
 
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """An account ends at its country's length, so that a code or year after it cannot spoil its checksum."""
+    listed = (
+        rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    any_other = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[0-9]{1,3}|[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})\b(?:{'|'.join([*listed, any_other])})\b"
+
 
 @dataclass(frozen=True)
 class Recogniser:
@@ -84,8 +116,7 @@ RECOGNISERS = (
     ),
     Recogniser("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _on_digits(9, 15), 0.6, _PHONE_CUES, base=True),
     Recogniser(
-        "iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[0-9]{1,3}|[A-Z0-9]{1,3})?\b", MOD_97, 0.8,
-        ("iban", "account", "bank", "konto", "compte", "cuenta"), _ITEM_NUMBERS,
+        "iban", _iban_pattern(), MOD_97, 0.8, ("iban", "account", "bank", "konto", "compte", "cuenta"), _ITEM_NUMBERS,
     ),
     Recogniser(
         "ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", ISSUED_SSN, 0.4,

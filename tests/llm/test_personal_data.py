@@ -83,3 +83,22 @@ def test_context_moves_the_score_of_a_base_span_but_never_drops_it(spark):
 
 def test_the_search_needs_no_python_and_no_shuffle(spark, sample_dir):
     assert not re.search("Python|Arrow|Exchange", final_plan(personal_data_spans(spark, sample_dir)))
+
+
+def test_an_account_number_ends_before_the_code_that_follows_it(spark):
+    # Made-up accounts with valid check digits. No country has the code ZZ.
+    def account(country, body):
+        number = int("".join(str(int(sign, 36)) for sign in f"{body.replace(' ', '')}{country}00"))
+        return f"{country}{98 - number % 97:02} {body}"
+
+    cases = [
+        (account("BE", "0000 1111 2222"), " BIC ABCDBEBB"),
+        (account("BE", "0000 1111 2222"), " ABCDBEBB"),
+        (account("ES", "0000 1111 2222 3333 4444"), " 2024"),
+        (account("AT", "0000 1111 2222 3333"), " 50 EUR"),
+        (account("MT", "TEST 0000 0111 1222 ABCD EFG3 33H"), "."),
+        (account("ZZ", "0000 1111 2222 33"), " today"),
+    ]
+    found = find_personal_data(documents(spark, [f"Pay {number}{rest}" for number, rest in cases]))
+    spans = found.selectExpr("doc_id", "inline(spans)").where("kind = 'iban'").select("doc_id", "start", "end")
+    assert sorted(rows_of(spans)) == [(place, 4, 4 + len(number)) for place, (number, _) in enumerate(cases)]
