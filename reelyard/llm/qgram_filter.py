@@ -150,13 +150,15 @@ class QGramIndex:
         votes = votes[:, np.bincount(slots)[slots] >= tolerance.least_hits(self._widths[votes[1]])]
         votes = votes[:, np.lexsort(votes[::-1])]
         opens = np.diff(votes[:3], prepend=-1).any(axis=0)
-        span = int(self._lengths.max()) + 1
+        bands, span = votes[:3, opens], int(self._lengths.max()) + 1
         sorted_places = (np.cumsum(opens) - 1) * span + votes[3]
 
-        bands = votes[:3, opens]
-        slack = (self._lengths - self._widths)[bands[1]]
-        band, number = enumerate_runs(-(-slack // tolerance.stride) + 1)
-        first, width = np.minimum(number * tolerance.stride, slack[band]), self._widths[bands[1, band]]
+        # Only the windows around a hit are counted, so a long item costs no more than a short one.
+        band, near = np.divmod(np.unique(sorted_places - votes[3] % tolerance.stride), span)
+        around = near - np.arange(-tolerance.stride, tolerance.window, tolerance.stride)[:, None]
+        last = (self._lengths - self._widths)[bands[1, band]]
+        band, first = np.divmod(np.unique(band * span + np.clip(around, 0, last)), span)
+        width = self._widths[bands[1, band]]
         below, above = np.searchsorted(sorted_places, band * span + [first, first + width - tolerance.q + 1])
         return np.vstack([bands[:, band], first])[:, above - below >= tolerance.least_hits(width)]
 
