@@ -1,24 +1,27 @@
 """Finding and removing documents that quote a benchmark, even in part, in another case or with typos.
 
 The benchmark's q-gram index goes to the documents, which are searched where they lie, without a shuffle. Its
-size is measured first. One that is too large to broadcast is searched for in blocks, one pass for each.
+size is measured first. One that is too large to broadcast is searched for in blocks. Each block reads the texts
+once and stores only what it found, and the findings are joined to the documents at the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.functions.sql import named
 from reelyard.llm.arrays import text_portions
 from reelyard.llm.corpus import TEXT_BYTES, pack_rows, unpack_rows
 from reelyard.llm.qgram_filter import QGramIndex, Tolerance
 from reelyard.llm.workers import batch_function
 from reelyard.operators.columns import derive
+from reelyard.operators.joins import balanced_join
 from reelyard.operators.ordering import cut_into_ranges, running_aggregate
 from reelyard.workspace import write_through
 
@@ -26,6 +29,7 @@ from reelyard.workspace import write_through
 BLOCK_BYTES = 8 * 1024**2
 SEARCH_BYTES = 512 * 1024
 
+_DIGEST = f"unhex(sha2({TEXT_BYTES}, 256))"
 _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: long>>"
 _ARROW_LEAKS = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "start", "end", "edits")]))
 
@@ -39,7 +43,7 @@ def find_leaks(
     most faithful window. Case, punctuation and spacing are ignored. Null and empty texts, on either side, match
     nothing. A repeated item counts once, and items with the same text are each reported.
     """
-    return _with_leaks(docs.select("doc_id", "text"), benchmark, tolerance, block_bytes).drop("text")
+    return _with_leaks(docs.select("doc_id", "text"), benchmark, tolerance, block_bytes)
 
 
 def drop_contaminated(
@@ -51,30 +55,36 @@ def drop_contaminated(
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> DataFrame:
-    searched, block = derive(docs, leaks=f"CAST(array() AS {_LEAKS})"), None
-    for items in _blocks(benchmark, block_bytes):
-        if block is not None:
-            searched = write_through(searched)
-            block.destroy()
-        ids, texts = zip(*items)
-        block = docs.sparkSession.sparkContext.broadcast((ids, QGramIndex(texts, tolerance)))
-        searched = _search_block(searched, block)
-    return searched
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The items in lists of at most ``block_bytes`` and one item."""
+    """Replace each ``text`` with its ``leaks``."""
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text != ''")
-    total = items.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
-    if total <= block_bytes:
-        parts = [items]
-    else:
-        order = ["item_id", "text"]
-        ranged = cut_into_ranges(items.distinct(), [], order)
-        placed = write_through(running_aggregate(ranged, [], order, "octet_length(text)", "offset"))
-        blocks = range(total // block_bytes + 1)
-        parts = [placed.where(f"nvl(offset, 0) div {block_bytes} = {block}").select(*order) for block in blocks]
-    return filter(None, (list(dict.fromkeys(part.collect())) for part in parts))
+    if items.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0] <= block_bytes:
+        return _search_block(docs, _broadcast_index(items, tolerance)).drop("text")
+
+    findings = []
+    for part in _blocks(items, block_bytes):
+        block = _broadcast_index(part, tolerance)
+        leaking = _search_block(docs.select("text"), block).where("size(leaks) > 0")
+        findings.append(write_through(leaking.selectExpr(f"{_DIGEST} AS digest", "leaks").distinct()))
+        block.destroy()
+    by_text = reduce(DataFrame.union, findings).groupBy("digest")
+    found = write_through(by_text.agg(*named(leaks="sort_array(flatten(collect_list(leaks)))")))
+    joined = balanced_join(derive(docs, digest=_DIGEST), found, ["digest"], "left")
+    return derive(joined, leaks="nvl(leaks, array())").drop("text", "digest")
+
+
+def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items in parts of at most ``block_bytes`` and one item."""
+    order = ["item_id", "text"]
+    placed = running_aggregate(cut_into_ranges(items.distinct(), [], order), [], order, "octet_length(text)", "offset")
+    placed = write_through(derive(placed, block=f"nvl(offset, 0) div {block_bytes}"))
+    numbers = placed.select("block").distinct().collect()
+    return [placed.where(f"block = {number}").select(*order) for (number,) in numbers]
+
+
+def _broadcast_index(items: DataFrame, tolerance: Tolerance) -> Broadcast:
+    rows = dict.fromkeys(items.collect())
+    index = QGramIndex([row.text for row in rows], tolerance)
+    return items.sparkSession.sparkContext.broadcast(([row.item_id for row in rows], index))
 
 
 def _search_block(docs: DataFrame, block: Broadcast) -> DataFrame:
@@ -88,7 +98,7 @@ def _search_block(docs: DataFrame, block: Broadcast) -> DataFrame:
         return pa.array(leaks, _ARROW_LEAKS)
 
     found = batch_function(docs.sparkSession, search, _LEAKS)(F.expr(TEXT_BYTES))
-    return docs.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
+    return docs.withColumn("leaks", F.sort_array(found))
 
 
 def _passages(windows: np.ndarray) -> list[list[int]]:

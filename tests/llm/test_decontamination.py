@@ -1,12 +1,14 @@
 """The q-gram filter loses nothing that full alignment finds. The typos are made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from reelyard.llm import qgram_filter
-from reelyard.llm.decontamination import find_leaks
+from reelyard.llm.corpus import read_table
+from reelyard.llm.decontamination import drop_contaminated, find_leaks
 from reelyard.llm.qgram_filter import QGramIndex, Tolerance
 from reelyard.llm.queries import benchmark_leaks
 from tests.llm.support import documents, prose, read_rows
@@ -58,6 +60,17 @@ def test_the_search_equals_aligning_every_window_everywhere(monkeypatch, signs,
     assert len(set(expected.values())) == 4
 
 
+def test_a_book_length_item_is_searched_in_little_memory():
+    book = prose("book", 20_000)
+    index = QGramIndex([book], Tolerance())
+    texts = [*(prose(seed, 2000) for seed in range(10)), book[5000:5300], book[-90:]]
+    tracemalloc.start()
+    found = index.search(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found[:, 0]) == {10, 11} and peak < 64 * 1024**2
+
+
 def test_exactly_the_quoting_documents_are_flagged(spark, corpus):
     items = [text.upper() for _, text in read_rows(corpus, "benchmark") if len(text or "") >= 30]
     docs = read_rows(corpus, "documents")
@@ -84,6 +97,15 @@ def test_a_benchmark_too_large_to_broadcast_is_searched_in_blocks(spark):
     assert_same_rows(rows_of(find_leaks(docs, suite, block_bytes=500)), whole)
 
 
+def test_blocks_give_the_same_result_for_odd_rows_and_store_no_text(spark, odd_corpus, shared_dir):
+    docs, suite = (read_table(spark, odd_corpus, name) for name in ("documents", "benchmark"))
+    earlier = set(shared_dir.glob("reelyard/work-*/*.parquet"))
+    for operator in (find_leaks, drop_contaminated):
+        assert_same_rows(rows_of(operator(docs, suite, block_bytes=100)), rows_of(operator(docs, suite)))
+    stored = set(shared_dir.glob("reelyard/work-*/*.parquet")) - earlier
+    assert max(file.stat().st_size for file in stored) < 10_000
+
+
 def test_a_tolerance_that_the_lemma_cannot_guarantee_is_refused():
     with pytest.raises(ValueError):
         Tolerance(window=40, max_edits=4, q=10)
