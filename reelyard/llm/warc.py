@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import re
 from collections.abc import Iterator
+from itertools import chain, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from reelyard.llm.workers import ship_library
 from reelyard.operators.columns import derive
 
 BATCH_BYTES = 16 * 1024**2
+READ_BYTES = 1024**2
 
 _CONTENT_LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*([0-9]+)")
 
@@ -22,7 +25,9 @@ _CONTENT_LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*([0-9]+)")
 def read_warc(spark: SparkSession, location: str) -> DataFrame:
     """Each ``record`` of a WARC file or of a folder of them. Files whose names end in ``.gz`` are decompressed.
 
-    A file is streamed by one task. A record that the end of its file cuts off is returned as far as it goes.
+    A file is streamed by one task. A record that the end of its file cuts off is returned as far as it goes, also
+    in a compressed file; any other damage to the compression is an error. Lines between records are skipped, and
+    the lines of a record's own header are ended with CR LF even where the file has a bare LF.
     """
     ship_library(spark)
     files = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
@@ -77,10 +82,27 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
+class _Gunzipped(io.RawIOBase):
+    """The content of a gzip file, which may stop in the middle of a member, as when its crawler was killed."""
+
+    def __init__(self, source: pa.NativeFile):
+        self._members = gzip.GzipFile(fileobj=source, mode="rb")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._members.readinto1(buffer)
+        except EOFError:
+            return 0
+
+
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
         storage, path = locate(uri)
-        with io.BufferedReader(storage.open_input_stream(path)) as stream:
+        with storage.open_input_stream(path, compression=None, buffer_size=READ_BYTES) as source:
+            stream = io.BufferedReader(_Gunzipped(source) if path.endswith(".gz") else source)
             while stream.peek(1):
                 records, size = [], 0
                 while size < BATCH_BYTES and (record := _next_record(stream)):
@@ -90,8 +112,15 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _next_record(stream: io.BufferedReader) -> bytes:
-    head = next((line for line in stream if line.startswith(b"WARC/")), b"")
-    while not head.endswith(b"\n\r\n") and (line := stream.readline()):
-        head += line
-    declared = _CONTENT_LENGTH.search(head)
-    return head + stream.read(int(declared[1]) if declared else 0)
+    version = next((line for line in stream if line.startswith(b"WARC/")), None)
+    if version is None:
+        return b""
+    lines = takewhile(bool, (line.rstrip(b"\r\n") for line in chain([version], stream)))
+    parts = [b"\r\n".join([*lines, b"", b""])]
+    declared = _CONTENT_LENGTH.search(parts[0])
+    # Read piece by piece, so that memory follows what the file holds and not what a damaged header claims.
+    missing = int(declared[1]) if declared else 0
+    while missing and (piece := stream.read(min(missing, READ_BYTES))):
+        parts.append(piece)
+        missing -= len(piece)
+    return b"".join(parts)
