@@ -8,6 +8,9 @@ from reelyard.functions.sql import bind, literal
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z_]*|gclid|fbclid|msclkid)(=|$)"
 
 _PARTS = r"(?s)^\s*<?(?:([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#>\s]*))?([^?#>]*)(?:\?([^#>]*))?"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# The escapes of letters, digits and "-._~", which mean the same unescaped (RFC 3986).
+_NEEDLESS_ESCAPE = "(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 
 
 def canonical_url(url: str) -> str:
@@ -15,12 +18,35 @@ def canonical_url(url: str) -> str:
 
     As in web archives, ``http`` and ``https`` are one scheme, and ``www.`` is dropped. So are credentials, the
     scheme's default port, the fragment and tracking parameters. The host is put in lower case and the other
-    parameters are sorted. The path keeps its case, and is ``/`` if it is empty.
+    parameters are sorted. The path keeps its case, loses its ``.`` and ``..`` segments, and is ``/`` if it is
+    empty. Needless percent escapes are decoded, and the others put in upper case.
     """
     scheme, host, path, query = (f"regexp_extract(address, {literal(_PARTS)}, {group})" for group in range(1, 5))
     default_port = "CASE scheme WHEN 'http' THEN ':(80)?$' WHEN 'https' THEN ':(443)?$' ELSE ':$' END"
     site = f"regexp_replace(regexp_replace(lower({host}), {default_port}, ''), '^www[.]|[.]$', '')"
-    kept = f"filter(split(trim({query}), '&'), part -> part != '' AND NOT part RLIKE {literal(TRACKING_PARAMETER)})"
-    resource = f"concat_ws('?', nvl(nullif(trim({path}), ''), '/'), nullif(array_join(sort_array({kept}), '&'), ''))"
+    parameters = f"split({_plain_escapes(f'trim({query})')}, '&')"
+    kept = f"filter({parameters}, part -> part != '' AND NOT part RLIKE {literal(TRACKING_PARAMETER)})"
+    route = _without_dot_segments(_plain_escapes(f"trim({path})"))
+    resource = f"concat_ws('?', {route}, nullif(array_join(sort_array({kept}), '&'), ''))"
     whole = f"if(scheme = 'https', 'http', scheme) || '://' || nullif({site}, '') || {resource}"
     return bind("address", url, bind("scheme", f"lower({scheme})", whole))
+
+
+def _plain_escapes(text: str) -> str:
+    respelt = f"""CASE
+        WHEN piece RLIKE '{_NEEDLESS_ESCAPE}' THEN string(unhex(substr(piece, 2, 2))) || substr(piece, 4)
+        WHEN piece RLIKE '^{_ESCAPE}' THEN upper(left(piece, 3)) || substr(piece, 4)
+        ELSE piece END"""
+    pieces = f"transform(split(escaped, '(?={_ESCAPE})'), piece -> {respelt})"
+    return bind("escaped", text, f"if(contains(escaped, '%'), array_join({pieces}, ''), escaped)")
+
+
+def _without_dot_segments(path: str) -> str:
+    # A path that ends in a dot segment names a folder.
+    segments = "split(substr(regexp_replace(route, '(/[.][.]?)$', '$1/'), 2), '/')"
+    step = """CASE segment
+        WHEN '.' THEN walked
+        WHEN '..' THEN slice(walked, 1, greatest(size(walked) - 1, 0))
+        ELSE concat(walked, array(segment)) END"""
+    walk = f"aggregate({segments}, CAST(array() AS array<string>), (walked, segment) -> {step})"
+    return bind("route", path, f"if(route = '' OR contains(route, '/.'), '/' || array_join({walk}, '/'), route)")

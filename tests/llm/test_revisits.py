@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from urllib.parse import quote_from_bytes
 
 from reelyard.llm.revisits import resolve_revisits
 from reelyard.llm.urls import canonical_url
@@ -40,6 +41,9 @@ def test_addresses_are_reduced_to_one_spelling(spark):
         " <http://example.org:80/Path/> ": "http://example.org/Path/",
         "http://example.org:443/a@b?gclid=1": "http://example.org:443/a@b",
         "ftp://[::1]/%zz": "ftp://[::1]/%zz",
+        "http://a.test/x/./y/../../../z//.hidden/...": "http://a.test/z//.hidden/...",
+        "http://a.test/x/y/%2e%2E": "http://a.test/x/",
+        "http://a.test/%7eann/%41%2f%c3%a9%2541%4?%62=%26&%75tm_id=1&a": "http://a.test/~ann/A%2F%C3%A9%2541%4?a&b=%26",
         "dns:example.org": None,
         "http:///path": None,
         "": None,
@@ -49,6 +53,12 @@ def test_addresses_are_reduced_to_one_spelling(spark):
     assert dict(rows_of(spelt)) == cases
 
 
+def test_only_unreserved_characters_are_unescaped(spark):
+    escapes = frame(spark, "url string", [(f"http://a.test/x%{code:02x}",) for code in range(256)])
+    expected = [(f"http://a.test/x{quote_from_bytes(bytes([code]), safe='')}",) for code in range(256)]
+    assert_same_rows(rows_of(escapes.selectExpr(f"{canonical_url('url')} AS plain")), expected)
+
+
 def test_each_outcome(spark):
     a, b, c, date = "http://a.test/", "http://b.test/", "http://c.test/", "Last-Modified: Mon, 01 Jan 2024 00:00:00 GMT"
     records = [
