@@ -3,16 +3,18 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return rows of those documents unchanged, whatever other columns they have, and an empty table stays empty.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR TOKEN_DIR
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR TOKEN_DIR [--work-dir WORK_DIR]
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelyard.errors import ConfigurationError
 from reelyard.filesystem import require_unused
 from reelyard.llm.corpus import read_table
 from reelyard.llm.decontamination import drop_contaminated
@@ -20,6 +22,8 @@ from reelyard.llm.mixing import cycling_weights, mix_sources
 from reelyard.llm.quality_rules import drop_low_quality
 from reelyard.llm.queries import SOURCE_WEIGHTS, export_tokens
 from reelyard.llm.simhash import drop_near_duplicates
+from reelyard.llm.stage_results import kept_result
+from reelyard.llm.token_files import default_tokenizer
 from reelyard.session import build_session
 from reelyard.workspace import write_through
 
@@ -58,16 +62,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
-    stages = dict(STAGES)
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    With a ``work_dir``, the documents that each stage kept stay there, and a later run on the same data goes on
+    after the last stage that finished. Token files are always written anew.
+    """
+    _check_late_needs(spark, sf_dir, token_dir)
+    *preparations, (_, output) = STAGES
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in preparations:
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = kept_result(spark, f"{work_dir}/{name}", sf_dir, compute) if work_dir else write_through(compute())
+    return write_through(output(spark, docs, sf_dir, token_dir))
+
+
+def _check_late_needs(spark: SparkSession, sf_dir: str, token_dir: str | None) -> None:
+    """Fail before the first stage on what would otherwise stop a later one."""
+    read_table(spark, sf_dir, "benchmark").select("item_id", "text")
+    if not os.path.isfile(default_tokenizer()):
+        raise ConfigurationError(f"there is no tokenizer at {default_tokenizer()}")
     if token_dir is not None:
         require_unused(spark, f"{token_dir}/manifest")
-        stages["token_output"] = partial(token_output, token_dir=token_dir)
-    docs = read_table(spark, sf_dir, "documents")
-    for stage in stages.values():
-        docs = write_through(stage(spark, docs, sf_dir))
-    return docs
 
 
 def main() -> None:
@@ -75,8 +91,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("token_dir", help="new folder for the token files")
+    parser.add_argument("--work-dir", help="folder that keeps each stage's result; name it again to resume")
     args = parser.parse_args()
-    run(build_session(), args.data_dir, args.token_dir).write.parquet(f"{args.token_dir}/documents")
+    run(build_session(), args.data_dir, args.token_dir, args.work_dir).write.parquet(f"{args.token_dir}/documents")
 
 
 if __name__ == "__main__":
