@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from reelyard.errors import ConfigurationError, LoadError
 from reelyard.llm.corpus import read_table
 from tests.llm.support import read_rows
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize("folder", ["odd_corpus", "empty_corpus"])
@@ -34,3 +35,24 @@ def test_only_clean_distinct_documents_reach_the_token_files(spark, corpus):
     assert not any(item in text for item in items for text in texts.values())
     assert max(Counter((row[0], row[3]) for row in stored).values(), default=2) in (2, 3)
     assert max((start + size for _, start, size, *_ in stored), default=0) == sum(row[2] for row in stored)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, odd_corpus, empty_corpus, tmp_path, monkeypatch):
+    def run_filters(folder, **conditions):
+        stages = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages, corpus_pipeline.STAGES[-1]])
+        return rows_of(corpus_pipeline.run(spark, folder, work_dir=str(tmp_path)).select("doc_id"))
+
+    stop = "assert_true(doc_id < 2, 'stopped on purpose') IS NULL"
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run_filters(odd_corpus, first="doc_id > 0", second=stop)
+    assert_same_rows(run_filters(odd_corpus, first=stop, second="doc_id < 3"), [(1,), (2,)])
+    with pytest.raises(LoadError, match="another work folder"):
+        run_filters(empty_corpus, first="true")
+
+
+def test_a_missing_tokenizer_is_reported_before_any_work(spark, odd_corpus, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    with pytest.raises(ConfigurationError, match="no tokenizer"):
+        corpus_pipeline.run(spark, odd_corpus, work_dir=str(tmp_path))
+    assert not list(tmp_path.iterdir())
