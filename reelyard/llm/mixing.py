@@ -2,7 +2,7 @@
 
 Each source gets a target size. As many whole copies of the source as fit into its target are certain. The rest
 is a sample without replacement of a fixed size: a document's inclusion probability is proportional to its
-priority, documents are ranked by random odds divided by inclusion odds, and the first ones are taken.
+priority, up to certainty. Documents are ranked by random odds divided by inclusion odds, and the first are taken.
 
 The ranking is reduced to one cut-off per source, so the texts themselves are never sorted.
 """
@@ -19,7 +19,7 @@ from reelyard.functions.sql import bind, literal, literals, named
 from reelyard.llm.corpus import TEXT, WORD_COUNT, pack_rows, unpack_rows
 from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
-from reelyard.operators.ordering import cut_into_ranges, rank_rows, running_aggregate
+from reelyard.operators.ordering import cut_into_ranges, rank_rows, running_aggregate, running_aggregates
 from reelyard.workspace import write_through
 
 
@@ -27,7 +27,7 @@ def _log_odds(probability: str) -> str:
     return bind("p", f"least(greatest({probability}, 1e-15), 1 - 1e-15)", "ln(p / (1 - p))")
 
 
-_RANK = f"{_log_odds('draw')} - {_log_odds('try_divide(remainder * priority, mass)')}"
+_RANK = f"{_log_odds('draw')} - {_log_odds('scale * priority')}"
 
 
 @dataclass(frozen=True)
@@ -99,18 +99,36 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return derive(sources, target=f"least({literal(level)} * nvl(weight, 0), {recipe.max_copies} * source_size)")
 
 
+def _scales(candidates: DataFrame) -> DataFrame:
+    """Per source, the ``scale`` from priorities to inclusion probabilities at which the ``remainder`` is filled.
+
+    The highest priorities become certain first, and the others share what they leave. As with the targets, the
+    true scale is the highest that any supposition about where certainty ends gives.
+    """
+    keys, order = ["source"], [F.desc("priority")]
+    tiers = candidates.groupBy("source", "remainder", "priority").agg(*named(size="sum(size)"))
+    # A sum of decimals does not depend on the order of the rows.
+    sums = {"size_before": "size", "mass_before": "CAST(priority * size AS decimal(38, 9))"}
+    placed = running_aggregates(cut_into_ranges(tiers, keys, order), keys, order, sums, {"mass": "mass_before"})
+    supposed = "try_divide(remainder - nvl(size_before, 0), double(mass - nvl(mass_before, 0)))"
+    return placed.groupBy("source").agg(*named(scale=f"max({supposed})"))
+
+
+def _candidates(sized: DataFrame, quotas: DataFrame) -> DataFrame:
+    return balanced_join(sized.where("size > 0"), quotas.where("remainder > 0"), ["source"])
+
+
 def _quotas(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source, the ``whole`` copies and the rank up to which a document gets one more."""
-    # A sum of decimals does not depend on the order of the rows.
-    mass = "double(sum(CAST(priority * size AS decimal(38, 9))))"
-    sources = sized.groupBy("source").agg(*named(source_size="sum(size)", mass=mass))
+    sources = sized.groupBy("source").agg(*named(source_size="sum(size)"))
     weights = weights.groupBy("source").agg(*named(weight="greatest(double(max(weight)), 0)"))
     targets = _targets(write_through(balanced_join(sources, weights, ["source"], "left")), recipe)
     quotas = derive(targets, whole="int(nvl(floor(try_divide(target, source_size)), 0))")
     quotas = derive(quotas, remainder="target - whole * source_size")
+    quotas = write_through(balanced_join(quotas, _scales(_candidates(sized, quotas)), ["source"], "left"))
 
-    candidates = balanced_join(sized.where("size > 0"), quotas.where("remainder > 0"), ["source"])
-    ranks = derive(candidates, rank=_RANK).groupBy("source", "remainder", "rank").agg(*named(size="sum(size)"))
+    ranked = derive(_candidates(sized, quotas), rank=_RANK)
+    ranks = ranked.groupBy("source", "remainder", "rank").agg(*named(size="sum(size)"))
     queue = running_aggregate(cut_into_ranges(ranks, ["source"], ["rank"]), ["source"], ["rank"], "size", "ahead")
     cuts = queue.where("nvl(ahead, 0) + size / 2 < remainder").groupBy("source").agg(*named(cut="max(rank)"))
     return write_through(balanced_join(quotas, cuts, ["source"], "left"))

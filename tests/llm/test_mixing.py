@@ -57,6 +57,14 @@ def test_the_sample_has_a_fixed_size_and_follows_the_priorities(spark):
     assert extras == pytest.approx({0: 500, 1: 1000, 2: 1500, 3: 2000}, abs=100)
 
 
+def test_certain_documents_leave_the_rest_of_the_sample_in_proportion(spark):
+    recipe = Recipe(budget=0.5, size="1", priority="array(1000, 1, 4, 0)[int(doc_id % 4)]")
+    plan = plan_mix(numbered(spark, 40_000), weights(spark, web=1), recipe)
+    taken = dict(rows_of(plan.selectExpr("doc_id % 4 AS kind", "copies").groupBy("kind").sum("copies")))
+    assert (taken[0], taken[1] + taken[2], taken[3]) == (10_000, 10_000, 0)
+    assert taken[1] == pytest.approx(2000, abs=100)
+
+
 def test_the_mix_repeats_rows_as_planned_however_they_are_partitioned(spark):
     docs = numbered(spark, 600, "CASE WHEN id < 20 THEN 'rare' WHEN id < 100 THEN 'unlisted' ELSE 'web' END")
     wanted = weights(spark, rare=5, web=1, absent=9)
