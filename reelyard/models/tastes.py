@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from reelyard.functions.regression import ridge_fit
-from reelyard.functions.sql import call, literal, named
+from reelyard.functions.sql import call, literal, literals, named
 from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
-from reelyard.operators.propagation import Step, propagate
+from reelyard.operators.propagation import Step, propagate, propagate_keeping
 from reelyard.plans.ratings import SCALE, standing_ratings
 from reelyard.workspace import write_through
 
@@ -17,6 +17,7 @@ SHRINKAGE = 5
 TASTE_AXES = 3
 TASTE_PENALTY = 3
 IS_REGULAR = "rated >= 5"
+RATINGS_PER_TASK = 500_000
 
 
 def debiased_scores(ratings: DataFrame, iterations: int = 10) -> DataFrame:
@@ -31,10 +32,16 @@ def debiased_scores(ratings: DataFrame, iterations: int = 10) -> DataFrame:
 
 def hold_out_latest(ratings: DataFrame) -> DataFrame:
     """The standing ratings, with how many films their viewer has ``rated``. A regular's latest is ``held_out``."""
-    standing = write_through(standing_ratings(ratings))
+    ordinary, busy = _standing_by_viewer(ratings)
+    history = "PARTITION BY user_id ORDER BY epoch_seconds DESC, movie_id DESC"
+    ordinary = derive(
+        ordinary,
+        rated=f"count(*) OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+        latest=f"first(movie_id) OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+    )
     latest = "max(struct(epoch_seconds, movie_id)).movie_id"
-    viewers = standing.groupBy("user_id").agg(*named(rated="count(*)", latest=latest))
-    marked = derive(balanced_join(standing, viewers, ["user_id"]), held_out=f"{IS_REGULAR} AND movie_id = latest")
+    busy = balanced_join(busy, busy.groupBy("user_id").agg(*named(rated="count(*)", latest=latest)), ["user_id"])
+    marked = derive(ordinary.unionByName(busy), held_out=f"{IS_REGULAR} AND movie_id = latest")
     return write_through(marked.drop("latest"))
 
 
@@ -53,8 +60,8 @@ def predict_held_out(marked: DataFrame, iterations: int = 5) -> DataFrame:
 
     fit_viewers, fit_films = Step("user_id", fit), Step("movie_id", fit)
     start = Step("movie_id", {"traits": call("array", first_guess)})
-    films = propagate(training, [start, *[fit_viewers, fit_films] * iterations])
-    viewers = fit_viewers.apply(balanced_join(training, films, ["movie_id"])).withColumnRenamed("traits", "viewer")
+    films, viewers = propagate_keeping(training, [start, *[fit_viewers, fit_films] * iterations, fit_viewers], last=2)
+    viewers = viewers.withColumnRenamed("traits", "viewer")
 
     known = balanced_join(balanced_join(marked.where("held_out"), films, ["movie_id"], "left"), viewers, ["user_id"])
     agreement = " + ".join(f"traits[{n}] * viewer[{n}]" for n in axes)
@@ -63,5 +70,20 @@ def predict_held_out(marked: DataFrame, iterations: int = 5) -> DataFrame:
     return known.select("user_id", "movie_id", "rating", *named(predicted_rating=on_scale))
 
 
+def _standing_by_viewer(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The standing ratings of ordinary viewers, each viewer's in one task, and those of viewers too busy for that.
+
+    Few ratings are ever replaced, so the log is shuffled as it is, to tasks small enough not to spill. Only the
+    rows of a viewer with more than a task's share are thinned first, and spread by film.
+    """
+    size = ratings.count()
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, size // RATINGS_PER_TASK + 1)
+    # Fewer than ``tasks`` viewers can exceed a share, so this list is short.
+    busy = dict(ratings.groupBy("user_id").count().where(f"user_id IS NOT NULL AND count > {size // tasks}").collect())
+    is_busy = f"user_id IN ({literals(busy)})" if busy else "false"
+    ordinary = ratings.where(f"NOT {is_busy}").repartition(tasks, "user_id")
+    return standing_ratings(ordinary), standing_ratings(ratings.where(is_busy))
+
+
 def _mean(ratings: DataFrame) -> str:
     return literal(ratings.selectExpr("nvl(avg(rating), 0D)").first()[0])

@@ -1,20 +1,28 @@
-"""Passing values back and forth over a two-sided graph, such as viewers and films, for many steps."""
+"""Passing values back and forth over a two-sided graph, such as viewers and films, for many steps.
+
+The edges are shuffled once, into blocks. Each node of the more numerous side is a *resident* of one block, which
+holds all its edges, so its values are never shuffled. The nodes of the other side are *visitors*: their values
+go once to each block in which they have an edge, and come back as partial sums over several blocks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.functions.sql import literals, named, quote
+from reelyard.functions.sql import literals, named, quote, quoted
 from reelyard.operators.columns import derive
 from reelyard.workspace import run_together, write_through
 
 STEPS_PER_LINEAGE_CUT = 10
 MIN_EDGES_PER_TASK = 20_000
-MAX_EDGES_PER_TASK = 5_000_000
+MAX_NODES_PER_TASK = 3_000_000
+MAX_STRIPES = 4
 
 # The edges are laid out once, evenly, and every step has the same shape. Planning or describing each step anew
 # would gain nothing, and with one class name the steps share their compiled code.
@@ -24,6 +32,8 @@ _LOOP_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    # A block is sorted by resident, so they can be summed up one after the other, however many there are.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
 }
 
 
@@ -36,9 +46,9 @@ class Step(NamedTuple):
     side: str
     aggregates: Mapping[str, str]
 
-    def apply(self, edges: DataFrame) -> DataFrame:
-        """The nodes of this side, from edges that carry the columns of their other ends."""
-        nodes = edges.groupBy(quote(self.side)).agg(*named(**self.aggregates))
+    def apply(self, edges: DataFrame, *within: str) -> DataFrame:
+        """The nodes of this side, from edges that carry the columns of their other ends, ``within`` each group."""
+        nodes = edges.groupBy(*quoted([self.side, *within])).agg(*named(**self.aggregates))
         helpers = [name for name in self.aggregates if name.startswith("_")]
         return nodes.drop(*helpers) if helpers else nodes
 
@@ -48,54 +58,138 @@ def propagate(edges: DataFrame, steps: Sequence[Step]) -> DataFrame:
 
     The first step sees only the edges' own columns. Edges must be unique and their ends not null.
 
-    The edges are shuffled once per side and cached, so a step moves only partial sums per node. Lineage is
-    cut by tables in the shared folder, from which a lost executor's share is rebuilt.
+    Lineage is cut by tables in the shared folder, from which a lost executor's share is rebuilt.
     """
+    return propagate_keeping(edges, steps, last=1)[0]
+
+
+def propagate_keeping(edges: DataFrame, steps: Sequence[Step], last: int) -> list[DataFrame]:
+    """Like ``propagate``, with the results of the ``last`` few steps. Two of them cover both sides."""
     spark = edges.sparkSession
-    first, second = steps[0].side, steps[1].side
     session = _loop_session(spark)
-    stored = write_through(edges, session)
-    size = stored.count()
-    wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")), size // MIN_EDGES_PER_TASK)
-    tasks = max(wanted, size // MAX_EDGES_PER_TASK + 2)
-    session.conf.set("spark.sql.shuffle.partitions", tasks)
-
-    from_first, from_second = run_together(
-        spark, lambda: _Layout(stored, first, second, size, tasks), lambda: _Layout(stored, second, first, size, tasks)
-    )
+    layout = _Layout(write_through(edges, session), steps[0].side, steps[1].side)
     try:
-        nodes = steps[0].apply(stored)
-        for number, step in enumerate(steps[1:]):
-            if number > 0 and number % STEPS_PER_LINEAGE_CUT == 0:
-                nodes = write_through(nodes)
-            layout = from_first if step.side == second else from_second
-            nodes = step.apply(layout.spread(nodes))
-        return write_through(nodes, spark)
+        results, visitors, residents, uncut = [], None, None, 0
+        for number, step in enumerate(steps, start=1):
+            uncut += 1
+            if step.side == layout.resident:
+                residents = layout.to_residents(step, visitors)
+                nodes = residents.together()
+            else:
+                nodes = visitors = layout.to_visitors(step, residents)
+                if number < len(steps) and (layout.branches or uncut >= STEPS_PER_LINEAGE_CUT):
+                    nodes = visitors = write_through(visitors)
+                    uncut = 0
+            if number > len(steps) - last:
+                results.append(write_through(nodes, spark))
+        return results
     finally:
-        from_first.edges.unpersist()
-        from_second.edges.unpersist()
+        layout.release()
+
+
+class _Residents(NamedTuple):
+    """The residents that lie in blocks, and the few, if any, that have too many edges for one."""
+
+    blocked: DataFrame
+    hot: DataFrame | None
+
+    def together(self) -> DataFrame:
+        """All of them, as one table."""
+        ordinary = self.blocked.drop("_block")
+        return ordinary if self.hot is None else ordinary.unionByName(self.hot)
 
 
 class _Layout:
-    """The edges, partitioned by one end. A node with more than a task's share is salted over several tasks."""
-
-    def __init__(self, edges: DataFrame, node: str, other: str, size: int, tasks: int):
-        share = ceil(size / tasks)
-        # Fewer than ``tasks`` nodes can exceed a share, so this list is short.
-        hot = dict(edges.groupBy(quote(node)).count().where(f"count > {share}").collect())
-        self._keys = [node]
-        self._salts = None
-        if hot:
-            self._keys.append("_salt")
-            self._salts = f"if({quote(node)} IN ({literals(hot)}), {ceil(8 * max(hot.values()) / share)}, 1)"
-            edges = derive(edges, _salt=f"pmod(hash({quote(other)}), {self._salts})")
-        self.edges = edges.repartition(tasks, *map(quote, self._keys)).persist()
-
-    def spread(self, nodes: DataFrame) -> DataFrame:
-        """The edges, each with the columns of its node."""
-        if self._salts is not None:
-            nodes = derive(nodes, _salt=f"explode(sequence(0, {self._salts} - 1))")
-        return self.edges.join(nodes.hint("shuffle_hash"), self._keys)
+    """The edges in blocks. Those of a resident with more than a block's share are dealt out by visitor instead."""
+
+    def __init__(self, edges: DataFrame, *sides: str):
+        spark, size = edges.sparkSession, edges.count()
+        tasks = max(2, min(spark.sparkContext.defaultParallelism, size // MIN_EDGES_PER_TASK))
+        spark.conf.set("spark.sql.shuffle.partitions", max(tasks, ceil(size / MAX_NODES_PER_TASK)))
+        degrees = dict(zip(sides, run_together(spark, *(partial(_degrees, edges, side) for side in sides))))
+        self.visitor, self.resident = sorted(sides, key=lambda side: sum(degrees[side].values()))
+        visitor, resident = quote(self.visitor), quote(self.resident)
+
+        # Every further block means more copies of the visitors, so there are as few as cores and memory allow.
+        self._blocks = _parts(degrees[self.visitor], tasks, MAX_NODES_PER_TASK)
+        self._stripes = max(1, min(MAX_STRIPES, tasks // 2, size // (tasks * MIN_EDGES_PER_TASK)))
+        self._stripe_tasks = _parts(degrees[self.visitor], tasks // self._stripes, MAX_NODES_PER_TASK * self._stripes)
+        spark.conf.set("spark.sql.shuffle.partitions", self._blocks)
+
+        self._cached: dict[str, DataFrame] = {}
+        self._hot_edges = None
+        share = ceil(size / self._blocks)
+        if max(degrees[self.resident], default=0) > share:
+            # Fewer nodes than there are blocks can exceed a share, so this list is short.
+            hot = dict(edges.groupBy(resident).count().where(f"count > {share}").collect())
+            is_hot = f"{resident} IN ({literals(hot)})"
+            self._hot_edges = self._cache("hot edges", edges.where(is_hot).repartition(self._blocks, visitor))
+            edges = edges.where(f"NOT {is_hot}")
+        blocked = self._into_blocks(derive(edges, _block=f"pmod(hash({resident}), {self._blocks})"))
+        self._edges = self._cache("edges", blocked.sortWithinPartitions(resident, "_block"))
+        routes = self._edges.select("_block", visitor).distinct()
+        self._routes = self._cache("routes", routes.repartition(self._blocks, visitor))
+
+    @property
+    def branches(self) -> bool:
+        """Whether a step reads the one before it several times, so that an uncut plan would multiply."""
+        return self._stripes > 1 or self._hot_edges is not None
+
+    def to_residents(self, step: Step, visitors: DataFrame | None) -> _Residents:
+        """Run a step of the residents, after the step that gave ``visitors`` or as the first."""
+        edges, hot = self._edges, self._hot_edges
+        if visitors is not None:
+            visitors = visitors.hint("shuffle_hash")
+            copies = self._into_blocks(self._routes.join(visitors, self.visitor))
+            edges = edges.join(copies.hint("shuffle_hash"), [self.visitor, "_block"])
+            hot = None if hot is None else hot.join(visitors, self.visitor)
+        return _Residents(step.apply(edges, "_block"), None if hot is None else step.apply(hot))
+
+    def to_visitors(self, step: Step, residents: _Residents | None) -> DataFrame:
+        """Run a step of the visitors, after the step that gave ``residents`` or as the first.
+
+        A task sums up one stripe of the visitors over several blocks. That leaves far fewer partial sums to
+        shuffle than summing up all visitors of one block.
+        """
+        edges, hot = self._edges, self._hot_edges
+        if residents is not None:
+            if self._stripes > 1:
+                self._cache("residents", residents.blocked).count()
+            edges = edges.join(residents.blocked.hint("merge"), [self.resident, "_block"])
+            hot = None if hot is None else hot.join(residents.hot.hint("broadcast"), self.resident)
+        if self._stripes > 1:
+            stripe = f"pmod(xxhash64({quote(self.visitor)}), {self._stripes})"
+            stripes = (edges.where(f"{stripe} = {n}").coalesce(self._stripe_tasks) for n in range(self._stripes))
+            edges = reduce(DataFrame.unionByName, stripes)
+        return step.apply(edges if hot is None else edges.drop("_block").unionByName(hot))
+
+    def release(self) -> None:
+        """Free all that is cached."""
+        for df in reversed(self._cached.values()):
+            df.unpersist()
+
+    def _into_blocks(self, df: DataFrame) -> DataFrame:
+        return df.repartitionById(self._blocks, "_block")
+
+    def _cache(self, role: str, df: DataFrame) -> DataFrame:
+        """Cache ``df`` in place of the last table in this role. It is read in order, so memory is left to the joins."""
+        if role in self._cached:
+            self._cached[role].unpersist()
+        self._cached[role] = df.persist(StorageLevel.DISK_ONLY)
+        return df
+
+
+def _degrees(edges: DataFrame, side: str) -> dict[int, int]:
+    """How many nodes have each number of edges. Among n edges there are under sqrt(2n) different such numbers."""
+    return dict(edges.groupBy(quote(side)).agg(*named(_degree="count(*)")).groupBy("_degree").count().collect())
+
+
+def _parts(degrees: Mapping[int, int], at_least: int, max_nodes: int) -> int:
+    """Into how many parts to scatter edges for each to touch about ``max_nodes`` nodes of these degrees at most."""
+    parts = at_least
+    while sum(nodes * (1 - (1 - 1 / parts) ** degree) for degree, nodes in degrees.items()) > max_nodes:
+        parts += at_least
+    return parts
 
 
 def _loop_session(spark: SparkSession) -> SparkSession:
