@@ -22,7 +22,8 @@ RATINGS_PER_TASK = 500_000
 
 def debiased_scores(ratings: DataFrame, iterations: int = 10) -> DataFrame:
     """Each film's ``score``: the overall mean plus what is left of its ratings once its viewers' habits are out."""
-    standing = write_through(standing_ratings(ratings).drop("epoch_seconds"))
+    ordinary, busy = _standing_by_viewer(ratings)
+    standing = write_through(ordinary.unionByName(busy).drop("epoch_seconds"))
     mean = _mean(standing)
     bias = f"sum(rating - {mean} - bias) / (count(*) + {SHRINKAGE})"
     alternation = [Step("movie_id", {"bias": bias}), Step("user_id", {"bias": bias})] * (iterations - 1)

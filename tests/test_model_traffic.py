@@ -9,6 +9,8 @@ import pytest
 from reelyard.models import tastes
 from reelyard.operators import propagation
 from reelyard.operators.propagation import Step
+from reelyard.sources.tables import RATINGS_SCHEMA
+from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 RATINGS = 200_000
@@ -53,6 +55,25 @@ def test_predicting_shuffles_no_sums_per_viewer(bytes_per_rating):
     assert bytes_per_rating(lambda log: tastes.predict_held_out(tastes.hold_out_latest(log))) < 150
 
 
+def test_debiasing_shuffles_no_sums_per_viewer(bytes_per_rating):
+    assert bytes_per_rating(tastes.debiased_scores) < 70
+
+
+def test_a_viewer_too_busy_for_one_task_is_held_out_like_the_others(spark):
+    log = [(1, film % 150, 1.0 + film % 4, film // 2) for film in range(200)]
+    log += [(viewer, film, 3.5, 7) for viewer in range(2, 8) for film in range(viewer)] + [(None, 1, 2.0, 3)] * 90
+    standing = brute_force.standing_ratings(log)
+    histories = defaultdict(list)
+    for (viewer, film), (moment, _) in standing.items():
+        histories[viewer].append((moment, film))
+    expected = [
+        (viewer, film, standing[viewer, film][1], moment, len(given), len(given) >= 5 and (moment, film) == max(given))
+        for viewer, given in histories.items()
+        for moment, film in given
+    ]
+    assert_same_rows(rows_of(tastes.hold_out_latest(frame(spark, RATINGS_SCHEMA, log))), expected)
+
+
 @pytest.mark.parametrize("first, second", [("fan", "film"), ("film", "fan")])
 @pytest.mark.parametrize("min_edges, max_nodes", [(20_000, 3_000_000), (5, 3_000_000), (5, 15)])
 def test_every_layout_propagates_the_same_values(spark, monkeypatch, first, second, min_edges, max_nodes):
