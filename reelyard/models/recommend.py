@@ -4,6 +4,9 @@ Viewers are grouped by the half-year in which their history ends. A film's score
 high ratings given in that half-year and the next, plus a part of its share of all high ratings. Each group has
 one chart, and a viewer gets the best films of it that they have not rated. Every rating counts, and the work
 is linear: viewers are never paired with all films, nor films with each other.
+
+Nearly every list can be filled from the head of a chart, without shuffling the viewer's history. The viewers who
+have seen too much of the head get theirs from the whole charts. Both ways give the same list.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ SEASON_SECONDS = 180 * 86_400
 ALL_TIME_WEIGHT = 0.1
 # Every chart is treated as having this many further high ratings, so that a quiet season says little.
 SHRINKAGE = 100
+# The length of a chart's head, in lists. It decides only which way a list is made.
+HEAD_LISTS = 5
 
 _SEASON = f"epoch_seconds div {SEASON_SECONDS}"
 
@@ -34,9 +39,43 @@ def recommend(marked: DataFrame, per_viewer: int = 10) -> DataFrame:
     """
     training = marked.where("NOT held_out")
     histories = training.where(IS_REGULAR)
+    charts = _charts(training)
+    viewers = write_through(histories.groupBy("user_id").agg(*named(season=f"max({_SEASON})")))
+    heads = _heads(viewers.select("season").distinct(), charts, HEAD_LISTS * per_viewer)
+    picked = write_through(_pick_from_heads(viewers, histories, heads, per_viewer))
+
+    is_full = f"cardinality(picks) = {per_viewer}"
+    full = picked.where(is_full).selectExpr("user_id", "posexplode(picks) AS (ahead, pick)")
+    lists = full.selectExpr("user_id", "ahead + 1 AS list_rank", "pick.movie_id", "pick.score")
+    others = write_through(picked.where(f"NOT {is_full}").select("user_id", "season"))
+    their_histories = balanced_join(histories, others, ["user_id"], "left_semi")
+    return lists.unionByName(_search_charts(others, their_histories, charts, per_viewer))
+
+
+def _heads(seasons: DataFrame, charts: DataFrame, length: int) -> DataFrame:
+    """The ``length`` best films for the viewers of each season, with their ``score`` and ``place``."""
     # A film that a season's chart lacks scores by the all-time chart alone, so the best are on one of the two.
-    viewers = histories.groupBy("user_id").agg(*named(season=f"explode(array(max({_SEASON}), NULL))"))
-    offers = _from_charts(viewers, histories, _charts(training), per_viewer)
+    tops = charts.where(f"place <= {length}").drop("place")
+    all_time = seasons.crossJoin(F.broadcast(tops.where("season IS NULL").drop("season")))
+    both = balanced_join(tops, seasons, ["season"], "left_semi").unionByName(all_time)
+    scored = both.groupBy("season", "movie_id").agg(*named(score="max(score)"))
+    return write_through(top_per_group(scored, ["season"], [F.desc("score"), "movie_id"], length, "place"))
+
+
+def _pick_from_heads(viewers: DataFrame, histories: DataFrame, heads: DataFrame, per_viewer: int) -> DataFrame:
+    """Each viewer's ``picks``: the first ``per_viewer`` films of their season's head that they have not rated."""
+    leading = write_through(heads.select("movie_id").distinct())
+    known = balanced_join(histories, leading, ["movie_id"], "left_semi")
+    seen = known.groupBy("user_id").agg(*named(seen="collect_list(movie_id)"))
+    in_order = heads.groupBy("season").agg(*named(head="sort_array(collect_list(struct(place, movie_id, score)))"))
+    offered = balanced_join(viewers.join(seen, "user_id", "left"), in_order, ["season"])
+    unseen = "filter(head, film -> seen IS NULL OR NOT array_contains(seen, film.movie_id))"
+    return offered.select("user_id", "season", *named(picks=f"slice({unseen}, 1, {per_viewer})"))
+
+
+def _search_charts(viewers: DataFrame, histories: DataFrame, charts: DataFrame, per_viewer: int) -> DataFrame:
+    """The lists of these viewers, however far down their season's chart and the all-time chart that leads."""
+    offers = _from_charts(derive(viewers, season="explode(array(season, NULL))"), histories, charts, per_viewer)
     offers = offers.unionByName(histories.selectExpr("user_id", "movie_id", "true AS seen"), allowMissingColumns=True)
     scored = offers.groupBy("user_id", "movie_id").agg(*named(score="max(score)", unseen="count(seen) = 0"))
     best = top_per_group(scored.where("unseen"), ["user_id"], [F.desc("score"), "movie_id"], per_viewer, "list_rank")

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from reelyard.models import tastes
+from reelyard.models import recommend, tastes
 from reelyard.operators import propagation
 from reelyard.operators.propagation import Step
 from reelyard.sources.tables import RATINGS_SCHEMA
@@ -59,6 +59,25 @@ def test_debiasing_shuffles_no_sums_per_viewer(bytes_per_rating):
     assert bytes_per_rating(tastes.debiased_scores) < 70
 
 
+def test_recommending_shuffles_no_offers_for_most_viewers(bytes_per_rating):
+    assert bytes_per_rating(lambda log: recommend.recommend(tastes.hold_out_latest(log))) < 70
+
+
+def test_the_length_of_the_heads_does_not_change_any_list(spark, monkeypatch):
+    draw = random.Random(0)
+    log = [
+        (viewer, film, draw.choice([2.0, 3.0, 4.5]), (viewer % 9 + draw.randrange(2)) * recommend.SEASON_SECONDS)
+        for viewer in range(1, 61)
+        for film in draw.sample(range(60), viewer)
+    ]
+    marked, lists = tastes.hold_out_latest(frame(spark, RATINGS_SCHEMA, log)), []
+    for length in (1, 20):
+        monkeypatch.setattr(recommend, "HEAD_LISTS", length)
+        lists.append(rows_of(recommend.recommend(marked, per_viewer=3)))
+    assert {row[0] for row in lists[0]} == set(range(5, 61))
+    assert_same_rows(*lists)
+
+
 def test_a_viewer_too_busy_for_one_task_is_held_out_like_the_others(spark):
     log = [(1, film % 150, 1.0 + film % 4, film // 2) for film in range(200)]
     log += [(viewer, film, 3.5, 7) for viewer in range(2, 8) for film in range(viewer)] + [(None, 1, 2.0, 3)] * 90
