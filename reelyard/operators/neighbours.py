similar_films_by_audience: count each pair at its rarer film

Symptom: 0.053 GB of ratings caused 847 MB of shuffle, written and read, and 61 MB of spill.
Evidence: 718 MB were 47.9 million rows of partial pair counts, of which only 2.4 million pairs had enough shared fans.
Fix: Send each film arrays of its commoner partners' ranks, then count and drop weak pairs in its task; the number of tasks follows the number of pairs.
Effect: at 1 GB of input CPU 1234 -> 1048 s, shuffle 9.83 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 367 MB; at 6 GB of input CPU 9192 -> 4334 s, shuffle 51.75 -> 22.00 GB, spill 68.69 -> 0.19 GB, read 2.26 -> 2.41 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 1476 -> 1009 MB; with hot keys, at 1 GB of input CPU 745 -> 709 s, shuffle 5.25 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 386 -> 265 MB.

@@ -2,32 +2,39 @@
 
 Only items that share a member are ever compared. What makes that costly is a member of very many items:
 
-* A long list of items is cut into tiles of bounded size, which are counted in different tasks.
+* A long list of items is cut into tiles of bounded size, which are paired up in different tasks.
 * The members with the longest lists have no pairs counted at all. Each item notes in a bit mask which of
   these giants it has, and the masks give their exact contribution to any pair.
 
-Items with too few members never enter a tile. The others bring their size and mask along, so that a pair is
-scored, and kept or dropped, in the aggregate that counts it. Pairs that share nothing but giants need no
-aggregate: their masks decide them inside the tile, and only each mask's best partners are shuffled.
+Items with too few members never enter a tile. Most pairs of the others share too few members as well, so pairs
+are not shuffled one by one. An item is sent an array of partners from each of its members, and its task counts
+them and drops the weak ones. Pairs that share nothing but giants need no aggregate: their masks decide them
+inside the tile, and only each mask's best partners are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.functions.sql import call, every, named, quote
+from reelyard.functions.sql import call, either, every, named, quote
 from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
-from reelyard.operators.ordering import top_per_group
+from reelyard.operators.ordering import rank_rows, top_per_group
 from reelyard.operators.tiles import deal_out
 from reelyard.workspace import checkpoint, write_through
 
 TILE_ITEMS = 256
 GIANT_ITEMS = 1_000
 MASK_BITS = 1_024
+PAIRS_PER_TASK = 1_000_000
+# A shuffled row of counts takes about as many bytes as this many integers in an array.
+PARTNERS_PER_ROW = 4
+
+_PAIRS = "nvl(sum(items / 2 * (items - 1)), 0)"
 
 
 def nearest_neighbours(
@@ -47,9 +54,11 @@ def nearest_neighbours(
     the work is divided, never the result.
     """
     links = checkpoint(df.select(*named(item=quote(item), member=quote(member))).dropna().distinct())
-    long_lists = checkpoint(_long_lists(links, tile_items))
+    lists = write_through(_long_lists(links, 1))
+    long_lists = write_through(lists.where(f"items > {tile_items}"))
     giants = long_lists.where(f"items > {giant_items}").orderBy(F.desc("items"), "member").limit(mask_bits)
-    n_giants = giants.count()
+    n_giants, giant_pairs = giants.selectExpr("count(*)", _PAIRS).first()
+    n_pairs = lists.selectExpr(_PAIRS).first()[0] - giant_pairs
     bits = giants.selectExpr("member", "row_number() OVER (ORDER BY items, member) - 1 AS bit")
     marked = links.join(F.broadcast(bits), "member", "left") if n_giants else derive(links, bit="int(NULL)")
 
@@ -58,15 +67,13 @@ def nearest_neighbours(
         for word in range(-(-n_giants // 64))
     }
     items = write_through(marked.groupBy("item").agg(*named(size="count(*)", **mask)).where(f"size >= {min_shared}"))
-    ordinary = balanced_join(marked.where("bit IS NULL").drop("bit"), items, ["item"])
+    n_items = items.count()
+    by_size = rank_rows(items, [], [F.desc("size"), "item"], "rank")
+    ranked = write_through(derive(by_size, rank="int(rank)") if n_items < 2**31 else by_size)
+    ordinary = balanced_join(marked.where("bit IS NULL"), ranked, ["item"]).selectExpr("member", "rank AS item", *mask)
 
-    pairs = _pairs_within_lists(ordinary, long_lists, tile_items)
-    counts = pairs.groupBy(*named(a="least(x.item, y.item)", b="greatest(x.item, y.item)")).agg(
-        *named(shared=f"count(*) + max({_common_giants([*mask])})", sizes="max(x.size + y.size)")
-    )
-    scored = counts.where(f"shared >= {min_shared}").selectExpr(
-        "stack(2, a, b, b, a) AS (item, neighbour)", "shared", "shared / (sizes - shared) AS similarity"
-    )
+    partners = _commoner_partners(_pairs_within_lists(ordinary, long_lists, tile_items), [*mask])
+    scored = _scored(_shared_members(partners, n_pairs, n_items).where(f"shared >= {min_shared}"), ranked)
     best = _best(scored, k)
     if n_giants < max(min_shared, 1):
         return best
@@ -87,7 +94,7 @@ def _common_giants(mask: Sequence[str]) -> str:
 
 
 def _pairs_within_lists(links: DataFrame, long_lists: DataFrame, tile_items: int) -> DataFrame:
-    """Each two links of a ``member`` once, as the structs ``x`` and ``y``. Reduce them before any shuffle."""
+    """Each two tiles of a ``member``'s links once, as ``xs`` and ``ys``. On the ``diagonal`` they are the same."""
     sized = balanced_join(links, long_lists, ["member"], "left")
     tiled = derive(sized, tiles=f"int(ceil(nvl(items, 1) / {tile_items}))")
     meetings = tiled.selectExpr(
@@ -101,10 +108,46 @@ def _pairs_within_lists(links: DataFrame, long_lists: DataFrame, tile_items: int
     cells = dealt.groupBy(*cell).agg(
         *named(xs="collect_list(entry) FILTER (WHERE own = low)", ys="collect_list(entry) FILTER (WHERE own = high)")
     )
-    pairs = cells.selectExpr("member", "low = high AS diagonal", "explode(xs) AS x", "ys").selectExpr(
-        "member", "diagonal", "x", "explode(ys) AS y"
+    return cells.selectExpr("member", "low = high AS diagonal", "xs", "ys")
+
+
+def _commoner_partners(tiles: DataFrame, mask: Sequence[str]) -> DataFrame:
+    """From tiles of ranks, each rank ``a`` with the ``partners`` before it, and the ``giants`` it shares with each.
+
+    A pair thus belongs to its rarer item, and an item of nearly all members has hardly any partners to count.
+    """
+    sides = tiles.selectExpr("stack(2, xs, ys, if(diagonal, NULL, ys), xs) AS (xs, ys)")
+    sides = derive(sides.where("xs IS NOT NULL"), ys="sort_array(ys)")
+    met = sides.selectExpr("explode(xs) AS x", "ys").where("get(ys, 0).item < x.item")
+    met = derive(met, ys="filter(ys, y -> y.item < x.item)")
+    has_giants = either(f"x.{word} != 0" for word in mask)
+    giants = f"if({has_giants}, transform(ys, y -> {_common_giants(mask)}), NULL)"
+    return met.select(*named(a="x.item", partners="ys.item", giants=giants))
+
+
+def _shared_members(partners: DataFrame, n_pairs: float, n_items: int) -> DataFrame:
+    """The members ``shared`` by the ranks ``a`` and ``b``, from arrays of at most ``n_pairs`` partners in all."""
+    tasks = int(partners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct_pairs = min(n_pairs, n_items * (n_items - 1) / 2)
+    # The arrays travel unless items are so few that each task's counts of all their pairs would be smaller.
+    if n_pairs < PARTNERS_PER_ROW * tasks * distinct_pairs:
+        # A task then holds the partial and the final counts at once, so it gets at most half the usual share.
+        partners = partners.repartition(max(2 * tasks, ceil(distinct_pairs / PAIRS_PER_TASK)), "a")
+    # No array is empty. For an inner explode, Catalyst would build each one a second time to find that out.
+    pairs = partners.selectExpr("a", "giants", "posexplode_outer(partners) AS (place, b)")
+    return pairs.groupBy("a", "b").agg(*named(shared="count(*) + nvl(max(giants[place]), 0)"))
+
+
+def _scored(counts: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each counted pair of ranks as an ``item`` and its ``neighbour``, in both directions."""
+    rarer = ranked.selectExpr("rank AS a", "item AS item_a", "size AS size_a")
+    commoner = ranked.selectExpr("rank AS b", "item AS item_b", "size AS size_b")
+    # The counts lie by their rarer item already, which a plain join makes use of.
+    return balanced_join(counts.join(rarer, "a"), commoner, ["b"]).selectExpr(
+        "stack(2, item_a, item_b, item_b, item_a) AS (item, neighbour)",
+        "shared",
+        "shared / (size_a + size_b - shared) AS similarity",
     )
-    return pairs.where("x.item < y.item OR NOT diagonal")
 
 
 def _through_giants_alone(items: DataFrame, mask: Sequence[str], k: int, min_shared: int, tile_items: int) -> DataFrame:
@@ -142,7 +185,9 @@ def _offers_between(classes: DataFrame, mask: Sequence[str], min_shared: int, ti
         f" & if(member div 64 = {place}, ~shiftleft(-1L, member % 64), -1L) = 0)"
         for place, word in enumerate(mask)
     )
-    pairs = derive(_pairs_within_lists(links, _long_lists(links, tile_items), tile_items), shared=_common_giants(mask))
+    tiles = _pairs_within_lists(links, _long_lists(links, tile_items), tile_items)
+    met = derive(derive(tiles, x="explode(xs)"), y="explode(ys)").where("x.item < y.item OR NOT diagonal")
+    pairs = derive(met, shared=_common_giants(mask))
     return pairs.where(f"shared >= {min_shared} AND {none_earlier}").selectExpr(
         "shared", "stack(2, x.item, y.offer, y.item, x.offer) AS (class, offer)"
     )
