suggest_synonym_attributes: skip values that cannot matter

Symptom: 0.027 GB of records caused 95 MB of shuffle, written and read; 41 MB of that is the readers spreading their input.
Evidence: 44 MB were 1.38 million texts, many from attributes such as url and title, which stand beside all others too often to be a synonym.
Fix: Count names first, and drop such attributes before their values are parsed and shuffled. At most 256 names reach the driver.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 330 -> 321 s, shuffle 0.98 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1146 -> 875 s, shuffle 3.54 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 341 -> 310 s, shuffle 0.98 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -31,6 +31,8 @@ from reelyard.plans.infobox import (
 )
 from reelyard.workspace import checkpoint, write_through
 
+MAX_SKIPPED_NAMES = 256
+
 
 def alternate_titles(records: DataFrame) -> DataFrame:
     """One row per entry of each film record's ``alt_titles``, with the record's size after folding."""
@@ -109,10 +111,11 @@ def synonym_suggestions(records: DataFrame) -> DataFrame:
     Names that mean the same rarely stand together, so one that over half of its records also have is ruled out.
     """
     films = checkpoint(film_records(records).select("attrs"))
-    strings = explode_attributes(films).select("attribute", *named(text=f"explode({values.as_strings('value')})"))
+    together = write_through(_pair_counts(films.selectExpr("map_keys(attrs) AS names"), "together_count"))
+    cells = explode_attributes(films).where(~F.col("attribute").isin(_without_possible_synonym(together)))
+    strings = cells.select("attribute", *named(text=f"explode({values.as_strings('value')})"))
     holders = strings.groupBy(*named(text="trim(text)")).agg(*named(names="collect_set(attribute)")).where("text != ''")
     shared = _pair_counts(holders, "shared_values")
-    together = _pair_counts(films.selectExpr("map_keys(attrs) AS names"), "together_count")
 
     # An attribute's pair with itself holds its own numbers of values and records.
     pairs = write_through(shared.join(together, ["attribute", "other"], "left").fillna(0, ["together_count"]))
@@ -125,6 +128,22 @@ def synonym_suggestions(records: DataFrame) -> DataFrame:
     )
 
 
+def _without_possible_synonym(together: DataFrame) -> list[str]:
+    """The commonest attributes that can neither get a suggestion nor be one, so that their values do not matter.
+
+    Each other attribute is either a peer with just as many records, or a companion that stands beside them too
+    often. Any beyond ``MAX_SKIPPED_NAMES`` have their values compared in vain, which changes no result.
+    """
+    sizes = together.where("attribute = other").selectExpr("attribute", "together_count AS record_count")
+    sized = balanced_join(together, sizes, ["attribute"])
+    sized = balanced_join(sized, sizes.toDF("other", "other_records"), ["other"])
+    close = sized.where("record_count != other_records AND 2 * together_count > least(record_count, other_records)")
+    companions = close.groupBy("attribute", "record_count").agg(*named(companions="count(*)"))
+    peers = sizes.groupBy("record_count").agg(*named(peers="count(*)"))
+    ruled_out = balanced_join(companions, peers, ["record_count"]).where(f"companions + peers = {sizes.count()}")
+    return [row.attribute for row in ruled_out.orderBy(F.desc("record_count"), "attribute").take(MAX_SKIPPED_NAMES)]
+
+
 def _pair_counts(sets: DataFrame, into: str) -> DataFrame:
     """How many sets of ``names`` hold both an ``attribute`` and an ``other``. Equal sets are paired up only once."""
     distinct = sets.groupBy(*named(names="sort_array(names)")).agg(*named(copies="count(*)"))

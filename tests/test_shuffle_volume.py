@@ -9,7 +9,8 @@ import pytest
 
 from reelyard.operators import neighbours
 from reelyard.operators.neighbours import nearest_neighbours
-from tests.support import assert_same_rows, frame, rows_of, settings
+from reelyard.plans import attributes
+from tests.support import assert_same_rows, frame, record_frame, rows_of, settings
 
 
 @pytest.fixture
@@ -70,3 +71,31 @@ def test_neighbours_keep_their_ids_and_ignore_nulls_and_repeats(spark, monkeypat
         expected += [(film, other, shared, -score, place) for place, (score, other, shared) in enumerate(best, start=1)]
     log = frame(spark, f"film {sql_type}, fan int", [*links, (None, 0), (films[0], None), (None, None), *links[:50]])
     assert_same_rows(rows_of(nearest_neighbours(log, "film", "fan", 3, 2, tile_items=4)), expected)
+
+
+def film_page(**more):
+    """A film's record, made up for the test."""
+    return {"Director": None, "imdb_link": None, **more}
+
+
+def test_values_of_an_attribute_that_every_record_has_are_not_shuffled(spark, shuffled_bytes):
+    draw = random.Random(1)
+    pages = [film_page(url=draw.randbytes(250).hex(), **{"Music" if no % 3 else "Score": "x"}) for no in range(1000)]
+    records = record_frame(spark, *pages)
+    assert shuffled_bytes(lambda: attributes.synonym_suggestions(records)) < 100 * len(pages)
+
+
+@pytest.mark.parametrize("skipped", [1, attributes.MAX_SKIPPED_NAMES])
+def test_skipping_values_loses_no_suggestion(spark, monkeypatch, skipped):
+    monkeypatch.setattr(attributes, "MAX_SKIPPED_NAMES", skipped)
+    odd_name = 'é "\\,\n🎬'
+    pages = [
+        *[film_page(title="a", Cast=["a", " b ", None, ""])] * 3,
+        film_page(title="b", Cast=None),
+        film_page(title="a", **{odd_name: ["b", "a", "c"]}),
+        film_page(title=None, **{"": "a"}),
+        film_page(title="c", Tied="c"),
+        {},
+    ]
+    expected = [(odd_name, 1, 3, "Cast", 2, 0), ("", 1, 1, "Cast", 1, 0)]
+    assert_same_rows(rows_of(attributes.synonym_suggestions(record_frame(spark, *pages))), expected)
