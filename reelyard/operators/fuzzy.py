rematch_by_title: make title keys after the shuffle

Symptom: 0.040 GB of input caused 84 MB of shuffle, written and read; 32 MB of that is the reader spreading its input.
Evidence: Another 32 MB were 1.38 million keyed copies of titles, of which only 45,421 had a partner on the other side.
Fix: Shuffle titles in blocks by year and length, cut finer by segment when one is too large; make the keys there and join only those that both sides have.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 310 -> 361 s, shuffle 0.99 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.33 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 103 MB; at 6 GB of input CPU 800 -> 789 s, shuffle 4.02 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 2.01 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 284 -> 388 s, shuffle 0.99 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.33 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 168 -> 103 MB.

@@ -3,12 +3,16 @@
 Cut a text into ``k + 3`` segments. At most ``k`` edits leave three of them untouched, merely shifted by what
 was inserted or deleted before them. So each right text is keyed by every choice of three segments, each left
 text by every way in which those could show in it, and only texts that share a key are compared.
+
+A text has many keys, and few of them occur on both sides. So the texts are shuffled first, in blocks outside of
+which a key cannot match, and only the keys that find a partner in their block go on to the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import combinations, groupby, product
+from math import ceil
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +20,10 @@ from reelyard.functions.sql import call, literals, named, quote, quoted
 from reelyard.operators.columns import derive
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.tiles import expand_matches
+from reelyard.workspace import write_through
 
 KEPT_SEGMENTS = 3
+KEYS_PER_TASK = 150_000
 
 
 def edit_distance_join(
@@ -29,9 +35,13 @@ def edit_distance_join(
     are read several times, so costly ones are worth a checkpoint.
     """
     left, right = left.dropna(subset=quoted([*on, left_text])), right.dropna(subset=quoted([*on, right_text]))
-    probes = _keyed(left, on, left_text, max_distance, max_shift=max_distance)
-    index = _keyed(right, on, right_text, max_distance, max_shift=0)
-    # Spark sizes a side as it was before its rows were multiplied, and could wrongly find it fit to broadcast.
+    texts = left.select(*quoted(on), *named(_text=quote(left_text), _is_left="true")).unionByName(
+        right.select(*quoted(on), *named(_text=quote(right_text), _is_left="false"))
+    )
+    keys = write_through(_keyed(write_through(texts.distinct()), on, max_distance))
+    probes = keys.where("_is_left").drop("_is_left").withColumnRenamed("_text", left_text)
+    index = keys.where("NOT _is_left").drop("_is_left").withColumnRenamed("_text", right_text)
+    # Spark sizes a side by its files, where repeated texts take no room, and could wrongly find it fit to broadcast.
     compared = balanced_join(probes, index.hint("merge"), [*on, "_segments"]).select(
         *quoted([*on, left_text, right_text]),
         *named(distance=f"levenshtein({quote(left_text)}, {quote(right_text)}, {max_distance})"),
@@ -40,20 +50,52 @@ def edit_distance_join(
     return expand_matches(close, left, [*on, left_text], right, [*on, right_text])
 
 
-def _keyed(df: DataFrame, on: Sequence[str], column: str, max_distance: int, max_shift: int) -> DataFrame:
-    """One row per distinct text and placement, with a hash of the segments that the placement reads."""
-    count = max_distance + KEPT_SEGMENTS
-    text = quote(column)
-    placements = call("array", (f"array({literals(numbers)})" for numbers in _placements(count, max_shift)))
-    placed = derive(df.select(*quoted(on), text).distinct(), _at=f"explode({placements})")
+def _keyed(texts: DataFrame, on: Sequence[str], max_distance: int) -> DataFrame:
+    """One row per text and placement whose hash of ``_segments`` a text of the other side has too.
+
+    Blocks go by length, and also by the first kept segment if one of them would otherwise overfill a task.
+    """
+    block = [*quoted(on), "_block"]
+    sizes = _blocks(texts, max_distance, 0).groupBy(*block).agg(*named(_keys="sum(size(_placements))"))
+    n_keys, largest = sizes.selectExpr("nvl(sum(_keys), 0)", "nvl(max(_keys), 0)").first()
+    depth = 0 if largest <= KEYS_PER_TASK else 1
+    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(n_keys / KEYS_PER_TASK))
+    dealt = _blocks(texts, max_distance, depth).drop("_placements").repartition(tasks, *block)
+
+    placed = derive(dealt, _at=f"explode({_placement_groups(max_distance, depth)}[_group])")
+    keyed = derive(placed, _segments=_key("_at", max_distance, KEPT_SEGMENTS))
+    same_key = f"(PARTITION BY {', '.join(block)}, _segments)"
+    marked = derive(keyed, _on_both_sides=f"min(_is_left) OVER {same_key} != max(_is_left) OVER {same_key}")
+    return marked.where("_on_both_sides").select(*quoted(texts.columns), "_segments")
+
 
-    length = f"(length({text}) - _at[0])"
+def _blocks(texts: DataFrame, max_distance: int, depth: int) -> DataFrame:
+    """One row per text and ``_group`` of its ``_placements``, with the ``_block`` that all of those fall in."""
+    grouped = texts.selectExpr("*", f"posexplode({_placement_groups(max_distance, depth)}) AS (_group, _placements)")
+    possible = grouped.where("length(_text) >= _placements[0][0]")
+    return derive(possible, _block=_key("_placements[0]", max_distance, depth))
+
+
+def _key(placement: str, max_distance: int, depth: int) -> str:
+    """SQL for a hash of the length that a placement assumes, and of the first ``depth`` segments that it reads."""
+    count = max_distance + KEPT_SEGMENTS
+    length = f"(length(_text) - {placement}[0])"
     parts = [length]
-    for place in range(KEPT_SEGMENTS):
-        segment, shift = f"_at[{2 * place + 1}]", f"_at[{2 * place + 2}]"
+    for place in range(depth):
+        segment, shift = f"{placement}[{2 * place + 1}]", f"{placement}[{2 * place + 2}]"
         start, end = f"int({segment} * {length} div {count})", f"int(({segment} + 1) * {length} div {count})"
-        parts += [segment, f"substr({text}, {start} + {shift} + 1, {end} - {start})"]
-    return derive(placed.where(f"{length} >= 0"), _segments=call("xxhash64", parts)).drop("_at")
+        parts += [segment, f"substr(_text, {start} + {shift} + 1, {end} - {start})"]
+    return call("xxhash64", parts)
+
+
+def _placement_groups(max_distance: int, depth: int) -> str:
+    """SQL for the placements of a text's side, in groups that agree in growth and their first ``depth`` segments."""
+
+    def groups(max_shift: int) -> str:
+        alike = groupby(_placements(max_distance + KEPT_SEGMENTS, max_shift), lambda at: at[: 2 * depth + 1])
+        return call("array", (call("array", (f"array({literals(at)})" for at in group)) for _, group in alike))
+
+    return f"if(_is_left, {groups(max_distance)}, {groups(0)})"
 
 
 def _placements(count: int, max_shift: int) -> list[tuple[int, ...]]:

@@ -7,9 +7,11 @@ from uuid import uuid4
 
 import pytest
 
-from reelyard.operators import neighbours
+from reelyard.operators import fuzzy, neighbours
+from reelyard.operators.fuzzy import edit_distance_join
 from reelyard.operators.neighbours import nearest_neighbours
 from reelyard.plans import attributes
+from tests import brute_force
 from tests.support import assert_same_rows, frame, record_frame, rows_of, settings
 
 
@@ -99,3 +101,39 @@ def test_skipping_values_loses_no_suggestion(spark, monkeypatch, skipped):
     ]
     expected = [(odd_name, 1, 3, "Cast", 2, 0), ("", 1, 1, "Cast", 1, 0)]
     assert_same_rows(rows_of(attributes.synonym_suggestions(record_frame(spark, *pages))), expected)
+
+
+def made_up_titles(spark, first, last, side):
+    return spark.range(first, last).selectExpr(f"id AS id_{side}", "id % 20 AS year", f"md5(string(id)) AS {side}")
+
+
+def test_titles_are_not_shuffled_once_for_each_of_their_keys(spark, shuffled_bytes):
+    left, right = made_up_titles(spark, 0, 1000, "a"), made_up_titles(spark, 990, 5000, "b")
+    assert shuffled_bytes(lambda: edit_distance_join(left, right, ["year"], "a", "b", 2)) < 400 * 5000
+
+
+@pytest.mark.parametrize("keys_per_task", [300, 1_000_000])
+def test_close_titles_are_found_in_coarse_and_fine_blocks(spark, monkeypatch, keys_per_task):
+    monkeypatch.setattr(fuzzy, "KEYS_PER_TASK", keys_per_task)
+    draw = random.Random(3)
+
+    def edited(text):
+        for _ in range(draw.randrange(3)):
+            at = draw.randint(0, len(text))
+            text = text[:at] + draw.choice(["", *"aé🎬 "]) + text[at + draw.randrange(2) :]
+        return text
+
+    def rows():
+        titles = draw.choices(["", "up", "heat", "the long way home"], [1, 1, 1, 5], k=120)
+        usual = [(no, draw.choice([1999, 1999, 1999, 2000, None]), edited(title)) for no, title in enumerate(titles)]
+        return [*usual, *usual[:10], (None, 1999, "heat"), (-1, 1999, None)]
+
+    left, right = rows(), rows()
+    expected = [
+        (i, j, distance)
+        for i, year, a in left
+        for j, other_year, b in right
+        if None not in (year, a, b) and year == other_year and (distance := brute_force.edit_distance(a, b)) <= 2
+    ]
+    frames = frame(spark, "i int, year int, a string", left), frame(spark, "j int, year int, b string", right)
+    assert_same_rows(rows_of(edit_distance_join(*frames, ["year"], "a", "b", 2).select("i", "j", "distance")), expected)
