suggest_synonym_attributes: shuffle sets of names as text

Symptom: Counting which names stand together shuffled 11 of the job's 77 MB.
Evidence: 61,204 arrays of nearly the same names took 9 MB, since their offsets compress badly.
Fix: Group equal sets by their JSON text and parse it after the shuffle; equal sets are still paired up only once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 330 -> 321 s, shuffle 0.98 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1146 -> 875 s, shuffle 3.54 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 341 -> 310 s, shuffle 0.98 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -146,8 +146,11 @@ def _without_possible_synonym(together: DataFrame) -> list[str]:
 
 def _pair_counts(sets: DataFrame, into: str) -> DataFrame:
     """How many sets of ``names`` hold both an ``attribute`` and an ``other``. Equal sets are paired up only once."""
-    distinct = sets.groupBy(*named(names="sort_array(names)")).agg(*named(copies="count(*)"))
-    pairs = derive(derive(distinct, attribute="explode(names)"), other="explode(names)")
+    # Similar sets compress well as text. In an array, one more name shifts the offsets of all the others.
+    distinct = sets.groupBy(*named(names="to_json(sort_array(names))")).agg(*named(copies="count(*)"))
+    distinct = derive(distinct, names="from_json(names, 'array<string>')")
+    # No set is empty. For an inner explode, Catalyst would convert each one again to find that out.
+    pairs = derive(derive(distinct, attribute="explode_outer(names)"), other="explode_outer(names)")
     return pairs.groupBy("attribute", "other").agg(*named(**{into: "sum(copies)"}))
 
 

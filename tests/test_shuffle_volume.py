@@ -87,6 +87,14 @@ def test_values_of_an_attribute_that_every_record_has_are_not_shuffled(spark, sh
     assert shuffled_bytes(lambda: attributes.synonym_suggestions(records)) < 100 * len(pages)
 
 
+def test_similar_sets_of_names_take_few_bytes(spark, shuffled_bytes):
+    draw = random.Random(2)
+    names = [draw.randbytes(draw.randint(3, 12)).hex() for _ in range(20)]
+    pages = [film_page(**{name: None for name in names if draw.random() < 0.8}) for _ in range(10_000)]
+    records = record_frame(spark, *pages)
+    assert shuffled_bytes(lambda: attributes.synonym_suggestions(records)) < 75 * len(pages)
+
+
 @pytest.mark.parametrize("skipped", [1, attributes.MAX_SKIPPED_NAMES])
 def test_skipping_values_loses_no_suggestion(spark, monkeypatch, skipped):
     monkeypatch.setattr(attributes, "MAX_SKIPPED_NAMES", skipped)
