rematch_by_title: tile only the rows that have a match

Symptom: Turning matched titles back into rows sent the whole catalogue through four shuffles, for 2,241 result rows.
Evidence: Counting, joining and grouping its 75,520 dated titles into tiles took 11 of the job's 55 MB.
Fix: Keep only the rows with a matched title, by a semi-join, before cutting them into tiles. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 310 -> 361 s, shuffle 0.99 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.33 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 103 MB; at 6 GB of input CPU 800 -> 789 s, shuffle 4.02 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 2.01 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 284 -> 388 s, shuffle 0.99 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.33 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 168 -> 103 MB.

@@ -46,8 +46,15 @@ def edit_distance_join(
         *quoted([*on, left_text, right_text]),
         *named(distance=f"levenshtein({quote(left_text)}, {quote(right_text)}, {max_distance})"),
     )
-    close = compared.where("distance >= 0").distinct()
-    return expand_matches(close, left, [*on, left_text], right, [*on, right_text])
+    close = write_through(compared.where("distance >= 0").distinct())
+    left_keys, right_keys = [*on, left_text], [*on, right_text]
+    left, right = _matched(left, close, left_keys), _matched(right, close, right_keys)
+    return expand_matches(close, left, left_keys, right, right_keys)
+
+
+def _matched(rows: DataFrame, close: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose text has a match. Only these are worth the shuffles that cut equal rows into tiles."""
+    return write_through(balanced_join(rows, close.select(*quoted(keys)), keys, "left_semi"))
 
 
 def _keyed(texts: DataFrame, on: Sequence[str], max_distance: int) -> DataFrame:

@@ -120,6 +120,12 @@ def test_titles_are_not_shuffled_once_for_each_of_their_keys(spark, shuffled_byt
     assert shuffled_bytes(lambda: edit_distance_join(left, right, ["year"], "a", "b", 2)) < 400 * 5000
 
 
+def test_rows_without_a_close_title_are_shuffled_whole_only_once(spark, shuffled_bytes):
+    left = made_up_titles(spark, 0, 10, "a")
+    right = made_up_titles(spark, 0, 5000, "b").selectExpr("*", "sha2(b, 512) AS overview")
+    assert shuffled_bytes(lambda: edit_distance_join(left, right, ["year"], "a", "b", 2)) < 400 * 5000
+
+
 @pytest.mark.parametrize("keys_per_task", [300, 1_000_000])
 def test_close_titles_are_found_in_coarse_and_fine_blocks(spark, monkeypatch, keys_per_task):
     monkeypatch.setattr(fuzzy, "KEYS_PER_TASK", keys_per_task)
